@@ -12,7 +12,7 @@ from reeltally.functions.ratings import finite_rating
 from reeltally.operators.components import connected_components, with_component_sizes
 from reeltally.operators.ordering import top_per_group
 from reeltally.operators.overlap import shared_members
-from reeltally.operators.skew import HotKeys, salted_join
+from reeltally.operators.skew import HotKeys, with_group_figures
 from reeltally.sources.scratch import stage
 
 PUSH_UP_FROM = 4.5
@@ -35,10 +35,10 @@ def coordinated_rating_groups(reviews: DataFrame) -> DataFrame:
     pushes = stage(_pushes(reviews))
     hot_pushes = HotKeys(pushes, ["push"])
     crowds = pushes.groupBy("push").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    common = stage(hot_pushes.join(pushes, crowds))
+    common = stage(hot_pushes.attach(pushes, crowds))
     rings = connected_components(_quick_links(common))
 
-    in_rings = salted_join(common, rings.toDF("user_id", "ring"), ["user_id"], "left")
+    in_rings = HotKeys(common, ["user_id"]).attach(common, rings.toDF("user_id", "ring"), "left")
     main_rings = (
         in_rings.dropna(subset=["ring"])
         .groupBy("push", "ring")
@@ -46,7 +46,7 @@ def coordinated_rating_groups(reviews: DataFrame) -> DataFrame:
         .groupBy("push")
         .agg(F.max(F.struct("count", "ring"))["ring"].alias("main_ring"))
     )
-    memberships = hot_pushes.join(in_rings, main_rings, "left").select(
+    memberships = hot_pushes.attach(in_rings, main_rings, "left").select(
         F.col("user_id").alias("item"),
         F.col("push").alias("member"),
         F.coalesce(F.col("ring") == F.col("main_ring"), F.lit(False)).alias("settled"),
@@ -88,5 +88,5 @@ def _quick_links(common: DataFrame) -> DataFrame:
         .select("user_id", F.transform("choice", lambda index: F.get("pushes", index)).alias("pattern"))
         .where(F.size(F.array_distinct("pattern.movie_id")) == MOVIES_PER_LINK)
     )
-    leaders = patterns.groupBy("pattern").agg(F.min("user_id").alias("leader"))
-    return salted_join(patterns, leaders, ["pattern"]).select("user_id", "leader")
+    led = with_group_figures(patterns, ["pattern"], F.min("user_id").alias("leader"))
+    return led.select("user_id", "leader")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.dates import month_start, rated_on
 from reeltally.functions.ratings import finite_rating
-from reeltally.operators.skew import salted_join
+from reeltally.operators.skew import with_group_figures
 from reeltally.sources.scratch import stage
 
 
@@ -26,12 +26,12 @@ def reviewer_profiles(reviews: DataFrame) -> DataFrame:
             F.max(rated_on()).alias("last_day"),
         )
     )
-    per_movie = pairs.groupBy("movie_id").agg(
-        F.sum("ratings").alias("all_ratings"), F.sum("stars").alias("all_stars")
+    beside_totals = with_group_figures(
+        pairs, ["movie_id"], F.sum("ratings").alias("all_ratings"), F.sum("stars").alias("all_stars")
     )
     others_mean = F.try_divide(F.col("all_stars") - F.col("stars"), F.col("all_ratings") - F.col("ratings"))
     return (
-        salted_join(pairs.where(F.col("user_id").isNotNull()), per_movie, ["movie_id"])
+        beside_totals.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(
             F.sum("reviews").alias("review_count"),

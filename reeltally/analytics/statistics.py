@@ -9,7 +9,7 @@ from reeltally.functions.ratings import finite_rating
 from reeltally.functions.titles import release_decade
 from reeltally.operators.catalog import attach_titles, movie_genres, with_titles
 from reeltally.operators.running import with_prior_sums
-from reeltally.operators.skew import HotKeys, salted_join
+from reeltally.operators.skew import HotKeys
 from reeltally.operators.totals import FIGURES, finite_totals, rating_totals, review_counts, with_average
 from reeltally.sources.scratch import checkpoint, stage
 
@@ -36,7 +36,7 @@ def rating_distribution(reviews: DataFrame) -> DataFrame:
         F.sum(times).alias("rating_count"), (F.sum(times * rating) / F.sum(times)).alias("mean")
     )
     hot = HotKeys(histogram, ["movie_id"])
-    ladder = hot.join(with_prior_sums(histogram, hot, "rating", {"lower": times}), overall)
+    ladder = hot.attach(with_prior_sums(histogram, hot, "rating", {"lower": times}), overall)
 
     def count_of(condition: Column) -> Column:
         return F.sum(F.when(condition, times).otherwise(0))
@@ -70,7 +70,7 @@ def popularity_long_tail(reviews: DataFrame) -> DataFrame:
         (F.col("review_count") / all_reviews).alias("review_share"),
         (F.sum("reviews").over(down_to_here) / all_reviews).alias("cumulative_share"),
     )
-    return salted_join(counts, shares, ["review_count"]).select("movie_id", *shares.columns)
+    return HotKeys(counts, ["review_count"]).attach(counts, shares).select("movie_id", *shares.columns)
 
 
 def genre_decade_summary(movies: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -13,6 +13,9 @@ INTEGER = r"[+-]?[0-9]+"
 DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 UNIX_SECONDS = r"[0-9]{1,10}"
 
+# Nearly all numbers in a review log are one of these, and a set lookup is much cheaper than the pattern.
+HALF_STARS = [str(halves / 2) for halves in range(11)]
+
 
 def _is_padded(field: Column, pattern: str) -> Column:
     return field.rlike(rf"\A *(?:{pattern}) *\z")
@@ -25,7 +28,7 @@ def as_integer(field: Column) -> Column:
 
 def as_number(field: Column) -> Column:
     """A decimal number with optional sign, exponent and surrounding spaces, or ``NaN``."""
-    return F.when(_is_padded(field, f"{DECIMAL}|NaN"), field.try_cast("double"))
+    return F.when(field.isin(HALF_STARS) | _is_padded(field, f"{DECIMAL}|NaN"), field.try_cast("double"))
 
 
 def as_unix_time(field: Column) -> Column:

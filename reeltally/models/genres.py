@@ -113,7 +113,7 @@ def infer_genres(movies: DataFrame, reviews: DataFrame, audience_above: int = 10
 
     other_movies = F.col("movie_count") - F.col("has_genres").cast("int")
     unit = F.floor(VOTE_UNITS / (other_movies + TASTE_DAMPING))
-    ballots = salted_join(hot_movies.join(viewers, targets), tastes, ["user_id"]).select(
+    ballots = salted_join(hot_movies.attach(viewers, targets), tastes, ["user_id"]).select(
         *targets.columns, "genre", (unit * F.col("movies")).alias("votes"), unit.alias("own_votes")
     )
     frequencies = _genre_frequencies(genres, tastes)

@@ -7,13 +7,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.analytics.audiences import audience_links
 from reeltally.functions.dates import days_loaded_before
 from reeltally.operators.ordering import top_per_group, with_places
-from reeltally.operators.skew import HotKeys
+from reeltally.operators.skew import HotKeys, salted_join
 from reeltally.sources.scratch import stage
 
 CUTOFF = date(2024, 7, 1)
@@ -27,6 +27,8 @@ NEIGHBOR_SHARED_ABOVE = 6
 NEIGHBOR_PERCENT = 10
 NEIGHBORS_PER_MOVIE = 10
 
+NEARBY, SEEN, FURTHER_DOWN = "nearby", "seen", "further_down"
+
 
 def recommend_movies(reviews: DataFrame, cutoff: date = CUTOFF, limit: int = 10, personal: int = 3) -> DataFrame:
     """``(user_id, place, movie_id)``: ``limit`` unseen movies per user, from the loads before ``cutoff``.
@@ -42,22 +44,37 @@ def recommend_movies(reviews: DataFrame, cutoff: date = CUTOFF, limit: int = 10,
     )
     hot_movies = HotKeys(seen, ["movie_id"])
     demand = seen.groupBy("movie_id").agg(F.sum("weight").alias("demand"))
-    chart = stage(with_places(demand.orderBy(F.desc("demand"), "movie_id")).withColumnRenamed("place", "rank"))
+    ranked = with_places(demand.orderBy(F.desc("demand"), "movie_id")).withColumnRenamed("place", "rank")
+    chart = stage(ranked.withColumn("page", F.floor((F.col("rank") - 1) / (2 * limit))))
+    first_page = chart.where(F.col("page") == 0).agg(_in_order(F.lit(True), F.col("rank"))).scalar()
+
+    # Each user now has a few dozen rows at most, so their list can be put together from small arrays.
+    kind = F.col("kind")
+    parts = (
+        _near_own_movies(seen, hot_movies, chart, personal)
+        .union(_chart_exceptions(seen, hot_movies, chart, limit))
+        .groupBy("user_id")
+        .agg(*(_in_order(kind == name, F.col("place")).alias(name) for name in (NEARBY, SEEN, FURTHER_DOWN)))
+        .withColumn("first_page", first_page)
+    )
+    choices = F.array_distinct(F.concat(NEARBY, F.array_except("first_page", SEEN), FURTHER_DOWN))
+    listed = parts.select("user_id", F.posexplode(F.slice(choices, 1, limit)).alias("index", "movie_id"))
+    return listed.select("user_id", (F.col("index") + 1).alias("place"), "movie_id")
 
-    nearby = _unseen(_near_own_movies(seen, hot_movies, chart), seen)
-    picks = top_per_group(nearby, ["user_id"], [F.desc("score"), "movie_id"], personal).drop("place")
-    fillers = _unseen(_high_in_chart(seen, hot_movies, chart, limit), seen)
-    candidates = picks.unionByName(fillers).groupBy("user_id", "movie_id").agg(F.max("score").alias("score"))
-    best = top_per_group(candidates, ["user_id"], [F.desc("score"), "movie_id"], limit)
-    return best.select("user_id", "place", "movie_id")
 
+def _in_order(condition: Column, order: Column) -> Column:
+    """Aggregate: the ids of the movies that meet ``condition``, as an array sorted by ``order``."""
+    return F.sort_array(F.collect_list(F.when(condition, F.struct(order, "movie_id"))))["movie_id"]
 
-def _unseen(candidates: DataFrame, seen: DataFrame) -> DataFrame:
-    return candidates.join(seen, ["user_id", "movie_id"], "left_anti")
 
+def _best_unseen(candidates: DataFrame, seen: DataFrame, order: Column, limit: int, kind: str) -> DataFrame:
+    unseen = candidates.join(seen, ["user_id", "movie_id"], "left_anti")
+    best = top_per_group(unseen, ["user_id"], [order, "movie_id"], limit)
+    return best.select("user_id", F.lit(kind).alias("kind"), "place", "movie_id")
 
-def _near_own_movies(seen: DataFrame, hot_movies: HotKeys, chart: DataFrame) -> DataFrame:
-    """Neighbors of each user's movies, with a positive ``score``.
+
+def _near_own_movies(seen: DataFrame, hot_movies: HotKeys, chart: DataFrame, limit: int) -> DataFrame:
+    """The unseen neighbors of each user's movies that pull the most.
 
     A neighbor pulls by the share of the movie's audience that it has, and by how fresh its own reviews are.
     """
@@ -71,29 +88,25 @@ def _near_own_movies(seen: DataFrame, hot_movies: HotKeys, chart: DataFrame) ->
         [F.desc("pull"), "other_movie_id"],
         NEIGHBORS_PER_MOVIE,
     )
-    return (
-        hot_movies.join(seen, neighbors)
+    scored = (
+        hot_movies.join(seen, stage(neighbors.drop("place")))
         .groupBy("user_id", F.col("other_movie_id").alias("movie_id"))
         .agg(F.sum(F.col("weight") * F.col("pull")).alias("score"))
     )
+    return _best_unseen(scored, seen, F.desc("score"), limit, NEARBY)
 
 
-def _high_in_chart(seen: DataFrame, hot_movies: HotKeys, chart: DataFrame, limit: int) -> DataFrame:
-    """Enough of the chart to hold each user's first ``limit`` unseen movies, with a negative ``score``.
+def _chart_exceptions(seen: DataFrame, hot_movies: HotKeys, chart: DataFrame, limit: int) -> DataFrame:
+    """How each user's view of the chart differs from its first page; at least one row per user.
 
-    The chart is cut into pages of twice that many. Everyone gets the first page, and the page after any
-    of which they have seen more than half.
+    That is the movies on it that they have seen, and unseen ones further down. A page holds two lists, so
+    only a user who has seen more than half of one needs the next.
     """
-    paged = chart.select(
-        "movie_id", (-F.col("rank")).alias("score"), F.floor((F.col("rank") - 1) / (2 * limit)).alias("page")
-    )
-    first_page = paged.where(F.col("page") == 0).agg(F.collect_list(F.struct("movie_id", "score")))
-    everyone = seen.select("user_id").distinct().withColumn("first_page", first_page.scalar())
+    charted = hot_movies.attach(seen, chart.select("movie_id", "page"))
+    on_first_page = F.when(F.col("page") == 0, F.col("movie_id"))
+    crossed_out = charted.select("user_id", F.lit(SEEN), F.lit(0), on_first_page).distinct()
     turned_pages = (
-        hot_movies.join(seen, paged)
-        .groupBy("user_id", (F.col("page") + 1).alias("page"))
-        .count()
-        .where(F.col("count") > limit)
+        charted.groupBy("user_id", (F.col("page") + 1).alias("page")).count().where(F.col("count") > limit)
     )
-    later = turned_pages.join(paged, "page").select("user_id", "movie_id", "score")
-    return everyone.select("user_id", F.inline("first_page")).unionByName(later)
+    further_down = salted_join(stage(turned_pages), chart, ["page"])
+    return crossed_out.union(_best_unseen(further_down, seen, F.col("rank"), limit, FURTHER_DOWN))

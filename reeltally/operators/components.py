@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.skew import salted_join
+from reeltally.operators.skew import salted_join, with_group_figures
 from reeltally.sources.scratch import checkpoint
 
 # Arrow batches (of 10,000 edges by default) that a task holds in memory at once.
@@ -39,8 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def with_component_sizes(components: DataFrame) -> DataFrame:
     """Add ``component_size`` to ``(node, component)`` rows."""
-    sizes = components.groupBy("component").agg(F.count("*").alias("component_size"))
-    return salted_join(components, sizes, ["component"])
+    return with_group_figures(components, ["component"], F.count("*").alias("component_size"))
 
 
 def _collapsed(edges: DataFrame) -> DataFrame:
@@ -65,20 +64,16 @@ def _collapsed(edges: DataFrame) -> DataFrame:
     return checkpoint(edges.hint("rebalance").mapInArrow(collapse, "node bigint, parent bigint").distinct())
 
 
-def _least_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("least"))
-
-
 def _skip_to_grandparents(edges: DataFrame) -> DataFrame:
     """Large star: point every edge at the least parent of its parent."""
-    grandparents = _least_parents(edges).withColumnRenamed("node", "parent")
+    grandparents = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "least")
     joined = salted_join(edges, grandparents, ["parent"], "left")
     return joined.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _merge_parents(edges: DataFrame) -> DataFrame:
     """Small star: keep each node's edge to its least parent, and point its other parents there too."""
-    joined = salted_join(edges, _least_parents(edges), ["node"])
+    joined = with_group_figures(edges, ["node"], F.min("parent").alias("least"))
     node = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
     return joined.select(node.alias("node"), F.col("least").alias("parent"))
 

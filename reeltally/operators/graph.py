@@ -27,11 +27,11 @@ class ReviewGraph:
 
     def to_users(self, per_movie: DataFrame, *aggregates: Column) -> DataFrame:
         """Aggregate, for each user, their edges joined with the values of the movies."""
-        return self._hot_movies.join(self.edges, per_movie).groupBy("user_id").agg(*aggregates)
+        return self._beside_edges(per_movie, self._hot_movies).groupBy("user_id").agg(*aggregates)
 
     def to_movies(self, per_user: DataFrame, *aggregates: Column) -> DataFrame:
         """Aggregate, for each movie, its edges joined with the values of the users."""
-        return self._hot_users.join(self.edges, per_user).groupBy("movie_id").agg(*aggregates)
+        return self._beside_edges(per_user, self._hot_users).groupBy("movie_id").agg(*aggregates)
 
     def iterate(
         self, per_movie: DataFrame, user_step: Sequence[Column], movie_step: Sequence[Column], times: int
@@ -42,3 +42,7 @@ class ReviewGraph:
                 per_movie = stage(per_movie)
             per_movie = self.to_movies(self.to_users(per_movie, *user_step), *movie_step)
         return stage(per_movie)
+
+    def _beside_edges(self, values: DataFrame, hot: HotKeys) -> DataFrame:
+        # Hashing a partition's values, a few numbers per id, saves sorting its edges again in every step.
+        return hot.deal(self.edges).join(hot.copy(values).hint("shuffle_hash"), hot.part_keys)

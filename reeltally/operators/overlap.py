@@ -1,4 +1,4 @@
-"""Exact search for pairs of sets that share many members, such as movies that share reviewers.
+"""Exact search for pairs of sets that share many members, such as movies that share users.
 
 Joining memberships to themselves would pair up all sets of each member, and one account that reviewed
 every movie would make that quadratic. This module uses prefix filtering instead (Wang, Li and Feng,
@@ -6,11 +6,11 @@ every movie would make that quadratic. This module uses prefix filtering instead
 
 1. A member's *degree* is the number of sets it is in. Each set *holds back* its members of highest degree,
    but fewer than it needs to share. Two sets that share enough must then also share some other members.
-2. Only those other members propose pairs, in tiles of bounded size.
+2. Only those other members *propose* pairs, in tiles of bounded size.
 3. A pair that could still reach its threshold is a *candidate*. Held-back members are looked up for
    candidates alone, so they count in full without ever proposing a pair.
 
-Input rows are distinct ``(item, member)``, where ``item`` names the set.
+Input rows are distinct ``(item, member)``, where ``item`` names the set. Both are ids of fixed width.
 """
 
 from __future__ import annotations
@@ -18,26 +18,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.operators.skew import HotKeys
+from reeltally.operators.skew import HotKeys, with_group_figures
 from reeltally.sources.scratch import stage
 
 # A member's sets are dealt into tiles of about this many, and one join key covers two tiles.
-TILE_SIZE = 512
+TILE_SIZE = 1024
+
+_PAIR = ["item", "other_item"]
 
 
 def overlapping_sets(memberships: DataFrame, min_shared: int, min_percent: int = 0) -> DataFrame:
-    """``(item, other_item, shared, size, other_size)``, once for each pair of sets that overlaps enough.
+    """``(item, other_item, size, other_size, shared)``, once for each pair of sets that overlaps enough.
 
     That is at least ``min_shared`` members and at least ``min_percent`` percent of the larger set. Which
     of the two sets comes first is not specified.
     """
-    search = _Search(memberships, min_shared, min_percent)
-    sizes = ["size", "other_size", "needed"]
-    proposed = search.candidates.select("item", "other_item", *sizes, "shared")
-    confirmed = search.held_back_matches().select("item", "other_item", *sizes, F.lit(1).alias("shared"))
-    pairs = proposed.union(confirmed).groupBy("item", "other_item", *sizes).agg(F.sum("shared").alias("shared"))
-    return pairs.where(F.col("shared") >= F.col("needed")).select(
-        "item", "other_item", "shared", "size", "other_size"
+    entries = _entries(memberships, min_shared, min_percent)
+    candidates = _candidates(_proposals(entries))
+    pair = [*_PAIR, "size", "other_size"]
+    confirmed = _held_back_matches(candidates, entries).select(*pair, F.lit(1))
+    return (
+        candidates.select(*pair, "proposals")
+        .union(confirmed)
+        .groupBy(*pair)
+        .agg(F.sum("proposals").alias("shared"))
+        .where(F.col("shared") >= _needed(F.greatest("size", "other_size"), min_shared, min_percent))
     )
 
 
@@ -51,118 +56,116 @@ def shared_members(memberships: DataFrame, min_shared: int) -> DataFrame:
     - ``settled`` marks, among the sets of one member, some whose pairs with each other are of no interest.
       They do not propose each other, and their pairs may be missing or incomplete.
     """
-    search = _Search(memberships, min_shared, 0)
-    proposed = search.proposals.join(search.candidates, ["item", "other_item"], "left_semi")
-    return proposed.unionByName(search.held_back_matches().select(*proposed.columns))
+    entries = _entries(memberships, min_shared, 0)
+    proposals = _proposals(entries)
+    candidates = _candidates(proposals).select(*_PAIR)
+    columns = [*_PAIR, "member", "value", "other_value"]
+    proposed = proposals.join(candidates, _PAIR, "left_semi")
+    return proposed.select(*columns).union(_held_back_matches(candidates, entries).select(*columns))
+
+
+def _needed(size: Column, min_shared: int, min_percent: int) -> Column:
+    return F.greatest(F.lit(min_shared), F.ceil(size * min_percent / 100))
 
 
 def _as_other(rows: DataFrame, *names: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"other_{name}" for name in names})
 
 
-class _Search:
-    """The steps that both public functions share. Building one runs them up to the candidates."""
-
-    def __init__(self, memberships: DataFrame, min_shared: int, min_percent: int):
-        # Asking for a few proposals instead of one holds back fewer members but weeds out chance meetings.
-        min_proposals = max(1, min_shared // 3)
-        defaults = {"value": F.lit(True), "settled": F.lit(False)}
-        self._absent = {name: value for name, value in defaults.items() if name not in memberships.columns}
-
-        memberships = stage(memberships)
-        hot_items = HotKeys(memberships, ["item"])
-        graded = HotKeys(memberships, ["member"]).join(memberships, self._degrees(memberships))
-        needed = F.greatest(F.lit(min_shared), F.ceil(F.col("size") * min_percent / 100))
-        sets = stage(self._describe_sets(graded, needed, min_proposals))
-        entries = stage(hot_items.join(graded.where(F.col("degree") > 1), sets.drop("held_back")))
-        self._entries = entries.withColumns(self._absent)
-
-        self.proposals = self._propose(self._entries.where(F.col("degree") <= F.col("cutoff")))
-        counted = self.proposals.groupBy("item", "other_item").agg(F.count("*").alias("shared"))
-        other_sets = _as_other(sets.select("item", "size", "needed"), "item", "size", "needed")
-        self.candidates = stage(
-            counted.where(F.col("shared") >= min_proposals)
-            .join(sets, "item")
-            .join(other_sets, "other_item")
-            .withColumn("needed", F.greatest("needed", "other_needed"))
-            .where(F.col("shared") + F.col("held_back") >= F.col("needed"))
-            .select("item", "other_item", "shared", "size", "other_size", "needed")
-        )
-
-    def _degrees(self, memberships: DataFrame) -> DataFrame:
-        return (
-            memberships.withColumns(self._absent)
-            .groupBy("member")
-            .agg(F.count("*").alias("degree"), F.count_if(~F.col("settled")).alias("proposers"))
-        )
-
-    @staticmethod
-    def _describe_sets(graded: DataFrame, needed: Column, min_proposals: int) -> DataFrame:
-        """``(item, size, needed, cutoff, held_back)``; members of a degree above ``cutoff`` are held back.
-
-        The window runs over a set's distinct degrees, of which n memberships allow at most sqrt(2n).
-        """
-        of_item = Window.partitionBy("item")
-        histogram = (
-            graded.groupBy("item", "degree")
-            .agg(F.count("*").alias("members"))
-            .withColumn("as_busy", F.sum("members").over(of_item.orderBy(F.desc("degree"))))
-            .withColumn("size", F.sum("members").over(of_item))
-            .withColumn("needed", needed)
-            .where(F.col("size") >= F.col("needed"))
-        )
-        held_back = F.col("as_busy") <= F.col("needed") - min_proposals
-        return histogram.groupBy("item", "size", "needed").agg(
-            F.max(F.when(~held_back, F.col("degree"))).alias("cutoff"),
-            F.sum(F.when(held_back, F.col("members")).otherwise(0)).alias("held_back"),
-        )
-
-    @staticmethod
-    def _propose(entries: DataFrame) -> DataFrame:
-        """One row per pair and common member that neither set holds back; the lower cutoff comes first."""
-        own_tiles, other_tiles = F.ceil(F.col("proposers") / TILE_SIZE), F.ceil(F.col("degree") / TILE_SIZE)
-        facts = ["item", "value", "cutoff", "size", "needed", "settled"]
-        left = entries.where(~F.col("settled")).select(
-            "member",
-            *facts,
-            F.pmod(F.xxhash64("item"), own_tiles).alias("tile"),
-            F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias("other_tile"),
-        )
-        right = entries.where(F.col("proposers") > 0).select(
-            "member",
-            *facts,
-            F.explode(F.sequence(F.lit(0), own_tiles - 1)).alias("tile"),
-            F.pmod(F.xxhash64("item"), other_tiles).alias("other_tile"),
-        )
-        in_order = (F.col("cutoff") < F.col("other_cutoff")) | (
-            (F.col("cutoff") == F.col("other_cutoff")) & (F.col("item") < F.col("other_item"))
-        )
-        sizes_fit = (F.col("size") >= F.col("other_needed")) & (F.col("other_size") >= F.col("needed"))
-
-        def pick(first: str, second: str) -> Column:
-            return F.when(~F.col("other_settled") | in_order, F.col(first)).otherwise(F.col(second)).alias(first)
-
-        # The join's output is much larger than its input, so Spark must not merge partitions by input size.
-        keys = ["member", "tile", "other_tile"]
-        partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return (
-            left.repartition(partitions, *keys)
-            .join(_as_other(right, *facts), keys)
-            .where((in_order | F.col("other_settled")) & sizes_fit)
-            .select(
-                pick("item", "other_item"),
-                pick("other_item", "item"),
-                "member",
-                pick("value", "other_value"),
-                pick("other_value", "value"),
-            )
-        )
-
-    def held_back_matches(self) -> DataFrame:
-        """The candidates, once for each common member that made no proposal.
-
-        The first set has the lower cutoff, so it holds back every common member that either set does.
-        """
-        busy = self._entries.where(F.col("degree") > F.col("cutoff")).select("item", "member", "value")
-        others = _as_other(self._entries.select("item", "member", "value"), "item", "value")
-        return self.candidates.join(busy, "item").join(others, ["other_item", "member"])
+def _entries(memberships: DataFrame, min_shared: int, min_percent: int) -> DataFrame:
+    """The memberships that can be shared at all, each with the figures of its member and of its set."""
+    absent = {name: F.lit(False) for name in ("value", "settled") if name not in memberships.columns}
+    memberships = stage(memberships).withColumns(absent)
+    graded = with_group_figures(
+        memberships, ["member"], F.count("*").alias("degree"), F.count_if(~F.col("settled")).alias("proposers")
+    )
+    sets = _describe_sets(graded, _needed(F.col("size"), min_shared, min_percent))
+    entries = HotKeys(memberships, ["item"]).attach(graded.where(F.col("degree") > 1), sets)
+    return stage(entries.drop(*absent)).withColumns(absent)
+
+
+def _describe_sets(graded: DataFrame, needed: Column) -> DataFrame:
+    """``(item, size, needed, cutoff, held_back)``; members of a degree above ``cutoff`` are held back.
+
+    A set holds back two thirds of what it needs, so that one chance proposal does not make a candidate.
+    Members too busy for one tile are held back as far as exactness allows.
+
+    The window runs over a set's distinct degrees, of which n memberships allow at most sqrt(2n).
+    """
+    of_item = Window.partitionBy("item")
+    histogram = (
+        graded.groupBy("item", "degree")
+        .agg(F.count("*").alias("members"))
+        .withColumn("as_busy", F.sum("members").over(of_item.orderBy(F.desc("degree"))))
+        .withColumn("size", F.sum("members").over(of_item))
+        .withColumn("needed", needed)
+        .where(F.col("size") >= F.col("needed"))
+    )
+    room = F.when(F.col("degree") > TILE_SIZE, F.col("needed") - 1).otherwise(F.floor(F.col("needed") * 2 / 3))
+    held_back = F.col("as_busy") <= room
+    return histogram.groupBy("item", "size", "needed").agg(
+        F.max(F.when(~held_back, F.col("degree"))).alias("cutoff"),
+        F.sum(F.when(held_back, F.col("members")).otherwise(0)).alias("held_back"),
+    )
+
+
+def _proposals(entries: DataFrame) -> DataFrame:
+    """One row per pair and common member that neither set holds back. The lower cutoff comes first."""
+    entries = entries.where((F.col("degree") <= F.col("cutoff")) & (F.col("proposers") > 0))
+    tiles, other_tiles = F.ceil(F.col("proposers") / TILE_SIZE), F.ceil(F.col("degree") / TILE_SIZE)
+    facts = ["item", "value", "size", "needed", "cutoff", "held_back", "settled"]
+    left = entries.where(~F.col("settled")).select(
+        "member",
+        *facts,
+        F.pmod(F.xxhash64("item"), tiles).alias("tile"),
+        F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias("other_tile"),
+    )
+    right = entries.select(
+        "member",
+        *facts,
+        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
+        F.pmod(F.xxhash64("item"), other_tiles).alias("other_tile"),
+    )
+    in_order = (F.col("cutoff") < F.col("other_cutoff")) | (
+        (F.col("cutoff") == F.col("other_cutoff")) & (F.col("item") < F.col("other_item"))
+    )
+    sizes_fit = (F.col("size") >= F.col("other_needed")) & (F.col("other_size") >= F.col("needed"))
+
+    # A settled set is only ever on the right, so its pairs come once, and have to be turned if out of order.
+    turned = F.col("other_settled") & ~in_order
+    sides = [
+        F.when(turned, F.col(second)).otherwise(F.col(first)).alias(first)
+        for name in ("item", "value", "size", "held_back")
+        for first, second in ((name, f"other_{name}"), (f"other_{name}", name))
+    ]
+
+    # The join's output is much larger than its input, so Spark must not merge partitions by input size.
+    keys = ["member", "tile", "other_tile"]
+    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        left.repartition(partitions, *keys)
+        .join(_as_other(right, *facts), keys)
+        .where((in_order | F.col("other_settled")) & sizes_fit)
+        .select(*sides, "member", F.greatest("needed", "other_needed").alias("needed"))
+    )
+
+
+def _candidates(proposals: DataFrame) -> DataFrame:
+    """The pairs that would reach their threshold if all of the first set's held-back members were shared."""
+    counted = proposals.groupBy(*_PAIR).agg(
+        F.count("*").alias("proposals"),
+        F.max(F.col("needed") - F.col("held_back")).alias("required"),
+        F.max("size").alias("size"),
+        F.max("other_size").alias("other_size"),
+    )
+    return stage(counted.where(F.col("proposals") >= F.col("required")).drop("required"))
+
+
+def _held_back_matches(candidates: DataFrame, entries: DataFrame) -> DataFrame:
+    """The candidates, once for each common member that made no proposal.
+
+    The first set has the lower cutoff, so it holds back every common member that either set does.
+    """
+    busy = entries.where(F.col("degree") > F.col("cutoff")).select("item", "member", "value")
+    others = _as_other(entries.select("item", "member", "value"), "item", "value")
+    return candidates.join(busy, "item").join(others, ["other_item", "member"])

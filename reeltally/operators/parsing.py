@@ -7,6 +7,8 @@ fail on the first bad line instead. Input columns such as ``file_name`` are pass
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -137,13 +139,17 @@ def parse_count_report(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
-def parse_rating_report(lines: DataFrame) -> DataFrame:
-    """Add ``title``, ``avg_rating``, ``review_count`` and ``reason`` to ``title<TAB>mean<TAB>count``."""
+def parse_rating_report(lines: DataFrame, allow_infinity: bool = False) -> DataFrame:
+    """Add ``title``, ``avg_rating``, ``review_count`` and ``reason`` to ``title<TAB>mean<TAB>count``.
+
+    The mean must be finite, or with ``allow_infinity`` may be what an infinite rating makes of it.
+    """
+    infinite = F.lit(allow_infinity) & (_field(2) == "Infinity")
     parsed = _with_values(
         _non_blank(lines),
         F.split("line", "\t", 4),
         title=_field(1),
-        avg_rating=finite(as_number(_field(2))),
+        avg_rating=F.when(infinite, math.inf).otherwise(finite(as_number(_field(2)))),
         review_count=as_integer(_field(3)),
     )
     reason = (

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.sources.scratch import checkpoint_and_count
+from reeltally.sources.scratch import checkpoint
 
 # Session setting: a key with more rows than this is hot and is cut into parts of about this size.
 HOT_KEY_ROWS_SETTING = "spark.reeltally.hotKeyRows"
 HOT_KEY_ROWS = 100_000
 
+# Session setting: up to this many keys, a few numbers per key are broadcast. That is about 10 MB.
+BROADCAST_KEYS_SETTING = "spark.reeltally.broadcastKeys"
+BROADCAST_KEYS = 250_000
+
 # The list of hot keys is broadcast, so it holds only this many, the largest. Any other key is joined
 # the ordinary way and cannot have more than one part in MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 100_000
@@ -26,38 +30,88 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        spark = rows.sparkSession
+        part_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+        broadcast_keys = int(spark.conf.get(BROADCAST_KEYS_SETTING, str(BROADCAST_KEYS)))
         self.keys = list(keys)
-        part_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-        parts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / part_rows).alias("_parts"))
-        largest = parts.where(F.col("_parts") > 1).orderBy(F.desc("_parts")).limit(MAX_HOT_KEYS)
-        found, self._count = checkpoint_and_count(largest)
-        self._hot = F.broadcast(found)
-
-    def __len__(self) -> int:
-        return self._count
+        # Keys are listed by hash, so that the list's size does not depend on theirs.
+        self._hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+
+        # One row for each hot key, and one row with a null hash that counts all the others.
+        census = (
+            rows.groupBy(self._hash.alias("_hash"))
+            .agg(F.ceil(F.count("*") / part_rows).alias("_parts"))
+            .groupBy(F.when(F.col("_parts") > 1, F.col("_hash")).alias("_hash"), "_parts")
+            .count()
+            .orderBy(F.col("_hash").isNotNull(), F.desc("_parts"))
+            .limit(MAX_HOT_KEYS)
+            .toArrow()
+        )
+        hot = census.drop_null().drop_columns("count")
+        self._hot = F.broadcast(checkpoint(spark.createDataFrame(hot))) if len(hot) else None
+        self._few_keys = len(census) < MAX_HOT_KEYS and sum(census["count"].to_pylist()) <= broadcast_keys
+
+    def __bool__(self) -> bool:
+        return self._hot is not None
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, and those of hot keys."""
-        return rows.join(self._hot, self.keys, "left_anti"), rows.join(self._hot, self.keys, "left_semi")
+        if not self:
+            return rows, rows.limit(0)
+        return self._look_up(rows, "left_anti"), self._look_up(rows, "left_semi")
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows.join(table, keys, how)`` for a ``table`` with few rows per key.
-
-        The rows of a hot key are dealt out over its parts, and its ``table`` rows are copied to each part.
-        """
+        """``rows.join(table, keys, how)`` for a ``table`` with few rows per key."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would repeat unmatched rows of the copied side")
+        return self.deal(rows).join(self.copy(table), self.part_keys, how).drop("_part")
+
+    def attach(self, rows: DataFrame, summary: DataFrame, how: str = "inner") -> DataFrame:
+        """``join`` for a ``summary`` with at most one row of numbers for each key that was counted here.
+
+        Its size is then known in advance, so ``rows`` need no shuffle at all while the keys are few.
+        """
+        if self._few_keys:
+            return rows.join(F.broadcast(summary), self.keys, how)
+        return self.join(rows, summary, how)
+
+    @property
+    def part_keys(self) -> list[str]:
+        """The columns on which the results of ``deal`` and ``copy`` match."""
+        return [*self.keys, "_part"] if self else self.keys
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Put each row into one of its key's parts.
+
+        The partition id spreads even exact copies, and unlike ``rand`` it is the same when a task is retried.
+        """
+        return self._with_part(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), _parts()))
+
+    def copy(self, table: DataFrame) -> DataFrame:
+        """Put each row into all of its key's parts."""
+        return self._with_part(table, F.explode(F.sequence(F.lit(0), _parts() - 1)))
+
+    def _with_part(self, rows: DataFrame, part: Column) -> DataFrame:
         if not self:
-            return rows.join(table, self.keys, how)
-        parts = F.coalesce("_parts", F.lit(1))
-        # The partition id spreads even exact copies, and unlike rand() it is the same when a task is retried.
-        dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), parts)
-        every = F.explode(F.sequence(F.lit(0), parts - 1))
-        left = rows.join(self._hot, self.keys, "left").withColumn("_part", dealt).drop("_parts")
-        right = table.join(self._hot, self.keys, "left").withColumn("_part", every).drop("_parts")
-        return left.join(right, [*self.keys, "_part"], how).drop("_part")
+            return rows
+        return self._look_up(rows, "left").select(*rows.columns, part.alias("_part"))
+
+    def _look_up(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self._hot, self._hash == F.col("_hash"), how)
+
+
+def _parts() -> Column:
+    return F.coalesce("_parts", F.lit(1))
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Find the hot keys of ``rows`` and join. ``rows`` are read twice, so stage them if they are costly."""
     return HotKeys(rows, keys).join(rows, table, how)
+
+
+def with_group_figures(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Add numeric ``aggregates`` over each row's group, as a window would, without gathering the group.
+
+    The ``keys`` must be numbers or dates and not null.
+    """
+    return HotKeys(rows, keys).attach(rows, rows.groupBy(*keys).agg(*aggregates))

@@ -123,7 +123,9 @@ def publish_both_reports(movies: DataFrame, reviews: DataFrame, out: str) -> lis
 
 def read_published_reports(spark: SparkSession, out: str) -> DataFrame:
     """``(report, place, title, avg_rating, review_count)``, where ``place`` is the number of the line."""
-    counts, ratings = (_read_in_order(report, spark, f"{out}/{report.name}") for report in (_COUNTS, _RATINGS))
+    counts = _in_line_order(_COUNTS, parsing.parse_count_report(_published_lines(_COUNTS, spark, out)))
+    rating_lines = _published_lines(_RATINGS, spark, out)
+    ratings = _in_line_order(_RATINGS, parsing.parse_rating_report(rating_lines, allow_infinity=True))
     return ratings.unionByName(counts, allowMissingColumns=True)
 
 
@@ -158,10 +160,15 @@ def _rank_saved(report: _Report, spark: SparkSession, out: str, strict: bool) ->
     return _write_ranked(report, rows, out).select("place", *report.columns, "line")
 
 
-def _read_in_order(report: _Report, spark: SparkSession, path: str) -> DataFrame:
+def _published_lines(report: _Report, spark: SparkSession, out: str) -> DataFrame:
+    path = f"{out}/{report.name}"
     if not reports.is_finished(spark, path):
         raise FileNotFoundError(f"{path} holds no finished report")
-    rows = parsing.accepted(report.parse(scan_positioned_lines(spark, path)), strict=True)
+    return scan_positioned_lines(spark, path).drop("path")
+
+
+def _in_line_order(report: _Report, parsed: DataFrame) -> DataFrame:
+    rows = parsing.accepted(parsed, strict=True)
     # Part numbers outgrow their five padded digits, and then a longer name is a later one.
-    numbered = with_places(rows.orderBy(F.length("file_name"), "file_name", "block", "serial").drop("path"))
+    numbered = with_places(rows.orderBy(F.length("file_name"), "file_name", "block", "serial"))
     return numbered.select(F.lit(report.name).alias("report"), "place", *report.columns)

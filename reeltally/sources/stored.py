@@ -148,7 +148,7 @@ class KeyedTable(StoredTable):
             changes.withColumn("_version", F.lit(version).cast("bigint")).write.parquet(part(folder))
             for name, attachment in (attach or {}).items():
                 attachment.write.parquet(part(folder, name))
-        if len(self._current(None)) > self.max_changes:
+        if sum(commit.kind == CHANGES for commit in self._current(None)) >= self.max_changes:
             self.replace(self.read(), version)
 
     def read(self, before: int | None = None) -> DataFrame:

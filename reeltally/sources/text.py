@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.fields import is_hidden
 from reeltally.sources.scratch import stage
 
-LINES_PER_PIECE = 1_000_000
+LINES_PER_PIECE = 500_000
 PIECE_DIGITS = 8
 PIECE_HEADER = "(header)"
 
@@ -23,23 +23,30 @@ PIECE_HEADER = "(header)"
 # nothing but white space, so the header is a file's first line that is not blank.
 _WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": "\n", "quote": "\n"}
 
+# Spark passes over most hidden files by itself, but not names like ``_a=b`` or ``_metadata``.
+_VISIBLE = {"pathGlobFilter": "[!_.]*"}
+
 # By default a stream passes over files dated a week before the newest one, as moved files often are.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
-def _file_name(scan: DataFrame) -> Column:
+def _with_file_name(scan: DataFrame, *columns: Column) -> DataFrame:
     if "piece" in scan.columns:
-        return F.left(F.col("piece"), F.length("piece") - PIECE_DIGITS - 1)
-    escaped = F.col("_metadata.file_name")
-    decoded = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return F.when(escaped.contains("%"), decoded).otherwise(escaped)
+        name = F.left(F.col("piece"), F.length("piece") - PIECE_DIGITS - 1)
+        scan = scan.where(~is_hidden(name))
+    else:
+        escaped = F.col("_metadata.file_name")
+        # Always true. If no field of ``_metadata`` ends up being used, Spark copies them all into every row.
+        scan = scan.where(escaped != "")
+        decoded = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+        name = F.when(escaped.contains("%"), decoded).otherwise(escaped)
+    return scan.select(name.alias("file_name"), *columns)
 
 
 def _visible_lines(scan: DataFrame, *more: Column) -> DataFrame:
     text = F.col("value")
     line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    name = _file_name(scan)
-    return scan.where(~is_hidden(name)).select(name.alias("file_name"), line.alias("line"), *more)
+    return _with_file_name(scan, line.alias("line"), *more)
 
 
 def scan_lines(spark: SparkSession, folder: str, header: bool = True) -> DataFrame:
@@ -48,13 +55,13 @@ def scan_lines(spark: SparkSession, folder: str, header: bool = True) -> DataFra
     A filter on ``file_name`` is applied to the listing, so other files are not opened.
     """
     if not header:
-        return _visible_lines(spark.read.text(folder, lineSep="\n"))
-    return _visible_lines(spark.read.schema("value string").options(**_WHOLE_LINES).csv(folder))
+        return _visible_lines(spark.read.text(folder, lineSep="\n", **_VISIBLE))
+    return _visible_lines(spark.read.schema("value string").options(**_WHOLE_LINES, **_VISIBLE).csv(folder))
 
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """``scan_lines`` as a stream of the files that land in ``folder``. Move files in once complete."""
-    reader = spark.readStream.schema("value string").options(**_WHOLE_LINES, **ANY_FILE_AGE)
+    reader = spark.readStream.schema("value string").options(**_WHOLE_LINES, **_VISIBLE, **ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _visible_lines(reader.csv(folder))
@@ -62,15 +69,13 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_name)`` for each non-empty file that ``scan_lines`` would read. No file is opened."""
-    listing = spark.read.format("binaryFile").load(folder)
-    name = _file_name(listing)
-    return listing.where(~is_hidden(name)).select(name.alias("file_name")).distinct()
+    return _with_file_name(spark.read.load(folder, format="binaryFile", **_VISIBLE)).distinct()
 
 
 def scan_positioned_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the visible files, with ``(path, block, serial)`` that sort into reading order."""
     return _visible_lines(
-        spark.read.text(folder, lineSep="\n"),
+        spark.read.text(folder, lineSep="\n", **_VISIBLE),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
@@ -107,20 +112,14 @@ def write_folder(
     """
     number = F.floor((F.col("line_no") - 1) / lines_per_piece).cast("string")
     piece = F.concat_ws("_", "file_name", F.lpad(number, PIECE_DIGITS, "0"))
-    text = F.col("line")
+    layout, text = [*subfolders, "piece"], F.col("line")
     if header:
-        opens_piece = F.row_number().over(Window.partitionBy(*subfolders, "piece").orderBy("line_no")) == 1
+        opens_piece = F.row_number().over(Window.partitionBy(*layout).orderBy("line_no")) == 1
         text = (
             F.when(F.col("line_no") == 1, F.when(text.rlike(r"[!-~]"), text).otherwise(PIECE_HEADER))
             .when(opens_piece, F.concat(F.lit(f"{PIECE_HEADER}\n"), text))
             .otherwise(text)
         )
-    in_order = (
-        lines.withColumn("piece", piece)
-        .repartition(*subfolders, "piece")
-        .sortWithinPartitions(*subfolders, "piece", "line_no")
-    )
-    in_order.select(*subfolders, "piece", text.alias("line")).write.partitionBy(*subfolders, "piece").text(
-        folder
-    )
+    in_order = lines.withColumn("piece", piece).repartition(*layout).sortWithinPartitions(*layout, "line_no")
+    in_order.select(*layout, text.alias("line")).write.partitionBy(*layout).text(folder)
     return folder

@@ -11,12 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reeltally.sources.stored import StoredTable
 
-# State can have a row per review, so it is kept on disk and not on the executors' heaps.
-STATE_DEFAULTS = {
+STREAM_DEFAULTS = {
+    # State can have a row per review, so it is kept on disk and not on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No result waits for a watermark, so a batch without input would have nothing to write.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -59,7 +62,7 @@ class StreamJob(ABC):
         writers = {"table": self._changes().writeStream.outputMode("update").foreachBatch(self._apply_once)}
         for name, rows in self._side_outputs().items():
             writers[name] = rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
-        with _defaults(self.spark, STATE_DEFAULTS):
+        with _defaults(self.spark, STREAM_DEFAULTS):
             return [
                 writer.option("checkpointLocation", f"{self.folder}/progress/{name}").trigger(**trigger).start()
                 for name, writer in writers.items()

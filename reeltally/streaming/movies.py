@@ -107,7 +107,7 @@ class TrendingWindows(StreamJob):
     """Reviews and mean finite rating per movie in four-week windows, one of which starts every Monday.
 
     Loads must arrive in order. Reviews that are late, dated after their load or undated go to the side
-    output ``not_on_time``. The table holds all windows; ``read`` gives those with many reviews.
+    output ``not_on_time``. A movie's window enters the table once it has over ``count_above`` reviews.
     """
 
     def __init__(self, reviews: DataFrame, folder: str, count_above: int = COUNT_ABOVE):
@@ -116,10 +116,6 @@ class TrendingWindows(StreamJob):
         schema = "window_start date, movie_id bigint, review_count bigint, avg_rating double"
         self.table = KeyedTable(self.spark, f"{folder}/table", schema, ["window_start", "movie_id"])
 
-    def read(self) -> DataFrame:
-        """The windows, open ones included, in which a movie has over ``count_above`` reviews."""
-        return self.table.read().where(F.col("review_count") > self._count_above)
-
     @staticmethod
     def _on_time() -> Column:
         return F.coalesce(delay_days().between(0, LATE_AFTER_DAYS), F.lit(False))
@@ -135,6 +131,7 @@ class TrendingWindows(StreamJob):
             .withWatermark("day", f"{LATE_AFTER_DAYS + 1} days")
             .groupBy(weeks, "movie_id")
             .agg(F.count("*").alias("review_count"), F.avg(finite_rating()).alias("avg_rating"))
+            .where(F.col("review_count") > self._count_above)
             .withColumn("window_start", F.date_from_unix_date(start_day))
         )
 

@@ -9,15 +9,10 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "movies",
-    "reviews",
-    "archived_totals",
-    "movie_lines",
-    "review_lines",
-    "count_report_lines",
-    "rating_report_lines",
-)
+from reeltally.queries import equivalent_sql
+from tests.builders import SCHEMAS
+
+GENRES = f"({equivalent_sql('shared/genres')})"
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -25,13 +20,18 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 def open_warehouse(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each table in ``folder``."""
     connection = duckdb.connect()
-    for table in TABLES:
+    for table in SCHEMAS:
         path = Path(folder) / f"{table}.parquet"
         if path.exists():
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{path}'")
     return connection
 
 
+def exact(folder: str | Path, sql: str) -> list[tuple]:
+    """The rows that ``sql`` gives over the warehouse in ``folder``."""
+    return open_warehouse(folder).sql(sql).fetchall()
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows as tuples, in the DataFrame's order."""
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
