@@ -12,7 +12,7 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.catalog import attach_titles
+from reeltally.operators.catalog import attach_titles, unique_titles
 from reeltally.operators.components import connected_components
 from reeltally.operators.ordering import with_places
 from reeltally.operators.skew import salted_join
@@ -62,8 +62,11 @@ def match_duplicate_movies(movies: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def same_films(movies: DataFrame) -> DataFrame:
-    """``(movie_id, film_id)`` for the ids that share their film with another. All of an id's titles count."""
-    spelled = stage(_spell_out(movies))
+    """``(movie_id, film_id)`` for the ids that share their film with another.
+
+    Only the title that reports show counts. An id reused for unrelated films would otherwise tie them together.
+    """
+    spelled = stage(_spell_out(unique_titles(movies))).where(F.concat("letters", "numbers") != "")
     spellings = stage(spelled.groupBy(*_SPELLING).agg(F.min("movie_id").alias("leader")))
     alike = salted_join(spelled, spellings, _SPELLING).select("movie_id", "leader")
     links = alike.union(_typo_links(spellings)).union(_missing_year_links(spellings))
@@ -80,7 +83,7 @@ def _plain_text(title: Column) -> Column:
 
 
 def _spell_out(movies: DataFrame) -> DataFrame:
-    """``(movie_id, letters, numbers, year)`` for each title that has any letters or numbers."""
+    """``(movie_id, letters, numbers, year)`` for each title; a part that it lacks is ``''``."""
     year = r" ?\((\d{4})\)$"
     name = F.regexp_replace(F.regexp_replace("text", year, ""), rf"^(.+), ({ARTICLES})( \w+|:.*)?$", "$2 $1$3")
     numerals = F.create_map(
@@ -93,7 +96,6 @@ def _spell_out(movies: DataFrame) -> DataFrame:
     return (
         movies.select("movie_id", _plain_text(F.col("title")).alias("text"))
         .select("movie_id", F.regexp_extract("text", year, 1).alias("year"), words.alias("words"))
-        .where(F.size("words") > 0)
         .select(
             "movie_id",
             F.array_join(F.filter("words", lambda word: ~word.rlike(r"\p{N}")), "").alias("letters"),
@@ -114,7 +116,7 @@ def _typo_links(spellings: DataFrame) -> DataFrame:
     swapped = F.concat(before, F.reverse(F.substr(letters, at, F.lit(2))), F.substr(letters, at + 2))
 
     def key(text: Column) -> Column:
-        return F.unhex(F.md5(F.concat_ws("|", text, "numbers", "year")))
+        return F.struct(F.xxhash64(text).alias("letters"), F.xxhash64("numbers", "year").alias("digits"))
 
     slips = (
         spellings.where(F.length(letters) >= MIN_LETTERS_FOR_TYPO)

@@ -13,7 +13,7 @@ from reeltally.models.linear import LinearModel
 QUARTER_START = date(2024, 10, 1)
 LONGEST_QUARTER = timedelta(days=92)
 
-# Each enters as ln(1 + x). ``active_days`` tells steady interest from a single burst.
+# Each enters as ln(1 + x). ``active_days``, out of the last nine weeks, tells steady interest from a single burst.
 FEATURES = ("last_fortnight", "last_month", "last_quarter", "last_year", "ever", "active_days", "age_days")
 
 
@@ -45,22 +45,16 @@ def _activity(reviews: DataFrame, cutoff: date) -> DataFrame:
         first, end = (F.add_months(F.lit(cutoff), months) for months in (start, stop))
         return (F.col("loaded_on") >= first) & (F.col("loaded_on") < end)
 
-    def reviews_if(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    per_movie = (
-        reviews.groupBy("movie_id", "loaded_on")
-        .count()
-        .groupBy("movie_id")
-        .agg(
-            reviews_if(age.between(1, 14)).alias("last_fortnight"),
-            reviews_if(in_months(-1, 0)).alias("last_month"),
-            reviews_if(in_months(-3, 0)).alias("last_quarter"),
-            reviews_if(in_months(-12, 0)).alias("last_year"),
-            reviews_if(age > 0).alias("ever"),
-            F.count_if(in_months(-3, 0)).alias("active_days"),
-            F.max(age).alias("age_days"),
-            reviews_if(in_months(0, 3)).alias("actual"),
-        )
+    # One bit per day counts distinct days without a shuffle of its own.
+    day_bit = F.when(age.between(1, 63), F.call_function("shiftleft", F.lit(1).cast("bigint"), age)).otherwise(0)
+    per_movie = reviews.groupBy("movie_id").agg(
+        F.count_if(age.between(1, 14)).alias("last_fortnight"),
+        F.count_if(in_months(-1, 0)).alias("last_month"),
+        F.count_if(in_months(-3, 0)).alias("last_quarter"),
+        F.count_if(in_months(-12, 0)).alias("last_year"),
+        F.count_if(age > 0).alias("ever"),
+        F.bit_count(F.bit_or(day_bit)).alias("active_days"),
+        F.max(age).alias("age_days"),
+        F.count_if(in_months(0, 3)).alias("actual"),
     )
     return per_movie.where(F.col("ever") > 0).withColumns({f"log_{name}": F.log1p(name) for name in FEATURES})

@@ -28,6 +28,9 @@ FREQUENCY_DISCOUNT = 0.7
 # Votes are whole millionths, so that a movie's own genres can be taken out again without a trace.
 VOTE_UNITS = 1_000_000
 
+# This many of the commonest genres stand for every movie even without a vote.
+FALLBACK_GENRES = 20
+
 
 @dataclass(frozen=True)
 class Segments:
@@ -117,8 +120,7 @@ def infer_genres(movies: DataFrame, reviews: DataFrame, audience_above: int = 10
         *targets.columns, "genre", (unit * F.col("movies")).alias("votes"), unit.alias("own_votes")
     )
     frequencies = _genre_frequencies(genres, tastes)
-    # Taking a movie out lowers a count by one, so only the genres within one of the top can be the fallback.
-    leading = frequencies.where(F.col("titles") >= frequencies.agg(F.max("titles")).scalar() - 1)
+    leading = frequencies.orderBy(F.desc("titles"), "genre").limit(FALLBACK_GENRES)
     fallbacks = targets.withColumn("leading", leading.agg(F.collect_list("genre")).scalar()).select(
         *targets.columns, F.explode_outer("leading").alias("genre"), F.lit(0), F.lit(0)
     )

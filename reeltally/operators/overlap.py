@@ -23,6 +23,7 @@ from reeltally.sources.scratch import stage
 
 # A member's sets are dealt into tiles of about this many, and one join key covers two tiles.
 TILE_SIZE = 1024
+MEETINGS_PER_TASK = 250_000
 
 _PAIR = ["item", "other_item"]
 
@@ -139,17 +140,22 @@ def _proposals(entries: DataFrame) -> DataFrame:
         for first, second in ((name, f"other_{name}"), (f"other_{name}", name))
     ]
 
-    # The join's output is much larger than its input, so Spark must not merge partitions by input size.
     keys = ["member", "tile", "other_tile"]
-    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        left.repartition(partitions, *keys)
+        left.repartition(_tasks_for(entries), *keys)
         .join(_as_other(right, *facts), keys)
         .where((in_order | F.col("other_settled")) & sizes_fit)
         .select(*sides, "member", F.greatest("needed", "other_needed").alias("needed"))
     )
 
 
+def _tasks_for(entries: DataFrame) -> int:
+    """Tasks for the proposing join. Spark would go by its input, which is far smaller than its output."""
+    meetings = entries.agg(F.sum("proposers")).first()[0] or 0
+    most = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(meetings // MEETINGS_PER_TASK + 1, most)
+
+
 def _candidates(proposals: DataFrame) -> DataFrame:
     """The pairs that would reach their threshold if all of the first set's held-back members were shared."""
     counted = proposals.groupBy(*_PAIR).agg(

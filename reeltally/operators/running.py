@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reeltally.operators.skew import HotKeys, salted_join
+from reeltally.operators.skew import HotKeys
 from reeltally.sources.scratch import stage
 
 
@@ -39,7 +39,9 @@ def _within_tasks(rows: DataFrame, keys: list[str], order: str, sums: Mapping[st
 
 def _across_tasks(rows: DataFrame, keys: list[str], order: str, sums: Mapping[str, Column]) -> DataFrame:
     """Cut the distinct steps into even ranges, sum within each, and add what earlier ranges carry over."""
-    steps = rows.groupBy(*keys, order).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+    steps = rows.groupBy(*keys, order).agg(
+        F.count("*").alias("_rows"), *(F.sum(value).alias(name) for name, value in sums.items())
+    )
     steps = stage(steps.repartitionByRange(*keys, order).withColumn("_range", F.spark_partition_id()))
 
     range_totals = steps.groupBy(*keys, "_range").agg(*(F.sum(name).alias(name) for name in sums))
@@ -51,4 +53,4 @@ def _across_tasks(rows: DataFrame, keys: list[str], order: str, sums: Mapping[st
     priors = steps.join(carries, [*keys, "_range"]).select(
         *keys, order, *((F.col("_carried")[name] + _sum_before(name, in_range)).alias(name) for name in sums)
     )
-    return salted_join(rows, priors, [*keys, order])
+    return HotKeys(steps, [*keys, order], weight="_rows").join(rows, priors)

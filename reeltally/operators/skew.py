@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.sources.scratch import checkpoint
@@ -26,13 +26,12 @@ class HotKeys:
     """The values of ``keys`` that have too many of ``rows`` for one task, found in one aggregating pass.
 
     They can then be used for any rows with the same key columns. They only steer where rows go, never what
-    a join returns.
+    a join returns. If ``rows`` are already counted, ``weight`` names the column with the counts.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], weight: str | None = None):
         spark = rows.sparkSession
         part_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-        broadcast_keys = int(spark.conf.get(BROADCAST_KEYS_SETTING, str(BROADCAST_KEYS)))
         self.keys = list(keys)
         # Keys are listed by hash, so that the list's size does not depend on theirs.
         self._hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
@@ -40,7 +39,7 @@ class HotKeys:
         # One row for each hot key, and one row with a null hash that counts all the others.
         census = (
             rows.groupBy(self._hash.alias("_hash"))
-            .agg(F.ceil(F.count("*") / part_rows).alias("_parts"))
+            .agg(F.ceil((F.sum(weight) if weight else F.count("*")) / part_rows).alias("_parts"))
             .groupBy(F.when(F.col("_parts") > 1, F.col("_hash")).alias("_hash"), "_parts")
             .count()
             .orderBy(F.col("_hash").isNotNull(), F.desc("_parts"))
@@ -49,7 +48,7 @@ class HotKeys:
         )
         hot = census.drop_null().drop_columns("count")
         self._hot = F.broadcast(checkpoint(spark.createDataFrame(hot))) if len(hot) else None
-        self._few_keys = len(census) < MAX_HOT_KEYS and sum(census["count"].to_pylist()) <= broadcast_keys
+        self._few_keys = len(census) < MAX_HOT_KEYS and sum(census["count"].to_pylist()) <= _broadcast_keys(spark)
 
     def __bool__(self) -> bool:
         return self._hot is not None
@@ -104,6 +103,15 @@ def _parts() -> Column:
     return F.coalesce("_parts", F.lit(1))
 
 
+def _broadcast_keys(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_KEYS_SETTING, str(BROADCAST_KEYS)))
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count ``rows``, which hold a few numbers each, and mark them for broadcast only if they are few."""
+    return F.broadcast(rows) if rows.count() <= _broadcast_keys(rows.sparkSession) else rows
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Find the hot keys of ``rows`` and join. ``rows`` are read twice, so stage them if they are costly."""
     return HotKeys(rows, keys).join(rows, table, how)

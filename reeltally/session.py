@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -21,3 +22,8 @@ def build_session(app_name: str = "reeltally", settings: Mapping[str, str] | Non
     """
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in its own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reeltally.session import is_local
 from reeltally.sources.stored import StoredTable
 
 STREAM_DEFAULTS = {
@@ -62,7 +63,7 @@ class StreamJob(ABC):
         writers = {"table": self._changes().writeStream.outputMode("update").foreachBatch(self._apply_once)}
         for name, rows in self._side_outputs().items():
             writers[name] = rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
-        with _defaults(self.spark, STREAM_DEFAULTS):
+        with _stream_defaults(self.spark):
             return [
                 writer.option("checkpointLocation", f"{self.folder}/progress/{name}").trigger(**trigger).start()
                 for name, writer in writers.items()
@@ -90,8 +91,12 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of ``settings`` that the session has not set itself. A query copies them as it starts."""
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the defaults that the session has not overridden. A query copies them as it starts."""
+    settings = dict(STREAM_DEFAULTS)
+    if is_local(spark):
+        # Partitions of state are never merged, and Spark's 200 would each be a database on this one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.ratings import latest_vote
+from reeltally.operators.skew import broadcast_if_few
 from reeltally.sources.scratch import cached
 from reeltally.sources.stored import KeyedTable, StoredTable
 from reeltally.sources.warehouse import REVIEWS_SCHEMA
@@ -93,7 +94,7 @@ class RatingSessions(StreamJob):
             self._activity.append(activity, version)
         with cached(self._touched_spans(self._activity.appended(version))) as spans:
             absorbed = spans.where(F.col("stored") & (F.col("started_at") != F.col("session")))
-            self.table.upsert(self._recount(spans), delete=absorbed, version=version)
+            self.table.upsert(self._recount(spans, version), delete=absorbed, version=version)
 
     def _touched_spans(self, activity: DataFrame) -> DataFrame:
         """The new slots and the ``stored`` sessions they reach, each with the start of its merged ``session``."""
@@ -115,13 +116,18 @@ class RatingSessions(StreamJob):
             .select(*span, "stored", "session")
         )
 
-    def _recount(self, spans: DataFrame) -> DataFrame:
-        """The merged sessions. Distinct movies do not add up, so they are counted from the slots again."""
+    def _recount(self, spans: DataFrame, version: int) -> DataFrame:
+        """The merged sessions. Distinct movies do not add up, so they are counted from the slots again.
+
+        Few stored sessions are reopened as a rule, and then the earlier activity is scanned but not shuffled.
+        """
         covered = F.explode(F.sequence(self._slot("started_at"), self._slot("ended_at")))
-        slots = spans.select("user_id", "session", covered.alias("slot")).distinct()
+        slots = spans.select("user_id", covered.alias("slot"), "session", "stored")
+        slot = ["user_id", "slot"]
+        reopened = self._activity.read(before=version).join(broadcast_if_few(slots.where("stored")), slot)
+        added = self._activity.appended(version).join(slots.where("NOT stored"), slot)
         return (
-            self._activity.read()
-            .join(slots, ["user_id", "slot"])
+            reopened.union(added)
             .groupBy("user_id", F.col("session").alias("started_at"))
             .agg(
                 F.max("ended_at").alias("ended_at"),

@@ -48,6 +48,11 @@ def test_respellings_match_but_sequels_remakes_and_other_names_do_not(cramped):
     assert_rows(same_films(frame(cramped, MOVIES_SCHEMA, catalog * 2)), expected)
 
 
+def test_a_reused_id_does_not_tie_two_films_together(spark):
+    titles = [(1, "Kiln (2000)"), (2, "Kiln (2000)"), (2, "Weir (1950)"), (3, "Weir (1950)")]
+    assert_rows(same_films(frame(spark, "movie_id bigint, title string", titles)), [(2, 2), (3, 2)])
+
+
 def test_reviews_are_pooled_before_ranking(spark):
     catalog = [(1, "Salted Kiln (2000)", None), (2, "salted kiln (2000)", None), (3, "Ferry (2000)", None)]
     rows = [review(1, 1, 5.0)] * 2 + [review(1, 2, 2.0), review(1, 2, None)] + [review(1, 9, 3.0)] * 3
