@@ -1,23 +1,17 @@
-"""What users' genre tastes say about the users, and about the movies they review."""
+"""Infer a movie's genre from what else its users review."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.models.tastes import genre_tastes
 from reeltally.operators.catalog import movie_genres
 from reeltally.operators.ordering import top_per_group
 from reeltally.operators.skew import HotKeys, salted_join
 from reeltally.operators.totals import audiences
 from reeltally.sources.scratch import stage
 
-# Profiles have one dimension per genre up to this many. Rarer genres then share dimensions.
-MAX_DIMENSIONS = 512
-
 # A user's taste is blended with this many movies of no genre, so that one or two movies say little.
 TASTE_DAMPING = 5
 
@@ -31,69 +25,7 @@ VOTE_UNITS = 1_000_000
 # This many of the commonest genres stand for every movie even without a vote.
 FALLBACK_GENRES = 20
 
-
-@dataclass(frozen=True)
-class Segments:
-    """``members`` are ``(user_id, movie_count, segment)``; ``centers`` are ``(segment, size, genre, share)``."""
-
-    members: DataFrame
-    centers: DataFrame
-
-
-def _genre_counts(viewers: DataFrame, genres: DataFrame, hot_movies: HotKeys) -> DataFrame:
-    """``(user_id, genre, movies)``. The row with a null genre counts the user's movies that have any."""
-    any_genre = genres.select("movie_id", F.lit(None).cast("string").alias("genre")).distinct()
-    labeled = hot_movies.join(viewers, genres.union(any_genre))
-    return labeled.groupBy("user_id", "genre").agg(F.count("*").alias("movies"))
-
-
-def _tastes(viewers: DataFrame, genres: DataFrame, hot_movies: HotKeys) -> DataFrame:
-    """``(user_id, genre, movies, movie_count)``: a user's movies of one genre, and of any."""
-    movie_count = F.max("movies").over(Window.partitionBy("user_id"))
-    counts = _genre_counts(viewers, genres, hot_movies).withColumn("movie_count", movie_count)
-    return counts.where(F.col("genre").isNotNull())
-
-
-def reviewer_taste_segments(
-    movies: DataFrame, reviews: DataFrame, segments: int = 8, movies_above: int = 10, seed: int = 1
-) -> Segments:
-    """Cluster the users with over ``movies_above`` movies by each genre's share of them, with k-means."""
-    viewers = stage(audiences(reviews))
-    shares = stage(
-        _tastes(viewers, movie_genres(movies), HotKeys(viewers, ["movie_id"]))
-        .where(F.col("movie_count") > movies_above)
-        .withColumn("share", F.col("movies") / F.sum("movies").over(Window.partitionBy("user_id")))
-    )
-    profiles = stage(_profiles(shares))
-    if profiles.isEmpty():
-        members = profiles.withColumn("segment", F.lit(0))
-    else:
-        points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment")
-        members = k_means.fit(points).transform(points)
-    members = stage(members.select("user_id", "movie_count", "segment"))
-    sizes = members.groupBy("segment").agg(F.count("*").alias("size"))
-    sums = shares.join(members, "user_id").groupBy("segment", "genre").agg(F.sum("share").alias("share"))
-    centers = sizes.join(sums, "segment").withColumn("share", F.col("share") / F.col("size"))
-    return Segments(members, centers)
-
-
-def _profiles(shares: DataFrame) -> DataFrame:
-    """``(user_id, movie_count, profile)``, the profile being an array of genre shares."""
-    commonest = shares.groupBy("genre").count().orderBy(F.desc("count"), "genre").limit(MAX_DIMENSIONS)
-    names = [row.genre for row in commonest.collect()] or [""]
-    position = F.array_position(F.lit(names), F.col("genre"))
-    dimension = F.when(position > 0, position).otherwise(F.pmod(F.xxhash64("genre"), F.lit(len(names))) + 1)
-    sparse = F.map_from_entries(F.collect_list(F.struct("dimension", "share")))
-    dense = F.transform(F.sequence(F.lit(1), F.lit(len(names))), lambda at: F.zeroifnull(F.col("shares")[at]))
-    return (
-        shares.repartition("user_id")
-        .groupBy("user_id", "movie_count", dimension.cast("int").alias("dimension"))
-        .agg(F.sum("share").alias("share"))
-        .groupBy("user_id", "movie_count")
-        .agg(sparse.alias("shares"))
-        .select("user_id", "movie_count", dense.alias("profile"))
-    )
+_TARGET = ["movie_id", "audience", "has_genres"]
 
 
 def infer_genres(movies: DataFrame, reviews: DataFrame, audience_above: int = 10) -> DataFrame:
@@ -105,7 +37,7 @@ def infer_genres(movies: DataFrame, reviews: DataFrame, audience_above: int = 10
     """
     viewers, genres = stage(audiences(reviews)), stage(movie_genres(movies))
     hot_movies = HotKeys(viewers, ["movie_id"])
-    tastes = stage(_tastes(viewers, genres, hot_movies))
+    tastes = stage(genre_tastes(viewers, genres, hot_movies))
     targets = stage(
         viewers.groupBy("movie_id")
         .agg(F.count("*").alias("audience"))
@@ -113,36 +45,43 @@ def infer_genres(movies: DataFrame, reviews: DataFrame, audience_above: int = 10
         .join(genres.select("movie_id", F.lit(True).alias("has_genres")).distinct(), "movie_id", "left")
         .fillna({"has_genres": False})
     )
-
-    other_movies = F.col("movie_count") - F.col("has_genres").cast("int")
-    unit = F.floor(VOTE_UNITS / (other_movies + TASTE_DAMPING))
-    ballots = salted_join(hot_movies.attach(viewers, targets), tastes, ["user_id"]).select(
-        *targets.columns, "genre", (unit * F.col("movies")).alias("votes"), unit.alias("own_votes")
-    )
-    frequencies = _genre_frequencies(genres, tastes)
-    leading = frequencies.orderBy(F.desc("titles"), "genre").limit(FALLBACK_GENRES)
-    fallbacks = targets.withColumn("leading", leading.agg(F.collect_list("genre")).scalar()).select(
-        *targets.columns, F.explode_outer("leading").alias("genre"), F.lit(0), F.lit(0)
-    )
-
-    own = F.coalesce("own", F.lit(0))
-    views = F.greatest(F.col("views") - own * F.col("audience"), F.lit(1))
-    scored = (
-        ballots.union(fallbacks)
-        .groupBy(*targets.columns, "genre")
+    frequencies = stage(_genre_frequencies(genres, tastes))
+    tallies = stage(
+        _ballots(hot_movies.attach(viewers, targets), tastes)
+        .union(_blank_ballots(targets, frequencies))
+        .groupBy(*_TARGET, "genre")
         .agg(F.sum("votes").alias("votes"), F.sum("own_votes").alias("own_votes"))
         .join(genres.withColumn("own", F.lit(1)), ["movie_id", "genre"], "left")
-        .join(frequencies, "genre", "left")
-        .withColumn("score", (F.col("votes") - own * F.col("own_votes")) / F.pow(views, FREQUENCY_DISCOUNT))
-        .withColumn("titles", F.col("titles") - own)
+        .fillna({"own": 0})
     )
-    best = top_per_group(scored, ["movie_id"], [F.desc("score"), F.desc("titles"), "genre"], 1)
+
+    own = F.col("own")
+    other_views = F.greatest(F.col("views") - own * F.col("audience"), F.lit(1))
+    score = (F.col("votes") - own * F.col("own_votes")) / F.pow(other_views, FREQUENCY_DISCOUNT)
+    preference = [score.desc(), (F.col("titles") - own).desc(), "genre"]
+    best = top_per_group(salted_join(tallies, frequencies, ["genre"], "left"), ["movie_id"], preference, 1)
     return best.select("movie_id", "has_genres", F.col("genre").alias("predicted_genre"))
 
 
+def _ballots(voters: DataFrame, tastes: DataFrame) -> DataFrame:
+    """Per movie, user and genre the user's ``votes``, of which ``own_votes`` stem from the movie if it has it."""
+    other_movies = F.col("movie_count") - F.col("has_genres").cast("int")
+    per_movie = F.floor(VOTE_UNITS / (other_movies + TASTE_DAMPING))
+    return salted_join(voters, tastes, ["user_id"]).select(
+        *_TARGET, "genre", (per_movie * F.col("movies")).alias("votes"), per_movie.alias("own_votes")
+    )
+
+
+def _blank_ballots(targets: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """A ballot without votes for each movie and common genre, or for a null genre if there is none."""
+    commonest = frequencies.orderBy(F.desc("titles"), "genre").limit(FALLBACK_GENRES).agg(F.collect_list("genre"))
+    with_choices = targets.withColumn("choices", commonest.scalar())
+    return with_choices.select(*_TARGET, F.explode_outer("choices").alias("genre"), F.lit(0), F.lit(0))
+
+
 def _genre_frequencies(genres: DataFrame, tastes: DataFrame) -> DataFrame:
     """``(genre, titles, views)``: how many movies have the genre, and how many users those had in all."""
     counts = genres.select("genre", F.lit(1).alias("titles"), F.lit(0).alias("views")).union(
         tastes.select("genre", F.lit(0), "movies")
     )
-    return stage(counts.groupBy("genre").agg(F.sum("titles").alias("titles"), F.sum("views").alias("views")))
+    return counts.groupBy("genre").agg(F.sum("titles").alias("titles"), F.sum("views").alias("views"))

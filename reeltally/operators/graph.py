@@ -17,21 +17,27 @@ class ReviewGraph:
     """Edges ``(user_id, movie_id, ...)`` over which per-movie and per-user values are passed back and forth.
 
     The edges are stored once and their hot movies and users are found once. Within a plan Spark reuses the
-    edges' two shuffles, so a step moves only values, and those are added up per task first.
+    edges' shuffles, so a step moves only values, and those are added up per task first. While the movies are
+    few enough to broadcast, the users' values need not move either.
     """
 
     def __init__(self, edges: DataFrame):
         self.edges = stage(edges)
         self._hot_movies = HotKeys(self.edges, ["movie_id"])
         self._hot_users = HotKeys(self.edges, ["user_id"])
+        self._by_user = self._hot_users.deal(self.edges).repartition(*self._hot_users.part_keys)
 
     def to_users(self, per_movie: DataFrame, *aggregates: Column) -> DataFrame:
         """Aggregate, for each user, their edges joined with the values of the movies."""
-        return self._beside_edges(per_movie, self._hot_movies).groupBy("user_id").agg(*aggregates)
+        if self._hot_movies.few_keys:
+            joined = self._hot_movies.attach(self._by_user, per_movie)
+        else:
+            joined = _hash_join(self._hot_movies.deal(self.edges), per_movie, self._hot_movies)
+        return joined.groupBy("user_id").agg(*aggregates)
 
     def to_movies(self, per_user: DataFrame, *aggregates: Column) -> DataFrame:
         """Aggregate, for each movie, its edges joined with the values of the users."""
-        return self._beside_edges(per_user, self._hot_users).groupBy("movie_id").agg(*aggregates)
+        return _hash_join(self._by_user, per_user, self._hot_users).groupBy("movie_id").agg(*aggregates)
 
     def iterate(
         self, per_movie: DataFrame, user_step: Sequence[Column], movie_step: Sequence[Column], times: int
@@ -43,6 +49,7 @@ class ReviewGraph:
             per_movie = self.to_movies(self.to_users(per_movie, *user_step), *movie_step)
         return stage(per_movie)
 
-    def _beside_edges(self, values: DataFrame, hot: HotKeys) -> DataFrame:
-        # Hashing a partition's values, a few numbers per id, saves sorting its edges again in every step.
-        return hot.deal(self.edges).join(hot.copy(values).hint("shuffle_hash"), hot.part_keys)
+
+def _hash_join(dealt_edges: DataFrame, values: DataFrame, hot: HotKeys) -> DataFrame:
+    """Hashing a partition's values, a few numbers per id, saves sorting its edges again in every step."""
+    return dealt_edges.join(hot.copy(values).hint("shuffle_hash"), hot.part_keys)

@@ -48,7 +48,7 @@ class HotKeys:
         )
         hot = census.drop_null().drop_columns("count")
         self._hot = F.broadcast(checkpoint(spark.createDataFrame(hot))) if len(hot) else None
-        self._few_keys = len(census) < MAX_HOT_KEYS and sum(census["count"].to_pylist()) <= _broadcast_keys(spark)
+        self.few_keys = len(census) < MAX_HOT_KEYS and sum(census["count"].to_pylist()) <= _broadcast_keys(spark)
 
     def __bool__(self) -> bool:
         return self._hot is not None
@@ -70,7 +70,7 @@ class HotKeys:
 
         Its size is then known in advance, so ``rows`` need no shuffle at all while the keys are few.
         """
-        if self._few_keys:
+        if self.few_keys:
             return rows.join(F.broadcast(summary), self.keys, how)
         return self.join(rows, summary, how)
 

@@ -88,7 +88,7 @@ class TotalsByLoadMonth(MonthlyTable):
         """Compute the month that holds the date ``month`` afresh, or else every month in ``reviews``."""
         load_month = month_start(F.col("loaded_on")).alias("load_month")
         if month is None:
-            self.append(rating_totals(reviews, load_month))
+            self.replace_months(rating_totals(reviews, load_month))
             return
         first_day = month.replace(day=1)
         # A range on the stored column lets the scan skip the other months' files.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.models import forecast, genres, prospects, ratings, recommend
+from reeltally.models import forecast, genres, prospects, ratings, recommend, segments
 from reeltally.models.linear import LinearModel
 from reeltally.sources.scratch import scratch_folder
 from reeltally.sources.warehouse import Warehouse
@@ -41,9 +41,9 @@ def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def reviewer_taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each regular user's segment, one of eight, by the genres they review. The centers are stored."""
     tables = Warehouse(spark, data_dir)
-    segments = genres.reviewer_taste_segments(tables.movies, tables.reviews)
-    segments.centers.write.parquet(f"{scratch_folder(spark, 'model')}/centers")
-    return segments.members
+    found = segments.reviewer_taste_segments(tables.movies, tables.reviews)
+    found.centers.write.parquet(f"{scratch_folder(spark, 'model')}/centers")
+    return found.members
 
 
 def infer_genres(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ class Commit:
 
 
 class StoredTable:
-    """A table whose rows can be added to or replaced. ``schema`` is a DDL string."""
+    """A table whose content can be replaced. ``schema`` is a DDL string."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
@@ -68,11 +68,6 @@ class StoredTable:
                 raise RuntimeError(f"another job wrote to {self.path} at the same time")
         filesystem.make_marker(self.spark, f"{self.path}/_commits/{folder.rpartition('/')[2]}")
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add ``rows``."""
-        with self.writing(CHANGES, version) as folder:
-            rows.select(*self.columns).write.parquet(part(folder))
-
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content."""
         with self.writing(SNAPSHOT, version) as folder:
@@ -82,11 +77,6 @@ class StoredTable:
         """The rows as they are now, or as they were before version ``before`` was written."""
         return self._scan([part(commit.folder) for commit in self._current(before)], self.schema)
 
-    def appended(self, version: int) -> DataFrame:
-        """The rows that one ``append`` added."""
-        folders = [part(commit.folder) for commit in self.commits() if commit.version == version]
-        return self._scan(folders[:1], self.schema)
-
     def attachments(self, name: str, schema: str) -> DataFrame:
         """The rows that writes have put in their part ``name``, over the table's whole history."""
         folders = (part(commit.folder, name) for commit in self.commits())
@@ -110,6 +100,20 @@ class StoredTable:
         return self.spark.range(0).select(*nulls).limit(0)
 
 
+class LogTable(StoredTable):
+    """A table that grows by appends."""
+
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add ``rows``."""
+        with self.writing(CHANGES, version) as folder:
+            rows.select(*self.columns).write.parquet(part(folder))
+
+    def appended(self, version: int) -> DataFrame:
+        """The rows that one ``append`` added."""
+        folders = [part(commit.folder) for commit in self.commits() if commit.version == version]
+        return self._scan(folders[:1], self.schema)
+
+
 class KeyedTable(StoredTable):
     """A table with one row per value of its non-null ``keys``.
 
@@ -124,10 +128,6 @@ class KeyedTable(StoredTable):
         self.keys = list(keys)
         self.max_changes = max_changes
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add ``rows``, in place of any stored rows with the same keys."""
-        self.upsert(rows, version=version)
-
     def upsert(
         self,
         rows: DataFrame,
@@ -173,14 +173,14 @@ class MonthlyTable(StoredTable):
         super().__init__(spark, path, schema)
         self.month_column = month_column
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add the months in ``rows``, in place of any stored rows of the same months."""
-        self._write_months(rows, CHANGES, version)
-
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content."""
         self._write_months(rows, SNAPSHOT, version)
 
+    def replace_months(self, rows: DataFrame) -> None:
+        """Make ``rows`` the content of the months that occur in them."""
+        self._write_months(rows, CHANGES, None)
+
     def replace_month(self, month: date, rows: DataFrame) -> None:
         """Make that month's part of ``rows``, even if empty, the content of ``month``."""
         self._write_months(rows.where(F.col(self.month_column) == month), CHANGES, None, [month])

@@ -41,9 +41,9 @@ class StreamJob(ABC):
     def _changes(self) -> DataFrame:
         """The stream whose batches go to ``_apply``. An aggregation yields the rows that changed."""
 
+    @abstractmethod
     def _apply(self, batch: DataFrame, version: int) -> None:
         """Write one batch. Writing ``version`` of the table must be the last step."""
-        self.table.append(batch, version)
 
     def _side_outputs(self) -> Mapping[str, DataFrame]:
         """Streams of rows that are set aside, by the name of the Parquet folder that gets them."""

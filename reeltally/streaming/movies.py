@@ -21,7 +21,7 @@ from reeltally.operators.totals import (
 )
 from reeltally.plans.quarantine import bad_lines
 from reeltally.sources.scratch import cached
-from reeltally.sources.stored import KeyedTable, StoredTable
+from reeltally.sources.stored import KeyedTable, LogTable
 from reeltally.streaming.job import StreamJob
 
 SECONDS_PER_DAY = 86_400
@@ -88,7 +88,7 @@ class TopRatedAlerts(StreamJob):
         self._reviews = reviews
         self._totals = KeyedTable(self.spark, f"{folder}/totals", TOTALS_SCHEMA, ["movie_id"])
         schema = "movie_id bigint, loaded_on date, alert string, review_count bigint, avg_rating double"
-        self.table = StoredTable(self.spark, f"{folder}/table", schema)
+        self.table = LogTable(self.spark, f"{folder}/table", schema)
 
     def _changes(self) -> DataFrame:
         return self._reviews.where(F.col("rating").isNotNull()).select("movie_id", "rating", "loaded_on")
@@ -138,3 +138,6 @@ class TrendingWindows(StreamJob):
     def _side_outputs(self) -> Mapping[str, DataFrame]:
         columns = ["user_id", "movie_id", "rating", "rated_at", "loaded_on"]
         return {"not_on_time": self._reviews.where(~self._on_time()).select(*columns)}
+
+    def _apply(self, batch: DataFrame, version: int) -> None:
+        self.table.upsert(batch, version=version)

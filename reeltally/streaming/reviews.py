@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.ratings import latest_vote
 from reeltally.operators.skew import broadcast_if_few
 from reeltally.sources.scratch import cached
-from reeltally.sources.stored import KeyedTable, StoredTable
+from reeltally.sources.stored import KeyedTable, LogTable
 from reeltally.sources.warehouse import REVIEWS_SCHEMA
 from reeltally.streaming.job import StreamJob
 
@@ -25,7 +25,7 @@ class DistinctReviews(StreamJob):
     def __init__(self, reviews: DataFrame, folder: str):
         super().__init__(reviews.sparkSession, folder)
         self._reviews = reviews
-        self.table = StoredTable(self.spark, f"{folder}/table", REVIEWS_SCHEMA)
+        self.table = LogTable(self.spark, f"{folder}/table", REVIEWS_SCHEMA)
 
     def _changes(self) -> DataFrame:
         # In a stream the current time is that of the batch, also when the batch is repeated.
@@ -59,6 +59,9 @@ class LatestRatings(StreamJob):
             .select("user_id", "movie_id", "latest.rating", "latest.rated_at")
         )
 
+    def _apply(self, batch: DataFrame, version: int) -> None:
+        self.table.upsert(batch, version=version)
+
 
 class RatingSessions(StreamJob):
     """Each user's sittings: runs of reviews at most ``gap_minutes`` apart. No review is too late.
@@ -72,7 +75,7 @@ class RatingSessions(StreamJob):
         super().__init__(reviews.sparkSession, folder)
         self._reviews, self._gap_minutes = reviews, gap_minutes
         span = "user_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, review_count bigint"
-        self._activity = StoredTable(self.spark, f"{folder}/activity", f"{span}, slot bigint, movie_id bigint")
+        self._activity = LogTable(self.spark, f"{folder}/activity", f"{span}, slot bigint, movie_id bigint")
         self.table = KeyedTable(
             self.spark, f"{folder}/table", f"{span}, movie_count bigint", ["user_id", "started_at"]
         )

@@ -14,18 +14,20 @@ from tests.odd_rows import ODD_TABLES
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> Iterator[SparkSession]:
+def spark() -> Iterator[SparkSession]:
     session = build_session(
         "reeltally tests",
         {
             "spark.master": "local[*]",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "3",
             "spark.buffer.pageSize": "1m",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs finish sooner than the optimizing compiler would pay off.
+            # The tests run thousands of tiny jobs, so what counts is how soon each one starts.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.ui.explainMode": "simple",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )

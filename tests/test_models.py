@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reeltally.models import forecast, genres, prospects, ratings, recommend
 from reeltally.models.linear import LinearModel
+from reeltally.models.segments import reviewer_taste_segments
 from reeltally.queries import models as queries
 from reeltally.sources.warehouse import MOVIES_SCHEMA, REVIEWS_SCHEMA, Warehouse
 from tests.builders import frame, review
@@ -147,7 +148,7 @@ def test_users_who_have_seen_most_of_the_chart_still_get_full_lists(cramped):
 @pytest.mark.parametrize("warehouse", ["medium", "odd"])
 def test_segments_are_tight_and_their_centers_are_means(spark, warehouses, warehouse):
     tables = Warehouse(spark, warehouses[warehouse])
-    segments = genres.reviewer_taste_segments(tables.movies, tables.reviews)
+    segments = reviewer_taste_segments(tables.movies, tables.reviews)
     tagged = f"SELECT DISTINCT user_id, movie_id, genre FROM reviews JOIN {GENRES} USING (movie_id)"
     rows = exact(tables.folder, f"{tagged} WHERE user_id IS NOT NULL")
     views = pd.DataFrame(rows, columns=["user", "movie", "genre"])

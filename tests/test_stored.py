@@ -5,11 +5,13 @@ from __future__ import annotations
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
 from reeltally.sources.scratch import SHARED_FOLDER_SETTING, shared_folder, stage
-from reeltally.sources.stored import SNAPSHOT, KeyedTable, MonthlyTable, StoredTable, part
+from reeltally.sources.stored import SNAPSHOT, KeyedTable, LogTable, MonthlyTable, part
 from tests.builders import frame
 from tests.comparison import assert_rows
 
@@ -17,7 +19,7 @@ SCHEMA = "id bigint, name string"
 
 
 def test_appends_add_up_until_the_table_is_replaced(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), SCHEMA)
+    table = LogTable(spark, str(tmp_path), SCHEMA)
     assert_rows(table.read(), [])
     for _ in range(2):
         table.append(frame(spark, SCHEMA, [(1, "a")]))
@@ -29,7 +31,7 @@ def test_appends_add_up_until_the_table_is_replaced(spark, tmp_path):
 
 
 def test_a_write_that_fails_or_is_killed_is_never_read(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), SCHEMA)
+    table = LogTable(spark, str(tmp_path), SCHEMA)
     for ending in (RuntimeError, KeyboardInterrupt):
         with pytest.raises(ending), table.writing() as folder:
             frame(spark, SCHEMA, [(1, "lost")]).write.parquet(part(folder))
@@ -39,7 +41,7 @@ def test_a_write_that_fails_or_is_killed_is_never_read(spark, tmp_path):
 
 
 def test_a_second_writer_is_noticed(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), SCHEMA)
+    table = LogTable(spark, str(tmp_path), SCHEMA)
     with pytest.raises(RuntimeError, match="same time"), table.writing():
         table.append(frame(spark, SCHEMA, [(1, "first")]))
     assert_rows(table.read(), [(1, "first")])
@@ -61,7 +63,7 @@ def test_upserts_and_deletes_survive_snapshots(spark, tmp_path):
 def test_a_month_is_replaced_and_read_alone(spark, tmp_path):
     schema, (may, june) = "day date, id bigint", (date(2024, 5, 1), date(2024, 6, 1))
     table = MonthlyTable(spark, str(tmp_path), schema, "day")
-    table.append(frame(spark, schema, [(may, 1), (may, 2), (june, 3)]))
+    table.replace_months(frame(spark, schema, [(may, 1), (may, 2), (june, 3)]))
     table.replace_month(may, frame(spark, schema, [(may, 4), (june, 5)]))
     assert_rows(table.read(), [(may, 4), (june, 3)])
     assert all("2024-06-01" in file for file in table.read_month(june).inputFiles())
@@ -69,12 +71,26 @@ def test_a_month_is_replaced_and_read_alone(spark, tmp_path):
     assert_rows(table.read(), [(may, 4)])
 
 
-def test_scratch_space_is_where_the_session_says(spark):
-    assert all(spark.conf.get(SHARED_FOLDER_SETTING) in file for file in stage(spark.range(3)).inputFiles())
+def test_staged_rows_are_in_the_shared_folder(spark):
+    assert all(urlparse(shared_folder(spark)).path in file for file in stage(spark.range(3)).inputFiles())
+
+
+def stand_in_session(master: str, settings: dict[str, str]) -> SimpleNamespace:
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=Mock())
+    return SimpleNamespace(conf=settings, sparkContext=context)
+
+
+def test_checkpoints_go_where_the_session_says():
+    session = stand_in_session("yarn", {SHARED_FOLDER_SETTING: "hdfs:///scratch"})
+    assert shared_folder(session) == "hdfs:///scratch"
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///scratch")
+
+
+def test_a_local_session_may_leave_the_folder_unnamed():
+    assert Path(shared_folder(stand_in_session("local[8]", {}))).is_dir()
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(stand_in_session(master, {}))
