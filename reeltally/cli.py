@@ -8,11 +8,11 @@ from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.functions.ratings import AVG_ABOVE, COUNT_ABOVE
 from reeltally.plans import ingest, maintenance, reports
-from reeltally.plans.quarantine import BadLinesError, require_none
+from reeltally.plans.quarantine import BadLinesError, quarantine_table, quarantined, require_none
 from reeltally.queries import all_queries
 from reeltally.session import build_session
 from reeltally.sources.text import read_line_table, watch_lines
@@ -21,6 +21,23 @@ from reeltally.streaming.job import StreamJob
 from reeltally.streaming.movies import ReviewCounts, TopRated, TopRatedAlerts, TrendingWindows
 from reeltally.streaming.reviews import DistinctReviews, LatestRatings, RatingSessions
 
+# How to open what each command stores, given the folder it was told to write to.
+TABLES = {
+    "quarantine": quarantine_table,
+    "faults": ingest.faults_table,
+    "movies": ingest.movies_table,
+    "reviews": ingest.reviews_table,
+    "catalog": maintenance.Catalog,
+    "totals": maintenance.RunningTotals,
+    "stream-counts": ReviewCounts.open_table,
+    "stream-top-rated": TopRated.open_table,
+    "stream-alerts": TopRatedAlerts.open_table,
+    "stream-trending": TrendingWindows.open_table,
+    "stream-distinct": DistinctReviews.open_table,
+    "stream-latest": LatestRatings.open_table,
+    "stream-sessions": RatingSessions.open_table,
+}
+
 # A command takes the arguments that its function has parameters for.
 _ARGUMENTS = {
     "base": {"help": "folder with the subfolders movies and reviews"},
@@ -29,6 +46,9 @@ _ARGUMENTS = {
     "path": {"help": "folder of the stored table"},
     "warehouse": {"help": "folder of Parquet tables"},
     "name": {"help": "name of the query, as the list command shows it"},
+    "kind": {"choices": TABLES, "metavar": "kind", "help": "one of %(choices)s"},
+    "--left-out": {"action": "store_true", "help": "the lines that loads into the table quarantined, not its rows"},
+    "--start-from": {"metavar": "WAREHOUSE", "help": "start a new table from this warehouse's catalog or archive"},
     "--strict": {"action": "store_true", "help": "fail on any bad line instead of quarantining it"},
     "--count-above": {"type": int, "default": COUNT_ABOVE, "help": "a movie needs more ratings than this"},
     "--avg-above": {"type": float, "default": AVG_ABOVE, "help": "a movie needs a mean above this"},
@@ -49,14 +69,20 @@ def _validate(spark: SparkSession, base: str, path: str) -> None:
     require_none(ingest.validate_delivery(movie_lines, review_lines, path).read())
 
 
-def _merge_catalog(spark: SparkSession, folder: str, path: str, strict: bool) -> None:
+def _merge_catalog(spark: SparkSession, folder: str, path: str, start_from: str | None, strict: bool) -> None:
     """Merge catalog files into a stored table of one title per movie."""
-    maintenance.Catalog(spark, path).merge_delivery(folder, strict).groupBy("outcome").count().show()
+    catalog = maintenance.Catalog(spark, path)
+    if start_from:
+        catalog.seed(Warehouse(spark, start_from).movies)
+    catalog.merge_delivery(folder, strict).groupBy("outcome").count().show()
 
 
-def _add_totals(spark: SparkSession, folder: str, path: str, strict: bool) -> None:
+def _add_totals(spark: SparkSession, folder: str, path: str, start_from: str | None, strict: bool) -> None:
     """Add new review files to a stored table of per-movie totals."""
-    maintenance.RunningTotals(spark, path).add_files(folder, strict)
+    totals = maintenance.RunningTotals(spark, path)
+    if start_from:
+        totals.seed(Warehouse(spark, start_from).archived_totals)
+    totals.add_files(folder, strict)
 
 
 def _follow(job: StreamJob, interval: str | None) -> None:
@@ -86,13 +112,24 @@ def _stream_of_reviews(job_type: type[StreamJob]) -> Callable[..., None]:
     return command
 
 
-def _query(spark: SparkSession, name: str, warehouse: str, output: str | None) -> None:
-    """Run one query over a warehouse."""
-    result = all_queries()[name](spark, warehouse)
+def _hand_over(rows: DataFrame, output: str | None) -> None:
     if output:
-        result.write.parquet(output)
+        rows.write.parquet(output)
     else:
-        result.show(truncate=60)
+        rows.show(truncate=60)
+
+
+def _export(spark: SparkSession, kind: str, path: str, left_out: bool, output: str | None) -> None:
+    """Show a stored table, or copy its current rows to plain Parquet."""
+    table = TABLES[kind](spark, path)
+    if not table.commits():
+        raise FileNotFoundError(f"nothing has been written to {table.path}")
+    _hand_over(quarantined(table) if left_out else table.read(), output)
+
+
+def _query(spark: SparkSession, name: str, warehouse: str, output: str | None) -> None:
+    """Run one query over a warehouse."""
+    _hand_over(all_queries()[name](spark, warehouse), output)
 
 
 def _list() -> None:
@@ -119,6 +156,7 @@ COMMANDS = {
     "stream-distinct": _stream_of_reviews(DistinctReviews),
     "stream-latest": _stream_of_reviews(LatestRatings),
     "stream-sessions": _stream_of_reviews(RatingSessions),
+    "export": _export,
     "query": _query,
     "list": _list,
 }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,16 +52,17 @@ def require_none(bad: DataFrame) -> None:
 
 
 def quarantine_table(spark: SparkSession, out: str) -> StoredTable:
-    """The lines that the last report job writing to ``out`` had to leave out."""
+    """The lines that were left out of the report in ``out``."""
     return StoredTable(spark, f"{out}/quarantine", QUARANTINE_SCHEMA)
 
 
-def quarantine(bad: DataFrame, out: str, strict: bool) -> None:
-    """Store ``bad`` as the quarantine of ``out``, or with ``strict`` fail unless it is empty."""
+def quarantine(bad: DataFrame, folders: Sequence[str], out: str, strict: bool) -> None:
+    """Store ``bad`` as all that ``out`` has quarantined from ``folders``, or with ``strict`` fail on any."""
     if strict:
         require_none(bad)
     else:
-        quarantine_table(bad.sparkSession, out).replace(bad)
+        table = quarantine_table(bad.sparkSession, out)
+        table.replace(table.read().where(~F.col("folder").isin(*folders)).unionByName(bad))
 
 
 def quarantined(table: StoredTable) -> DataFrame:

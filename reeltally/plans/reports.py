@@ -136,7 +136,7 @@ def _read_dataset(
     reports.require_absent(spark, f"{out}/stage1", f"{out}/stage2")
     catalog = parsing.parse_movie_lines(scan_lines(spark, f"{base}/movies"))
     totals, bad_reviews = tally_reviews(parse_reviews(scan_lines(spark, f"{base}/reviews")))
-    quarantine(bad_lines(catalog, "movies").unionByName(bad_reviews), out, strict)
+    quarantine(bad_lines(catalog, "movies").unionByName(bad_reviews), ["movies", "reviews"], out, strict)
     return totals, parsing.accepted(catalog)
 
 
@@ -155,7 +155,7 @@ def _write_ranked(report: _Report, rows: DataFrame, out: str) -> DataFrame:
 def _rank_saved(report: _Report, spark: SparkSession, out: str, strict: bool) -> DataFrame:
     parsed = report.parse(scan_lines(spark, f"{out}/stage1", header=False))
     reports.make_way_for_report(spark, f"{out}/stage2")
-    quarantine(bad_lines(parsed, "stage1"), out, strict)
+    quarantine(bad_lines(parsed, "stage1"), ["stage1"], out, strict)
     rows = parsing.accepted(parsed).select(*report.columns)
     return _write_ranked(report, rows, out).select("place", *report.columns, "line")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reeltally.session import is_local
-from reeltally.sources.stored import StoredTable
+from reeltally.sources.stored import KeyedTable, LogTable
 
 STREAM_DEFAULTS = {
     # State can have a row per review, so it is kept on disk and not on the executors' heaps.
@@ -31,11 +31,20 @@ class StreamJob(ABC):
     the version it writes to the table, so a repeat is recognized and changes nothing.
     """
 
-    table: StoredTable
+    # The table's columns, and its key if it is not a log.
+    SCHEMA: str
+    KEYS: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.table = self.open_table(spark, folder)
+
+    @classmethod
+    def open_table(cls, spark: SparkSession, folder: str) -> KeyedTable | LogTable:
+        """The table that such a job maintains in ``folder``. It can be read while the job runs."""
+        path = f"{folder}/table"
+        return KeyedTable(spark, path, cls.SCHEMA, cls.KEYS) if cls.KEYS else LogTable(spark, path, cls.SCHEMA)
 
     @abstractmethod
     def _changes(self) -> DataFrame:

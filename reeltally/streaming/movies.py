@@ -21,7 +21,7 @@ from reeltally.operators.totals import (
 )
 from reeltally.plans.quarantine import bad_lines
 from reeltally.sources.scratch import cached
-from reeltally.sources.stored import KeyedTable, LogTable
+from reeltally.sources.stored import KeyedTable
 from reeltally.streaming.job import StreamJob
 
 SECONDS_PER_DAY = 86_400
@@ -34,11 +34,12 @@ class ReviewCounts(StreamJob):
     and no review is kept waiting. Bad lines go to the side output ``quarantine``.
     """
 
+    SCHEMA = "movie_id bigint, review_count bigint, title string"
+    KEYS = ("movie_id",)
+
     def __init__(self, movie_lines: DataFrame, review_lines: DataFrame, folder: str):
         super().__init__(review_lines.sparkSession, folder)
         self._catalog, self._reviews = parse_movie_lines(movie_lines), parse_review_keys(review_lines)
-        schema = "movie_id bigint, review_count bigint, title string"
-        self.table = KeyedTable(self.spark, f"{folder}/table", schema, ["movie_id"])
 
     def _changes(self) -> DataFrame:
         titles = accepted(self._catalog).select("movie_id", F.lit(0).alias("reviews"), "title")
@@ -59,11 +60,12 @@ class ReviewCounts(StreamJob):
 class TopRated(StreamJob):
     """The current top-rated list. A movie that stops qualifying is removed. ``movies`` is a static table."""
 
+    SCHEMA = "movie_id bigint, title string, avg_rating double, review_count bigint"
+    KEYS = ("movie_id",)
+
     def __init__(self, reviews: DataFrame, movies: DataFrame, folder: str):
         super().__init__(reviews.sparkSession, folder)
         self._reviews, self._movies = reviews, movies
-        schema = "movie_id bigint, title string, avg_rating double, review_count bigint"
-        self.table = KeyedTable(self.spark, f"{folder}/table", schema, ["movie_id"])
 
     def _changes(self) -> DataFrame:
         return average_ratings(rating_totals(self._reviews))
@@ -83,12 +85,12 @@ class TopRatedAlerts(StreamJob):
     rather than per-key stream state, because such state would need all of a movie's new reviews in one task.
     """
 
+    SCHEMA = "movie_id bigint, loaded_on date, alert string, review_count bigint, avg_rating double"
+
     def __init__(self, reviews: DataFrame, folder: str):
         super().__init__(reviews.sparkSession, folder)
         self._reviews = reviews
         self._totals = KeyedTable(self.spark, f"{folder}/totals", TOTALS_SCHEMA, ["movie_id"])
-        schema = "movie_id bigint, loaded_on date, alert string, review_count bigint, avg_rating double"
-        self.table = LogTable(self.spark, f"{folder}/table", schema)
 
     def _changes(self) -> DataFrame:
         return self._reviews.where(F.col("rating").isNotNull()).select("movie_id", "rating", "loaded_on")
@@ -110,11 +112,12 @@ class TrendingWindows(StreamJob):
     output ``not_on_time``. A movie's window enters the table once it has over ``count_above`` reviews.
     """
 
+    SCHEMA = "window_start date, movie_id bigint, review_count bigint, avg_rating double"
+    KEYS = ("window_start", "movie_id")
+
     def __init__(self, reviews: DataFrame, folder: str, count_above: int = COUNT_ABOVE):
         super().__init__(reviews.sparkSession, folder)
         self._reviews, self._count_above = reviews, count_above
-        schema = "window_start date, movie_id bigint, review_count bigint, avg_rating double"
-        self.table = KeyedTable(self.spark, f"{folder}/table", schema, ["window_start", "movie_id"])
 
     @staticmethod
     def _on_time() -> Column:

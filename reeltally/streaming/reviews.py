@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.ratings import latest_vote
 from reeltally.operators.skew import broadcast_if_few
 from reeltally.sources.scratch import cached
-from reeltally.sources.stored import KeyedTable, LogTable
+from reeltally.sources.stored import LogTable
 from reeltally.sources.warehouse import REVIEWS_SCHEMA
 from reeltally.streaming.job import StreamJob
 
@@ -22,10 +22,11 @@ class DistinctReviews(StreamJob):
     ``dropDuplicates`` keeps an arbitrary copy within a batch and sends all copies to one task.
     """
 
+    SCHEMA = REVIEWS_SCHEMA
+
     def __init__(self, reviews: DataFrame, folder: str):
         super().__init__(reviews.sparkSession, folder)
         self._reviews = reviews
-        self.table = LogTable(self.spark, f"{folder}/table", REVIEWS_SCHEMA)
 
     def _changes(self) -> DataFrame:
         # In a stream the current time is that of the batch, also when the batch is repeated.
@@ -45,11 +46,12 @@ class DistinctReviews(StreamJob):
 class LatestRatings(StreamJob):
     """Each user's current rating of each movie: the one given last, in whatever order they arrive."""
 
+    SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz"
+    KEYS = ("user_id", "movie_id")
+
     def __init__(self, reviews: DataFrame, folder: str):
         super().__init__(reviews.sparkSession, folder)
         self._reviews = reviews
-        schema = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz"
-        self.table = KeyedTable(self.spark, f"{folder}/table", schema, ["user_id", "movie_id"])
 
     def _changes(self) -> DataFrame:
         return (
@@ -71,14 +73,14 @@ class RatingSessions(StreamJob):
     one session, so merging handles a row per slot, however many reviews an account sends.
     """
 
+    _SPAN = "user_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, review_count bigint"
+    SCHEMA = f"{_SPAN}, movie_count bigint"
+    KEYS = ("user_id", "started_at")
+
     def __init__(self, reviews: DataFrame, folder: str, gap_minutes: int = 30):
         super().__init__(reviews.sparkSession, folder)
         self._reviews, self._gap_minutes = reviews, gap_minutes
-        span = "user_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, review_count bigint"
-        self._activity = LogTable(self.spark, f"{folder}/activity", f"{span}, slot bigint, movie_id bigint")
-        self.table = KeyedTable(
-            self.spark, f"{folder}/table", f"{span}, movie_count bigint", ["user_id", "started_at"]
-        )
+        self._activity = LogTable(self.spark, f"{folder}/activity", f"{self._SPAN}, slot bigint, movie_id bigint")
 
     def _changes(self) -> DataFrame:
         return self._reviews.select("user_id", "movie_id", "rated_at").dropna()

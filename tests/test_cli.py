@@ -40,6 +40,24 @@ def test_validation_fails_on_a_bad_line_and_says_where_it_is(spark, tmp_path):
     assert main(["popularity", base, str(tmp_path / "count"), "--strict"]) == 0
 
 
+def test_batch_and_streaming_commands_reach_the_same_counts(spark, tmp_path):
+    base, totals, out = write_dataset(tmp_path / "base"), str(tmp_path / "totals"), str(tmp_path / "stream")
+    assert main(["add-totals", f"{base}/reviews", totals]) == 0
+    assert main(["stream-counts", base, out]) == 0
+    expected = [(1, 11), (2, 10), (3, 11), (4, 11), (6, 6), (7, 6), (8, 12)]
+    for kind, path in (("totals", totals), ("stream-counts", out)):
+        assert main(["export", kind, path, "--output", f"{path}-copy"]) == 0
+        assert_rows(spark.read.parquet(f"{path}-copy").select("movie_id", "review_count"), expected)
+
+
+def test_the_lines_that_a_load_left_out_can_be_shown(tmp_path, capsys):
+    base, table = write_dataset(tmp_path / "base", more_movies=["a made-up bad line"]), str(tmp_path / "movies")
+    assert main(["export", "movies", table]) == 1
+    assert main(["load-movies", f"{base}/movies", table]) == 0
+    assert main(["export", "movies", table, "--left-out"]) == 0
+    assert "a made-up bad line" in capsys.readouterr().out
+
+
 def test_a_query_is_written_in_full(spark, warehouses, tmp_path):
     assert main(["query", "threshold_sweep", warehouses["odd"], "--output", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 24

@@ -12,7 +12,7 @@ from reeltally.plans import reports as jobs
 from reeltally.plans.quarantine import BadLinesError, quarantine_table
 from reeltally.sources import reports
 from reeltally.sources.warehouse import Warehouse
-from tests.builders import COUNT_REPORT, RATING_REPORT, frame, report_text, write_dataset, write_files
+from tests.builders import COUNT_REPORT, RATING_REPORT, failing_commit, frame, report_text, write_dataset, write_files
 from tests.comparison import assert_rows
 
 
@@ -86,7 +86,7 @@ def test_bad_lines_stop_a_strict_run_and_are_quarantined_otherwise(spark, tmp_pa
     )
 
 
-def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
+def test_a_failed_write_leaves_no_report(spark, tmp_path):
     title = F.when(F.col("id") < 90, "Fine").otherwise(F.raise_error("made-up failure"))
     rows = spark.range(100, numPartitions=4).select(F.col("id").alias("review_count"), title.alias("title"))
     with pytest.raises(PySparkException):
@@ -136,6 +136,17 @@ def test_finishing_a_stopped_run(spark, tmp_path, rank, unranked, ranked):
     assert report_text(tmp_path / "again/stage2") == ranked
 
 
+def test_a_job_that_dies_between_its_stages_is_finished_with_its_quarantine_intact(spark, tmp_path):
+    base, out = write_dataset(tmp_path / "base", more_reviews=["a made-up bad line"]), tmp_path / "out"
+    with failing_commit(str(out / "stage1"), committed=True):
+        jobs.run_top_rated_movies(spark, base, str(out))
+    assert not (out / "stage2").exists()
+
+    jobs.rank_saved_rating_report(spark, str(out))
+    assert report_text(out / "stage2") == RATING_REPORT
+    assert_rows(quarantine_table(spark, str(out)).read().select("line"), [("a made-up bad line",)])
+
+
 def test_a_restarted_publication_writes_only_the_unfinished_report(spark, warehouses, tmp_path):
     tables, out = Warehouse(spark, warehouses["odd"]), str(tmp_path)
     write_files(tmp_path / "count", {"part-0": ["1\tPublished earlier"], "_SUCCESS": []})
