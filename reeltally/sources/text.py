@@ -1,12 +1,13 @@
-"""Folders of UTF-8 text files with LF or CRLF endings, as tables of lines and back.
+"""Folders of UTF-8 text files, as tables of lines and back.
 
 A folder holds its files either directly, or cut into pieces as ``write_folder`` leaves them:
 ``piece=<file name>_<number>/part-....txt``. The readers take both and report the file's own name.
+Lines may end with LF, CRLF or CR. Those of pieces always end with LF, so a CR in a stored line survives.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ PIECE_HEADER = "(header)"
 # Only the CSV reader can skip each file's header while still splitting large files among tasks. With a
 # separator and a quote that no line can hold, it passes lines through whole. It also skips lines of
 # nothing but white space, so the header is a file's first line that is not blank.
-_WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": "\n", "quote": "\n"}
+_LINES_AFTER_HEADER = {"format": "csv", "schema": "value string", "header": True, "sep": "\n", "quote": "\n"}
 
 # Spark passes over most hidden files by itself, but not names like ``_a=b`` or ``_metadata``.
 _VISIBLE = {"pathGlobFilter": "[!_.]*"}
@@ -43,10 +44,11 @@ def _with_file_name(scan: DataFrame, *columns: Column) -> DataFrame:
     return scan.select(name.alias("file_name"), *columns)
 
 
-def _visible_lines(scan: DataFrame, *more: Column) -> DataFrame:
-    text = F.col("value")
-    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return _with_file_name(scan, line.alias("line"), *more)
+def _lines(load: Callable[..., DataFrame], *more: Column) -> DataFrame:
+    scan = load(**_VISIBLE, lineSep="\n")
+    if "piece" not in scan.columns:
+        scan = load(**_VISIBLE)
+    return _with_file_name(scan, F.col("value").alias("line"), *more)
 
 
 def scan_lines(spark: SparkSession, folder: str, header: bool = True) -> DataFrame:
@@ -54,17 +56,16 @@ def scan_lines(spark: SparkSession, folder: str, header: bool = True) -> DataFra
 
     A filter on ``file_name`` is applied to the listing, so other files are not opened.
     """
-    if not header:
-        return _visible_lines(spark.read.text(folder, lineSep="\n", **_VISIBLE))
-    return _visible_lines(spark.read.schema("value string").options(**_WHOLE_LINES, **_VISIBLE).csv(folder))
+    source = _LINES_AFTER_HEADER if header else {"format": "text"}
+    return _lines(lambda **options: spark.read.load(folder, **source, **options))
 
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """``scan_lines`` as a stream of the files that land in ``folder``. Move files in once complete."""
-    reader = spark.readStream.schema("value string").options(**_WHOLE_LINES, **_VISIBLE, **ANY_FILE_AGE)
+    source = {**_LINES_AFTER_HEADER, **ANY_FILE_AGE}
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _visible_lines(reader.csv(folder))
+        source["maxFilesPerTrigger"] = files_per_batch
+    return _lines(lambda **options: spark.readStream.load(folder, **source, **options))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,8 +75,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_positioned_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the visible files, with ``(path, block, serial)`` that sort into reading order."""
-    return _visible_lines(
-        spark.read.text(folder, lineSep="\n", **_VISIBLE),
+    return _lines(
+        lambda **options: spark.read.text(folder, **options),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),

@@ -15,7 +15,7 @@ from tests.comparison import assert_rows
 LONG_FILES = {name: ["header", *(f"{name} line {number}" for number in range(300))] for name in ("a", "b")}
 
 
-@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+@pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
 def test_each_visible_file_loses_its_first_line_whatever_it_says(spark, tmp_path, ending):
     files = {
         "a.csv": ["id,title", "1,A", "id,title"],
@@ -29,7 +29,7 @@ def test_each_visible_file_loses_its_first_line_whatever_it_says(spark, tmp_path
 
 def test_lines_come_through_unchanged(spark, tmp_path):
     # Made-up lines with everything that a CSV parser would treat specially.
-    odd = ['"open', '""', "# no comment", " padded\t", "a\\", "\x00a\x01b", "lone\rreturn", "null", "x" * 70_000]
+    odd = ['"open', '""', "# no comment", " padded\t", "a\\", "\x00a\x01b", "null", "x" * 70_000]
     folder = write_files(tmp_path, {"a": ["header", *odd]})
     assert_rows(scan_lines(spark, folder).select("line"), [(line,) for line in odd])
 
@@ -61,7 +61,7 @@ def test_line_numbers_run_through_split_and_packed_files(cramped, tmp_path, bloc
 
 @pytest.mark.parametrize("header", [True, False])
 def test_files_written_in_pieces_read_back_whole(spark, tmp_path, header):
-    rows = line_rows({**LONG_FILES, "_hidden": ["header", "x"], "2024:01": ["", "after a blank header"]})
+    rows = line_rows({**LONG_FILES, "_hidden": ["header", "x"], "2024:01": ["", "lone\rreturns\r"]})
     folder = write_folder(frame(spark, LINES_SCHEMA, rows), str(tmp_path / "out"), header, lines_per_piece=100)
     assert len(list((tmp_path / "out").glob("piece=a_*"))) == 4
     expected = [row for row in rows if row[0] != "_hidden" and (row[1] > 1 or not header)]
