@@ -26,6 +26,14 @@ EDITIONS = (
 )
 ROMAN_NUMERALS = ("i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix", "x", "xi", "xii")
 
+_YEAR = r" ?\((\d{4})\)$"
+_MOVED_ARTICLE = rf"^(.+), ({ARTICLES})( \w+|:.*)?$"  # weir, the 2
+_EDITION_LABELS = (
+    rf"^(?:{EDITIONS}): ",  # restored: the weir
+    rf" ?[(\[](?:{EDITIONS})[)\]]",  # the weir (final cut)
+    rf"(?::|,| -) (?:{EDITIONS})(?={_YEAR}|$)",  # the weir - extended edition
+)
+
 # In shorter names one letter more or less is more likely another word than a slip.
 MIN_LETTERS_FOR_TYPO = 8
 
@@ -78,14 +86,12 @@ def _plain_text(title: Column) -> Column:
     text = F.translate(F.lower(title), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
     text = F.regexp_replace(text, r"\p{InCombiningDiacriticalMarks}", "")
     text = F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
-    labels = rf"^(?:{EDITIONS}): | ?[(\[](?:{EDITIONS})[)\]]|(?::|,| -) (?:{EDITIONS})(?= \(\d{{4}}\)$|$)"
-    return F.trim(F.regexp_replace(text, labels, ""))
+    return F.trim(F.regexp_replace(text, "|".join(_EDITION_LABELS), ""))
 
 
 def _spell_out(movies: DataFrame) -> DataFrame:
     """``(movie_id, letters, numbers, year)`` for each title; a part that it lacks is ``''``."""
-    year = r" ?\((\d{4})\)$"
-    name = F.regexp_replace(F.regexp_replace("text", year, ""), rf"^(.+), ({ARTICLES})( \w+|:.*)?$", "$2 $1$3")
+    name = F.regexp_replace(F.regexp_replace("text", _YEAR, ""), _MOVED_ARTICLE, "$2 $1$3")
     numerals = F.create_map(
         *(F.lit(text) for value, roman in enumerate(ROMAN_NUMERALS, 1) for text in (roman, str(value)))
     )
@@ -95,7 +101,7 @@ def _spell_out(movies: DataFrame) -> DataFrame:
     )
     return (
         movies.select("movie_id", _plain_text(F.col("title")).alias("text"))
-        .select("movie_id", F.regexp_extract("text", year, 1).alias("year"), words.alias("words"))
+        .select("movie_id", F.regexp_extract("text", _YEAR, 1).alias("year"), words.alias("words"))
         .select(
             "movie_id",
             F.array_join(F.filter("words", lambda word: ~word.rlike(r"\p{N}")), "").alias("letters"),

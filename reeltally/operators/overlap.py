@@ -35,7 +35,7 @@ def overlapping_sets(memberships: DataFrame, min_shared: int, min_percent: int =
     of the two sets comes first is not specified.
     """
     entries = _entries(memberships, min_shared, min_percent)
-    candidates = _candidates(_proposals(entries))
+    candidates = _candidates(_proposals(entries), "size", "other_size")
     pair = [*_PAIR, "size", "other_size"]
     confirmed = _held_back_matches(candidates, entries).select(*pair, F.lit(1))
     return (
@@ -59,7 +59,7 @@ def shared_members(memberships: DataFrame, min_shared: int) -> DataFrame:
     """
     entries = _entries(memberships, min_shared, 0)
     proposals = _proposals(entries)
-    candidates = _candidates(proposals).select(*_PAIR)
+    candidates = _candidates(proposals)
     columns = [*_PAIR, "member", "value", "other_value"]
     proposed = proposals.join(candidates, _PAIR, "left_semi")
     return proposed.select(*columns).union(_held_back_matches(candidates, entries).select(*columns))
@@ -156,13 +156,12 @@ def _tasks_for(entries: DataFrame) -> int:
     return min(meetings // MEETINGS_PER_TASK + 1, most)
 
 
-def _candidates(proposals: DataFrame) -> DataFrame:
+def _candidates(proposals: DataFrame, *kept: str) -> DataFrame:
     """The pairs that would reach their threshold if all of the first set's held-back members were shared."""
     counted = proposals.groupBy(*_PAIR).agg(
         F.count("*").alias("proposals"),
         F.max(F.col("needed") - F.col("held_back")).alias("required"),
-        F.max("size").alias("size"),
-        F.max("other_size").alias("other_size"),
+        *(F.max(name).alias(name) for name in kept),
     )
     return stage(counted.where(F.col("proposals") >= F.col("required")).drop("required"))
 

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT 'movies' AS folder, file_name, line_no, line,
            CASE WHEN field_count < 2 THEN 'short' WHEN movie_id IS NULL THEN 'bad_id' END AS reason
     FROM {{parsed_movie_lines}}
@@ -9,5 +9,5 @@ WITH judged AS (
     FROM {{parsed_review_lines}}
 )
 SELECT *, reason <> 'bad_rating' AS stops_count_report
-FROM judged
+FROM checked
 WHERE reason IS NOT NULL AND trim(line, ' ') <> ''

@@ -1,8 +1,7 @@
-WITH matched AS (
-    SELECT file_name, line_no, s.title, review_count AS saved_count, count(DISTINCT m.movie_id) AS candidates,
-           CASE WHEN candidates = 1 THEN min(m.movie_id) END AS movie_id
-    FROM {{saved_counts}} s LEFT JOIN movies m ON m.title = s.title AND m.title <> ''
-    GROUP BY file_name, line_no, s.title, review_count
+WITH owners AS (
+    SELECT title, count(DISTINCT m.movie_id) AS ids, CASE WHEN ids = 1 THEN min(m.movie_id) END AS movie_id
+    FROM movies m WHERE title <> '' GROUP BY title
 )
-SELECT matched.*, CASE WHEN candidates = 1 THEN coalesce(review_count, 0) END AS current_count
-FROM matched LEFT JOIN {{counts}} USING (movie_id)
+SELECT file_name, line_no, title, s.review_count AS saved_count, coalesce(ids, 0) AS candidates, movie_id,
+       CASE WHEN ids = 1 THEN coalesce(c.review_count, 0) END AS current_count
+FROM {{saved_counts}} s LEFT JOIN owners USING (title) LEFT JOIN {{counts}} c USING (movie_id)

@@ -38,7 +38,10 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 
 def _sort_key(row: Sequence) -> list:
-    """Orders rows so that two lists line up even if their floats differ in the last digits."""
+    """Orders rows so that two lists line up even if their floats differ in the last digits.
+
+    Multiplying by pi first keeps short decimals away from the boundaries of rounding.
+    """
     key = []
     for value in row:
         if value is None or value != value:

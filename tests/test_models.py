@@ -1,4 +1,4 @@
-"""Models are judged on loads they have not seen, and must not be able to see them."""
+"""Models are tested on loads they have not seen, and must not be able to see them."""
 
 from __future__ import annotations
 
