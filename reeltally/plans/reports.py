@@ -23,7 +23,7 @@ from reeltally.operators.totals import rating_totals
 from reeltally.plans.quarantine import bad_lines, quarantine, tally_reviews
 from reeltally.sources import reports
 from reeltally.sources.scratch import checkpoint, stage
-from reeltally.sources.text import scan_lines, scan_positioned_lines
+from reeltally.sources.text import number_lines, scan_lines, scan_positioned_lines
 
 
 @dataclass(frozen=True)
@@ -123,10 +123,11 @@ def publish_both_reports(movies: DataFrame, reviews: DataFrame, out: str) -> lis
 
 def read_published_reports(spark: SparkSession, out: str) -> DataFrame:
     """``(report, place, title, avg_rating, review_count)``, where ``place`` is the number of the line."""
-    counts = _in_line_order(_COUNTS, parsing.parse_count_report(_published_lines(_COUNTS, spark, out)))
-    rating_lines = _published_lines(_RATINGS, spark, out)
-    ratings = _in_line_order(_RATINGS, parsing.parse_rating_report(rating_lines, allow_infinity=True))
-    return ratings.unionByName(counts, allowMissingColumns=True)
+    both = _published_lines(_COUNTS, spark, out).union(_published_lines(_RATINGS, spark, out))
+    lines = number_lines(both, "report").select("report", F.col("line_no").alias("place"), "line")
+    counts = parsing.parse_count_report(lines.where(F.col("report") == _COUNTS.name))
+    ratings = parsing.parse_rating_report(lines.where(F.col("report") == _RATINGS.name), allow_infinity=True)
+    return parsing.accepted(ratings.unionByName(counts, allowMissingColumns=True), strict=True)
 
 
 def _read_dataset(
@@ -164,11 +165,4 @@ def _published_lines(report: _Report, spark: SparkSession, out: str) -> DataFram
     path = f"{out}/{report.name}"
     if not reports.is_finished(spark, path):
         raise FileNotFoundError(f"{path} holds no finished report")
-    return scan_positioned_lines(spark, path).drop("path")
-
-
-def _in_line_order(report: _Report, parsed: DataFrame) -> DataFrame:
-    rows = parsing.accepted(parsed, strict=True)
-    # Part numbers outgrow their five padded digits, and then a longer name is a later one.
-    numbered = with_places(rows.orderBy(F.length("file_name"), "file_name", "block", "serial"))
-    return numbered.select(F.lit(report.name).alias("report"), "place", *report.columns)
+    return scan_positioned_lines(spark, path).withColumn("report", F.lit(report.name))

@@ -83,20 +83,25 @@ def scan_positioned_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_line_table(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_name, line_no, line)`` for every line of the visible files, headers and blanks included.
+def number_lines(positioned: DataFrame, within: str) -> DataFrame:
+    """Replace the position of lines by a ``line_no`` that starts at 1 for each value of ``within``.
 
-    Large files stay split: a line's number is its position in its block plus the lines of earlier blocks.
+    No line is sorted: its number is its position in its block plus the lines of all earlier blocks.
     """
-    lines = stage(scan_positioned_lines(spark, folder))
-    blocks = lines.groupBy("file_name", "path", "block").agg(
-        F.count("*").alias("lines"), F.max("serial").alias("last_serial")
+    lines = stage(positioned)
+    blocks = lines.groupBy(within, "path", "block").agg(
+        F.count("*").alias("lines"), F.max("serial").alias("last_serial"), F.max(F.length("file_name")).alias("width")
     )
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("path", "block"))
+    # Part numbers outgrow their padding, and then the longer name is the later one.
+    last_line_no = F.sum("lines").over(Window.partitionBy(within).orderBy("width", "path", "block"))
     shifts = blocks.select("path", "block", (last_line_no - F.col("last_serial")).alias("shift"))
-    return lines.join(shifts, ["path", "block"]).select(
-        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line"
-    )
+    numbered = lines.join(shifts, ["path", "block"]).withColumn("line_no", F.col("serial") + F.col("shift"))
+    return numbered.drop("path", "block", "serial", "shift")
+
+
+def read_line_table(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_name, line_no, line)`` for every line of the visible files, headers and blanks included."""
+    return number_lines(scan_positioned_lines(spark, folder), "file_name").select("file_name", "line_no", "line")
 
 
 def write_folder(

@@ -159,3 +159,13 @@ def test_a_restarted_publication_writes_only_the_unfinished_report(spark, wareho
     assert snapshot(tmp_path / "count") == finished
     assert "half a li" not in report_text(tmp_path / "rating")
     assert jobs.publish_both_reports(tables.movies, tables.reviews, out) == []
+
+
+def test_published_lines_are_numbered_in_the_order_of_their_part_numbers(spark, tmp_path):
+    parts = {"part-100000": ["3\tLast"], "part-99999": ["1\tFirst", "2\t"], "_SUCCESS": []}
+    write_files(tmp_path / "count", parts)
+    write_files(tmp_path / "rating", {"part-00000": ["Only\t4.5\t11"], "_SUCCESS": []})
+    assert_rows(
+        jobs.read_published_reports(spark, str(tmp_path)).select("report", "place", "title"),
+        [("count", 1, "First"), ("count", 2, ""), ("count", 3, "Last"), ("rating", 1, "Only")],
+    )
