@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_SESSION_FOLDERS: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -83,4 +85,13 @@ def session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     make_folder(spark, folder)
     files, location = _resolve(spark, folder)
     files.deleteOnExit(location)
+    _SESSION_FOLDERS.add(folder)
     return folder
+
+
+def remove_session_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder now that ``session_folder`` made in this run. No other path is accepted."""
+    _SESSION_FOLDERS.remove(folder)
+    files, location = _resolve(spark, folder)
+    files.delete(location, True)
+    files.cancelDeleteOnExit(location)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,10 @@ from reeltally.session import is_local
 from reeltally.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The folder that ``stage`` made for each table that it returned.
+_STAGED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="reeltally-")
+        folder = filesystem.session_folder(spark, tempfile.gettempdir(), "reeltally")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -42,13 +47,34 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them as Parquet.
 
     Better than a checkpoint for large results that are read several times: readers skip the columns they do
-    not need, and joins are planned from the size on disk instead of an estimate.
+    not need, and joins are planned from the size on disk instead of an estimate. The shuffle files that went
+    into the result are freed at once.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
-    # Dictionaries of ids are slow to build, and make a table look small enough to broadcast when it is not.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "stage")
+    with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        # Dictionaries of ids are slow to build, and make a table look small enough to broadcast when it is not.
+        rows.write.option("parquet.enable.dictionary", "false").parquet(f"{folder}/rows")
+    staged = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _STAGED[staged] = folder
+    return staged
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of results of ``stage`` that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _STAGED.pop(table, None):
+            filesystem.remove_session_folder(table.sparkSession, folder)
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 @contextmanager
