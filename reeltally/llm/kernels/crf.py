@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from reeltally.llm.kernels.arrays import offsets_of, owners_of
+from reeltally.llm.kernels.arrays import is_repeated, offsets_of, owners_of
 from reeltally.llm.kernels.features import Family
 from reeltally.llm.kernels.hashing import HashTable
 from reeltally.llm.kernels.optimize import minimize
@@ -74,10 +74,11 @@ class Passages:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, words: Words, chosen: np.ndarray, labels: np.ndarray, lengths: np.ndarray) -> Passages:
-        """The ``chosen`` words, in that order, as sequences of these ``lengths``. ``labels`` cover all words."""
-        used, ids = np.unique(words.ids[chosen], return_inverse=True)
-        return cls(words.spellings.take(used), ids, labels[chosen].astype(np.intp), offsets_of(lengths))
+    def of(cls, words: pa.Array, labels: np.ndarray, lengths: np.ndarray) -> Passages:
+        """The spelled-out ``words`` and their ``labels``, as sequences of these ``lengths``."""
+        coded = words.dictionary_encode()
+        ids = coded.indices.to_numpy().astype(np.intp)
+        return cls(coded.dictionary, ids, labels.astype(np.intp), offsets_of(lengths))
 
 
 @dataclass(frozen=True)
@@ -92,8 +93,7 @@ class Tagger:
     @classmethod
     def fit(cls, passages: Passages, n_labels: int, describe: Describe, penalty: float, steps: int = 60) -> Tagger:
         """Maximize the likelihood of the labels, less ``penalty`` times half the squared parameters."""
-        owners, hashes = map(np.concatenate, zip(*describe(passages.spellings)))
-        known, features = np.unique(hashes, return_inverse=True)
+        owners, features, known = _recurring_features(passages, describe)
         chains, ids, labels = Chains(passages.offsets), passages.ids, passages.labels
         positions, n_spellings = np.arange(len(ids)), len(passages.spellings)
         seen_pairs = np.zeros((n_labels, n_labels))
@@ -128,5 +128,16 @@ class Tagger:
         return Chains(words.offsets).marginals(scores.take(words.ids, axis=0), self.transitions)
 
 
+def _recurring_features(passages: Passages, describe: Describe) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(owners, numbers, hashes by number)`` of the features of two or more words. One word teaches nothing."""
+    uses, kept = np.bincount(passages.ids, minlength=len(passages.spellings)), []
+    for owners, hashes in describe(passages.spellings):
+        recurs = (uses[owners] > 1) | is_repeated(hashes)
+        kept.append((owners[recurs], hashes[recurs]))
+    owners, hashes = map(np.concatenate, zip(*kept))
+    known, numbers = np.unique(hashes, return_inverse=True)
+    return owners, numbers, known
+
+
 def _sum_rows(groups: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
     return np.stack([np.bincount(groups, column, n_groups) for column in rows.T], axis=1)

@@ -78,7 +78,8 @@ def fit_languages(docs: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> Language
     spliced, listed = np.split(random.permutation(len(starts)), [min(TRAINING_STRETCHES, (len(starts) + 1) // 2)])
     offsets = arrays.offsets_of((ends - starts)[spliced])
     lengths = np.diff(offsets[:-1:STRETCHES_PER_PASSAGE], append=offsets[-1])
-    passages = Passages.of(words, arrays.ranges(starts[spliced], ends[spliced]), labels, lengths)
+    places = arrays.ranges(starts[spliced], ends[spliced])
+    passages = Passages.of(words.spellings.take(words.ids[places]), labels[places], lengths)
     lexicon = _lexicon(words, labels, arrays.ranges(starts[listed], ends[listed]))
     return LanguageIdentifier(languages.tolist(), Tagger.fit(passages, n_labels, partial(_describe, lexicon), PENALTY))
 

@@ -9,8 +9,9 @@ Fitting uses a sample of at most ``sample_bytes``. Scoring covers every word of
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,10 @@ from pyspark.sql import functions as F
 
 from reeltally.llm.kernels import arrays, features
 from reeltally.llm.kernels.crf import Passages, Tagger
+from reeltally.llm.kernels.hashing import HashTable
 from reeltally.llm.kernels.optimize import minimize
 from reeltally.llm.kernels.texts import Texts, Words
-from reeltally.llm.support.blocks import Columns, block_slices, share, valid_text, with_text_figures
+from reeltally.llm.support.blocks import Columns, share, text_blocks, valid_text, with_text_figures
 from reeltally.llm.support.sampling import bounded_sample, collect_distinct, lot, text_cost
 from reeltally.operators.skew import salted_join
 from reeltally.sources.scratch import stage
@@ -33,8 +35,8 @@ TRAINING_PASSAGES, PASSAGE_WORDS = 32_000, 16
 PENALTY = 0.3
 THRESHOLD = 0.5
 
-# A word or stem may explain toxic labels if this many texts have it, and this share of them is toxic.
-CUE_TEXTS, CUE_PRECISION = 2, 0.6
+# A word or stem may explain toxic labels if two toxic texts have it, and this share of all that do is toxic.
+CUE_PRECISION = 0.6
 # It does if it alone makes a text toxic with at least this probability.
 CUE_STRENGTH = 0.15
 STEM_LENGTHS = range(4, 9)
@@ -42,6 +44,9 @@ STEM_LENGTHS = range(4, 9)
 _RULED_OUT = -50.0
 _SCHEMA = "score double, toxic_words double, toxic_spans array<struct<start: int, end: int, probability: double>>"
 
+# Tells for each word of a block of the sample whether it is toxic.
+_Annotate = Callable[[Texts, Words, pa.RecordBatch], np.ndarray]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -77,8 +82,7 @@ def fit_to_labels(docs: DataFrame, labels: DataFrame, sample_bytes: int = SAMPLE
     chosen = bounded_sample(salted_join(costs, verdicts, ["doc_id"]).withColumn("lot", lot("doc_id")), sample_bytes)
     # Every chosen row costs some of ``sample_bytes``, which bounds the ids that are broadcast.
     sample = collect_distinct(docs.select("doc_id", valid_text()).join(F.broadcast(chosen.distinct()), "doc_id"))
-    words = Words.plain(Texts.of(sample["text"]))
-    return _fit(sample, words, _explaining_words(words, sample))
+    return _fit(sample, partial(_is_cue, _find_cues(sample)))
 
 
 def fit_to_spans(annotated: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> ToxicityModel:
@@ -90,14 +94,7 @@ def fit_to_spans(annotated: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> Toxi
     n_spans = F.zeroifnull(F.array_size(spans))
     figures = (n_spans > 0).alias("label"), lot("text"), (text_cost() + 16 * n_spans).alias("cost")
     rows = annotated.select(valid_text(), spans.alias("spans"), *figures)
-    sample = collect_distinct(bounded_sample(rows, sample_bytes))
-    texts, spans = Texts.of(sample["text"]), sample["spans"].flatten()
-    words = Words.plain(texts)
-    places = (words.owners << 32) + texts.char_spans(words.starts, words.ends)[0]
-    bases = pc.list_parent_indices(sample["spans"]).to_numpy().astype(np.int64) << 32
-    begun, ended = (np.sort(bases + spans.field(side).to_numpy()) for side in ("start", "end"))
-    inside = np.searchsorted(begun, places, "right") > np.searchsorted(ended, places, "right")
-    return _fit(sample, words, inside)
+    return _fit(collect_distinct(bounded_sample(rows, sample_bytes)), _is_in_span)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -112,15 +109,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
-def _fit(sample: pa.RecordBatch, words: Words, is_toxic: np.ndarray) -> ToxicityModel:
-    tagger = Tagger.fit(_training_passages(words, is_toxic), 2, _describe, PENALTY)
-    if not is_toxic.any():
+def _fit(sample: pa.RecordBatch, annotate: _Annotate) -> ToxicityModel:
+    """The sample is worked through block by block, which takes little more memory than it does itself."""
+    passages = _training_passages(sample, annotate)
+    tagger = Tagger.fit(passages, 2, _describe, PENALTY)
+    if not passages.labels.any():
         return ToxicityModel(replace(tagger, biases=np.array([0, _RULED_OUT])), np.array([0, 0, _RULED_OUT]))
-    blocks = (Words.plain(Texts.of(sample["text"][rows])) for rows in block_slices(sample["text"]))
-    evidence = np.vstack([_evidence(block, tagger.marginals(block)[:, 1]) for block in blocks])
+    evidence = np.vstack([_evidence(words, tagger.marginals(words)[:, 1]) for _, words, _ in _blocks(sample)])
     return ToxicityModel(tagger, _fit_curve(evidence, _is_toxic(sample), sample["weight"].to_numpy()))
 
 
+def _blocks(sample: pa.RecordBatch) -> Iterator[tuple[Texts, Words, pa.RecordBatch]]:
+    """At least one block, so that an empty sample needs no special case."""
+    for texts, rows in text_blocks([sample]) if len(sample) else [(Texts.of(sample["text"]), sample)]:
+        yield texts, Words.plain(texts), rows
+
+
 def _describe(spellings: pa.Array) -> Iterator[features.Family]:
     yield features.whole_words(spellings)
     yield features.tags(pc.utf8_length(spellings).to_numpy())
@@ -132,31 +136,60 @@ def _is_toxic(sample: pa.RecordBatch) -> np.ndarray:
     return sample["label"].to_numpy(zero_copy_only=False)
 
 
-def _explaining_words(words: Words, sample: pa.RecordBatch) -> np.ndarray:
-    """For each word, whether it is to blame for the toxic label of its text.
+def _is_in_span(texts: Texts, words: Words, rows: pa.RecordBatch) -> np.ndarray:
+    places = (words.owners << 32) + texts.char_spans(words.starts, words.ends)[0]
+    lengths = pc.list_value_length(rows["spans"]).fill_null(0).to_numpy()
+    bases, spans = arrays.owners_of(arrays.offsets_of(lengths)) << 32, rows["spans"].flatten()
+    begun, ended = (np.sort(bases + spans.field(side).to_numpy()) for side in ("start", "end"))
+    return np.searchsorted(begun, places, "right") > np.searchsorted(ended, places, "right")
+
+
+def _is_cue(cues: HashTable, _: Texts, words: Words, rows: pa.RecordBatch) -> np.ndarray:
+    has_cue = np.zeros(len(words.spellings), bool)
+    for owners, hashes in _possible_cues(words.spellings):
+        has_cue[owners] |= cues.get(hashes)
+    return has_cue[words.ids] & _is_toxic(rows)[words.owners]
+
+
+def _possible_cues(spellings: pa.Array) -> Iterator[features.Family]:
+    yield features.whole_words(spellings)
+    yield from features.prefixes(spellings, STEM_LENGTHS)
+
+
+def _find_cues(sample: pa.RecordBatch) -> HashTable:
+    """Whether a word or stem is to blame for the toxic labels of the texts that have it.
 
     Each cue in a text is taken to make it toxic with a probability of its own, fitted by expectation-maximization.
     Words that merely stand beside real cues, as in many near copies of one toxic text, are left nothing to explain.
     """
-    toxic, weights, n_texts = _is_toxic(sample), sample["weight"].to_numpy(), max(len(sample), 1)
-    spelled, holders = np.divmod(_distinct(words.ids * n_texts + words.owners), n_texts)
-    families, sightings, n_cues = [], [], 0
-    for owners, hashes in (features.whole_words(words.spellings), *features.prefixes(words.spellings, STEM_LENGTHS)):
-        distinct, numbers = np.unique(hashes, return_inverse=True)
-        cue_of = np.full(len(words.spellings), len(distinct))
-        cue_of[owners] = numbers
-        cues, texts = np.divmod(_distinct(cue_of[spelled] * n_texts + holders), n_texts)
-        precise = np.bincount(cues, (toxic[texts] - CUE_PRECISION) * weights[texts]) >= 0
-        suspect = (precise & (np.bincount(cues) >= CUE_TEXTS))[cues] & (cues < len(distinct))
-        families.append(cue_of + n_cues)
-        sightings.append((cues[suspect] + n_cues, texts[suspect]))
-        n_cues += len(distinct) + 1
-
-    cues, texts = map(np.concatenate, zip(*sightings))
-    suspects, cues = np.unique(cues, return_inverse=True)
-    is_cue = np.zeros(n_cues, bool)
-    is_cue[suspects] = _cue_strengths(cues, texts, toxic, weights) >= CUE_STRENGTH
-    return is_cue[np.stack(families)].any(axis=0)[words.ids] & toxic[words.owners]
+    toxic, weights = _is_toxic(sample), sample["weight"].to_numpy()
+    suspects = np.concatenate([hashes for hashes, _ in _sightings(sample.filter(toxic))])
+    suspects.sort()
+    suspects = _distinct(suspects[1:][suspects[1:] == suspects[:-1]])
+    numbers, balances = HashTable(suspects, np.arange(len(suspects)), len(suspects)), np.zeros(len(suspects) + 1)
+    for hashes, texts in _sightings(sample):
+        np.add.at(balances, numbers.get(hashes), (toxic[texts] - CUE_PRECISION) * weights[texts])
+
+    suspects, found = suspects[balances[:-1] >= 0], []
+    numbers = HashTable(suspects, np.arange(len(suspects)), -1)
+    for hashes, texts in _sightings(sample):
+        cues = numbers.get(hashes)
+        found.append((cues[cues >= 0], texts[cues >= 0]))
+    return HashTable(suspects, _cue_strengths(*map(np.concatenate, zip(*found)), toxic, weights) >= CUE_STRENGTH, False)
+
+
+def _sightings(sample: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In batches, each possible cue with the number of each text that has it."""
+    first = 0
+    for texts, words, _ in _blocks(sample):
+        spelled, holders = np.divmod(_distinct(words.ids << 32 | words.owners), 2**32)
+        for owners, hashes in _possible_cues(words.spellings):
+            cue_of = np.full(len(words.spellings), -1)
+            distinct, cue_of[owners] = np.unique(hashes, return_inverse=True)
+            pairs = cue_of[spelled] << 32 | holders
+            cues, numbers = np.divmod(_distinct(pairs[pairs >= 0]), 2**32)
+            yield distinct[cues], first + numbers
+        first += len(texts)
 
 
 def _cue_strengths(cues: np.ndarray, texts: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -175,12 +208,19 @@ def _distinct(numbers: np.ndarray) -> np.ndarray:
     return numbers[arrays.run_offsets(numbers)[:-1]]
 
 
-def _training_passages(words: Words, is_toxic: np.ndarray) -> Passages:
-    _, starts, ends = arrays.subdivide(words.offsets[:-1], words.offsets[1:], PASSAGE_WORDS)
-    shuffled = np.random.default_rng(0).permutation(len(starts))
-    offends = np.logical_or.reduceat(is_toxic, starts)[shuffled]
-    chosen = np.append(shuffled[offends][: TRAINING_PASSAGES // 2], shuffled[~offends])[:TRAINING_PASSAGES]
-    return Passages.of(words, arrays.ranges(starts[chosen], ends[chosen]), is_toxic, (ends - starts)[chosen])
+def _training_passages(sample: pa.RecordBatch, annotate: _Annotate) -> Passages:
+    """Random passages, of which each block gives its share."""
+    parts, random, total = [], np.random.default_rng(0), pc.sum(pc.binary_length(sample["text"])).as_py() or 1
+    for texts, words, rows in _blocks(sample):
+        is_toxic, quota = annotate(texts, words, rows), TRAINING_PASSAGES * len(texts.raw) // total
+        _, starts, ends = arrays.subdivide(words.offsets[:-1], words.offsets[1:], PASSAGE_WORDS)
+        shuffled = random.permutation(len(starts))
+        offends = np.logical_or.reduceat(is_toxic, starts)[shuffled]
+        chosen = np.append(shuffled[offends][: quota // 2], shuffled[~offends])[:quota]
+        places = arrays.ranges(starts[chosen], ends[chosen])
+        parts.append((words.spellings.take(words.ids[places]), is_toxic[places], (ends - starts)[chosen]))
+    spelled, labels, lengths = zip(*parts)
+    return Passages.of(pa.concat_arrays(spelled), np.concatenate(labels), np.concatenate(lengths))
 
 
 def _evidence(words: Words, chances: np.ndarray) -> np.ndarray:
