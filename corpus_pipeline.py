@@ -57,8 +57,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``lossless``: whether they decode to the text. Null counts as empty."""
-    codec = bpe.load_codec()
-    coded = bpe.decode(bpe.encode(docs, codec), codec)
+    coded = bpe.round_trip(docs, bpe.load_codec())
     return coded.withColumn("lossless", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("decoded")
 
 

@@ -37,17 +37,18 @@ def decode(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
     return with_computed(encoded, ids, lambda lists: {"decoded": shared.value.decode(lists)}, "decoded string")
 
 
-def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Encode and decode in one pass, adding ``n_tokens``, ``packed_ids`` and ``decoded``.
+def round_trip(docs: DataFrame, codec: BytePairCodec, packed: bool = False) -> DataFrame:
+    """``encode`` and ``decode`` in one pass, which needs one Python worker per task instead of two.
 
-    ``packed_ids`` are little-endian unsigned 32-bit integers, the form in which training files hold tokens.
+    ``packed`` gives ``token_ids`` as the bytes of little-endian unsigned 32-bit integers, as training files hold them.
     """
     shared = share(docs.sparkSession, codec)
 
     def there_and_back(texts: Texts) -> Columns:
         ids = shared.value.encode(texts)
         offsets = ids.offsets.to_numpy().astype(np.int64)
-        packed = Texts(ids.values.to_numpy().astype("<u4").tobytes(), 4 * offsets)
-        return {"n_tokens": np.diff(offsets), "packed_ids": packed.to_arrow(), "decoded": shared.value.decode(ids)}
+        listed = Texts(ids.values.to_numpy().astype("<u4").tobytes(), 4 * offsets).to_arrow() if packed else ids
+        return {"token_ids": listed, "n_tokens": np.diff(offsets), "decoded": shared.value.decode(ids)}
 
-    return with_text_figures(docs, there_and_back, "n_tokens bigint, packed_ids binary, decoded string")
+    schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint, decoded string"
+    return with_text_figures(docs, there_and_back, schema)

@@ -48,8 +48,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of the text decoded from them."""
-    coded = bpe.round_trip(read_table(spark, data_dir, "documents"), bpe.load_codec())
-    digests = F.sha2("packed_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    coded = bpe.round_trip(read_table(spark, data_dir, "documents"), bpe.load_codec(), packed=True)
+    digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return coded.select("doc_id", "n_tokens", *digests)
 
 
