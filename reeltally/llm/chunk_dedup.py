@@ -5,8 +5,8 @@ the same way wherever it stands, and an insertion moves only the cuts next to it
 follow a passage's edges closely. One that is too short to prove copying is digested together with the chunks
 after it. Each digest stays in the document with the least id and is removed from all later ones.
 
-Only digests and positions are shuffled to find repeats. A block settles its own repeats first, so a passage that a
-third of the corpus holds reaches its shard once per block.
+Only digests and positions are shuffled to find repeats. Repeats that meet on the way are settled there, so a
+passage that a third of the corpus holds is no burden to its shard.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from reeltally.llm.kernels.hashing import mix
 from reeltally.llm.kernels.texts import CONTINUATIONS, WHITE_SPACE, Texts
 from reeltally.llm.support.blocks import Columns
 from reeltally.llm.support.identity import identified, identities
-from reeltally.llm.support.shards import exchange, text_shards
+from reeltally.llm.support.shards import Exchange, rerouted, text_shards
 from reeltally.llm.support.spans import SPANS_SCHEMA, cut_spans
 
 MIN_REPEAT_BYTES = 100
@@ -51,10 +51,11 @@ def remove_repeated_chunks(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -
 
     Null, empty and short texts come back unchanged; long ones are chunked whole. Rows with equal ids do not count
     against each other, and a null id counts as the greatest. Other columns pass through unless a result has their
-    name. An empty table gives an empty one.
+    name. An empty table gives an empty one. ``docs`` are read three times, so pass a stored table.
     """
     rows, emit = identified(docs), partial(_digest_chunks, min_bytes)
-    spans = exchange(rows, text_shards(rows), emit, f"digest bigint, {SPANS_SCHEMA}", _later_copies, SPANS_SCHEMA)
+    exchange = Exchange(f"digest bigint, {SPANS_SCHEMA}", emit, _settle_early, _later_copies, SPANS_SCHEMA)
+    spans = exchange.run(rows, text_shards(rows))
     return cut_spans(docs, spans, "text").withColumn("text", F.col("text").cast("string"))
 
 
@@ -101,22 +102,30 @@ def _long_enough(texts: Texts, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     return np.append(starts, last_starts), np.append(bounds[np.searchsorted(bounds, starts + min_bytes)], text_ends)
 
 
-def _digest_chunks(min_bytes: int, texts: Texts, rows: pa.RecordBatch) -> tuple[np.ndarray, Columns]:
+def _digest_chunks(min_bytes: int, texts: Texts, rows: pa.RecordBatch) -> Columns:
     """Half of a chunk's 128-bit digest picks its shard, and the other half is compared there."""
     (starts, ends), raw = _long_enough(texts, min_bytes), texts.raw
     chunks = (raw[start:end] for start, end in zip(memoryview(starts), memoryview(ends)))
     routes, digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, chunks)), "<u8").reshape(-1, 2).T
     owners = texts.owners(starts)
-    whose = identities(rows, owners)
-    settled = whose["rank"] > group_minimum(whose["rank"], digests)
-    return np.where(settled, mix(whose["rank"] ^ owners), routes), {
-        **whose,
-        "digest": np.where(settled, _SETTLED, np.maximum(digests, _SETTLED + 1)).view(np.int64),
+    return {
+        **identities(rows, owners),
+        "route": routes,
+        "digest": np.maximum(digests, _SETTLED + 1).view(np.int64),
         "start": starts - texts.offsets[owners],
         "length": ends - starts,
     }
 
 
-def _later_copies(chunks: pa.RecordBatch) -> pa.RecordBatch:
+def _is_later_copy(chunks: pa.RecordBatch) -> np.ndarray:
     digests, ranks = chunks["digest"].to_numpy(), chunks["rank"].to_numpy()
-    return chunks.filter((digests == _SETTLED) | (ranks > group_minimum(ranks, digests)))
+    return (digests == _SETTLED) | (ranks > group_minimum(ranks, digests))
+
+
+def _settle_early(chunks: pa.RecordBatch) -> Columns:
+    settled = _is_later_copy(chunks)
+    return {"route": rerouted(chunks, settled), "digest": np.where(settled, _SETTLED, chunks["digest"].to_numpy())}
+
+
+def _later_copies(chunks: pa.RecordBatch) -> pa.RecordBatch:
+    return chunks.filter(_is_later_copy(chunks))

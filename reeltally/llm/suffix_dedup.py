@@ -10,7 +10,7 @@ that length, so equal windows have equal anchors, and neighbouring windows mostl
    whole window form a group, and that window is removed from all but the group's first document.
 
 The windows of an anchor that very many documents have are dealt one by one, by their own hash. Equal anchors and
-equal excerpts are combined within each block before they are shuffled.
+equal excerpts are combined before every shuffle.
 """
 
 from __future__ import annotations
@@ -30,10 +30,10 @@ from reeltally.llm.kernels.texts import Texts
 from reeltally.llm.support.blocks import Columns
 from reeltally.llm.support.counts import most_frequent
 from reeltally.llm.support.identity import IDENTITY, IDENTITY_SCHEMA, LAST_RANK, identified, identities
-from reeltally.llm.support.shards import exchange, text_shards
+from reeltally.llm.support.shards import Exchange, rerouted, text_shards
 from reeltally.llm.support.spans import SPANS_SCHEMA, cut_spans
 from reeltally.operators.skew import MAX_HOT_KEYS
-from reeltally.sources.scratch import stage
+from reeltally.sources.scratch import release, stage
 
 WINDOW_BYTES = 50
 
@@ -54,18 +54,18 @@ def remove_repeated_strings(
 
     A null text gives a null ``kept``; empty and short texts stay whole, and long ones are searched whole. Rows with
     equal ids do not count against each other, and a null id counts as the greatest. An empty table gives no rows.
+    ``docs`` are read three times, so pass a stored table.
     """
     rows = identified(docs)
     shards = text_shards(rows)
     emit, tagged = partial(_emit_anchors, window_bytes), f"{IDENTITY_SCHEMA}, tag int"
-    shared = exchange(rows, shards, emit, f"{tagged}, shared boolean", _shared_anchors, tagged)
-    shared = stage(shared.groupBy(*IDENTITY).agg(F.collect_set("tag").alias("tags")))
+    anchors = Exchange(f"{tagged}, shared boolean", emit, _combine_anchors, _shared_anchors, tagged)
+    shared = stage(anchors.run(rows, shards).groupBy(*IDENTITY).agg(F.collect_set("tag").alias("tags")))
 
-    counts = shared.select(F.explode("tags").alias("tag")).groupBy("tag").count()
-    hot, _ = most_frequent(stage(counts.where(F.col("count") > hot_anchor_texts)), MAX_HOT_KEYS)
-    emit, settle = partial(_emit_excerpts, window_bytes, hot["tag"].to_numpy()), partial(_repeats, window_bytes)
+    emit = partial(_emit_excerpts, window_bytes, _hot_tags(shared, hot_anchor_texts))
     excerpt = f"{SPANS_SCHEMA}, slot smallint, excerpt binary"
-    spans = exchange(rows.join(shared, IDENTITY), shards, emit, excerpt, settle, SPANS_SCHEMA)
+    excerpts = Exchange(excerpt, emit, _combine_excerpts, partial(_repeats, window_bytes), SPANS_SCHEMA)
+    spans = excerpts.run(rows.join(shared, IDENTITY).sortWithinPartitions(*IDENTITY), shards)
     # This join and the one above need the same rows in the same partitions, so the texts are shuffled once.
     return cut_spans(rows.drop(*IDENTITY), spans, "kept").drop("text")
 
@@ -90,23 +90,33 @@ def _tags(anchors: np.ndarray) -> np.ndarray:
     return (anchors >> 32).astype(np.uint32).view(np.int32)
 
 
-def _emit_anchors(window: int, texts: Texts, rows: pa.RecordBatch) -> tuple[np.ndarray, Columns]:
-    """Each text's anchors. Of those that recur in the block, one tells their shard and the rest go anywhere."""
+def _emit_anchors(window: int, texts: Texts, rows: pa.RecordBatch) -> Columns:
     owners, anchors, _, _ = _anchor_runs(window, texts)
-    order = np.argsort(anchors)
-    runs = arrays.run_offsets(anchors[order])
-    shared, routes = np.empty(len(order), bool), mix(rows["rank"].to_numpy() ^ rows["variant"].to_numpy())[owners]
-    shared[order] = np.repeat(np.diff(runs) > 1, np.diff(runs))
-    routes[order[runs[:-1]]] = anchors[order[runs[:-1]]]
-    return routes, {**identities(rows, owners), "tag": _tags(anchors), "shared": shared}
+    return {**identities(rows, owners), "route": anchors, "tag": _tags(anchors), "shared": np.zeros(len(owners), bool)}
+
+
+def _combine_anchors(entries: pa.RecordBatch) -> Columns:
+    """Anchors that meet on the way are known to be shared. One goes on to tell their shard."""
+    numbers = np.arange(len(entries))
+    firsts = arrays.group_minimum(numbers, entries["route"].to_numpy())
+    met = np.bincount(firsts)[firsts] > 1
+    return {"route": rerouted(entries, numbers > firsts), "shared": pc.or_(entries["shared"], met)}
 
 
 def _shared_anchors(entries: pa.RecordBatch) -> pa.RecordBatch:
     return entries.filter(pc.or_(entries["shared"], arrays.is_repeated(entries["tag"].to_numpy())))
 
 
-def _emit_excerpts(window: int, hot: np.ndarray, texts: Texts, rows: pa.RecordBatch) -> tuple[np.ndarray, Columns]:
-    """The excerpts with shared anchors. One that an earlier text of the block has too is sent without its bytes."""
+def _hot_tags(shared: DataFrame, hot_anchor_texts: int) -> np.ndarray:
+    counts = shared.select(F.explode("tags").alias("tag")).groupBy("tag").count()
+    crowded = stage(counts.where(F.col("count") > hot_anchor_texts))
+    hot, _ = most_frequent(crowded, MAX_HOT_KEYS)
+    release(crowded)
+    return hot["tag"].to_numpy()
+
+
+def _emit_excerpts(window: int, hot: np.ndarray, texts: Texts, rows: pa.RecordBatch) -> Columns:
+    """The excerpts whose anchors are among their text's shared ``tags``."""
     owners, anchors, starts, ends = _anchor_runs(window, texts)
     listing = arrays.owners_of(arrays.offsets_of(pc.list_value_length(rows["tags"]).to_numpy()))
     wanted = pa.array((listing << 32) + rows["tags"].flatten().to_numpy())
@@ -119,15 +129,16 @@ def _emit_excerpts(window: int, hot: np.ndarray, texts: Texts, rows: pa.RecordBa
     cut = (raw[start:end] for start, end in zip(memoryview(starts), memoryview(ends)))
     excerpts = pa.array(cut, pa.large_binary(), size=len(starts))
     routes[is_hot] = string_hashes(excerpts.filter(is_hot))
-    whose = identities(rows, owners)
-    settled = whose["rank"] > arrays.group_minimum(whose["rank"], excerpts.dictionary_encode().indices.to_numpy())
-    return np.where(settled, mix(whose["rank"] ^ owners), routes), {
-        **whose,
-        "start": starts - texts.offsets[owners],
-        "length": ends - starts,
-        "slot": routes >> 52,
-        "excerpt": pc.if_else(settled, pa.scalar(b"", pa.large_binary()), excerpts),
-    }
+    place = {"start": starts - texts.offsets[owners], "length": ends - starts}
+    return {**identities(rows, owners), **place, "route": routes, "slot": routes >> 52, "excerpt": excerpts}
+
+
+def _combine_excerpts(entries: pa.RecordBatch) -> Columns:
+    """An excerpt that meets its equal from an earlier document goes on without its bytes."""
+    excerpts, ranks = entries["excerpt"], entries["rank"].to_numpy()
+    settled = ranks > arrays.group_minimum(ranks, excerpts.dictionary_encode().indices.to_numpy())
+    emptied = pc.if_else(settled, pa.scalar(b"", excerpts.type), excerpts)
+    return {"route": rerouted(entries, settled), "excerpt": emptied}
 
 
 def _repeats(window: int, entries: pa.RecordBatch) -> Columns:

@@ -2,11 +2,19 @@
 
 A block sends each shard one row of arrays, so that an entry costs the shuffle little more than its own bytes. The
 number of shards grows with the corpus and their size does not.
+
+With millions of shards those rows would hold one entry each, and a key that every block has would swamp its shard.
+Entries therefore travel in hops, each of which settles one digit of their shard's number, and equal keys are
+combined before every hop. A group then gets a bounded number of entries for any one key. One hop serves 32 GB of
+text, and two serve 128 TB.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltally.llm.kernels.arrays import run_offsets
+from reeltally.llm.kernels.hashing import mix
 from reeltally.llm.kernels.texts import Texts
 from reeltally.llm.support.blocks import Columns, arrow_schema, map_blocks, to_batch
 
 # A shard takes the entries of about this much text.
 SHARD_BYTES = 8 << 20
+# The most groups that a block, or a group on the way, sends entries to.
+FANOUT = 4096
 
 
 def shard_count(spark: SparkSession, total: int, per_shard: int) -> int:
@@ -33,31 +44,79 @@ def text_shards(docs: DataFrame) -> int:
     return shard_count(docs.sparkSession, total or 0, SHARD_BYTES)
 
 
-def exchange(
-    docs: DataFrame,
-    shards: int,
-    emit: Callable[[Texts, pa.RecordBatch], tuple[np.ndarray, Columns]],
-    entry_schema: str,
-    settle: Callable[[pa.RecordBatch], Columns],
-    schema: str,
-) -> DataFrame:
-    """The rows that ``settle`` makes of each shard's entries.
+@dataclass(frozen=True)
+class Exchange:
+    """The steps of one kind of exchange. Documents and entries have the columns of an identity.
 
-    ``emit`` gives the entries of a block, with an unsigned hash for each. Those with equal hashes meet in one shard.
+    - ``emit`` gives a block's entries: the columns of ``entry_schema``, and a 64-bit hash as ``route``.
+    - ``combine`` gives new columns for any batch of them. Of each key, it may send all but the first anywhere.
+    - ``settle`` makes rows of ``schema`` from all entries of a shard. Those with equal routes are in the same one.
     """
-    entry, output = arrow_schema(entry_schema), arrow_schema(schema)
-    lists = ", ".join(f"{f.name} array<{f.dataType.simpleString()}>" for f in StructType.fromDDL(entry_schema))
-
-    def pack(texts: Texts, rows: pa.RecordBatch) -> Columns:
-        routes, columns = emit(texts, rows)
-        targets = (routes % shards).astype(np.min_scalar_type(shards))
-        order = np.argsort(targets, kind="stable")
-        entries, offsets = to_batch(columns, entry).take(order), run_offsets(targets[order])
-        packed = {name: pa.ListArray.from_arrays(offsets, entries[name]) for name in entry.names}
-        return {"shard": targets[order[offsets[:-1]]], **packed}
-
-    def unpack(packed: pa.Table) -> pa.Table:
-        entries = pa.record_batch({name: packed[name].combine_chunks().flatten() for name in entry.names})
-        return pa.Table.from_batches([to_batch(settle(entries), output)])
-
-    return map_blocks(docs, pack, f"shard int, {lists}").groupBy("shard").applyInArrow(unpack, schema)
+
+    entry_schema: str
+    emit: Callable[[Texts, pa.RecordBatch], Columns]
+    combine: Callable[[pa.RecordBatch], Columns]
+    settle: Callable[[pa.RecordBatch], Columns]
+    schema: str
+
+    def run(self, docs: DataFrame, shards: int) -> DataFrame:
+        """The rows of all shards. A partition of ``docs`` must have the same order whenever it is computed."""
+        hops = next(number for number in count(1) if FANOUT**number >= shards)
+        base = math.ceil(shards ** (1 / hops))
+        carried = [f"route bigint, {self.entry_schema}"] * hops + [self.entry_schema]
+        layouts, output = [arrow_schema(schema) for schema in carried], arrow_schema(self.schema)
+
+        def send(hop: int, sender: int, entries: pa.RecordBatch) -> Columns:
+            combined = dict(zip(entries.schema.names, entries.columns)) | self.combine(entries)
+            place, here = base**hop, sender % base**hops
+            digits = np.asarray(combined["route"]).view(np.uint64) // place % base
+            order = np.argsort(digits.astype(np.min_scalar_type(base)), kind="stable")
+            offsets, in_order = run_offsets(digits[order]), to_batch(combined, layouts[hop + 1]).take(order)
+            groups = here + (digits[order[offsets[:-1]]].view(np.int64) - here // place % base) * place
+            packed = {name: _pack_column(in_order[name], offsets) for name in in_order.schema.names}
+            return {"shard": groups, "sender": np.full(len(groups), sender), **packed}
+
+        def start(texts: Texts, rows: pa.RecordBatch) -> Columns:
+            entries = self.emit(texts, rows)
+            signed = {**entries, "route": entries["route"].view(np.int64)}
+            return send(0, int(_document_hashes(rows).sum() >> 1), to_batch(signed, layouts[0]))
+
+        def relay(hop: int) -> Callable[[pa.Table], pa.Table]:
+            return lambda packed: pa.table(send(hop, packed["shard"][0].as_py(), _unpack(packed)))
+
+        def finish(packed: pa.Table) -> pa.Table:
+            return pa.Table.from_batches([to_batch(self.settle(_unpack(packed)), output)])
+
+        packed = map_blocks(docs, start, _packed_schema(carried[1]))
+        for hop in range(1, hops):
+            packed = packed.groupBy("shard").applyInArrow(relay(hop), _packed_schema(carried[hop + 1]))
+        return packed.groupBy("shard").applyInArrow(finish, self.schema)
+
+
+def rerouted(entries: pa.RecordBatch, free: np.ndarray) -> np.ndarray:
+    """The routes of ``entries``, with those that are ``free`` to go anywhere spread out by their document."""
+    return np.where(free, _document_hashes(entries).view(np.int64), entries["route"].to_numpy())
+
+
+def _document_hashes(rows: pa.RecordBatch) -> np.ndarray:
+    return mix(rows["rank"].to_numpy() ^ rows["variant"].to_numpy())
+
+
+def _packed_schema(entry_schema: str) -> str:
+    types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(entry_schema)}
+    lists = (f"{name} array<{kind}>" for name, kind in types.items())
+    return ", ".join(("shard bigint, sender bigint", *lists))
+
+
+def _unpack(packed: pa.Table) -> pa.RecordBatch:
+    """A group's entries, in an order that does not depend on which sender was fetched first."""
+    columns = packed.sort_by("sender").drop_columns(["shard", "sender"])
+    return pa.record_batch({name: _unpack_column(columns[name].combine_chunks()) for name in columns.column_names})
+
+
+def _pack_column(values: pa.Array, offsets: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(offsets, values)
+
+
+def _unpack_column(rows: pa.Array) -> pa.Array:
+    return rows.flatten()

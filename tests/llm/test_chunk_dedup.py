@@ -8,6 +8,7 @@ import pytest
 from reeltally.llm import chunk_dedup, queries
 from reeltally.llm.chunk_dedup import MIN_REPEAT_BYTES, chunk_bounds, gear_hashes, remove_repeated_chunks
 from reeltally.llm.kernels.hashing import mix
+from reeltally.llm.support import shards
 from tests.comparison import assert_rows
 from tests.llm.corpus import CLASHING, ODD_DOCS, block, documents, prose, sample_folder, sample_rows
 
@@ -37,8 +38,9 @@ def test_chunks_are_bounded_whole_characters_and_independent_of_other_texts():
     assert max(len(chunk.encode()) for chunk in chunks(*texts)) <= chunk_dedup.MAX_CHUNK_BYTES + 3
 
 
-@pytest.mark.parametrize("rows_per_block", ["1", "1000"])
-def test_a_passage_stays_only_in_its_first_document_wherever_it_stands(cramped, rows_per_block):
+@pytest.mark.parametrize(("rows_per_block", "fanout"), [("1", 2), ("1", 99), ("1000", 99)])
+def test_a_passage_stays_only_in_its_first_document_wherever_it_stands(cramped, monkeypatch, rows_per_block, fanout):
+    monkeypatch.setattr(shards, "FANOUT", fanout)
     cramped.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_block)
     passages = [prose(("passage", number), 51) for number in range(20)]
     own = {doc: (prose((doc, 1), doc), prose((doc, 2), 9)) for doc in range(60)}

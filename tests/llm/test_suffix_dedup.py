@@ -10,6 +10,7 @@ import pytest
 
 from reeltally.llm import queries, suffix_dedup
 from reeltally.llm.suffix_dedup import remove_repeated_strings
+from reeltally.llm.support import shards
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_DOCS, documents, prose, rank, sample_folder, sample_rows
 
@@ -45,8 +46,11 @@ def test_odd_rows_and_matches_at_the_edge_of_the_window(spark):
     assert_exact(spark, rows + ODD_DOCS)
 
 
-@pytest.mark.parametrize(("window", "hot", "rows_per_block"), [(50, 3, 4), (11, 10**6, 1000), (1, 2, 9)])
-def test_texts_pieced_together_from_few_phrases(cramped, monkeypatch, window, hot, rows_per_block):
+@pytest.mark.parametrize(
+    ("window", "hot", "rows_per_block", "fanout"), [(50, 3, 4, 2), (30, 9, 1, 3), (11, 10**6, 1000, 99), (1, 2, 9, 99)]
+)
+def test_texts_pieced_together_from_few_phrases(cramped, monkeypatch, window, hot, rows_per_block, fanout):
+    monkeypatch.setattr(shards, "FANOUT", fanout)
     monkeypatch.setattr(suffix_dedup, "SUFFIX_ARRAY_BYTES", 2000)
     cramped.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows_per_block))
     chance, phrases = random.Random(window), [prose(number, number % 7) for number in range(25)] + ["a" * 45]

@@ -1,4 +1,4 @@
-"""Counting, sampling and blocks, with limits small enough to be reached."""
+"""Blocks, counting, sampling and exchanges, with limits small enough to be reached."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reeltally.llm.support import blocks, counts, sampling
+from reeltally.llm.support import blocks, counts, sampling, shards
+from reeltally.llm.support.identity import IDENTITY_SCHEMA, identified, identities
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_DOCS, documents
 
@@ -20,7 +21,7 @@ def test_blocks_are_bounded_and_a_longer_text_comes_alone():
 
 
 def test_a_text_of_several_blocks_and_one_that_is_not_utf8_reach_the_kernel_whole(spark):
-    docs = spark.range(3).selectExpr("id", "CASE id WHEN 1 THEN repeat('x', 7000000) WHEN 2 THEN string(X'FF') END text")
+    docs = spark.range(3).selectExpr("id", "array(NULL, repeat('x', 7000000), string(X'FF'))[id] AS text")
     measured = blocks.with_text_figures(docs, lambda texts: {"size": np.diff(texts.offsets)}, "size bigint")
     assert_rows(measured.drop("text"), [(0, 0), (1, 7_000_000), (2, 3)])
 
@@ -44,3 +45,18 @@ def test_a_sample_keeps_its_bound_and_serves_rare_labels(spark):
     sample = sampling.bounded_sample(rows, 4000).groupBy("label").agg(F.count("*"), F.round(F.sum("weight")))
     (_, common, weight), rare = sorted(sample.collect())
     assert 190 <= common <= 200 and weight == 99_969 and rare == ("rare", 20, 20)
+
+
+def test_a_key_that_every_block_has_does_not_swamp_its_shard(cramped, monkeypatch):
+    monkeypatch.setattr(shards, "FANOUT", 5)
+    cramped.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    exchange = shards.Exchange(
+        IDENTITY_SCHEMA,
+        lambda _, rows: {**identities(rows, np.arange(1)), "route": np.full(1, 77, np.uint64)},
+        lambda entries: {"route": shards.rerouted(entries, np.arange(len(entries)) > 0)},
+        lambda entries: {"entries": np.array([len(entries)])},
+        "entries bigint",
+    )
+    sizes = exchange.run(identified(cramped.range(1000).selectExpr("id AS doc_id", "'' AS text")), 125)
+    total, largest = sizes.agg(F.sum("entries"), F.max("entries")).first()
+    assert total == 1000 and largest < 80
