@@ -26,7 +26,7 @@ from reeltally.llm.kernels.texts import Texts, Words
 from reeltally.llm.support.blocks import Columns, map_blocks, share, valid_text
 from reeltally.llm.support.identity import IDENTITY, IDENTITY_SCHEMA, identified, identities, with_findings
 from reeltally.operators.skew import broadcast_if_few, salted_join
-from reeltally.sources.scratch import stage
+from reeltally.sources.scratch import frees_its_stages, stage
 
 # The filter has 64 bits per seed, but from 1 to 16 MB. If it fills up, more seeds are joined in vain.
 FILTER_BITS = (2**23, 2**27)
@@ -92,6 +92,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Toleranc
     return joined.withColumns(verdict | evidence).drop(name)
 
 
+@frees_its_stages
 def _overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
     wanted = stage(_item_seeds(benchmark, tolerance))
     bloom = share(docs.sparkSession, _bloom_filter(wanted))

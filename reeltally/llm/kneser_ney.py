@@ -27,7 +27,7 @@ from reeltally.llm.kernels.hashing import HashTable, mix
 from reeltally.llm.kernels.texts import Texts
 from reeltally.llm.support.blocks import Columns
 from reeltally.llm.support.counts import Counts, count_keys, most_frequent
-from reeltally.sources.scratch import stage
+from reeltally.sources.scratch import frees_its_stages, release, stage
 
 ORDER = 5
 SHARD_ENTRIES = 65_536
@@ -96,11 +96,12 @@ class KneserNeyModel:
         """Count all of ``text``. Null counts as empty, and no rows give a model that finds all bytes as likely."""
         if not 1 <= order <= 7:
             raise ValueError("order must be from 1 to 7")
-        counts = stage(_adjusted_counts(count_keys(docs, partial(_count_ngrams, order)), order))
-        entries = stage(_entries(stage(_discounted(counts, order)), order))
+        entries = _estimate(docs, order)
         n_shards = entries.count() // SHARD_ENTRIES + 1
         dealt = entries.withColumn("shard", _shard(n_shards)).groupBy("shard")
-        return cls(order, n_shards, stage(dealt.applyInArrow(_sorted_by_hash, _SHARD_SCHEMA)))
+        shards = stage(dealt.applyInArrow(_sorted_by_hash, _SHARD_SCHEMA))
+        release(entries)
+        return cls(order, n_shards, shards)
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
@@ -164,6 +165,12 @@ def _count_ngrams(order: int, texts: Texts) -> Counts:
     return grams[runs[:-1]], np.diff(runs)
 
 
+@frees_its_stages
+def _estimate(docs: DataFrame, order: int) -> DataFrame:
+    counts = stage(_adjusted_counts(count_keys(docs, partial(_count_ngrams, order)), order))
+    return _entries(stage(_discounted(counts, order)), order)
+
+
 def _adjusted_counts(longest: DataFrame, top: int) -> DataFrame:
     """``(order, gram, count, adjusted)`` for all orders.
 
@@ -204,8 +211,9 @@ def _entries(discounted: DataFrame, top: int) -> DataFrame:
     level = discounted.where(F.col("order") == 1).withColumn("lower", F.lit(_UNIFORM))
     backed_off = F.col("backoff") * F.col("lower")
     probability = F.col("share") + backed_off
+    value, gain = F.log10(probability), F.log10(probability / backed_off)
     for order in range(1, top + 1):
-        parts.append(level.select(tag + F.col("gram"), "count", F.log10(probability), F.log10(probability / backed_off)))
+        parts.append(level.select(tag + F.col("gram"), "count", value, gain))
         longer = discounted.where(F.col("order") == order + 1)
         longer = longer.withColumn("tail", F.col("gram").bitwiseAND(_low_bytes(order)))
         level = longer.join(level.select("gram", probability).toDF("tail", "lower"), "tail")

@@ -17,7 +17,7 @@ from reeltally.llm.kneser_ney import RESIDENT_ENTRIES, SCORES_SCHEMA, KneserNeyM
 from reeltally.llm.support.blocks import Columns, share, with_text_figures
 from reeltally.llm.support.counts import settle_pending
 from reeltally.operators.skew import HotKeys
-from reeltally.sources.scratch import stage
+from reeltally.sources.scratch import frees_its_stages, stage
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -32,6 +32,7 @@ RESOLUTION = 0.0005
 _COUNTS_SCHEMA = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint"
 
 
+@frees_its_stages
 def assess_quality(
     docs: DataFrame, model: KneserNeyModel, band_width: float = BAND_WIDTH, resident_entries: int = RESIDENT_ENTRIES
 ) -> DataFrame:

@@ -24,7 +24,7 @@ from reeltally.llm.support.identity import IDENTITY, identified, with_findings
 from reeltally.llm.support.shards import shard_count
 from reeltally.operators.components import connected_components
 from reeltally.operators.skew import HotKeys, salted_join, with_group_figures
-from reeltally.sources.scratch import stage
+from reeltally.sources.scratch import frees_its_stages, stage
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -41,6 +41,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     return with_text_figures(docs, partial(_fingerprints, shingle_words), "fingerprint bigint")
 
 
+@frees_its_stages
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
@@ -61,9 +62,7 @@ def drop_near_duplicates(
 
     Ties between equal or null ids go to the text with the lesser hash.
     """
-    _, leaders = _group(docs, shingle_words, max_distance)
-    staying = leaders.where(F.col("leads")).select("leader.rank", "leader.variant", "leads")
-    joined, found = with_findings(docs, staying, distinct=True)
+    joined, found = with_findings(docs, _leaders(docs, shingle_words, max_distance), distinct=True)
     return joined.where(F.col(found).isNotNull()).drop(found)
 
 
@@ -84,6 +83,12 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     return dealt.groupBy("shard").applyInArrow(link, "fingerprint bigint, other bigint")
 
 
+@frees_its_stages
+def _leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    _, leaders = _group(docs, shingle_words, max_distance)
+    return leaders.where(F.col("leads")).select("leader.rank", "leader.variant", "leads")
+
+
 def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
     """Each row's fingerprint, and ``(fingerprint, leader, leads)`` with the first row of its group."""
     marked = stage(with_fingerprints(identified(docs), shingle_words).drop("text"))

@@ -132,7 +132,8 @@ def resolve_revisits(records: DataFrame, inherited: Iterable[str] = ("payload",
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     sound = records.where(~is_revisit & F.col("fault").isNull()).groupBy(F.col("record_id").alias("refers_to_record"))
     responses = sound.agg(F.min(F.struct("page_id", *inherited)).alias("_response"))
-    joined, response = salted_join(records.where(is_revisit), responses, ["refers_to_record"], "left"), F.col("_response")
+    joined = salted_join(records.where(is_revisit), responses, ["refers_to_record"], "left")
+    response = F.col("_response")
     fault = F.coalesce("fault", F.when(response.isNull(), "the revisited record is missing or faulty"))
     resolved = joined.withColumns({name: response[name] for name in inherited})
     resolved = resolved.withColumns({"refers_to": response["page_id"], "fault": fault}).drop("_response")

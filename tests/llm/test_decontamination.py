@@ -50,7 +50,8 @@ def test_exactly_the_overlaps_within_tolerance_are_found_even_if_the_filter_is_f
         rows.append((doc, " ".join([prose(doc, doc % 3), *words, prose(-doc, doc % 5)])))
     expected = expected_pairs(rows, items)
     assert 60 < len(expected) < 200
-    assert_rows(find_overlaps(documents(cramped, rows), frame(cramped, ITEMS, items)).select("doc_id", "item_id"), expected)
+    found = find_overlaps(documents(cramped, rows), frame(cramped, ITEMS, items))
+    assert_rows(found.select("doc_id", "item_id"), expected)
 
 
 def test_odd_rows_and_items(spark):

@@ -97,7 +97,8 @@ def test_each_language_has_bands_of_its_own(spark):
 def test_a_model_of_nothing_finds_all_bytes_alike(spark):
     model = KneserNeyModel.fit(documents(spark, []), order=2)
     assert assess_quality(with_language(spark, []), model).isEmpty()
-    assert_rows(assess_quality(with_language(spark, [(1, "abc")]), model).select("perplexity", "kept"), [(255.0, False)])
+    found = assess_quality(with_language(spark, [(1, "abc")]), model)
+    assert_rows(found.select("perplexity", "kept"), [(255.0, False)])
 
 
 def test_the_sample_documents_are_counted_exactly_and_good_ones_are_kept(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import pytest
 import xxhash
@@ -36,7 +37,7 @@ def groups_of(nodes, links) -> dict:
 
 
 def near_groups(codes, distance: int) -> dict:
-    return groups_of(codes, [(a, b) for a in codes for b in codes if a < b and ((a ^ b) % 2**64).bit_count() <= distance])
+    return groups_of(codes, [(a, b) for a, b in combinations(codes, 2) if ((a ^ b) % 2**64).bit_count() <= distance])
 
 
 def expected_groups(rows, width: int = 3, distance: int = 2) -> list[tuple]:
@@ -55,7 +56,8 @@ def test_odd_rows_and_near_copies_are_grouped_exactly(spark, rows, width, distan
 def test_crowded_buckets_are_split_without_losing_a_link(cramped):
     chance, codes = random.Random(1), {0}
     while len(codes) < 250:
-        codes.add(chance.choice(sorted(codes)) ^ sum(1 << bit for bit in chance.sample(range(0, 64, 3), chance.randint(1, 4))))
+        flipped = chance.sample(range(0, 64, 3), chance.randint(1, 4))
+        codes.add(chance.choice(sorted(codes)) ^ sum(1 << bit for bit in flipped))
     codes = {signed(code) for code in codes}
     links = rows_of(fingerprint_links(frame(cramped, "fingerprint bigint", list(zip(codes)))))
     assert groups_of(codes, links) == near_groups(codes, 2)

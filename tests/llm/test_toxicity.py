@@ -68,7 +68,7 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labels):
 def test_held_out_sample_documents_are_classified_well(spark):
     found = {row.doc_id: row for row in queries.toxicity_scores(spark, sample_folder("sf0.1")).collect()}
     assert all(row.held_out == (zlib.crc32(str(doc).encode()) % 5 == 0) for doc, row in found.items())
-    labels = [(doc, toxic) for doc, toxic in sample_rows("labels", "doc_id", "toxic", size="sf0.1") if found[doc].held_out]
+    labels = [row for row in sample_rows("labels", "doc_id", "toxic", size="sf0.1") if found[row[0]].held_out]
     caught = sum(found[doc].predicted for doc, toxic in labels if toxic)
     assert caught >= 0.9 * sum(toxic for _, toxic in labels)
     assert caught >= 0.9 * sum(found[doc].predicted for doc, _ in labels)

@@ -6,7 +6,6 @@ import base64
 import gzip
 import hashlib
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
