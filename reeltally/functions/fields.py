@@ -27,8 +27,8 @@ def as_integer(field: Column) -> Column:
 
 
 def as_number(field: Column) -> Column:
-    """A decimal number with optional sign, exponent and surrounding spaces, or ``NaN``."""
-    return F.when(field.isin(HALF_STARS) | _is_padded(field, f"{DECIMAL}|NaN"), field.try_cast("double"))
+    """A decimal number with optional exponent, or ``NaN``; either with optional sign and surrounding spaces."""
+    return F.when(field.isin(HALF_STARS) | _is_padded(field, f"{DECIMAL}|[+-]?NaN"), field.try_cast("double"))
 
 
 def as_unix_time(field: Column) -> Column:

@@ -17,6 +17,8 @@ HIGHEST_STARS = 5.0
 
 # How reports print a mean.
 MEAN_FORMAT = "%.16f"
+# From here on, all digits of a double stand before the point.
+_WHOLE_FROM = 1e16
 
 
 def finite(value: Column) -> Column:
@@ -46,7 +48,18 @@ def on_scale(rating: Column) -> Column:
 
 def mean_text(mean: Column) -> Column:
     """A mean with 16 decimals: its shortest decimal form padded with zeros. Null stays null."""
-    return F.when(mean.isNotNull(), F.format_string(MEAN_FORMAT, mean))
+    is_huge = finite(F.abs(mean)) >= _WHOLE_FROM
+    return F.when(is_huge, _huge_mean_text(mean)).when(mean.isNotNull(), F.format_string(MEAN_FORMAT, mean))
+
+
+def _huge_mean_text(mean: Column) -> Column:
+    """The fewest digits that read back as ``mean``, filled up with zeros. Java 17 gives too many for 2e23."""
+    formats = F.split(F.lit(" ".join(f"%.{places}e" for places in range(17))), " ")
+    spellings = F.transform(formats, lambda pattern: F.printf(pattern, F.abs(mean)))
+    shortest = F.get(F.filter(spellings, lambda spelling: spelling.cast("double") == F.abs(mean)), 0)
+    digits, exponent = F.regexp_replace(shortest, r"\.|e.*", ""), F.substring_index(shortest, "e", -1).cast("int")
+    sign = F.when(mean < 0, "-").otherwise("")
+    return F.concat(sign, F.rpad(digits, exponent + 1, "0"), F.lit((MEAN_FORMAT % 0)[1:]))
 
 
 def latest_vote() -> Column:

@@ -74,7 +74,7 @@ def unapplied_files(
         batch = checkpoint(pending.orderBy("file_name").limit(files_per_commit))
         names = [row.file_name for row in batch.collect()]
         if names:
-            yield batch, scan_lines(table.spark, folder).where(F.col("file_name").isin(names))
+            yield batch, scan_lines(table.spark, folder, only=names)
         if len(names) < files_per_commit:
             return
 

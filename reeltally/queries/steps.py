@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.analytics import rankings
+from reeltally.functions.fields import is_blank
 from reeltally.operators import catalog, ordering, parsing, totals
 from reeltally.plans import reports as report_jobs
 from reeltally.sources import reports, text
@@ -15,7 +16,8 @@ from reeltally.sources.warehouse import Warehouse
 
 def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that a job reads from the delivered review files: no hidden files, headers or blank lines."""
-    return text.scan_lines(spark, restore_folder(Warehouse(spark, data_dir).review_lines))
+    lines = text.scan_lines(spark, restore_folder(Warehouse(spark, data_dir).review_lines))
+    return lines.where(~is_blank(lines.line))
 
 
 def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,18 @@ def split(spark: SparkSession, path: str) -> tuple[str, str]:
     return absolute.getParent().toString(), absolute.getName()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark reports the files that it reads."""
+    files, location = _resolve(spark, path)
+    return _resolve(spark, files.makeQualified(location).toString())[1].toUri().toString()
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under ``folder``."""
+    files, location = _resolve(spark, folder)
+    return files.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents unless they exist."""
     files, location = _resolve(spark, folder)

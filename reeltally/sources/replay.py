@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reeltally.sources import filesystem
 from reeltally.sources.scratch import scratch_folder
-from reeltally.sources.text import write_folder
+from reeltally.sources.text import mark_as_pieces, write_folder
 from reeltally.sources.warehouse import Warehouse
 
 DELIVERIES = 3
@@ -47,6 +47,7 @@ def replay_files(lines: DataFrame, folder: str, deliveries: int = DELIVERIES) ->
     def write(path: str) -> None:
         write_folder(numbered, path, subfolders=["delivery"])
 
+    mark_as_pieces(lines.sparkSession, folder)
     yield from _land(lines.sparkSession, write, folder, deliveries)
 
 

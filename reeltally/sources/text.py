@@ -1,86 +1,130 @@
 """Folders of UTF-8 text files, as tables of lines and back.
 
-A folder holds its files either directly, or cut into pieces as ``write_folder`` leaves them:
-``piece=<file name>_<number>/part-....txt``. The readers take both and report the file's own name.
-Lines may end with LF, CRLF or CR. Those of pieces always end with LF, so a CR in a stored line survives.
+A line ends with LF or CRLF; any other CR is part of its line. A file's header is its first line, whatever that holds.
+Only the files directly in a folder count, unless the folder is marked as one that ``write_folder`` left. Its files
+are then cut into pieces, ``piece=<file name>_<number>/part-....txt``, and readers report the file's own name.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from reeltally.functions.fields import is_hidden
+from reeltally.sources import filesystem
 from reeltally.sources.scratch import stage
 
 LINES_PER_PIECE = 500_000
 PIECE_DIGITS = 8
 PIECE_HEADER = "(header)"
+PIECES_MARKER = "_PIECES"
 
-# Only the CSV reader can skip each file's header while still splitting large files among tasks. With a
-# separator and a quote that no line can hold, it passes lines through whole. It also skips lines of
-# nothing but white space, so the header is a file's first line that is not blank.
-_LINES_AFTER_HEADER = {"format": "csv", "schema": "value string", "header": True, "sep": "\n", "quote": "\n"}
-
-# Spark passes over most hidden files by itself, but not names like ``_a=b`` or ``_metadata``.
-_VISIBLE = {"pathGlobFilter": "[!_.]*"}
+# A file whose lines end with a lone CR would be lost as one long header. It is given this second line, which no
+# parser accepts, so that it is quarantined or stops a strict run.
+LONE_CR_NOTICE = "(the lines of this file end with a lone CR and were not read)"
 
 # By default a stream passes over files dated a week before the newest one, as moved files often are.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
-def _with_file_name(scan: DataFrame, *columns: Column) -> DataFrame:
-    if "piece" in scan.columns:
-        name = F.left(F.col("piece"), F.length("piece") - PIECE_DIGITS - 1)
-        scan = scan.where(~is_hidden(name))
-    else:
-        escaped = F.col("_metadata.file_name")
-        # Always true. If no field of ``_metadata`` ends up being used, Spark copies them all into every row.
-        scan = scan.where(escaped != "")
-        decoded = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-        name = F.when(escaped.contains("%"), decoded).otherwise(escaped)
-    return scan.select(name.alias("file_name"), *columns)
-
-
-def _lines(load: Callable[..., DataFrame], *more: Column) -> DataFrame:
-    scan = load(**_VISIBLE, lineSep="\n")
-    if "piece" not in scan.columns:
-        scan = load(**_VISIBLE)
-    return _with_file_name(scan, F.col("value").alias("line"), *more)
-
-
-def scan_lines(spark: SparkSession, folder: str, header: bool = True) -> DataFrame:
+def scan_lines(spark: SparkSession, folder: str, header: bool = True, only: Sequence[str] | None = None) -> DataFrame:
     """``(file_name, line)`` for the files in ``folder``, less hidden files and each file's header.
 
-    A filter on ``file_name`` is applied to the listing, so other files are not opened.
+    With ``only``, no files but those of these names are opened.
     """
-    source = _LINES_AFTER_HEADER if header else {"format": "text"}
-    return _lines(lambda **options: spark.read.load(folder, **source, **options))
+    scan = _files(spark, _text(spark.read), folder)
+    if only is not None:
+        scan = scan.where(F.col("file_name").isin(list(only)))
+    return _after_headers(scan) if header else scan.select("file_name", _line())
 
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """``scan_lines`` as a stream of the files that land in ``folder``. Move files in once complete."""
-    source = {**_LINES_AFTER_HEADER, **ANY_FILE_AGE}
+    reader = _text(spark.readStream).options(**ANY_FILE_AGE)
     if files_per_batch:
-        source["maxFilesPerTrigger"] = files_per_batch
-    return _lines(lambda **options: spark.readStream.load(folder, **source, **options))
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _after_headers(_files(spark, reader, folder))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_name)`` for each non-empty file that ``scan_lines`` would read. No file is opened."""
-    return _with_file_name(spark.read.load(folder, format="binaryFile", **_VISIBLE)).distinct()
+    return _files(spark, spark.read.format("binaryFile"), folder).select("file_name").distinct()
 
 
 def scan_positioned_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the visible files, with ``(path, block, serial)`` that sort into reading order."""
-    return _lines(
-        lambda **options: spark.read.text(folder, **options),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
+    lines = F.when(_is_file_of_lone_crs(), F.array(_line(), F.lit(LONE_CR_NOTICE))).otherwise(F.array(_line()))
+    place = F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block")
+    scan = _files(spark, _text(spark.read), folder).select("file_name", F.explode(lines).alias("line"), *place)
+    return scan.withColumn("serial", F.monotonically_increasing_id())
+
+
+def mark_as_pieces(spark: SparkSession, folder: str) -> None:
+    """Tell readers that ``folder`` holds, at any depth, what ``write_folder`` writes."""
+    filesystem.make_marker(spark, f"{folder}/{PIECES_MARKER}")
+
+
+def _text(reader: DataFrameReader | DataStreamReader) -> DataFrameReader | DataStreamReader:
+    return reader.format("text").option("lineSep", "\n")
+
+
+def _files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """A scan of the visible files of ``folder``, with their ``file_name``."""
+    # Spark passes over most hidden files by itself, but not names like ``_a=b`` or ``_metadata``.
+    reader = reader.option("pathGlobFilter", "[!_.]*")
+    if filesystem.exists(spark, f"{folder}/{PIECES_MARKER}"):
+        scan = reader.load(folder)
+        piece = F.col("piece") if "piece" in scan.columns else F.lit("")
+        name = F.left(piece, F.length(piece) - PIECE_DIGITS - 1)
+        return scan.where(~is_hidden(name)).withColumn("file_name", name)
+    # Unless it looks everywhere, Spark takes a subfolder named ``key=value`` for the table and ignores all else.
+    scan = reader.option("recursiveFileLookup", "true").load(folder)
+    path, escaped = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    is_direct = F.substring_index(path, "/", filesystem.uri(spark, f"{folder}/file").count("/") + 1) == path
+    decoded = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return scan.where(is_direct).withColumn("file_name", F.when(escaped.contains("%"), decoded).otherwise(escaped))
+
+
+def _line() -> Column:
+    return F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line")
+
+
+def _is_file_of_lone_crs() -> Column:
+    """Whether a line has a CR before its end and is all of its file, a byte order mark or compression aside."""
+    spare_bytes = F.col("_metadata.file_size") - F.octet_length("value")
+    return F.when(F.col("value").contains("\r"), _line().contains("\r") & ((spare_bytes <= 0) | (spare_bytes == 3)))
+
+
+def _after_headers(scan: DataFrame) -> DataFrame:
+    """Drop the first row of each block that starts a file.
+
+    No built-in function sees the row before without a shuffle or a second scan. Python is therefore shown one
+    number per row, which stands for its file, and marks where that changes. The text stays in the JVM.
+    """
+
+    # Nested so that it is sent by value and executors need not have this package installed.
+    def opens_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = pa.nulls(1, pa.int64())
+        for files in batches:
+            earlier = pa.concat_arrays([last, files])
+            last = earlier[-1:]
+            yield pc.and_(files.is_valid(), pc.not_equal(files, earlier[:-1]).fill_null(True))
+
+    file = F.expr("if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path), NULL)")
+    unread = _is_file_of_lone_crs()
+    rows = scan.select(
+        "file_name",
+        F.when(unread, LONE_CR_NOTICE).otherwise(_line()).alias("line"),
+        F.when(unread, None).otherwise(file).alias("file"),
     )
+    # Marked so that Spark moves no filter ahead of it, which would change the row that comes first.
+    is_header = F.arrow_udf(opens_file, "boolean").asNondeterministic()("file")
+    return rows.withColumn("is_header", is_header).where("NOT is_header").select("file_name", "line")
 
 
 def number_lines(positioned: DataFrame, within: str) -> DataFrame:
@@ -119,13 +163,12 @@ def write_folder(
     number = F.floor((F.col("line_no") - 1) / lines_per_piece).cast("string")
     piece = F.concat_ws("_", "file_name", F.lpad(number, PIECE_DIGITS, "0"))
     layout, text = [*subfolders, "piece"], F.col("line")
+    # A line that ends with a CR of its own gets a CRLF ending, so that readers take off only that.
+    text = F.when(text.endswith("\r"), F.concat(text, F.lit("\r"))).otherwise(text)
     if header:
         opens_piece = F.row_number().over(Window.partitionBy(*layout).orderBy("line_no")) == 1
-        text = (
-            F.when(F.col("line_no") == 1, F.when(text.rlike(r"[!-~]"), text).otherwise(PIECE_HEADER))
-            .when(opens_piece, F.concat(F.lit(f"{PIECE_HEADER}\n"), text))
-            .otherwise(text)
-        )
+        text = F.when(opens_piece & (F.col("line_no") != 1), F.concat(F.lit(f"{PIECE_HEADER}\n"), text)).otherwise(text)
     in_order = lines.withColumn("piece", piece).repartition(*layout).sortWithinPartitions(*layout, "line_no")
     in_order.select(*layout, text.alias("line")).write.partitionBy(*layout).text(folder)
+    mark_as_pieces(lines.sparkSession, folder)
     return folder

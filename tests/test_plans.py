@@ -45,8 +45,9 @@ def test_thresholds_apply_before_the_catalog_is_joined(tables, plan_of):
 def test_a_line_is_split_once_and_never_leaves_the_jvm(spark, tmp_path, plan_of):
     plan = plan_of(rating_totals(review_ratings(scan_lines(spark, f"{write_dataset(tmp_path)}/reviews"))))
     assert plan.count("split(") == 1
-    assert "Python" not in plan
-    assert "UrlCodec" not in plan and "file_path" not in plan
+    assert re.search(r"ArrowEvalPython \[opens_file\(.*xxhash64\(.*file_path", plan)
+    assert plan.count("Python") == plan.count("FileScan") == plan.count("Exchange") == 1
+    assert "UrlCodec" not in plan
 
 
 def test_top_lists_are_cut_before_the_shuffle(tables, plan_of):

@@ -7,7 +7,7 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
-from reeltally.sources.text import list_files, read_line_table, scan_lines, write_folder
+from reeltally.sources.text import LONE_CR_NOTICE, list_files, read_line_table, scan_lines, watch_lines, write_folder
 from reeltally.sources.warehouse import LINES_SCHEMA
 from tests.builders import frame, line_rows, write_files
 from tests.comparison import assert_rows
@@ -15,7 +15,7 @@ from tests.comparison import assert_rows
 LONG_FILES = {name: ["header", *(f"{name} line {number}" for number in range(300))] for name in ("a", "b")}
 
 
-@pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_each_visible_file_loses_its_first_line_whatever_it_says(spark, tmp_path, ending):
     files = {
         "a.csv": ["id,title", "1,A", "id,title"],
@@ -27,6 +27,48 @@ def test_each_visible_file_loses_its_first_line_whatever_it_says(spark, tmp_path
     assert_rows(list_files(spark, folder), [("a.csv",), ("b c+%.csv",)])
 
 
+@pytest.fixture(params=["batch", "stream"])
+def read_lines(request, spark, tmp_path):
+    def streamed(folder: str):
+        lines = watch_lines(spark, folder).writeStream.option("checkpointLocation", str(tmp_path / "progress"))
+        lines.trigger(availableNow=True).start(str(tmp_path / "lines")).awaitTermination()
+        return spark.read.parquet(str(tmp_path / "lines"))
+
+    return streamed if request.param == "stream" else lambda folder: scan_lines(spark, folder)
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_an_untidy_folder_loses_and_invents_no_line(read_lines, tmp_path, ending):
+    # Made-up files: one starts with a blank line, one has the zero-filled tail of a broken upload.
+    files = {
+        "blank.csv": ["", "7,1,5,1", "8,1,5,1"],
+        "broken.csv": ["header", "\t\t", "", "1,Left\rRight,Drama", "\x00\x00"],
+    }
+    folder = write_files(tmp_path / "my reviews", files, ending)
+    for name in ("year=2024", "piece=a_00000000", "old"):
+        write_files(tmp_path / "my reviews" / name, {"old.csv": ["header", "9,9,1,1"]})
+    assert_rows(read_lines(folder), [(name, line) for name, number, line in line_rows(files) if number > 1])
+
+
+def test_a_file_of_lone_carriage_returns_is_not_lost_as_one_header(spark, read_lines, tmp_path):
+    folder = write_files(tmp_path / "in", {"a": ["header", "1,A", "2,B"]}, "\r")
+    write_files(tmp_path / "in", {"b": ["head\rer"]})
+    assert_rows(read_lines(folder), [("a", LONE_CR_NOTICE)])
+    assert_rows(read_line_table(spark, folder).where("line_no > 1"), [("a", 2, LONE_CR_NOTICE)])
+
+
+def test_headers_are_found_in_packed_files_whatever_is_filtered_later(cramped, tmp_path):
+    cramped.conf.set("spark.sql.files.minPartitionNum", "1")
+    cramped.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    lines = scan_lines(cramped, write_files(tmp_path, LONG_FILES)).where("line <> 'header'")
+    assert_rows(lines.groupBy(F.spark_partition_id()).count(), [(0, 600)])
+
+
+def test_a_blank_first_line_is_written_as_it_is(spark, tmp_path):
+    write_folder(frame(spark, LINES_SCHEMA, line_rows({"a": ["", "1,A"]})), str(tmp_path / "out"))
+    assert [path.read_bytes() for path in tmp_path.glob("out/*/part-*")] == [b"\n1,A\n"]
+
+
 def test_lines_come_through_unchanged(spark, tmp_path):
     # Made-up lines with everything that a CSV parser would treat specially.
     odd = ['"open', '""', "# no comment", " padded\t", "a\\", "\x00a\x01b", "null", "x" * 70_000]
@@ -41,7 +83,7 @@ def test_compressed_files_are_read(spark, tmp_path):
 
 def test_files_that_a_filter_rules_out_are_not_opened(spark, tmp_path):
     folder = write_files(tmp_path, {"a b": ["header", "1,A"], "broken.gz": ["made up, and not gzip"]})
-    assert_rows(scan_lines(spark, folder).where(F.col("file_name").isin("a b")), [("a b", "1,A")])
+    assert_rows(scan_lines(spark, folder, only=["a b"]), [("a b", "1,A")])
 
 
 def test_a_file_split_among_tasks_loses_only_one_header(cramped, tmp_path):
