@@ -27,7 +27,7 @@ class Catalog(KeyedTable):
 
     def seed(self, movies: DataFrame) -> None:
         """Start from a loaded catalog. Does nothing once the table has been written to."""
-        if not self.commits():
+        if self.is_new():
             self.replace(unique_titles(movies))
 
     def merge_delivery(self, folder: str, strict: bool = False) -> DataFrame:
@@ -65,7 +65,7 @@ class RunningTotals(KeyedTable):
 
     def seed(self, archived: DataFrame) -> None:
         """Start from archived subtotals. Does nothing once the table has been written to."""
-        if not self.commits():
+        if self.is_new():
             self.replace(merge_totals(archive_as_totals(archived)))
 
     def add_files(self, folder: str, strict: bool = False, files_per_commit: int = FILES_PER_COMMIT) -> None:

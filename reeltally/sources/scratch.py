@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reeltally.session import is_local
 from reeltally.sources import filesystem
@@ -17,6 +21,10 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 
 # The folder that ``stage`` made for each table that it returned.
 _STAGED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# The tables staged so far by the innermost function that ``frees_its_stages``.
+_IN_SCOPE: ContextVar[list[DataFrame]] = ContextVar("staged tables")
+
+_Arguments = ParamSpec("_Arguments")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,20 +51,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Compute ``rows`` now and keep them as Parquet.
 
     Better than a checkpoint for large results that are read several times: readers skip the columns they do
     not need, and joins are planned from the size on disk instead of an estimate. The shuffle files that went
-    into the result are freed at once.
+    into the result are freed at once. ``read_as`` is another schema with the same layout in Parquet.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
     with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
         # Dictionaries of ids are slow to build, and make a table look small enough to broadcast when it is not.
         rows.write.option("parquet.enable.dictionary", "false").parquet(f"{folder}/rows")
-    staged = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    staged = spark.read.schema(read_as or rows.schema).parquet(f"{folder}/rows")
     _STAGED[staged] = folder
+    _IN_SCOPE.get([]).append(staged)
     return staged
 
 
@@ -67,6 +76,24 @@ def release(*tables: DataFrame) -> None:
             filesystem.remove_session_folder(table.sparkSession, folder)
 
 
+def frees_its_stages(compute: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Make ``compute`` stage its result and release every table that it staged on the way there."""
+
+    @wraps(compute)
+    def tidy(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        steps: list[DataFrame] = []
+        outer = _IN_SCOPE.set(steps)
+        try:
+            rows = compute(*args, **kwargs)
+        finally:
+            _IN_SCOPE.reset(outer)
+        result = stage(rows)
+        release(*steps)
+        return result
+
+    return tidy
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     before = spark.conf.get(name)

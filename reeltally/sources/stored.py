@@ -1,18 +1,21 @@
 """Parquet tables that jobs can change safely: a write counts in full or not at all.
 
-Each write goes to a new numbered folder and counts once a marker of the same name exists in ``_commits``.
+Each write goes to a new folder and counts once it has a marker under the next free number in ``_commits``.
 A stopped write leaves no marker and is never read. Nothing is renamed, overwritten or deleted, so this
 holds on object stores too and running readers are not disturbed. A table takes one writer at a time.
+
+A long history costs nothing: the newest commit is found by bisection, and each names the one that it builds on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,65 +24,86 @@ from reeltally.sources import filesystem
 CHANGES = "changes"
 SNAPSHOT = "snapshot"
 
+# A commit is merged with all later ones once they have this share of its size and there are this many in all.
+MERGE_SHARE = 0.5
+MERGE_COMMITS = 8
+
 
 def part(folder: str, name: str = "rows") -> str:
     """Where a write keeps its rows or an attachment. One ``partitionBy("part")`` can fill several."""
     return f"{folder}/part={name}"
 
 
+def periods_of(rows: DataFrame, period: Column) -> set[int]:
+    """The periods that ``rows`` reach. They are stretches of the calendar, which bounds their number."""
+    return {number for (number,) in rows.select(period).distinct().collect()}
+
+
 @dataclass(frozen=True)
 class Commit:
-    """One finished write: either all rows of the table (``SNAPSHOT``) or ``CHANGES`` to them."""
+    """One finished write: all rows of the table (``SNAPSHOT``), or ``CHANGES`` to them as of commit ``base``."""
 
+    number: int
+    base: int
+    size: int
     version: int
     kind: str
     folder: str
 
 
 class StoredTable:
-    """A table whose content can be replaced. ``schema`` is a DDL string."""
+    """A table whose content can be replaced. ``schema`` is a DDL string.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    With ``period``, an integer expression over the columns, rows are filed by it and can be read by it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, period: Column | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.period = period
         self.columns = StructType.fromDDL(schema).names
+        self._known_commits = 0
 
     def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        commits = []
-        for name in filesystem.list_names(self.spark, f"{self.path}/_commits"):
-            version, kind, _ = name.split("-")
-            commits.append(Commit(int(version), kind, f"{self.path}/{name}"))
-        return commits
+        """All finished writes, oldest first."""
+        return list(self._backwards())[::-1]
 
     def last_version(self) -> int:
-        """The number of the newest write, or -1 before the first."""
-        return max((commit.version for commit in self.commits()), default=-1)
+        """The version of the newest write, or -1 before the first."""
+        return next((commit.version for commit in self._backwards()), -1)
+
+    def is_new(self) -> bool:
+        """Whether nothing has been written yet."""
+        return not self._commit_count()
 
     @contextmanager
-    def writing(self, kind: str = CHANGES, version: int | None = None) -> Iterator[str]:
+    def writing(self, kind: str = CHANGES, version: int | None = None, base: int | None = None) -> Iterator[str]:
         """A folder to write each ``part`` into. All are committed together when the block ends."""
-        last = self.last_version()
-        prefix = f"{last + 1 if version is None else version:012d}-{kind}"
+        last = self._commit_count()
+        prefix = f"{self.last_version() + 1 if version is None else version:012d}-{kind}"
         with filesystem.draft_folder(self.spark, self.path, prefix) as folder:
             yield folder
-            if self.last_version() != last:
+            if self._commit_count() != last:
                 raise RuntimeError(f"another job wrote to {self.path} at the same time")
-        filesystem.make_marker(self.spark, f"{self.path}/_commits/{folder.rpartition('/')[2]}")
+        if base is None:
+            base = 0 if kind == SNAPSHOT else last
+        name = f"{base}-{filesystem.size(self.spark, folder)}-{folder.rpartition('/')[2]}"
+        filesystem.make_marker(self.spark, f"{self.path}/_commits/{last + 1}/{name}")
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the whole content."""
-        with self.writing(SNAPSHOT, version) as folder:
-            rows.select(*self.columns).write.parquet(part(folder))
+    def replace(
+        self, rows: DataFrame, version: int | None = None, attach: Mapping[str, DataFrame] | None = None
+    ) -> None:
+        """In one step, make ``rows`` the whole content and store ``attach``."""
+        self._commit_rows(rows.select(*self.columns), SNAPSHOT, version, attach)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows as they are now, or as they were before version ``before`` was written."""
-        return self._scan([part(commit.folder) for commit in self._current(before)], self.schema)
+    def read(self, before: int | None = None, periods: Collection[int] | None = None) -> DataFrame:
+        """The rows as they are now, or before version ``before``. With ``periods``, no other's files are opened."""
+        return self._combine(self._current(before), periods)
 
     def attachments(self, name: str, schema: str) -> DataFrame:
         """The rows that writes have put in their part ``name``, over the table's whole history."""
-        folders = (part(commit.folder, name) for commit in self.commits())
+        folders = (part(commit.folder, name) for commit in self._backwards())
         return self._scan([folder for folder in folders if filesystem.exists(self.spark, folder)], schema)
 
     def superseded(self) -> list[str]:
@@ -87,15 +111,80 @@ class StoredTable:
         current = self._current(None)
         return [part(commit.folder) for commit in self.commits() if commit not in current]
 
+    def _combine(self, commits: Sequence[Commit], periods: Collection[int] | None = None) -> DataFrame:
+        """The rows that ``commits`` add up to."""
+        return self._scan(self._folders(commits, periods), self.schema)
+
+    def _as_changes(self, commits: Sequence[Commit]) -> DataFrame:
+        """What one commit must hold to have the effect of ``commits``, which are all changes."""
+        return self._combine(commits)
+
+    def _commit_rows(
+        self,
+        rows: DataFrame,
+        kind: str,
+        version: int | None,
+        attach: Mapping[str, DataFrame] | None = None,
+        base: int | None = None,
+    ) -> None:
+        writer = rows.write
+        if self.period is not None:
+            writer = rows.withColumn("period", self.period).hint("rebalance", "period").write.partitionBy("period")
+        with self.writing(kind, version, base) as folder:
+            writer.parquet(part(folder))
+            for name, attachment in (attach or {}).items():
+                attachment.write.parquet(part(folder, name))
+
+    def _merge_small_commits(self) -> None:
+        """Keep both the commits that a reader needs and the times that a row is rewritten logarithmic."""
+        due = self._current(None)
+        while due and sum(commit.size for commit in due[1:]) < MERGE_SHARE * due[0].size:
+            del due[0]
+        if len(due) < MERGE_COMMITS:
+            return
+        if due[0].base:
+            self._commit_rows(self._as_changes(due), CHANGES, due[-1].version, base=due[0].base)
+        else:
+            self.replace(self._combine(due), due[-1].version)
+
+    def _commit(self, number: int) -> Commit | None:
+        names = filesystem.list_names(self.spark, f"{self.path}/_commits/{number}")
+        if not names:
+            return None
+        base, size, folder = names[0].split("-", 2)
+        version, kind, _ = folder.split("-")
+        return Commit(number, int(base), int(size), int(version), kind, f"{self.path}/{folder}")
+
+    def _commit_count(self) -> int:
+        step = 1
+        while self._commit(self._known_commits + step):
+            self._known_commits, step = self._known_commits + step, 2 * step
+        while step := step // 2:
+            if self._commit(self._known_commits + step):
+                self._known_commits += step
+        return self._known_commits
+
+    def _backwards(self) -> Iterator[Commit]:
+        return map(self._commit, range(self._commit_count(), 0, -1))
+
     def _current(self, before: int | None) -> list[Commit]:
-        """The newest snapshot and the changes since."""
-        commits = [commit for commit in self.commits() if before is None or commit.version < before]
-        start = max((at for at, commit in enumerate(commits) if commit.kind == SNAPSHOT), default=0)
-        return commits[start:]
+        """The commits that make up the table, oldest first."""
+        newest = next((commit for commit in self._backwards() if before is None or commit.version < before), None)
+        commits = [newest] if newest else []
+        while commits and commits[0].base:
+            commits.insert(0, self._commit(commits[0].base))
+        return commits
+
+    def _folders(self, commits: Iterable[Commit], periods: Collection[int] | None) -> list[str]:
+        folders = [part(commit.folder) for commit in commits]
+        if periods is None:
+            return folders
+        wanted = {f"period={period}" for period in periods}
+        return [f"{at}/{name}" for at in folders for name in filesystem.list_names(self.spark, at) if name in wanted]
 
     def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
         if folders:
-            return self.spark.read.schema(schema).parquet(*folders)
+            return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
         return self.spark.range(0).select(*nulls).limit(0)
 
@@ -103,30 +192,29 @@ class StoredTable:
 class LogTable(StoredTable):
     """A table that grows by appends."""
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add ``rows``."""
-        with self.writing(CHANGES, version) as folder:
-            rows.select(*self.columns).write.parquet(part(folder))
+    def append(
+        self, rows: DataFrame, version: int | None = None, attach: Mapping[str, DataFrame] | None = None
+    ) -> None:
+        """In one step, add ``rows`` and store ``attach``."""
+        self._commit_rows(rows.select(*self.columns), CHANGES, version, attach)
+        self._merge_small_commits()
 
     def appended(self, version: int) -> DataFrame:
         """The rows that one ``append`` added."""
-        folders = [part(commit.folder) for commit in self.commits() if commit.version == version]
-        return self._scan(folders[:1], self.schema)
+        since = list(takewhile(lambda commit: commit.version >= version, self._backwards()))
+        return self._combine([commit for commit in since[-1:] if commit.version == version])
 
 
 class KeyedTable(StoredTable):
     """A table with one row per value of its non-null ``keys``.
 
-    An upsert writes only the changed rows, and readers lay them over the last snapshot. After
-    ``max_changes`` upserts a new snapshot is taken, which bounds that work.
+    An upsert writes only the changed rows, and readers lay them over the last snapshot. Whoever reads by period
+    must ask for every period that a key may have moved to.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_changes: int = 16
-    ):
-        super().__init__(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], period: Column | None = None):
+        super().__init__(spark, path, schema, period)
         self.keys = list(keys)
-        self.max_changes = max_changes
 
     def upsert(
         self,
@@ -137,33 +225,34 @@ class KeyedTable(StoredTable):
     ) -> None:
         """In one step, insert or update ``rows``, remove the keys in ``delete`` and store ``attach``.
 
-        A key may occur only once in ``rows`` and ``delete`` together.
+        A key may occur only once in ``rows`` and ``delete`` together. ``delete`` also has the period's columns.
         """
         version = self.last_version() + 1 if version is None else version
         changes = rows.select(*self.columns, F.lit(False).alias("_deleted"))
         if delete is not None:
-            removals = delete.select(*self.keys, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        with self.writing(CHANGES, version) as folder:
-            changes.withColumn("_version", F.lit(version).cast("bigint")).write.parquet(part(folder))
-            for name, attachment in (attach or {}).items():
-                attachment.write.parquet(part(folder, name))
-        if sum(commit.kind == CHANGES for commit in self._current(None)) >= self.max_changes:
-            self.replace(self.read(), version)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows as they are now, or as they were before version ``before`` was written."""
-        folders = {SNAPSHOT: [], CHANGES: []}
-        for commit in self._current(before):
-            folders[commit.kind].append(part(commit.folder))
-        snapshot = self._scan(folders[SNAPSHOT], self.schema)
-        if not folders[CHANGES]:
+            given = [name for name in self.columns if name in delete.columns]
+            changes = changes.unionByName(delete.select(*given, F.lit(True).alias("_deleted")), True)
+        self._commit_rows(changes.withColumn("_version", F.lit(version).cast("bigint")), CHANGES, version, attach)
+        self._merge_small_commits()
+
+    def _combine(self, commits: Sequence[Commit], periods: Collection[int] | None = None) -> DataFrame:
+        snapshot = super()._combine([commit for commit in commits if commit.kind == SNAPSHOT], periods)
+        if all(commit.kind == SNAPSHOT for commit in commits):
             return snapshot
-        changes = self._scan(folders[CHANGES], f"{self.schema}, _deleted boolean, _version bigint")
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        latest = changes.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col("_deleted"))
+        changes = self._changes(commits, periods)
         untouched = snapshot.join(changes, self.keys, "left_anti")
-        return latest.select(*self.columns).unionByName(untouched)
+        return self._latest(changes).where(~F.col("_deleted")).select(*self.columns).unionByName(untouched)
+
+    def _as_changes(self, commits: Sequence[Commit]) -> DataFrame:
+        return self._latest(self._changes(commits, None))
+
+    def _changes(self, commits: Sequence[Commit], periods: Collection[int] | None) -> DataFrame:
+        folders = self._folders((commit for commit in commits if commit.kind == CHANGES), periods)
+        return self._scan(folders, f"{self.schema}, _deleted boolean, _version bigint")
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
+        return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
 class MonthlyTable(StoredTable):
@@ -173,8 +262,12 @@ class MonthlyTable(StoredTable):
         super().__init__(spark, path, schema)
         self.month_column = month_column
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the whole content."""
+    def replace(
+        self, rows: DataFrame, version: int | None = None, attach: Mapping[str, DataFrame] | None = None
+    ) -> None:
+        """Make ``rows`` the whole content. Such a table takes no attachments."""
+        if attach:
+            raise ValueError("a monthly table takes no attachments")
         self._write_months(rows, SNAPSHOT, version)
 
     def replace_months(self, rows: DataFrame) -> None:
@@ -185,13 +278,9 @@ class MonthlyTable(StoredTable):
         """Make that month's part of ``rows``, even if empty, the content of ``month``."""
         self._write_months(rows.where(F.col(self.month_column) == month), CHANGES, None, [month])
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows as they are now, or as they were before version ``before`` was written."""
-        return self._scan(list(self._month_folders(before).values()), self.schema)
-
     def read_month(self, month: date) -> DataFrame:
         """The rows of one month. No other month's files are opened."""
-        folder = self._month_folders(None).get(f"month={month}")
+        folder = self._month_folders(self._current(None)).get(f"month={month}")
         return self._scan([folder] if folder else [], self.schema)
 
     def _write_months(
@@ -203,10 +292,13 @@ class MonthlyTable(StoredTable):
             for month in even_if_empty:
                 filesystem.make_folder(self.spark, f"{part(folder)}/month={month}")
 
-    def _month_folders(self, before: int | None) -> dict[str, str]:
+    def _combine(self, commits: Sequence[Commit], periods: Collection[int] | None = None) -> DataFrame:
+        return self._scan(list(self._month_folders(commits).values()), self.schema)
+
+    def _month_folders(self, commits: Sequence[Commit]) -> dict[str, str]:
         return {
             name: f"{part(commit.folder)}/{name}"
-            for commit in self._current(before)
+            for commit in commits
             for name in filesystem.list_names(self.spark, part(commit.folder))
             if name.startswith("month=")
         }

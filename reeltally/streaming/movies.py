@@ -9,22 +9,25 @@ from pyspark.sql import functions as F
 
 from reeltally.analytics.history import listing_changes
 from reeltally.functions.dates import LATE_AFTER_DAYS, delay_days, rated_on
-from reeltally.functions.ratings import COUNT_ABOVE, finite_rating
+from reeltally.functions.ratings import COUNT_ABOVE
 from reeltally.operators.catalog import with_titles
 from reeltally.operators.parsing import accepted, parse_movie_lines, parse_review_keys
 from reeltally.operators.totals import (
+    FIGURES,
     TOTALS_SCHEMA,
     average_ratings,
     filter_top_rated,
+    finite_totals,
     merge_totals,
     rating_totals,
+    with_average,
 )
 from reeltally.plans.quarantine import bad_lines
 from reeltally.sources.scratch import cached
-from reeltally.sources.stored import KeyedTable
+from reeltally.sources.stored import KeyedTable, periods_of
 from reeltally.streaming.job import StreamJob
 
-SECONDS_PER_DAY = 86_400
+WEEKS_PER_WINDOW = 4
 
 
 class ReviewCounts(StreamJob):
@@ -75,7 +78,8 @@ class TopRated(StreamJob):
             listed = filter_top_rated(changed)
             unlisted = changed.join(listed, "movie_id", "left_anti")
             dropped = unlisted.join(self.table.read(), "movie_id", "left_semi")
-            self.table.upsert(with_titles(listed, self._movies), delete=dropped, version=version)
+            entries = self._movies.join(listed, "movie_id", "left_semi")
+            self.table.upsert(with_titles(listed, entries), delete=dropped, version=version)
 
 
 class TopRatedAlerts(StreamJob):
@@ -108,8 +112,11 @@ class TopRatedAlerts(StreamJob):
 class TrendingWindows(StreamJob):
     """Reviews and mean finite rating per movie in four-week windows, one of which starts every Monday.
 
-    Loads must arrive in order. Reviews that are late, dated after their load or undated go to the side
-    output ``not_on_time``. A movie's window enters the table once it has over ``count_above`` reviews.
+    Reviews that are late, dated after their load or undated go to the side output ``not_on_time``. A movie's
+    window enters the table once it has over ``count_above`` reviews.
+
+    Loads may arrive in any order. A watermark would drop an older load without a trace, so the totals are stored
+    by window instead, and a batch opens only the windows that it adds to.
     """
 
     SCHEMA = "window_start date, movie_id bigint, review_count bigint, avg_rating double"
@@ -118,29 +125,28 @@ class TrendingWindows(StreamJob):
     def __init__(self, reviews: DataFrame, folder: str, count_above: int = COUNT_ABOVE):
         super().__init__(reviews.sparkSession, folder)
         self._reviews, self._count_above = reviews, count_above
+        schema, period = f"window_start date, {TOTALS_SCHEMA}", F.unix_date("window_start")
+        self._totals = KeyedTable(self.spark, f"{folder}/totals", schema, self.KEYS, period)
 
     @staticmethod
     def _on_time() -> Column:
         return F.coalesce(delay_days().between(0, LATE_AFTER_DAYS), F.lit(False))
 
     def _changes(self) -> DataFrame:
-        # The watermark only frees the state of finished windows: it trails every row that can still be on
-        # time. It needs an instant, for which the day's UTC midnight serves. 5 January 1970 was a Monday.
-        weeks = F.window("day", "28 days", "7 days", startTime="4 days")
-        start_day = (F.unix_seconds("window.start") / SECONDS_PER_DAY).cast("int")
-        return (
-            self._reviews.where(self._on_time())
-            .withColumn("day", F.timestamp_seconds(F.unix_date(rated_on()).cast("bigint") * SECONDS_PER_DAY))
-            .withWatermark("day", f"{LATE_AFTER_DAYS + 1} days")
-            .groupBy(weeks, "movie_id")
-            .agg(F.count("*").alias("review_count"), F.avg(finite_rating()).alias("avg_rating"))
-            .where(F.col("review_count") > self._count_above)
-            .withColumn("window_start", F.date_from_unix_date(start_day))
-        )
+        next_monday = F.next_day(rated_on(), "Monday")
+        starts = F.array(*(F.date_sub(next_monday, 7 * weeks) for weeks in range(1, WEEKS_PER_WINDOW + 1)))
+        on_time = self._reviews.where(self._on_time())
+        return on_time.select(F.explode(starts).alias("window_start"), "movie_id", "rating")
 
     def _side_outputs(self) -> Mapping[str, DataFrame]:
         columns = ["user_id", "movie_id", "rating", "rated_at", "loaded_on"]
         return {"not_on_time": self._reviews.where(~self._on_time()).select(*columns)}
 
     def _apply(self, batch: DataFrame, version: int) -> None:
-        self.table.upsert(batch, version=version)
+        with cached(finite_totals(batch, "window_start")) as added:
+            keys, windows = list(self.KEYS), periods_of(added, self._totals.period)
+            earlier = self._totals.read(before=version, periods=windows).join(added, keys, "left_semi")
+            merged = added.unionByName(earlier).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in FIGURES))
+            if self._totals.last_version() < version:
+                self._totals.upsert(merged, version=version)
+            self.table.upsert(with_average(merged).where(F.col("review_count") > self._count_above), version=version)

@@ -4,16 +4,25 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.ratings import latest_vote
 from reeltally.operators.skew import broadcast_if_few
 from reeltally.sources.scratch import cached
-from reeltally.sources.stored import LogTable
+from reeltally.sources.stored import KeyedTable, LogTable, periods_of
 from reeltally.sources.warehouse import REVIEWS_SCHEMA
 from reeltally.streaming.job import StreamJob
 
+# Sessions and activity are filed by periods of this many days.
+PERIOD_DAYS = 7
+# Sessions that reach beyond the period after their first are filed together, under a number that no date has.
+LONG_SESSIONS = 2**31 - 1
+
+
+def _period(time: Column) -> Column:
+    return F.floor(F.unix_date(time.cast("date")) / PERIOD_DAYS)
+
 
 class DistinctReviews(StreamJob):
     """A log that holds each review once, with the load that first brought it. Loads must arrive in order.
@@ -70,7 +79,8 @@ class RatingSessions(StreamJob):
 
     Spark's session windows need a watermark or rewrite every session in each batch, so sessions are merged
     here instead. Time is cut into slots as long as the gap. All of a user's reviews in one slot belong to
-    one session, so merging handles a row per slot, however many reviews an account sends.
+    one session, so merging handles a row per slot, however many reviews an account sends. A batch opens only
+    the periods around its own reviews, and those of the sessions that it extends.
     """
 
     _SPAN = "user_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, review_count bigint"
@@ -80,7 +90,15 @@ class RatingSessions(StreamJob):
     def __init__(self, reviews: DataFrame, folder: str, gap_minutes: int = 30):
         super().__init__(reviews.sparkSession, folder)
         self._reviews, self._gap_minutes = reviews, gap_minutes
-        self._activity = LogTable(self.spark, f"{folder}/activity", f"{self._SPAN}, slot bigint, movie_id bigint")
+        schema = f"{self._SPAN}, slot bigint, movie_id bigint"
+        self._activity = LogTable(self.spark, f"{folder}/activity", schema, _period(F.col("started_at")))
+
+    @classmethod
+    def open_table(cls, spark: SparkSession, folder: str) -> KeyedTable:
+        """The sessions, filed by the period in which they start."""
+        first, last = _period(F.col("started_at")), _period(F.col("ended_at"))
+        period = F.when(last - first > 1, LONG_SESSIONS).otherwise(first)
+        return KeyedTable(spark, f"{folder}/table", cls.SCHEMA, cls.KEYS, period)
 
     def _changes(self) -> DataFrame:
         return self._reviews.select("user_id", "movie_id", "rated_at").dropna()
@@ -106,13 +124,16 @@ class RatingSessions(StreamJob):
         new = activity.groupBy("user_id", "slot").agg(
             F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
         )
-        old = self.table.read().join(activity.select("user_id").distinct(), "user_id", "left_semi")
+        gap = F.lit(timedelta(minutes=self._gap_minutes))
+        reach = F.explode(F.sequence(_period(F.col("started_at") - gap) - 1, _period(F.col("ended_at") + gap)))
+        nearby = self.table.read(periods=periods_of(activity, reach) | {LONG_SESSIONS})
+        old = nearby.join(activity.select("user_id").distinct(), "user_id", "left_semi")
         span = ["user_id", "started_at", "ended_at"]
         spans = new.select(*span, F.lit(False).alias("stored")).union(old.select(*span, F.lit(True)))
 
         in_order = Window.partitionBy("user_id").orderBy("started_at")
         last_end = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        continues = F.col("started_at") - last_end <= F.lit(timedelta(minutes=self._gap_minutes))
+        continues = F.col("started_at") - last_end <= gap
         return (
             spans.withColumn("opens_at", F.when(continues, None).otherwise(F.col("started_at")))
             .withColumn("session", F.max("opens_at").over(in_order))
@@ -124,12 +145,14 @@ class RatingSessions(StreamJob):
     def _recount(self, spans: DataFrame, version: int) -> DataFrame:
         """The merged sessions. Distinct movies do not add up, so they are counted from the slots again.
 
-        Few stored sessions are reopened as a rule, and then the earlier activity is scanned but not shuffled.
+        Few stored sessions are reopened as a rule, and then the activity of their periods is scanned but not shuffled.
         """
         covered = F.explode(F.sequence(self._slot("started_at"), self._slot("ended_at")))
         slots = spans.select("user_id", covered.alias("slot"), "session", "stored")
         slot = ["user_id", "slot"]
-        reopened = self._activity.read(before=version).join(broadcast_if_few(slots.where("stored")), slot)
+        lasted = F.explode(F.sequence(_period(F.col("started_at")), _period(F.col("ended_at"))))
+        earlier = self._activity.read(before=version, periods=periods_of(spans.where("stored"), lasted))
+        reopened = earlier.join(broadcast_if_few(slots.where("stored")), slot)
         added = self._activity.appended(version).join(slots.where("NOT stored"), slot)
         return (
             reopened.union(added)

@@ -9,8 +9,10 @@ from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
-from reeltally.sources.scratch import SHARED_FOLDER_SETTING, shared_folder, stage
+from reeltally.sources import filesystem, stored
+from reeltally.sources.scratch import SHARED_FOLDER_SETTING, frees_its_stages, release, shared_folder, stage
 from reeltally.sources.stored import SNAPSHOT, KeyedTable, LogTable, MonthlyTable, part
 from tests.builders import frame
 from tests.comparison import assert_rows
@@ -47,19 +49,52 @@ def test_a_second_writer_is_noticed(spark, tmp_path):
     assert_rows(table.read(), [(1, "first")])
 
 
-def test_upserts_and_deletes_survive_snapshots(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], max_changes=2), {}
+def test_upserts_and_deletes_survive_snapshots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MERGE_COMMITS", 3)
+    table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"]), {}
     steps = [({1: "a", 2: "b"}, []), ({2: None}, [1]), ({3: "c"}, [9]), ({1: "again"}, [3]), ({}, [2])]
     for rows, removed in steps:
         table.upsert(frame(spark, SCHEMA, list(rows.items())), frame(spark, "id bigint", list(zip(removed))))
         expected = {key: name for key, name in (expected | rows).items() if key not in removed}
         assert_rows(table.read(), expected.items())
-    assert [commit.version for commit in table.commits() if commit.kind == SNAPSHOT] == [1, 3]
-    assert len(table.superseded()) == 5
+    assert [commit.version for commit in table.commits() if commit.kind == SNAPSHOT] == [2, 4]
+    assert len(table.superseded()) == 6
     assert not any(folder in file for folder in table.superseded() for file in table.read().inputFiles())
     assert all(Path(folder).exists() for folder in table.superseded())
 
 
+def test_small_upserts_are_merged_with_each_other_and_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MERGE_COMMITS", 3)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
+    table.replace(spark.range(20_000).selectExpr("id", "md5(string(id)) AS name"))
+    for key in range(7):
+        table.upsert(frame(spark, SCHEMA, [(key, "new")]), frame(spark, "id bigint", [(key + 1,)]))
+    assert [commit.kind for commit in table.commits()].count(SNAPSHOT) == 1
+    assert len(table.commits()) - len(table.superseded()) <= 3
+    assert_rows(table.read().where("id <= 7"), [(key, "new") for key in range(7)])
+    assert table.read().count() == 19_999
+
+
+def test_a_long_history_is_not_listed(spark, tmp_path, monkeypatch):
+    for number in range(1, 5001):
+        (tmp_path / f"_commits/{number}").mkdir(parents=True)
+        (tmp_path / f"_commits/{number}/0-0-{number:012d}-snapshot-x").touch()
+    listings = Mock(wraps=filesystem.list_names)
+    monkeypatch.setattr(filesystem, "list_names", listings)
+    assert LogTable(spark, str(tmp_path), SCHEMA).last_version() == 5000
+    assert listings.call_count < 30
+
+
+def test_periods_are_read_alone_also_after_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MERGE_COMMITS", 2)
+    table = LogTable(spark, str(tmp_path), SCHEMA, F.col("id") % 3)
+    for name in "ab":
+        table.append(frame(spark, SCHEMA, [(key, name) for key in range(3)]))
+    assert_rows(table.read(periods={1, 9}), [(1, "a"), (1, "b")])
+    assert all("period=1" in file for file in table.read(periods={1}).inputFiles())
+    assert_rows(table.appended(1), [(key, "b") for key in range(3)])
+
+
 def test_a_month_is_replaced_and_read_alone(spark, tmp_path):
     schema, (may, june) = "day date, id bigint", (date(2024, 5, 1), date(2024, 6, 1))
     table = MonthlyTable(spark, str(tmp_path), schema, "day")
@@ -75,6 +110,22 @@ def test_staged_rows_are_in_the_shared_folder(spark):
     assert all(urlparse(shared_folder(spark)).path in file for file in stage(spark.range(3)).inputFiles())
 
 
+def test_stages_are_freed_once_the_result_is_stored_and_inputs_never_are(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    given, files = spark.read.parquet(str(tmp_path / "input")), []
+
+    @frees_its_stages
+    def doubled():
+        step = stage(given)
+        files.extend(step.inputFiles())
+        return step.union(step)
+
+    assert doubled().count() == 6
+    release(given)
+    assert given.count() == 3
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)
+
+
 def stand_in_session(master: str, settings: dict[str, str]) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=Mock())
     return SimpleNamespace(conf=settings, sparkContext=context)
@@ -86,8 +137,10 @@ def test_checkpoints_go_where_the_session_says():
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///scratch")
 
 
-def test_a_local_session_may_leave_the_folder_unnamed():
-    assert Path(shared_folder(stand_in_session("local[8]", {}))).is_dir()
+def test_a_local_session_may_leave_the_folder_unnamed(spark):
+    session = stand_in_session("local[8]", {})
+    session._jvm, session._jsparkSession = spark._jvm, spark._jsparkSession
+    assert Path(shared_folder(session)).is_dir()
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from uuid import uuid4
 
@@ -125,6 +125,35 @@ def test_a_window_stays_open_for_its_last_on_time_review(feed):
     assert_rows(job.read_side_output("not_on_time"), set_aside)
 
 
+def test_an_older_load_that_lands_after_newer_ones_still_counts(feed):
+    job = TrendingWindows(feed.reviews, feed.out)
+    old = [review(1, 1, at="2024-01-01", loaded="2024-01-02")]
+    feed.deliver(job, old * 5 + [review(1, 2, at="2024-06-01", loaded="2024-06-02")])
+    feed.deliver(job, [review(1, 2, at="2024-07-01", loaded="2024-07-02")])
+    starts = [date(2023, 12, 11), date(2023, 12, 18), date(2023, 12, 25), date(2024, 1, 1)]
+    assert_rows(feed.deliver(job, old * 6), [(start, 1, 11, 4.0) for start in starts])
+
+
+@pytest.mark.parametrize("job_type", [RatingSessions, TrendingWindows])
+def test_a_batch_opens_no_file_of_an_unrelated_period(feed, job_type):
+    job = job_type(feed.reviews, feed.out)
+    feed.deliver(job, [review(1, 1, at="2023-01-01", loaded="2023-01-02")])
+    old_files = list(Path(feed.out).glob("**/period=*/*.parquet"))
+    feed.deliver(job, [review(1, 1, at="2024-03-01 10:00")])
+    assert old_files
+    for file in old_files:
+        file.write_text("made-up damage that fails whoever opens the file")
+    feed.deliver(job, [review(1, 2, at="2024-03-01 10:20")])
+    assert job.table.last_version() == 2
+
+
+def test_a_session_is_extended_however_long_ago_it_began(feed):
+    job, start = RatingSessions(feed.reviews, feed.out, gap_minutes=24 * 60), datetime(2024, 1, 1)
+    for days in (range(3), range(3, 40), [40, -1]):
+        sessions = feed.deliver(job, [review(1, day % 9, at=str(start + timedelta(day))) for day in days])
+    assert_rows(sessions, [(1, start - timedelta(1), start + timedelta(40), 42, 9)])
+
+
 def test_replaying_a_feed_adds_no_review(feed):
     job, first = DistinctReviews(feed.reviews, feed.out), review(None, 1, float("nan"), None)
     rows = [review(None, 1, float("nan"), None, "2024-03-09"), first, first]
