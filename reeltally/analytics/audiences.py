@@ -11,19 +11,18 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.components import connected_components, with_component_sizes
 from reeltally.operators.ordering import top_per_group
-from reeltally.operators.overlap import overlapping_sets, shared_members
+from reeltally.operators.overlap import Threshold, overlapping_sets, shared_members
 from reeltally.operators.totals import audiences, votes
-from reeltally.sources.scratch import stage
+from reeltally.sources.scratch import frees_its_stages, stage
 
 # Two movies are compared only if more than this many users reviewed both.
 SHARED_ABOVE = 10
 
 
-def audience_links(viewers: DataFrame, shared_above: int, min_percent: int = 0) -> DataFrame:
+def audience_links(viewers: DataFrame, threshold: Threshold) -> DataFrame:
     """``(movie_id, other_movie_id, audience, other_audience, shared_users)``, in both directions.
 
-    ``viewers`` are distinct ``(user_id, movie_id)``. A pair needs more than ``shared_above`` users in common
-    who make up at least ``min_percent`` percent of the larger audience.
+    ``viewers`` are distinct ``(user_id, movie_id)``. The two audiences of a pair must reach ``threshold``.
     """
     memberships = viewers.select(F.col("movie_id").alias("item"), F.col("user_id").alias("member"))
     names = ("movie_id", "other_movie_id", "audience", "other_audience")
@@ -31,13 +30,14 @@ def audience_links(viewers: DataFrame, shared_above: int, min_percent: int = 0)
         F.struct(*(F.col(source).alias(name) for source, name in zip(sources, names)))
         for sources in (("item", "other_item", "size", "other_size"), ("other_item", "item", "other_size", "size"))
     ]
-    pairs = overlapping_sets(memberships, shared_above + 1, min_percent)
+    pairs = overlapping_sets(memberships, threshold)
     return pairs.select(F.inline(F.array(*directions)), F.col("shared").alias("shared_users"))
 
 
+@frees_its_stages
 def also_reviewed(reviews: DataFrame, limit: int = 10, shared_above: int = SHARED_ABOVE) -> DataFrame:
     """For each movie, the ``limit`` others that most of its audience also reviewed."""
-    links = audience_links(audiences(reviews), shared_above)
+    links = audience_links(audiences(reviews), Threshold(shared_above + 1))
     return top_per_group(links, ["movie_id"], [F.desc("shared_users"), "other_movie_id"], limit).select(
         "movie_id",
         "place",
@@ -47,6 +47,7 @@ def also_reviewed(reviews: DataFrame, limit: int = 10, shared_above: int = SHARE
     )
 
 
+@frees_its_stages
 def similar_movies_by_rating(
     reviews: DataFrame, correlation_above: float = 0.5, shared_above: int = SHARED_ABOVE
 ) -> DataFrame:
@@ -78,19 +79,15 @@ def similar_movies_by_rating(
     )
 
 
+@frees_its_stages
 def audience_clusters(reviews: DataFrame, min_percent: int = 20, shared_above: int = SHARED_ABOVE) -> DataFrame:
     """Movies tied together by chains of largely shared audiences, such as a series or a niche.
 
     Two movies are linked if their common users are at least ``min_percent`` percent of their combined
     audience. ``cluster_id`` is the cluster's least movie id and ``link_count`` a movie's own links.
     """
-    shared = F.col("shared_users")
-    combined = F.col("audience") + F.col("other_audience") - shared
-    links = stage(
-        audience_links(audiences(reviews), shared_above, min_percent)
-        .where(100 * shared >= min_percent * combined)
-        .select("movie_id", "other_movie_id")
-    )
+    threshold = Threshold.jaccard(shared_above + 1, min_percent)
+    links = stage(audience_links(audiences(reviews), threshold).select("movie_id", "other_movie_id"))
     clusters = with_component_sizes(connected_components(links)).select(
         F.col("node").alias("movie_id"),
         F.col("component").alias("cluster_id"),

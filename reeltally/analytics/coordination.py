@@ -13,7 +13,7 @@ from reeltally.operators.components import connected_components, with_component_
 from reeltally.operators.ordering import top_per_group
 from reeltally.operators.overlap import shared_members
 from reeltally.operators.skew import HotKeys, with_group_figures
-from reeltally.sources.scratch import stage
+from reeltally.sources.scratch import frees_its_stages, stage
 
 PUSH_UP_FROM = 4.5
 PUSH_DOWN_FROM = 1.0
@@ -23,6 +23,7 @@ MOVIES_PER_LINK = 3
 QUICK_PUSHES = 6
 
 
+@frees_its_stages
 def coordinated_rating_groups(reviews: DataFrame) -> DataFrame:
     """``(user_id, group_id, group_size)`` for accounts tied together by chains of links.
 

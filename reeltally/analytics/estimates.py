@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from reeltally.functions.dates import delay_days, month_start
 from reeltally.operators.catalog import movie_genres, with_titles
 from reeltally.operators.ordering import top_per_group
-from reeltally.operators.overlap import overlapping_sets
+from reeltally.operators.overlap import Threshold, overlapping_sets
 from reeltally.operators.skew import salted_join
 from reeltally.operators.totals import audiences, finite_totals, with_average
-from reeltally.sources.scratch import stage
+from reeltally.sources.scratch import frees_its_stages, stage
 
 # HyperLogLog sketches of 2**13 registers: at most 8 KB, a standard error near 1.2%, exact for few users.
 HLL_BITS = 13
@@ -115,6 +115,7 @@ def approx_threshold_quantiles(reviews: DataFrame, percents: Sequence[int] = PER
     return counted.unionByName(sketched)
 
 
+@frees_its_stages
 def approx_audience_overlap(reviews: DataFrame, min_percent: int = 32, audience_above: int = 10) -> DataFrame:
     """Pairs of movies whose common users are an estimated ``min_percent`` percent or more of all their users.
 
@@ -128,9 +129,9 @@ def approx_audience_overlap(reviews: DataFrame, min_percent: int = 32, audience_
         .agg(F.collect_set("member").alias("sketch"))
         .where(F.size("sketch") > audience_above)
     )
-    min_shared = max(1, (audience_above + 1) * min_percent // 100)
+    min_shared = max(1, 2 * (audience_above + 1) * min_percent // (100 + min_percent))
     memberships = sketches.select("item", F.explode("sketch").alias("member"))
-    candidates = overlapping_sets(memberships, min_shared, min_percent)
+    candidates = overlapping_sets(memberships, Threshold.jaccard(min_shared, min_percent, AUDIENCE_SKETCH_SIZE))
 
     # The smallest hashes of two sketches together are a random sample of both audiences together.
     sample = F.slice(F.sort_array(F.array_union("sketch", "other_sketch")), 1, AUDIENCE_SKETCH_SIZE)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reeltally.operators.graph import ReviewGraph
 from reeltally.operators.skew import salted_join
 from reeltally.operators.totals import average_ratings, filter_top_rated, merge_totals, rating_totals, votes
-from reeltally.sources.scratch import stage
+from reeltally.sources.scratch import frees_its_stages, stage
 
 
 @dataclass(frozen=True)
@@ -41,6 +41,7 @@ def fit_offsets(graph: ReviewGraph, iterations: int, damping: float, default_mea
     return Offsets(mean, movies, graph.to_users(movies, user_step))
 
 
+@frees_its_stages
 def bias_adjusted_ratings(reviews: DataFrame, iterations: int = 10, damping: float = 10) -> DataFrame:
     """Each movie's plain mean, and its mean corrected for having drawn strict or generous users."""
     graph = ReviewGraph(votes(reviews))
@@ -53,6 +54,7 @@ def bias_adjusted_ratings(reviews: DataFrame, iterations: int = 10, damping: flo
     return plain.join(adjusted, "movie_id")
 
 
+@frees_its_stages
 def trust_weighted_ratings(reviews: DataFrame, iterations: int = 10, tolerance: float = 0.25) -> DataFrame:
     """Each movie's mean vote, and a ``score`` in which users who keep straying from the rest weigh less.
 
@@ -70,6 +72,7 @@ def trust_weighted_ratings(reviews: DataFrame, iterations: int = 10, tolerance:
     return plain.join(scores, "movie_id")
 
 
+@frees_its_stages
 def related_movies_by_walk(reviews: DataFrame, iterations: int = 10, restart: float = 0.15) -> DataFrame:
     """Each movie's closeness to the top-rated list, by personalized PageRank over users and movies.
 

@@ -51,5 +51,6 @@ class ReviewGraph:
 
 
 def _hash_join(dealt_edges: DataFrame, values: DataFrame, hot: HotKeys) -> DataFrame:
-    """Hashing a partition's values, a few numbers per id, saves sorting its edges again in every step."""
-    return dealt_edges.join(hot.copy(values).hint("shuffle_hash"), hot.part_keys)
+    """While the ids are known to be few, hashing their values saves sorting the edges again in every step."""
+    copied = hot.copy(values)
+    return dealt_edges.join(copied.hint("shuffle_hash") if hot.few_keys else copied, hot.part_keys)

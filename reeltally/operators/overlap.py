@@ -9,44 +9,91 @@ every movie would make that quadratic. This module uses prefix filtering instead
 2. Only those other members *propose* pairs, in tiles of bounded size.
 3. A pair that could still reach its threshold is a *candidate*. Held-back members are looked up for
    candidates alone, so they count in full without ever proposing a pair.
+4. The *busiest* members of all are kept as a bitmap per set, and those that a pair shares are counted in the join
+   itself. They propose only pairs that they alone bring to the threshold, so chance meetings are never shuffled.
 
 Input rows are distinct ``(item, member)``, where ``item`` names the set. Both are ids of fixed width.
+None of the sizes below affects a result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.operators.skew import HotKeys, with_group_figures
+from reeltally.operators.skew import HotKeys, salted_join
 from reeltally.sources.scratch import stage
 
 # A member's sets are dealt into tiles of about this many, and one join key covers two tiles.
 TILE_SIZE = 1024
 MEETINGS_PER_TASK = 250_000
+# Up to this many members get a bit, if they are in more than this many sets.
+BUSIEST_MEMBERS, BUSY_DEGREE = 512, 256
+# Members of one degree are put in this many grades by their hash, so that a set can hold back some of them.
+GRADES_PER_DEGREE = 8
 
 _PAIR = ["item", "other_item"]
+_TOP_GRADE = 2**62
+
+
+@dataclass(frozen=True)
+class Threshold:
+    """Two sets must share ``min_shared`` members, and ``min_percent`` percent of the larger.
+
+    ``by_sizes`` may ask for more, given both sizes. It must not fall when either size grows.
+    """
+
+    min_shared: int
+    min_percent: int = 0
+    by_sizes: Callable[[Column, Column], Column] | None = None
+
+    @classmethod
+    def jaccard(cls, min_shared: int, percent: int, max_union: int | None = None) -> Threshold:
+        """The shared members must be ``percent`` percent of all members of both sets, or of ``max_union``."""
 
+        def by_sizes(size: Column, other_size: Column) -> Column:
+            needed = F.ceil((size + other_size) * percent / (100 + percent))
+            return F.least(needed, F.ceil(F.lit(max_union * percent / 100))) if max_union else needed
 
-def overlapping_sets(memberships: DataFrame, min_shared: int, min_percent: int = 0) -> DataFrame:
-    """``(item, other_item, size, other_size, shared)``, once for each pair of sets that overlaps enough.
+        return cls(min_shared, percent, by_sizes)
 
-    That is at least ``min_shared`` members and at least ``min_percent`` percent of the larger set. Which
-    of the two sets comes first is not specified.
+    def of_set(self, size: Column) -> Column:
+        """What a set needs to share with any other."""
+        return F.greatest(F.lit(self.min_shared), F.ceil(size * self.min_percent / 100))
+
+    def of_pair(self, size: Column, other_size: Column) -> Column:
+        """What two sets need to share."""
+        needed = self.of_set(F.greatest(size, other_size))
+        return F.greatest(needed, self.by_sizes(size, other_size)) if self.by_sizes else needed
+
+
+def overlapping_sets(memberships: DataFrame, threshold: Threshold) -> DataFrame:
+    """``(item, other_item, size, other_size, shared)``, once for each pair of sets that reaches ``threshold``.
+
+    Which of the two sets comes first is not specified.
     """
-    entries = _entries(memberships, min_shared, min_percent)
-    candidates = _candidates(_proposals(entries), "size", "other_size")
+    entries = _entries(memberships, threshold)
+    candidates = _candidates(_proposals(entries, threshold), "size", "other_size")
     pair = [*_PAIR, "size", "other_size"]
-    confirmed = _held_back_matches(candidates, entries).select(*pair, F.lit(1))
+    unproposed = entries.where(_is_held_back() & ~F.col("busy"))
+    confirmed = _looked_up(candidates, unproposed, entries, threshold).select(*pair, F.lit(1))
     return (
-        candidates.select(*pair, "proposals")
+        candidates.select(*pair, "found")
         .union(confirmed)
         .groupBy(*pair)
-        .agg(F.sum("proposals").alias("shared"))
-        .where(F.col("shared") >= _needed(F.greatest("size", "other_size"), min_shared, min_percent))
+        .agg(F.sum("found").alias("shared"))
+        .where(F.col("shared") >= threshold.of_pair(F.col("size"), F.col("other_size")))
     )
 
 
+def count_proposals(memberships: DataFrame, threshold: Threshold) -> int:
+    """How many rows ``overlapping_sets`` would group by pair, which is what its cost depends on."""
+    return _proposals(_entries(memberships, threshold), threshold).count()
+
+
 def shared_members(memberships: DataFrame, min_shared: int) -> DataFrame:
     """``(item, other_item, member, value, other_value)`` for every common member of every close pair.
 
@@ -57,66 +104,91 @@ def shared_members(memberships: DataFrame, min_shared: int) -> DataFrame:
     - ``settled`` marks, among the sets of one member, some whose pairs with each other are of no interest.
       They do not propose each other, and their pairs may be missing or incomplete.
     """
-    entries = _entries(memberships, min_shared, 0)
-    proposals = _proposals(entries)
+    threshold = Threshold(min_shared)
+    entries = _entries(memberships, threshold)
+    proposals = _proposals(entries, threshold)
     candidates = _candidates(proposals)
     columns = [*_PAIR, "member", "value", "other_value"]
-    proposed = proposals.join(candidates, _PAIR, "left_semi")
-    return proposed.select(*columns).union(_held_back_matches(candidates, entries).select(*columns))
-
-
-def _needed(size: Column, min_shared: int, min_percent: int) -> Column:
-    return F.greatest(F.lit(min_shared), F.ceil(size * min_percent / 100))
+    proposed = proposals.where(~F.col("busy")).join(candidates, _PAIR, "left_semi")
+    looked_up = _looked_up(candidates, entries.where(_is_held_back() | F.col("busy")), entries, threshold)
+    return proposed.select(*columns).union(looked_up.select(*columns))
 
 
 def _as_other(rows: DataFrame, *names: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"other_{name}" for name in names})
 
 
-def _entries(memberships: DataFrame, min_shared: int, min_percent: int) -> DataFrame:
+def _member_figures() -> list[Column]:
+    return [F.count("*").alias("degree"), F.count_if(~F.col("settled")).alias("proposers")]
+
+
+def _is_held_back() -> Column:
+    return F.col("grade") > F.col("cutoff")
+
+
+def _entries(memberships: DataFrame, threshold: Threshold) -> DataFrame:
     """The memberships that can be shared at all, each with the figures of its member and of its set."""
     absent = {name: F.lit(False) for name in ("value", "settled") if name not in memberships.columns}
     memberships = stage(memberships).withColumns(absent)
-    graded = with_group_figures(
-        memberships, ["member"], F.count("*").alias("degree"), F.count_if(~F.col("settled")).alias("proposers")
-    )
-    sets = _describe_sets(graded, _needed(F.col("size"), min_shared, min_percent))
+    members = stage(memberships.groupBy("member").agg(*_member_figures()))
+    grades, n_busy = _graded(members)
+    graded = HotKeys(members, ["member"], "degree").attach(memberships, grades)
+    sets = _describe_sets(graded, threshold, n_busy)
     entries = HotKeys(memberships, ["item"]).attach(graded.where(F.col("degree") > 1), sets)
     return stage(entries.drop(*absent)).withColumns(absent)
 
 
-def _describe_sets(graded: DataFrame, needed: Column) -> DataFrame:
-    """``(item, size, needed, cutoff, held_back)``; members of a degree above ``cutoff`` are held back.
+def _graded(members: DataFrame) -> tuple[DataFrame, int]:
+    """Add ``grade``, which rises with the degree, and ``busy``. A busy member's grade also tells its bit."""
+    grade = F.col("degree") * GRADES_PER_DEGREE + F.pmod(F.xxhash64("member"), F.lit(GRADES_PER_DEGREE))
+    graded = members.withColumns({"grade": F.when(F.col("degree") > 1, grade).otherwise(0), "busy": F.lit(False)})
+    busiest = members.where(F.col("degree") > BUSY_DEGREE).orderBy(F.desc("degree"), "member").limit(BUSIEST_MEMBERS)
+    listed = busiest.select("member").toArrow()
+    if not len(listed):
+        return graded, 0
+    bits = members.sparkSession.createDataFrame(listed.append_column("bit", [list(range(len(listed)))]))
+    promoted = {"grade": F.coalesce(_TOP_GRADE - F.col("bit"), "grade"), "busy": F.col("bit").isNotNull()}
+    return graded.join(F.broadcast(bits), "member", "left").withColumns(promoted).drop("bit"), len(listed)
+
+
+def _describe_sets(graded: DataFrame, threshold: Threshold, n_busy: int) -> DataFrame:
+    """Each set's ``size`` and bitmap, and the ``cutoff`` above which it holds back grades.
 
     A set holds back two thirds of what it needs, so that one chance proposal does not make a candidate.
-    Members too busy for one tile are held back as far as exactness allows.
+    Members of a high degree are held back as far as exactness allows. ``held_back`` counts those without a bit.
 
-    The window runs over a set's distinct degrees, of which n memberships allow at most sqrt(2n).
+    The window runs over a set's distinct grades; n memberships allow at most sqrt(2n) degrees.
     """
     of_item = Window.partitionBy("item")
     histogram = (
-        graded.groupBy("item", "degree")
+        graded.groupBy("item", "grade", "degree", "busy")
         .agg(F.count("*").alias("members"))
-        .withColumn("as_busy", F.sum("members").over(of_item.orderBy(F.desc("degree"))))
+        .withColumn("as_busy", F.sum("members").over(of_item.orderBy(F.desc("grade"))))
         .withColumn("size", F.sum("members").over(of_item))
-        .withColumn("needed", needed)
+        .withColumn("needed", threshold.of_set(F.col("size")))
         .where(F.col("size") >= F.col("needed"))
     )
-    room = F.when(F.col("degree") > TILE_SIZE, F.col("needed") - 1).otherwise(F.floor(F.col("needed") * 2 / 3))
-    held_back = F.col("as_busy") <= room
-    return histogram.groupBy("item", "size", "needed").agg(
-        F.max(F.when(~held_back, F.col("degree"))).alias("cutoff"),
-        F.sum(F.when(held_back, F.col("members")).otherwise(0)).alias("held_back"),
+    room = F.when(F.col("degree") > BUSY_DEGREE, F.col("needed") - 1).otherwise(F.floor(F.col("needed") * 2 / 3))
+    held_back, bit = F.col("as_busy") <= room, f"({_TOP_GRADE} - grade)"
+    return histogram.groupBy("item", "size").agg(
+        F.max(F.when(~held_back, F.col("grade"))).alias("cutoff"),
+        F.sum(F.when(held_back & ~F.col("busy"), F.col("members")).otherwise(0)).alias("held_back"),
+        *(
+            F.expr(f"bit_or(if({bit} DIV 64 = {word}, shiftleft(1L, int({bit} % 64)), 0)) AS bitmap_{word}")
+            for word in range(-(-n_busy // 64))
+        ),
     )
 
 
-def _proposals(entries: DataFrame) -> DataFrame:
-    """One row per pair and common member that neither set holds back. The lower cutoff comes first."""
-    entries = entries.where((F.col("degree") <= F.col("cutoff")) & (F.col("proposers") > 0))
+def _proposals(entries: DataFrame, threshold: Threshold) -> DataFrame:
+    """One row per pair and common member that proposes it. The set with the lower cutoff comes first."""
+    bitmap = [name for name in entries.columns if name.startswith("bitmap_")]
+    entries = _proposing(entries, bitmap, threshold)
     tiles, other_tiles = F.ceil(F.col("proposers") / TILE_SIZE), F.ceil(F.col("degree") / TILE_SIZE)
-    facts = ["item", "value", "size", "needed", "cutoff", "held_back", "settled"]
+    facts = ["item", "value", "size", "cutoff", "held_back", "settled", *bitmap]
     left = entries.where(~F.col("settled")).select(
         "member",
+        "busy",
         *facts,
         F.pmod(F.xxhash64("item"), tiles).alias("tile"),
         F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias("other_tile"),
@@ -130,7 +202,9 @@ def _proposals(entries: DataFrame) -> DataFrame:
     in_order = (F.col("cutoff") < F.col("other_cutoff")) | (
         (F.col("cutoff") == F.col("other_cutoff")) & (F.col("item") < F.col("other_item"))
     )
-    sizes_fit = (F.col("size") >= F.col("other_needed")) & (F.col("other_size") >= F.col("needed"))
+    needed = threshold.of_pair(F.col("size"), F.col("other_size"))
+    busy_shared = sum((F.bit_count(F.col(word).bitwiseAND(F.col(f"other_{word}"))) for word in bitmap), F.lit(0))
+    can_reach = F.when(F.col("busy"), busy_shared).otherwise(F.least("size", "other_size")) >= needed
 
     # A settled set is only ever on the right, so its pairs come once, and have to be turned if out of order.
     turned = F.col("other_settled") & ~in_order
@@ -144,11 +218,26 @@ def _proposals(entries: DataFrame) -> DataFrame:
     return (
         left.repartition(_tasks_for(entries), *keys)
         .join(_as_other(right, *facts), keys)
-        .where((in_order | F.col("other_settled")) & sizes_fit)
-        .select(*sides, "member", F.greatest("needed", "other_needed").alias("needed"))
+        .where((in_order | F.col("other_settled")) & can_reach)
+        .select(*sides, "member", "busy", busy_shared.alias("busy_shared"), needed.alias("needed"))
     )
 
 
+def _proposing(entries: DataFrame, bitmap: list[str], threshold: Threshold) -> DataFrame:
+    """The entries that go into the proposing join.
+
+    If busy members alone bring a pair to its threshold, its smaller set has enough of them to match a set of its
+    own size. Sets with fewer need not meet each other through busy members at all.
+    """
+    entries = entries.where(~_is_held_back())
+    if bitmap:
+        too_few = sum(map(F.bit_count, bitmap)) < threshold.of_pair(F.col("size"), F.col("size"))
+        busy = entries.where("busy").withColumn("settled", F.col("settled") | too_few).drop("degree", "proposers")
+        left = busy.groupBy("member").agg(*_member_figures())
+        entries = entries.where("NOT busy").unionByName(busy.join(F.broadcast(left), "member"))
+    return entries.where(F.col("proposers") > 0)
+
+
 def _tasks_for(entries: DataFrame) -> int:
     """Tasks for the proposing join. Spark would go by its input, which is far smaller than its output."""
     meetings = entries.agg(F.sum("proposers")).first()[0] or 0
@@ -157,20 +246,28 @@ def _tasks_for(entries: DataFrame) -> int:
 
 
 def _candidates(proposals: DataFrame, *kept: str) -> DataFrame:
-    """The pairs that would reach their threshold if all of the first set's held-back members were shared."""
+    """The pairs that would reach their threshold if all of the first set's held-back members were shared.
+
+    ``found`` counts the common members that are known so far.
+    """
     counted = proposals.groupBy(*_PAIR).agg(
-        F.count("*").alias("proposals"),
+        (F.count_if(~F.col("busy")) + F.max("busy_shared")).alias("found"),
         F.max(F.col("needed") - F.col("held_back")).alias("required"),
         *(F.max(name).alias(name) for name in kept),
     )
-    return stage(counted.where(F.col("proposals") >= F.col("required")).drop("required"))
+    return stage(counted.where(F.col("found") >= F.col("required")).drop("required"))
 
 
-def _held_back_matches(candidates: DataFrame, entries: DataFrame) -> DataFrame:
-    """The candidates, once for each common member that made no proposal.
+def _looked_up(candidates: DataFrame, unproposed: DataFrame, entries: DataFrame, threshold: Threshold) -> DataFrame:
+    """The candidates, once for each of the first set's ``unproposed`` members that the other set has too.
 
-    The first set has the lower cutoff, so it holds back every common member that either set does.
+    The first set has the lower cutoff, so it holds back every common member that either set does. Under a
+    percentage that is a share of its size, so those are the rows to spread. Otherwise they are few, and a set's
+    candidates are spread.
     """
-    busy = entries.where(F.col("degree") > F.col("cutoff")).select("item", "member", "value")
-    others = _as_other(entries.select("item", "member", "value"), "item", "value")
-    return candidates.join(busy, "item").join(others, ["other_item", "member"])
+    unproposed = unproposed.select("item", "member", "value")
+    if threshold.min_percent:
+        asked = salted_join(unproposed.join(candidates, "item", "left_semi"), candidates, ["item"])
+    else:
+        asked = salted_join(candidates, unproposed, ["item"])
+    return asked.join(_as_other(entries.select("item", "member", "value"), "item", "value"), ["other_item", "member"])

@@ -6,11 +6,13 @@ import random
 from itertools import combinations
 from math import nan
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from reeltally.operators import components, overlap, totals
 from reeltally.operators.ordering import sort_by_count, sort_by_rating, with_places
+from reeltally.operators.overlap import Threshold
 from reeltally.operators.running import with_prior_sums
 from reeltally.operators.skew import HotKeys
 from reeltally.sources.warehouse import Warehouse
@@ -94,24 +96,40 @@ def random_sets(seed: int) -> dict[int, set[int]]:
     }
 
 
-@pytest.mark.parametrize(("min_shared", "min_percent", "tile_size"), [(1, 0, 1024), (6, 0, 8), (3, 35, 20)])
-def test_overlapping_sets_are_exact(cramped, monkeypatch, min_shared, min_percent, tile_size):
+@pytest.mark.parametrize(
+    ("threshold", "tile_size", "busy_degree"),
+    [
+        (Threshold(1), 1024, 256),
+        (Threshold(6), 8, 256),
+        (Threshold(6), 8, 1),
+        (Threshold(3, 35), 20, 20),
+        (Threshold.jaccard(2, 30), 20, 12),
+    ],
+)
+def test_overlapping_sets_are_exact(cramped, monkeypatch, threshold, tile_size, busy_degree):
     monkeypatch.setattr(overlap, "TILE_SIZE", tile_size)
-    sets = random_sets(min_shared)
+    monkeypatch.setattr(overlap, "BUSY_DEGREE", busy_degree)
+    sets = random_sets(threshold.min_shared) | dict.fromkeys((50, 51), set(range(100, 170)))
     rows = frame(cramped, MEMBERSHIPS, [(item, member) for item in sets for member in sets[item]])
-    found = rows_of(overlap.overlapping_sets(rows, min_shared, min_percent))
+    found = rows_of(overlap.overlapping_sets(rows, threshold))
     assert all((size, other) == (len(sets[a]), len(sets[b])) for a, b, size, other, _ in found)
+
+    def whole(a: int, b: int) -> int:
+        return len(sets[a] | sets[b]) if threshold.by_sizes else max(len(sets[a]), len(sets[b]))
+
     expected = [
         (a, b, shared)
         for a, b in combinations(sets, 2)
-        if (shared := len(sets[a] & sets[b])) >= min_shared
-        and 100 * shared >= min_percent * max(len(sets[a]), len(sets[b]))
+        if (shared := len(sets[a] & sets[b])) >= threshold.min_shared
+        and 100 * shared >= threshold.min_percent * whole(a, b)
     ]
     assert_rows([(min(a, b), max(a, b), shared) for a, b, _, _, shared in found], expected)
 
 
-def test_shared_members_are_complete_except_among_settled_sets(cramped, monkeypatch):
+@pytest.mark.parametrize("busy_degree", [256, 15])
+def test_shared_members_are_complete_except_among_settled_sets(cramped, monkeypatch, busy_degree):
     monkeypatch.setattr(overlap, "TILE_SIZE", 8)
+    monkeypatch.setattr(overlap, "BUSY_DEGREE", busy_degree)
     sets, settled = random_sets(4), range(0, 45, 2)
     rows = [(item, member, item * 1000 + member, item in settled) for item in sets for member in sets[item]]
     table = frame(cramped, f"{MEMBERSHIPS}, value bigint, settled boolean", rows)
@@ -128,5 +146,27 @@ def test_members_that_are_in_every_set_do_not_make_the_search_quadratic(spark):
     """Pairing up the sets of these ten members would make two billion rows."""
     everywhere = spark.range(200_000).selectExpr("id DIV 10 AS item", "id % 10 AS member")
     couples = spark.range(20_000).selectExpr("id AS item", "100 + id DIV 2 AS member")
-    found = overlap.overlapping_sets(everywhere.union(couples), min_shared=11)
+    found = overlap.overlapping_sets(everywhere.union(couples), Threshold(11))
     assert_rows(found.groupBy("shared").count(), [(11, 10_000)])
+
+
+@pytest.mark.parametrize(
+    ("common", "own", "threshold"), [(4, 8, Threshold.jaccard(3, 32, 256)), (11, 30, Threshold.jaccard(11, 20))]
+)
+def test_proposals_grow_in_step_with_sets_that_all_have_the_same_few_members(spark, common, own, threshold):
+    def proposals(sets: int) -> int:
+        size = common + own
+        places = spark.range(sets * size).selectExpr(f"id DIV {size} AS item", f"id % {size} AS place", "id")
+        member = f"if(place < {common}, -place - 1, if(place = {common}, item DIV 2, {sets} + id))"
+        return overlap.count_proposals(places.selectExpr("item", f"{member} AS member"), threshold)
+
+    assert (proposals(1000), proposals(2000)) == (500, 1000)
+
+
+def test_chance_meetings_of_busy_members_are_not_shuffled(spark):
+    """A hundred members are each in a random 15% of the sets, which then meet four million times."""
+    within = np.random.default_rng(3).random((2000, 100)) < 0.15
+    rows, shared = frame(spark, MEMBERSHIPS, np.argwhere(within).tolist()), np.triu(1.0 * within @ within.T, 1)
+    found = overlap.overlapping_sets(rows, Threshold(11)).selectExpr("least(item, other_item)", "shared")
+    assert_rows(found, [(a, int(shared[a, b])) for a, b in np.argwhere(shared >= 11).tolist()])
+    assert overlap.count_proposals(rows, Threshold(11)) < 1000
