@@ -1,15 +1,15 @@
 """Catalog ids that are one film under different spellings.
 
 A title is reduced to its letters, its numbers and its year. Two ids are the same film if numbers and year
-agree and the letters are equal or one typo apart. Sequels and remakes therefore stay separate. Every step
-is an equality join, so titles are never compared in pairs.
+agree and the letters are equal, or one slip apart and still much alike. Sequels and remakes therefore stay
+separate. Titles meet by equality joins on what a slip makes of them, so they are never all compared in pairs.
 """
 
 from __future__ import annotations
 
 import unicodedata
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.operators.catalog import attach_titles, unique_titles
@@ -17,26 +17,32 @@ from reeltally.operators.components import connected_components
 from reeltally.operators.ordering import with_places
 from reeltally.operators.skew import salted_join
 from reeltally.operators.totals import finite_totals
-from reeltally.sources.scratch import stage
+from reeltally.sources.scratch import frees_its_stages, stage
 
-ARTICLES = "the|an|a"
+# English, French, Spanish, Italian, German and Dutch articles, as catalogs move them behind a title.
+ARTICLES = "the|an|a|les|le|la|l['’]|une|un|los|las|el|una|il|lo|gli|der|die|das|eine|ein|het"
 EDITIONS = (
-    "(?:restored|remastered|extended|unrated|uncut|theatrical|special|anniversary|director['’]?s|final)"
-    " (?:cut|edition|version)|restored|remastered|extended|unrated|uncut"
+    r"(?:(?:\d+(?:st|nd|rd|th) )?anniversary|collector['’]?s|definitive|deluxe|director['’]?s|extended|final|limited"
+    "|remastered|restored|special|theatrical|ultimate|uncut|unrated|widescreen) (?:cut|edition|version)"
+    "|restored|remastered|extended|unrated|uncut"
 )
-ROMAN_NUMERALS = ("i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix", "x", "xi", "xii")
+ROMAN_DIGITS = {"i": 1, "v": 5, "x": 10, "l": 50, "c": 100, "d": 500, "m": 1000}
 
+# Likeness is one less the cost of a slip per letter. In a short name, one letter more, less or other is more likely
+# another word than a slip. Two swapped letters hardly ever are, so they cost less.
+MIN_LIKENESS = 0.85
+SWAP_COST = 0.4
+
+_ROMAN_NUMERAL = "^m{0,3}(?:cm|cd|d?c{0,3})(?:xc|xl|l?x{0,3})(?:ix|iv|v?i{0,3})$"
 _YEAR = r" ?\((\d{4})\)$"
-_MOVED_ARTICLE = rf"^(.+), ({ARTICLES})( \w+|:.*)?$"  # weir, the 2
+_INSTALLMENT = r"(?:,? (?:part|pt|chapter|episode|volume|vol)\.?)? \w+"
+_MOVED_ARTICLE = rf"^(.+), ({ARTICLES})((?:{_INSTALLMENT})?(?:(?::| -| \().*)?)$"  # weir, the part 2: floods
 _EDITION_LABELS = (
     rf"^(?:{EDITIONS}): ",  # restored: the weir
-    rf" ?[(\[](?:{EDITIONS})[)\]]",  # the weir (final cut)
+    rf" ?[(\[](?:{EDITIONS}|[^()\[\]]+ (?:cut|edition|version))[)\]]",  # the weir (festival cut)
     rf"(?::|,| -) (?:{EDITIONS})(?={_YEAR}|$)",  # the weir - extended edition
 )
 
-# In shorter names one letter more or less is more likely another word than a slip.
-MIN_LETTERS_FOR_TYPO = 8
-
 # Accented Latin and Greek letters with their plain forms, then those whose mark Unicode does not split off.
 _PLAIN_LETTERS = {
     letter: unicodedata.normalize("NFD", letter)[0]
@@ -47,6 +53,7 @@ _PLAIN_LETTERS = {
 _SPELLING = ["letters", "numbers", "year"]
 
 
+@frees_its_stages
 def match_duplicate_movies(movies: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every movie id with its film, and the film's pooled reviews and place, most reviewed first.
 
@@ -75,7 +82,8 @@ def same_films(movies: DataFrame) -> DataFrame:
     Only the title that reports show counts. An id reused for unrelated films would otherwise tie them together.
     """
     spelled = stage(_spell_out(unique_titles(movies))).where(F.concat("letters", "numbers") != "")
-    spellings = stage(spelled.groupBy(*_SPELLING).agg(F.min("movie_id").alias("leader")))
+    firsts = F.min("movie_id").alias("leader"), F.min("initials").alias("initials")
+    spellings = stage(spelled.groupBy(*_SPELLING).agg(*firsts))
     alike = salted_join(spelled, spellings, _SPELLING).select("movie_id", "leader")
     links = alike.union(_typo_links(spellings)).union(_missing_year_links(spellings))
     return connected_components(links.where(F.col("movie_id") != F.col("leader"))).toDF("movie_id", "film_id")
@@ -89,22 +97,31 @@ def _plain_text(title: Column) -> Column:
     return F.trim(F.regexp_replace(text, "|".join(_EDITION_LABELS), ""))
 
 
+def _roman_value(numeral: Column) -> Column:
+    """The value of a well-formed Roman numeral: its digits, less twice each one that stands before a greater."""
+    values = F.create_map(*(F.lit(item) for digit in ROMAN_DIGITS.items() for item in digit))
+
+    def total(pattern: str) -> Column:
+        return F.aggregate(F.regexp_extract_all(numeral, F.lit(pattern), 0), F.lit(0), lambda n, d: n + values[d])
+
+    return total(".") - 2 * total("i(?=[vx])|x(?=[lc])|c(?=[dm])")
+
+
 def _spell_out(movies: DataFrame) -> DataFrame:
-    """``(movie_id, letters, numbers, year)`` for each title; a part that it lacks is ``''``."""
+    """``(movie_id, letters, initials, numbers, year)`` for each title; a part that it lacks is ``''``."""
     name = F.regexp_replace(F.regexp_replace("text", _YEAR, ""), _MOVED_ARTICLE, "$2 $1$3")
-    numerals = F.create_map(
-        *(F.lit(text) for value, roman in enumerate(ROMAN_NUMERALS, 1) for text in (roman, str(value)))
-    )
     words = F.transform(
-        F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}]+|\p{N}+"), 0),
-        lambda word: F.coalesce(F.try_element_at(numerals, word), word),
+        F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}]+(?:['’][\p{L}\p{M}]{1,2}\b)?|\p{N}+"), 0),
+        lambda word: F.when(word.rlike(_ROMAN_NUMERAL), _roman_value(word).cast("string")).otherwise(word),
     )
+    lettered = F.filter("words", lambda word: ~word.rlike(r"\p{N}"))
     return (
         movies.select("movie_id", _plain_text(F.col("title")).alias("text"))
         .select("movie_id", F.regexp_extract("text", _YEAR, 1).alias("year"), words.alias("words"))
         .select(
             "movie_id",
-            F.array_join(F.filter("words", lambda word: ~word.rlike(r"\p{N}")), "").alias("letters"),
+            F.translate(F.array_join(lettered, ""), "'’", "").alias("letters"),
+            F.array_join(F.transform(lettered, lambda word: F.left(word, F.lit(1))), "").alias("initials"),
             F.array_join(F.filter("words", lambda word: word.rlike(r"\p{N}")), " ").alias("numbers"),
             "year",
         )
@@ -112,24 +129,38 @@ def _spell_out(movies: DataFrame) -> DataFrame:
 
 
 def _typo_links(spellings: DataFrame) -> DataFrame:
-    """Link spellings that become another by losing one letter or swapping two neighbors.
+    """Link the spellings that are one slip apart and reach ``MIN_LIKENESS``."""
+    texts = spellings.select("leader", "letters")
+    pairs = _slip_candidates(spellings).join(texts, "leader").join(texts.toDF("movie_id", "other"), "movie_id")
+    edits = F.levenshtein("letters", "other", 2)
+    cost = F.when(edits == 1, 1.0).when((edits == 2) & F.col("swapped"), SWAP_COST)
+    likeness = 1 - cost / F.greatest(F.length("letters"), F.length("other"))
+    return pairs.where(likeness >= MIN_LIKENESS).select("movie_id", "leader")
+
 
-    A replaced letter is no match: it is how many different names differ.
+def _slip_candidates(spellings: DataFrame) -> DataFrame:
+    """``(movie_id, leader, swapped)`` where a letter is lost, replaced, or swapped with its neighbor.
+
+    Spellings with a replaced letter become equal when both lose it. They must keep their initials, since another
+    first letter makes another name, and each is linked only to the least of its kind.
     """
     letters, at = F.col("letters"), F.col("at")
     before = F.left(letters, at - 1)
-    dropped = F.concat(before, F.substr(letters, at + 1))
-    swapped = F.concat(before, F.reverse(F.substr(letters, at, F.lit(2))), F.substr(letters, at + 2))
+    shortened = F.concat(before, F.substr(letters, at + 1))
+    turned = F.concat(before, F.reverse(F.substr(letters, at, F.lit(2))), F.substr(letters, at + 2))
 
     def key(text: Column) -> Column:
         return F.struct(F.xxhash64(text).alias("letters"), F.xxhash64("numbers", "year").alias("digits"))
 
-    slips = (
-        spellings.where(F.length(letters) >= MIN_LETTERS_FOR_TYPO)
-        .withColumn("at", F.explode(F.sequence(F.lit(1), F.length(letters))))
-        .select(F.col("leader").alias("movie_id"), F.explode(F.array(key(dropped), key(swapped))).alias("key"))
-    )
-    return slips.join(spellings.select("leader", key(letters).alias("key")), "key").select("movie_id", "leader")
+    places = spellings.where(letters != "").withColumn("at", F.explode(F.sequence(F.lit(1), F.length(letters))))
+    keys = key(shortened).alias("shortened"), key(turned).alias("turned"), F.xxhash64("at", "initials").alias("place")
+    slips = stage(places.select(F.col("leader").alias("movie_id"), *keys))
+    variants = slips.selectExpr("movie_id", "stack(2, shortened, false, turned, true) AS (key, swapped)")
+    lost_or_swapped = variants.join(spellings.select("leader", key(letters).alias("key")), "key")
+    # A group has at most one spelling for each letter of the alphabet.
+    least = F.min("movie_id").over(Window.partitionBy("shortened", "place"))
+    pairs = lost_or_swapped.select("movie_id", "leader", "swapped").union(slips.select("movie_id", least, F.lit(False)))
+    return pairs.where(F.col("movie_id") != F.col("leader")).distinct()
 
 
 def _missing_year_links(spellings: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from reeltally.models.tastes import genre_tastes
 from reeltally.operators.catalog import movie_genres
-from reeltally.operators.ordering import top_per_group
+from reeltally.operators.ordering import top_per_group, with_places
 from reeltally.operators.skew import HotKeys, salted_join
 from reeltally.operators.totals import audiences
-from reeltally.sources.scratch import stage
+from reeltally.sources.scratch import frees_its_stages, stage
 
 # A user's taste is blended with this many movies of no genre, so that one or two movies say little.
 TASTE_DAMPING = 5
@@ -22,12 +22,10 @@ FREQUENCY_DISCOUNT = 0.7
 # Votes are whole millionths, so that a movie's own genres can be taken out again without a trace.
 VOTE_UNITS = 1_000_000
 
-# This many of the commonest genres stand for every movie even without a vote.
-FALLBACK_GENRES = 20
-
 _TARGET = ["movie_id", "audience", "has_genres"]
 
 
+@frees_its_stages
 def infer_genres(movies: DataFrame, reviews: DataFrame, audience_above: int = 10) -> DataFrame:
     """For each movie with over ``audience_above`` users, the genre that they favor more than users at large.
 
@@ -42,8 +40,8 @@ def infer_genres(movies: DataFrame, reviews: DataFrame, audience_above: int = 10
         viewers.groupBy("movie_id")
         .agg(F.count("*").alias("audience"))
         .where(F.col("audience") > audience_above)
-        .join(genres.select("movie_id", F.lit(True).alias("has_genres")).distinct(), "movie_id", "left")
-        .fillna({"has_genres": False})
+        .join(genres.groupBy("movie_id").agg(F.count("*").alias("n_genres")), "movie_id", "left")
+        .withColumn("has_genres", F.col("n_genres").isNotNull())
     )
     frequencies = stage(_genre_frequencies(genres, tastes))
     tallies = stage(
@@ -73,10 +71,13 @@ def _ballots(voters: DataFrame, tastes: DataFrame) -> DataFrame:
 
 
 def _blank_ballots(targets: DataFrame, frequencies: DataFrame) -> DataFrame:
-    """A ballot without votes for each movie and common genre, or for a null genre if there is none."""
-    commonest = frequencies.orderBy(F.desc("titles"), "genre").limit(FALLBACK_GENRES).agg(F.collect_list("genre"))
-    with_choices = targets.withColumn("choices", commonest.scalar())
-    return with_choices.select(*_TARGET, F.explode_outer("choices").alias("genre"), F.lit(0), F.lit(0))
+    """Ballots without votes for the genres that could be commonest among a movie's fellows, or for a null genre.
+
+    Only a movie's own genres count less for it, so the winner is among the first one more than it has.
+    """
+    ranked = with_places(frequencies.orderBy(F.desc("titles"), "genre")).select("place", "genre")
+    wanted = targets.withColumn("place", F.explode(F.sequence(F.lit(1), F.zeroifnull("n_genres") + 1)))
+    return salted_join(wanted, ranked, ["place"], "left").select(*_TARGET, "genre", F.lit(0), F.lit(0))
 
 
 def _genre_frequencies(genres: DataFrame, tastes: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Recommend unseen movies: a few close to what the user reviewed, then those most in demand.
+"""Recommend unseen movies: each scores its share of all recent demand, plus the pull of the user's own movies.
 
-Only such candidates are scored, so the work grows with the reviews and not with users times movies.
+Only neighbors are pulled, so the best of all other movies are the first unseen ones on the chart of demand. The
+top of all scores is thus found with work that grows with the reviews and not with users times movies.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 from reeltally.analytics.audiences import audience_links
 from reeltally.functions.dates import days_loaded_before
 from reeltally.operators.ordering import top_per_group, with_places
+from reeltally.operators.overlap import Threshold
 from reeltally.operators.skew import HotKeys, salted_join
-from reeltally.sources.scratch import stage
+from reeltally.sources.scratch import frees_its_stages, stage
 
 CUTOFF = date(2024, 7, 1)
 
@@ -25,16 +27,18 @@ FRESH_WEIGHT = 10_000
 # Two movies are neighbors if over this many users, and this share of the larger audience, reviewed both.
 NEIGHBOR_SHARED_ABOVE = 6
 NEIGHBOR_PERCENT = 10
-NEIGHBORS_PER_MOVIE = 10
 
-NEARBY, SEEN, FURTHER_DOWN = "nearby", "seen", "further_down"
+# A fresh review, of a movie whose whole audience has just gone on to a neighbor, is worth this share of all demand.
+FULL_PULL = 0.2
 
+SEEN, UNSEEN = "seen", "unseen"
 
-def recommend_movies(reviews: DataFrame, cutoff: date = CUTOFF, limit: int = 10, personal: int = 3) -> DataFrame:
+
+@frees_its_stages
+def recommend_movies(reviews: DataFrame, cutoff: date = CUTOFF, limit: int = 10) -> DataFrame:
     """``(user_id, place, movie_id)``: ``limit`` unseen movies per user, from the loads before ``cutoff``.
 
-    Up to ``personal`` of them are neighbors of the user's own movies. A list is shorter only if the user
-    has reviewed all other movies.
+    A list is shorter only if the user has reviewed all other movies.
     """
     age = days_loaded_before(cutoff)
     seen = stage(
@@ -46,54 +50,51 @@ def recommend_movies(reviews: DataFrame, cutoff: date = CUTOFF, limit: int = 10,
     demand = seen.groupBy("movie_id").agg(F.sum("weight").alias("demand"))
     ranked = with_places(demand.orderBy(F.desc("demand"), "movie_id")).withColumnRenamed("place", "rank")
     chart = stage(ranked.withColumn("page", F.floor((F.col("rank") - 1) / (2 * limit))))
-    first_page = chart.where(F.col("page") == 0).agg(_in_order(F.lit(True), F.col("rank"))).scalar()
+    first_page = chart.where(F.col("page") == 0).agg(_scored(F.lit(True), F.col("demand"))).scalar()
 
     # Each user now has a few dozen rows at most, so their list can be put together from small arrays.
     kind = F.col("kind")
     parts = (
-        _near_own_movies(seen, hot_movies, chart, personal)
+        _near_own_movies(seen, hot_movies, chart, limit)
         .union(_chart_exceptions(seen, hot_movies, chart, limit))
         .groupBy("user_id")
-        .agg(*(_in_order(kind == name, F.col("place")).alias(name) for name in (NEARBY, SEEN, FURTHER_DOWN)))
+        .agg(*(_scored(kind == name, F.col("score")).alias(name) for name in (UNSEEN, SEEN)))
         .withColumn("first_page", first_page)
     )
-    choices = F.array_distinct(F.concat(NEARBY, F.array_except("first_page", SEEN), FURTHER_DOWN))
+    choices = F.array_except(F.sort_array(F.concat(UNSEEN, "first_page"))["movie_id"], F.col(SEEN)["movie_id"])
     listed = parts.select("user_id", F.posexplode(F.slice(choices, 1, limit)).alias("index", "movie_id"))
     return listed.select("user_id", (F.col("index") + 1).alias("place"), "movie_id")
 
 
-def _in_order(condition: Column, order: Column) -> Column:
-    """Aggregate: the ids of the movies that meet ``condition``, as an array sorted by ``order``."""
-    return F.sort_array(F.collect_list(F.when(condition, F.struct(order, "movie_id"))))["movie_id"]
+def _scored(condition: Column, score: Column) -> Column:
+    """Aggregate: the movies that meet ``condition``, as structs that sort the best first."""
+    return F.collect_list(F.when(condition, F.struct((-score).cast("double").alias("order"), "movie_id")))
 
 
-def _best_unseen(candidates: DataFrame, seen: DataFrame, order: Column, limit: int, kind: str) -> DataFrame:
-    unseen = candidates.join(seen, ["user_id", "movie_id"], "left_anti")
-    best = top_per_group(unseen, ["user_id"], [order, "movie_id"], limit)
-    return best.select("user_id", F.lit(kind).alias("kind"), "place", "movie_id")
+def _best_unseen(candidates: DataFrame, seen: DataFrame, score: Column, limit: int) -> DataFrame:
+    unseen = candidates.join(seen, ["user_id", "movie_id"], "left_anti").withColumn("score", score)
+    best = top_per_group(unseen, ["user_id"], [F.desc("score"), "movie_id"], limit)
+    return best.select("user_id", F.lit(UNSEEN).alias("kind"), "score", "movie_id")
 
 
 def _near_own_movies(seen: DataFrame, hot_movies: HotKeys, chart: DataFrame, limit: int) -> DataFrame:
-    """The unseen neighbors of each user's movies that pull the most.
+    """Of all unseen neighbors of each user's movies, those that score the most.
 
-    A neighbor pulls by the share of the movie's audience that it has, and by how fresh its own reviews are.
+    A neighbor is pulled by the share of the movie's audience that it has, and by how fresh its own reviews are.
     """
-    links = audience_links(seen, NEIGHBOR_SHARED_ABOVE, NEIGHBOR_PERCENT).join(
+    links = audience_links(seen, Threshold(NEIGHBOR_SHARED_ABOVE + 1, NEIGHBOR_PERCENT)).join(
         chart.select(F.col("movie_id").alias("other_movie_id"), "demand"), "other_movie_id"
     )
     pull = F.col("shared_users") / F.col("audience") * F.col("demand") / F.col("other_audience")
-    neighbors = top_per_group(
-        links.select("movie_id", "other_movie_id", F.ceil(pull).alias("pull")),
-        ["movie_id"],
-        [F.desc("pull"), "other_movie_id"],
-        NEIGHBORS_PER_MOVIE,
-    )
-    scored = (
-        hot_movies.join(seen, stage(neighbors.drop("place")))
-        .groupBy("user_id", F.col("other_movie_id").alias("movie_id"))
-        .agg(F.sum(F.col("weight") * F.col("pull")).alias("score"))
+    neighbors = stage(links.select("movie_id", "other_movie_id", "demand", F.ceil(pull).alias("pull")))
+    pulled = (
+        hot_movies.join(seen, neighbors)
+        .groupBy("user_id", F.col("other_movie_id").alias("movie_id"), "demand")
+        .agg(F.sum(F.col("weight") * F.col("pull")).alias("pull"))
     )
-    return _best_unseen(scored, seen, F.desc("score"), limit, NEARBY)
+    all_demand = chart.agg(F.sum("demand")).first()[0] or 0
+    score = F.col("demand") + F.col("pull") * (FULL_PULL * all_demand / FRESH_WEIGHT**2)
+    return _best_unseen(pulled, seen, score, limit)
 
 
 def _chart_exceptions(seen: DataFrame, hot_movies: HotKeys, chart: DataFrame, limit: int) -> DataFrame:
@@ -109,4 +110,4 @@ def _chart_exceptions(seen: DataFrame, hot_movies: HotKeys, chart: DataFrame, li
         charted.groupBy("user_id", (F.col("page") + 1).alias("page")).count().where(F.col("count") > limit)
     )
     further_down = salted_join(stage(turned_pages), chart, ["page"])
-    return crossed_out.union(_best_unseen(further_down, seen, F.col("rank"), limit, FURTHER_DOWN))
+    return crossed_out.union(_best_unseen(further_down, seen, F.col("demand"), limit))

@@ -5,18 +5,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reeltally.models.tastes import genre_tastes
 from reeltally.operators.catalog import movie_genres
-from reeltally.operators.skew import HotKeys
+from reeltally.operators.ordering import with_places
+from reeltally.operators.skew import HotKeys, salted_join
 from reeltally.operators.totals import audiences
-from reeltally.sources.scratch import stage
-
-# Profiles have one dimension per genre up to this many. Rarer genres then share dimensions.
-MAX_DIMENSIONS = 512
+from reeltally.sources.scratch import release, stage
 
 
 @dataclass(frozen=True)
@@ -37,33 +36,26 @@ def reviewer_taste_segments(
         .where(F.col("movie_count") > movies_above)
         .withColumn("share", F.col("movies") / F.sum("movies").over(Window.partitionBy("user_id")))
     )
-    profiles = stage(_profiles(shares))
+    profiles = taste_profiles(shares)
     if profiles.isEmpty():
         members = profiles.withColumn("segment", F.lit(0))
     else:
-        points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment")
-        members = k_means.fit(points).transform(points)
+        k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, featuresCol="profile", predictionCol="segment")
+        members = k_means.fit(profiles).transform(profiles)
     members = stage(members.select("user_id", "movie_count", "segment"))
+    release(viewers, profiles)
     sizes = members.groupBy("segment").agg(F.count("*").alias("size"))
     sums = shares.join(members, "user_id").groupBy("segment", "genre").agg(F.sum("share").alias("share"))
     centers = sizes.join(sums, "segment").withColumn("share", F.col("share") / F.col("size"))
     return Segments(members, centers)
 
 
-def _profiles(shares: DataFrame) -> DataFrame:
-    """``(user_id, movie_count, profile)``, the profile being an array of genre shares."""
-    commonest = shares.groupBy("genre").count().orderBy(F.desc("count"), "genre").limit(MAX_DIMENSIONS)
-    names = [row.genre for row in commonest.collect()] or [""]
-    position = F.array_position(F.lit(names), F.col("genre"))
-    dimension = F.when(position > 0, position).otherwise(F.pmod(F.xxhash64("genre"), F.lit(len(names))) + 1)
-    sparse = F.map_from_entries(F.collect_list(F.struct("dimension", "share")))
-    dense = F.transform(F.sequence(F.lit(1), F.lit(len(names))), lambda at: F.zeroifnull(F.col("shares")[at]))
-    return (
-        shares.repartition("user_id")
-        .groupBy("user_id", "movie_count", dimension.cast("int").alias("dimension"))
-        .agg(F.sum("share").alias("share"))
-        .groupBy("user_id", "movie_count")
-        .agg(sparse.alias("shares"))
-        .select("user_id", "movie_count", dense.alias("profile"))
-    )
+def taste_profiles(shares: DataFrame) -> DataFrame:
+    """``(user_id, movie_count, profile)``: each user's ``share`` of each ``genre``, as a sparse vector."""
+    genres = with_places(shares.select("genre").distinct().orderBy("genre"))
+    entries = F.sort_array(F.collect_list(F.struct((F.col("place") - 1).cast("int").alias("index"), "share")))
+    users = salted_join(shares, genres, ["genre"]).groupBy("user_id", "movie_count").agg(entries.alias("entries"))
+    # No built-in function makes a sparse vector, but this is how Parquet holds one.
+    layout = f"0Y AS type, {genres.count()} AS size, entries.index AS indices, entries.share AS values"
+    schema = StructType.fromDDL("user_id bigint, movie_count bigint").add("profile", VectorUDT())
+    return stage(users.selectExpr("user_id", "movie_count", f"struct({layout}) AS profile"), schema)

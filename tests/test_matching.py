@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+from collections import defaultdict
+from itertools import combinations
+
 from reeltally.analytics.coordination import QUICK_PUSHES, coordinated_rating_groups
 from reeltally.analytics.duplicates import match_duplicate_movies, same_films
 from reeltally.queries import audits
@@ -29,6 +33,14 @@ FILMS = [
     ["Weir of Drosvela, The 2 (1998)", "The Weir of Drosvela II (1998)", "The Weir of Drosvela 2"],
     ["The Weir of Drosvela III (1998)"],
     ["The Weir of Brosvela (1998)"],
+    ["Vertigo (1958)", "Vertgio (1958)", "Vertigo (Collector's Edition) (1958)"],
+    ["Drosvela (1971)", "Drosvelo (1971)", "Drosvela (25th Anniversary Edition) (1971)"],
+    ["Ferry XIII (1980)", "Ferry 13 (1980)"],
+    ["Ferry XLIX (1980)", "Ferry 49 (1980)"],
+    ["Long Harbour, The Part 2 (1990)", "The Long Harbour Part II (1990)"],
+    ["Long Harbour, The (1990)"],
+    ["Dolce Vita, La (1960)", "La Dolce Vita (1960)"],
+    ["Avventura, L' (1960)", "L'Avventura (1960)"],
     ["Kiln (2001)"],
     ["Kilns (2001)"],
     ["1984 (1984)", "🎞 1984 (1984)"],
@@ -72,6 +84,41 @@ def test_the_catalogs_own_respellings_are_recognized(spark, warehouses):
     assert sum(film[at] == film[at - 1] for at in twins) >= 0.95 * len(twins) > 20
 
 
+def test_precision_and_recall_on_labelled_pairs(spark, warehouses):
+    """Each title gets a respelling, which is the same film, and a sequel and a remake, which are not.
+
+    Titles that resemble another in the catalog are left out, since the catalog has misspelled duplicates of its own.
+    """
+    plain = r"""
+        WITH titles AS (SELECT DISTINCT title FROM movies WHERE regexp_full_match(title, '[A-Za-z ]+ \(\d{4}\)'))
+        SELECT title FROM titles AS a ANTI JOIN titles AS b
+        ON a.title[-6:] = b.title[-6:] AND a.title > b.title AND levenshtein(lower(a.title), lower(b.title)) <= 2
+        ORDER BY title
+    """
+    chance, labelled = random.Random(5), {}
+    for film, (title,) in enumerate(exact(warehouses["medium"], plain)):
+        name, year = title[:-7], int(title[-5:-1])
+        inner = [at for at in range(1, len(name) - 1) if name[at - 1 : at + 2].isalpha()]
+        at = chance.choice(inner or [1])
+        slips = ["", name[at] * 2, "q", name[at + 1] + name[at]]
+        slip = chance.randrange(len(slips))
+        respelled = name[:at] + slips[slip] + name[at + 1 + (slip == 3) :]
+        if " ".join(title.lower().split()) not in labelled:
+            labelled |= {" ".join(title.lower().split()): (film, "same"), f"{respelled} ({year})": (film, "same")}
+            labelled |= {f"{name} 7 ({year})": (film, "sequel"), f"{name} ({year + 200})": (film, "remake")}
+    catalog = frame(spark, MOVIES_SCHEMA, [(at, title, None) for at, title in enumerate(labelled)])
+
+    def pairs(labels) -> set:
+        groups = defaultdict(list)
+        for movie, label in sorted(labels):
+            groups[label].append(movie)
+        return {pair for group in groups.values() for pair in combinations(group, 2)}
+
+    true, found = pairs(enumerate(labelled.values())), pairs(same_films(catalog).collect())
+    assert len(true & found) >= 0.99 * len(found)
+    assert len(true & found) >= 0.95 * len(true) > 300
+
+
 def test_matching_loses_no_id_and_no_review(spark, warehouses):
     found = audits.match_duplicate_movies(spark, warehouses["odd"]).toPandas()
     ids = exact(warehouses["odd"], "SELECT movie_id FROM movies UNION SELECT movie_id FROM reviews")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reeltally.models import forecast, genres, prospects, ratings, recommend
 from reeltally.models.linear import LinearModel
-from reeltally.models.segments import reviewer_taste_segments
+from reeltally.models.segments import reviewer_taste_segments, taste_profiles
 from reeltally.queries import models as queries
 from reeltally.sources.warehouse import MOVIES_SCHEMA, REVIEWS_SCHEMA, Warehouse
 from tests.builders import frame, review
@@ -145,6 +145,21 @@ def test_users_who_have_seen_most_of_the_chart_still_get_full_lists(cramped):
     assert_full_lists_of_unseen_movies(found, seen)
 
 
+def test_strong_evidence_fills_the_list_even_if_the_nearest_neighbors_are_seen(spark):
+    """User 0 has seen the closest eleven movies of a small scene. Twelve unrelated movies have far more users."""
+    rows = [review(user, movie) for user in range(1, 9) for movie in range(21)]
+    rows += [review(user, movie) for user in (0, 9) for movie in range(11)]
+    rows += [review(100 * movie + user, movie) for movie in range(100, 112) for user in range(30)]
+    found = recommend.recommend_movies(frame(spark, REVIEWS_SCHEMA, rows)).where("user_id = 0")
+    assert_rows(found.select("movie_id"), zip(range(11, 21)))
+
+
+def test_every_genre_has_a_dimension_of_its_own(spark):
+    shares = spark.range(600).selectExpr("id AS user_id", "11L AS movie_count", "string(id) AS genre", "1D AS share")
+    profiles = [row.profile for row in taste_profiles(shares).collect()]
+    assert sorted((profile.size, *profile.indices) for profile in profiles) == [(600, at) for at in range(600)]
+
+
 @pytest.mark.parametrize("warehouse", ["medium", "odd"])
 def test_segments_are_tight_and_their_centers_are_means(spark, warehouses, warehouse):
     tables = Warehouse(spark, warehouses[warehouse])
@@ -185,6 +200,14 @@ def test_a_movies_own_genres_do_not_change_its_prediction(cramped, own_genres):
     assert_rows(found.drop("has_genres"), [(1, "comedy"), (6, "drama")])
 
 
+def test_the_commonest_genre_of_the_others_wins_however_many_a_movie_has(spark):
+    """Each of movie 1's thirty genres is as common as the last in the alphabet only thanks to movie 1."""
+    many = "|".join(f"g{number}" for number in range(30))
+    catalog = [(1, "", many), (2, "", many), (3, "", "western"), (4, "", "western")]
+    reviews = frame(spark, REVIEWS_SCHEMA, [review(user, 1) for user in range(11)])
+    assert_rows(genres.infer_genres(frame(spark, MOVIES_SCHEMA, catalog), reviews), [(1, True, "western")])
+
+
 def test_no_genre_is_inferred_if_the_catalog_has_none(spark):
     reviews = frame(spark, REVIEWS_SCHEMA, [review(user, 1) for user in range(11)])
     assert_rows(genres.infer_genres(frame(spark, MOVIES_SCHEMA, [(1, "A", " | ")]), reviews), [(1, False, None)])
