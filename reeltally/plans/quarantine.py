@@ -16,6 +16,8 @@ from reeltally.sources.stored import StoredTable
 QUARANTINE_SCHEMA = "folder string, file_name string, line string, reason string, copies bigint"
 EXAMPLES_SHOWN = 3
 
+_FAULT = ("folder", "file_name", "line", "reason")
+
 
 class BadLinesError(ValueError):
     """A strict run met lines that it cannot use."""
@@ -30,17 +32,34 @@ def bad_lines(parsed: DataFrame, folder: str) -> DataFrame:
 
 
 def tally_reviews(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The per-movie totals and the quarantine rows of parsed review lines, from one pass over the text.
+    """The per-movie totals and the quarantine rows of parsed review lines, from one pass over the text."""
+    return _split_tally(_review_tally(parsed).withColumn("copies", F.col("review_count")))
+
+
+def tally_dataset(catalog: DataFrame, reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Like ``tally_reviews`` for the parsed lines of both folders, and with each movie's greatest title or ``''``."""
+    entries = _keyed_by_fault(catalog, "movies").groupBy(*_FAULT, "movie_id")
+    titles = entries.agg(F.max("title").alias("title"), F.count("*").alias("copies"))
+    tally = _review_tally(reviews).join(titles, [*_FAULT, "movie_id"], "full")
+    filled = {"title": F.coalesce("title", F.lit("")), "copies": F.coalesce("copies", "review_count")}
+    return _split_tally(tally.withColumns(filled | {name: F.zeroifnull(name) for name in FIGURES}))
+
 
-    Bad lines go through the same aggregation under keys of their own.
-    """
+def _keyed_by_fault(parsed: DataFrame, folder: str) -> DataFrame:
+    """Give bad lines keys of their own, so that they can go through the same aggregation as good ones."""
+    fault = {name: F.expr(f"if(reason IS NULL, '', {name})") for name in _FAULT}
+    return parsed.withColumn("folder", F.lit(folder)).withColumns(fault)
+
+
+def _review_tally(parsed: DataFrame) -> DataFrame:
     if "rating" not in parsed.columns:
         parsed = parsed.withColumn("rating", F.lit(None).cast("double"))
-    bad = F.col("reason").isNotNull()
-    only_if_bad = [F.when(bad, F.col(name)).alias(name) for name in ("file_name", "line")]
-    tally = stage(rating_totals(parsed, *only_if_bad, "reason"))
-    totals = tally.where(~bad).select("movie_id", *FIGURES)
-    return totals, bad_lines(tally.withColumnRenamed("review_count", "copies"), "reviews")
+    return rating_totals(_keyed_by_fault(parsed, "reviews"), *_FAULT)
+
+
+def _split_tally(tally: DataFrame) -> tuple[DataFrame, DataFrame]:
+    tally, good = stage(tally), F.col("reason") == ""
+    return tally.where(good).drop(*_FAULT, "copies"), tally.where(~good).select(*_FAULT, "copies")
 
 
 def require_none(bad: DataFrame) -> None:

@@ -19,10 +19,10 @@ from reeltally.analytics.rankings import reviewed_movies, top_rated
 from reeltally.functions.ratings import AVG_ABOVE, COUNT_ABOVE
 from reeltally.operators import parsing
 from reeltally.operators.ordering import sort_by_count, sort_by_rating, with_places
-from reeltally.operators.totals import rating_totals
-from reeltally.plans.quarantine import bad_lines, quarantine, tally_reviews
+from reeltally.operators.totals import filter_reviewed, filter_top_rated, rating_totals, with_average
+from reeltally.plans.quarantine import bad_lines, quarantine, tally_dataset
 from reeltally.sources import reports
-from reeltally.sources.scratch import checkpoint, stage
+from reeltally.sources.scratch import stage
 from reeltally.sources.text import number_lines, scan_lines, scan_positioned_lines
 
 
@@ -70,13 +70,15 @@ def load_dataset(
     )
 
 
-def run_popularity_ranking(spark: SparkSession, base: str, out: str, strict: bool = False) -> DataFrame:
+def run_popularity_ranking(
+    spark: SparkSession, base: str, out: str, strict: bool = False, *, numbered: bool = False
+) -> DataFrame:
     """Report every reviewed movie with its number of reviews, least reviewed first.
 
-    Returns the written rows: ``(movie_id, place, review_count, title, line)``.
+    Returns the written rows, ``(movie_id, review_count, title, line)``; if ``numbered``, with their ``place``.
     """
-    totals, movies = _read_dataset(spark, base, out, parsing.parse_review_keys, strict)
-    return _write_stages(_COUNTS, reviewed_movies(totals, movies), out)
+    movies = _read_dataset(spark, base, out, parsing.parse_review_keys, strict)
+    return _write_stages(_COUNTS, filter_reviewed(movies), out, numbered)
 
 
 def run_top_rated_movies(
@@ -86,23 +88,29 @@ def run_top_rated_movies(
     strict: bool = False,
     count_above: int = COUNT_ABOVE,
     avg_above: float = AVG_ABOVE,
+    *,
+    numbered: bool = False,
 ) -> DataFrame:
     """Report the movies whose ratings are above both thresholds in number and mean, lowest mean first.
 
-    Returns the written rows: ``(movie_id, place, title, avg_rating, review_count, line)``.
+    Returns the written rows, ``(movie_id, title, avg_rating, review_count, line)``; if ``numbered``, with ``place``.
     """
-    totals, movies = _read_dataset(spark, base, out, parsing.parse_review_ratings, strict)
-    return _write_stages(_RATINGS, top_rated(totals, movies, count_above, avg_above), out)
+    movies = _read_dataset(spark, base, out, parsing.parse_review_ratings, strict)
+    return _write_stages(_RATINGS, filter_top_rated(with_average(movies), count_above, avg_above), out, numbered)
 
 
-def rank_saved_count_report(spark: SparkSession, out: str, strict: bool = False) -> DataFrame:
+def rank_saved_count_report(
+    spark: SparkSession, out: str, strict: bool = False, *, numbered: bool = False
+) -> DataFrame:
     """Finish a stopped popularity job by ranking ``OUT/stage1``. Returns the written rows."""
-    return _rank_saved(_COUNTS, spark, out, strict)
+    return _rank_saved(_COUNTS, spark, out, strict, numbered)
 
 
-def rank_saved_rating_report(spark: SparkSession, out: str, strict: bool = False) -> DataFrame:
+def rank_saved_rating_report(
+    spark: SparkSession, out: str, strict: bool = False, *, numbered: bool = False
+) -> DataFrame:
     """Finish a stopped top-rated job by ranking ``OUT/stage1``. Returns the written rows."""
-    return _rank_saved(_RATINGS, spark, out, strict)
+    return _rank_saved(_RATINGS, spark, out, strict, numbered)
 
 
 def publish_both_reports(movies: DataFrame, reviews: DataFrame, out: str) -> list[str]:
@@ -132,33 +140,33 @@ def read_published_reports(spark: SparkSession, out: str) -> DataFrame:
 
 def _read_dataset(
     spark: SparkSession, base: str, out: str, parse_reviews: Callable[[DataFrame], DataFrame], strict: bool
-) -> tuple[DataFrame, DataFrame]:
-    """The dataset's totals and catalog, once ``out`` is known to be free and bad lines are dealt with."""
+) -> DataFrame:
+    """Each movie's totals and title, once ``out`` is known to be free and bad lines are dealt with."""
     reports.require_absent(spark, f"{out}/stage1", f"{out}/stage2")
     catalog = parsing.parse_movie_lines(scan_lines(spark, f"{base}/movies"))
-    totals, bad_reviews = tally_reviews(parse_reviews(scan_lines(spark, f"{base}/reviews")))
-    quarantine(bad_lines(catalog, "movies").unionByName(bad_reviews), ["movies", "reviews"], out, strict)
-    return totals, parsing.accepted(catalog)
+    movies, bad = tally_dataset(catalog, parse_reviews(scan_lines(spark, f"{base}/reviews")))
+    quarantine(bad, ["movies", "reviews"], out, strict)
+    return movies
 
 
-def _write_stages(report: _Report, rows: DataFrame, out: str) -> DataFrame:
-    rows = checkpoint(rows)
-    report.write(rows, f"{out}/stage1")
-    return _write_ranked(report, rows, out).select("movie_id", "place", *report.columns, "line")
+def _write_stages(report: _Report, movies: DataFrame, out: str, numbered: bool) -> DataFrame:
+    report.write(movies, f"{out}/stage1")
+    return _write_ranked(report, movies.select("movie_id", *report.columns), out, numbered)
 
 
-def _write_ranked(report: _Report, rows: DataFrame, out: str) -> DataFrame:
-    ranked = with_places(report.sort(rows))
+def _write_ranked(report: _Report, rows: DataFrame, out: str, numbered: bool) -> DataFrame:
+    ranked = report.sort(rows)
+    if numbered:
+        ranked = with_places(ranked)
     report.write(ranked, f"{out}/stage2")
-    return ranked.withColumn("line", report.line())
+    return ranked.select(*ranked.drop(*report.columns).columns, *report.columns, report.line().alias("line"))
 
 
-def _rank_saved(report: _Report, spark: SparkSession, out: str, strict: bool) -> DataFrame:
+def _rank_saved(report: _Report, spark: SparkSession, out: str, strict: bool, numbered: bool) -> DataFrame:
     parsed = report.parse(scan_lines(spark, f"{out}/stage1", header=False))
     reports.make_way_for_report(spark, f"{out}/stage2")
     quarantine(bad_lines(parsed, "stage1"), ["stage1"], out, strict)
-    rows = parsing.accepted(parsed).select(*report.columns)
-    return _write_ranked(report, rows, out).select("place", *report.columns, "line")
+    return _write_ranked(report, parsing.accepted(parsed).select(*report.columns), out, numbered)
 
 
 def _published_lines(report: _Report, spark: SparkSession, out: str) -> DataFrame:

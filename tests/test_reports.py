@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from reeltally.cli import main
 from reeltally.plans import reports as jobs
 from reeltally.plans.quarantine import BadLinesError, quarantine_table
 from reeltally.sources import reports
@@ -50,6 +52,12 @@ def test_a_nan_rating_counts_as_a_review_but_spoils_the_mean(spark, tmp_path):
     assert ratings == RATING_REPORT.replace("Alpha\t4.5000000000000000\t11\n", "")
 
 
+def test_a_nan_mean_fails_even_the_lowest_threshold(spark, tmp_path):
+    base = write_dataset(tmp_path / "base", more_reviews=["1,1,-NaN,0"])
+    listed = jobs.run_top_rated_movies(spark, base, str(tmp_path / "out"), strict=True, avg_above=-1.0)
+    assert_rows(listed.select("movie_id"), [(3,), (4,), (8,)])
+
+
 def test_no_reviews_give_a_finished_empty_report(spark, tmp_path):
     write_files(tmp_path / "movies", {"a": ["header", "1,Alpha"]})
     write_files(tmp_path / "reviews", {"a": ["header"]})
@@ -86,6 +94,20 @@ def test_bad_lines_stop_a_strict_run_and_are_quarantined_otherwise(spark, tmp_pa
     )
 
 
+@pytest.mark.parametrize(("line", "bad"), [("\t\t", True), ("\x00\x00", True), ("  ", False), ("1,1,4,\r2,x", False)])
+def test_a_strict_run_fails_exactly_when_validation_finds_a_fault(spark, tmp_path, line, bad):
+    # The corrupted lines are made up for this test.
+    base = write_dataset(tmp_path / "base", more_reviews=[line])
+    assert main(["validate", base, str(tmp_path / "faults")]) == bad
+    assert main(["top-rated", base, str(tmp_path / "out"), "--strict"]) == bad
+
+
+def test_huge_means_are_printed_with_their_fewest_digits(spark):
+    means = [2e23, -2e23, 1e23, 8.41e21, 1e16, 2.0**63, 1.7976931348623157e308, 123456789012345.67]
+    printed = reports.format_ratings(frame(spark, "avg_rating double", list(zip(means))))
+    assert_rows(printed, [(mean, f"{Decimal(repr(mean)):.16f}") for mean in means])
+
+
 def test_a_failed_write_leaves_no_report(spark, tmp_path):
     title = F.when(F.col("id") < 90, "Fine").otherwise(F.raise_error("made-up failure"))
     rows = spark.range(100, numPartitions=4).select(F.col("id").alias("review_count"), title.alias("title"))
