@@ -6,12 +6,13 @@ import inspect
 import sys
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.functions.ratings import AVG_ABOVE, COUNT_ABOVE
-from reeltally.plans import ingest, maintenance, reports
+from reeltally.plans import ingest, learning, maintenance, reports, review_log
 from reeltally.plans.quarantine import BadLinesError, quarantine_table, quarantined, require_none
 from reeltally.queries import all_queries
 from reeltally.session import build_session
@@ -29,6 +30,10 @@ TABLES = {
     "reviews": ingest.reviews_table,
     "catalog": maintenance.Catalog,
     "totals": maintenance.RunningTotals,
+    "monthly-totals": maintenance.TotalsByLoadMonth,
+    "monthly-figures": maintenance.MonthlyFigures,
+    "log": review_log.ReviewLog,
+    "log-totals": review_log.LogTotals,
     "stream-counts": ReviewCounts.open_table,
     "stream-top-rated": TopRated.open_table,
     "stream-alerts": TopRatedAlerts.open_table,
@@ -38,7 +43,7 @@ TABLES = {
     "stream-sessions": RatingSessions.open_table,
 }
 
-# A command takes the arguments that its function has parameters for.
+# A command takes the arguments that its function has parameters for, keyword-only ones aside.
 _ARGUMENTS = {
     "base": {"help": "folder with the subfolders movies and reviews"},
     "out": {"help": "folder for the job's output"},
@@ -47,8 +52,14 @@ _ARGUMENTS = {
     "warehouse": {"help": "folder of Parquet tables"},
     "name": {"help": "name of the query, as the list command shows it"},
     "kind": {"choices": TABLES, "metavar": "kind", "help": "one of %(choices)s"},
+    "model": {"choices": learning.MODELS, "metavar": "model", "help": "one of %(choices)s"},
+    "model_path": {"help": "folder of the saved model"},
+    "totals_path": {"help": "folder of the log's stored totals"},
+    "--month": {"type": date.fromisoformat, "metavar": "DATE", "help": "only the month that holds this date"},
+    "--loaded-on": {"type": date.fromisoformat, "metavar": "DATE", "help": "the date of the load, if not today"},
+    "--as-of": {"type": date.fromisoformat, "metavar": "DATE", "help": "use only the loads before this day"},
     "--left-out": {"action": "store_true", "help": "the lines that loads into the table quarantined, not its rows"},
-    "--start-from": {"metavar": "WAREHOUSE", "help": "start a new table from this warehouse's catalog or archive"},
+    "--start-from": {"metavar": "WAREHOUSE", "help": "start a new table from what this warehouse holds"},
     "--strict": {"action": "store_true", "help": "fail on any bad line instead of quarantining it"},
     "--count-above": {"type": int, "default": COUNT_ABOVE, "help": "a movie needs more ratings than this"},
     "--avg-above": {"type": float, "default": AVG_ABOVE, "help": "a movie needs a mean above this"},
@@ -85,6 +96,55 @@ def _add_totals(spark: SparkSession, folder: str, path: str, start_from: str | N
     totals.add_files(folder, strict)
 
 
+def _monthly_totals(spark: SparkSession, warehouse: str, path: str, month: date | None) -> None:
+    """Store each movie's totals per month of loading."""
+    maintenance.TotalsByLoadMonth(spark, path).refresh(Warehouse(spark, warehouse).reviews, month)
+
+
+def _restate_months(spark: SparkSession, warehouse: str, path: str) -> None:
+    """Store monthly figures as they were closed, and as corrected for late reviews."""
+    figures, reviews = maintenance.MonthlyFigures(spark, path), Warehouse(spark, warehouse).reviews
+    figures.close(reviews)
+    figures.restate(reviews)
+
+
+def _open_log(spark: SparkSession, path: str, start_from: str | None) -> review_log.ReviewLog:
+    log = review_log.ReviewLog(spark, path)
+    if start_from:
+        log.seed(Warehouse(spark, start_from).reviews)
+    return log
+
+
+def _append_delivery(
+    spark: SparkSession, folder: str, path: str, start_from: str | None, strict: bool, loaded_on: date | None
+) -> None:
+    """Add review files to a stored log, each review once."""
+    _open_log(spark, path, start_from).append_delivery(folder, strict, loaded_on).groupBy().sum().show()
+
+
+def _purge_voters(spark: SparkSession, path: str, totals_path: str, start_from: str | None) -> None:
+    """Delete accounts that keep voting on one movie from a stored log, and correct its totals."""
+    review_log.purge_repeat_voters(_open_log(spark, path, start_from), review_log.LogTotals(spark, totals_path))
+
+
+def _train(spark: SparkSession, model: str, warehouse: str, model_path: str, as_of: date | None) -> None:
+    """Train a model and save it."""
+    learning.train(model, Warehouse(spark, warehouse).reviews, model_path, as_of)
+
+
+def _score(
+    spark: SparkSession, model: str, warehouse: str, model_path: str, as_of: date | None, output: str | None
+) -> None:
+    """Predict with a saved model, without training."""
+    _hand_over(learning.score(model, Warehouse(spark, warehouse).reviews, model_path, as_of), output)
+
+
+def _segment(spark: SparkSession, warehouse: str, out: str) -> None:
+    """Divide regular users into segments by taste, and save the members and the centers."""
+    tables = Warehouse(spark, warehouse)
+    learning.save_segments(tables.movies, tables.reviews, out)
+
+
 def _follow(job: StreamJob, interval: str | None) -> None:
     if interval:
         job.start(interval)
@@ -122,7 +182,7 @@ def _hand_over(rows: DataFrame, output: str | None) -> None:
 def _export(spark: SparkSession, kind: str, path: str, left_out: bool, output: str | None) -> None:
     """Show a stored table, or copy its current rows to plain Parquet."""
     table = TABLES[kind](spark, path)
-    if not table.commits():
+    if table.is_new():
         raise FileNotFoundError(f"nothing has been written to {table.path}")
     _hand_over(quarantined(table) if left_out else table.read(), output)
 
@@ -149,6 +209,13 @@ COMMANDS = {
     "load-reviews": ingest.load_reviews,
     "merge-catalog": _merge_catalog,
     "add-totals": _add_totals,
+    "monthly-totals": _monthly_totals,
+    "restate-months": _restate_months,
+    "append-delivery": _append_delivery,
+    "purge-voters": _purge_voters,
+    "train": _train,
+    "score": _score,
+    "segment": _segment,
     "stream-counts": _stream_counts,
     "stream-top-rated": _stream_top_rated,
     "stream-alerts": _stream_of_reviews(TopRatedAlerts),
@@ -171,8 +238,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
         command = commands.add_parser(name, help=_summary(function), description=_summary(function))
-        for parameter in inspect.signature(function).parameters:
-            if parameter != "spark":
+        for parameter, details in inspect.signature(function).parameters.items():
+            if parameter != "spark" and details.kind is not details.KEYWORD_ONLY:
                 argument = parameter if parameter in _ARGUMENTS else f"--{parameter.replace('_', '-')}"
                 command.add_argument(argument, **_ARGUMENTS[argument])
     return parser

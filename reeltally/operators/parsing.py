@@ -23,6 +23,7 @@ from reeltally.functions.fields import (
 from reeltally.functions.ratings import finite
 from reeltally.functions.titles import title_from_fields, unquoted
 
+BLANK = "blank"
 SHORT = "short"
 BAD_ID = "bad_id"
 BAD_RATING = "bad_rating"
@@ -114,20 +115,21 @@ def parse_review_ratings(lines: DataFrame, require_rating: bool = True) -> DataF
     return parsed.withColumn("reason", reason)
 
 
-def parse_review_lines(lines: DataFrame) -> DataFrame:
+def parse_review_lines(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
     """Add all four values of ``user,movie,rating,time`` lines and ``reason``.
 
     Only the movie id is required; whatever else is unreadable is null. Later fields are ignored.
+    With ``keep_blank``, blank lines stay and have the reason ``BLANK``.
     """
     parsed = _with_values(
-        _non_blank(lines),
+        lines if keep_blank else _non_blank(lines),
         F.split("line", ",", 5),
         user_id=as_integer(_field(1)),
         movie_id=as_integer(_field(2)),
         rating=as_number(_field(3)),
         rated_at=as_unix_time(_field(4)),
     )
-    return parsed.withColumn("reason", _missing_id_reason())
+    return parsed.withColumn("reason", F.when(is_blank(F.col("line")), BLANK).otherwise(_missing_id_reason()))
 
 
 def parse_count_report(lines: DataFrame) -> DataFrame:

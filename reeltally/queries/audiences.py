@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.analytics import audiences, coordination, reviewers
+from reeltally.analytics import audiences, coordination, engagement, reviewers
 from reeltally.sources.warehouse import Warehouse
 
 
@@ -36,3 +36,8 @@ def similar_movies_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 def audience_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of movies that largely share their users."""
     return audiences.audience_clusters(Warehouse(spark, data_dir).reviews)
+
+
+def engaged_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users and movies that still have over ten of each other once all casual ones are gone."""
+    return engagement.engaged_core(Warehouse(spark, data_dir).reviews)

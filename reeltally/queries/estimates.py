@@ -1,10 +1,10 @@
-"""Approximate answers from sketches."""
+"""Approximate answers from sketches and resamples."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.analytics import estimates
+from reeltally.analytics import confidence, estimates
 from reeltally.sources.scratch import scratch_folder
 from reeltally.sources.stored import StoredTable
 from reeltally.sources.warehouse import Warehouse
@@ -37,3 +37,8 @@ def approx_threshold_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of movies whose sets of users overlap strongly, with the estimated overlap."""
     return estimates.approx_audience_overlap(Warehouse(spark, data_dir).reviews)
+
+
+def rating_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How firmly each movie's mean clears or misses 4.0, given the luck of who reviewed it."""
+    return confidence.rating_confidence(Warehouse(spark, data_dir).reviews)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.plans import ingest, maintenance, reports
+from reeltally.plans import ingest, maintenance, reports, review_log
 from reeltally.sources.replay import replay_files, restore_dataset, restore_folder
 from reeltally.sources.scratch import scratch_folder
 from reeltally.sources.text import write_folder
@@ -14,13 +14,13 @@ from reeltally.sources.warehouse import Warehouse
 def review_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From delivered text files to the report of all reviewed movies, least reviewed first."""
     base = restore_dataset(Warehouse(spark, data_dir))
-    return reports.run_popularity_ranking(spark, base, scratch_folder(spark, "report"))
+    return reports.run_popularity_ranking(spark, base, scratch_folder(spark, "report"), numbered=True)
 
 
 def top_rated_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From delivered text files to the report of top-rated movies, lowest qualifying mean first."""
     base = restore_dataset(Warehouse(spark, data_dir))
-    return reports.run_top_rated_movies(spark, base, scratch_folder(spark, "report"))
+    return reports.run_top_rated_movies(spark, base, scratch_folder(spark, "report"), numbered=True)
 
 
 def _stopped_run(unranked_lines: DataFrame) -> str:
@@ -31,13 +31,14 @@ def _stopped_run(unranked_lines: DataFrame) -> str:
 
 def rank_saved_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish a stopped popularity job from its unranked report, without reading a review."""
-    return reports.rank_saved_count_report(spark, _stopped_run(Warehouse(spark, data_dir).count_report_lines))
+    out = _stopped_run(Warehouse(spark, data_dir).count_report_lines)
+    return reports.rank_saved_count_report(spark, out, numbered=True)
 
 
 def rank_saved_rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish a stopped top-rated job from its unranked report, without reading a review."""
     out = _stopped_run(Warehouse(spark, data_dir).rating_report_lines)
-    return reports.rank_saved_rating_report(spark, out)
+    return reports.rank_saved_rating_report(spark, out, numbered=True)
 
 
 def publish_both_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +98,20 @@ def late_review_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     figures.close(reviews)
     figures.restate(reviews)
     return figures.restated()
+
+
+def append_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the delivered review files to the stored log, each review once, and account for each file's lines."""
+    tables, log = Warehouse(spark, data_dir), review_log.ReviewLog(spark, scratch_folder(spark, "log"))
+    log.seed(tables.reviews)
+    return log.append_delivery(restore_folder(tables.review_lines))
+
+
+def purge_repeat_voters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete accounts that keep voting on one movie from the stored log, and list the corrected totals."""
+    log = review_log.ReviewLog(spark, scratch_folder(spark, "log"))
+    totals = review_log.LogTotals(spark, scratch_folder(spark, "totals"))
+    log.seed(Warehouse(spark, data_dir).reviews)
+    totals.follow(log)
+    review_log.purge_repeat_voters(log, totals)
+    return totals.read()

@@ -4,31 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.models import forecast, genres, prospects, ratings, recommend, segments
-from reeltally.models.linear import LinearModel
+from reeltally.models import genres, recommend
+from reeltally.plans import learning
 from reeltally.sources.scratch import scratch_folder
 from reeltally.sources.warehouse import Warehouse
 
 
+def _train_and_score(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+    reviews, path = Warehouse(spark, data_dir).reviews, f"{scratch_folder(spark, 'model')}/{model}"
+    learning.train(model, reviews, path)
+    return learning.score(model, reviews, path)
+
+
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted and the actual rating of each user and movie rated from July 2024 on."""
-    reviews, path = Warehouse(spark, data_dir).reviews, scratch_folder(spark, "model")
-    ratings.save_rating_model(ratings.fit_rating_model(reviews), path)
-    return ratings.predict_ratings(reviews, ratings.load_rating_model(spark, path))
+    return _train_and_score(spark, data_dir, "ratings")
 
 
 def predict_top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance, as of 2024, that each thinly rated movie makes the top-rated list, and whether it did."""
-    reviews, path = Warehouse(spark, data_dir).reviews, f"{scratch_folder(spark, 'model')}/prospects"
-    prospects.fit_prospects(reviews).save(spark, path)
-    return prospects.predict_top_rated(reviews, LinearModel.load(spark, path))
+    return _train_and_score(spark, data_dir, "prospects")
 
 
 def forecast_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's forecast and actual number of reviews in the last quarter of 2024."""
-    reviews, path = Warehouse(spark, data_dir).reviews, f"{scratch_folder(spark, 'model')}/forecast"
-    forecast.fit_forecast(reviews).save(spark, path)
-    return forecast.forecast_review_counts(reviews, LinearModel.load(spark, path))
+    return _train_and_score(spark, data_dir, "forecast")
 
 
 def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +41,7 @@ def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def reviewer_taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each regular user's segment, one of eight, by the genres they review. The centers are stored."""
     tables = Warehouse(spark, data_dir)
-    found = segments.reviewer_taste_segments(tables.movies, tables.reviews)
-    found.centers.write.parquet(f"{scratch_folder(spark, 'model')}/centers")
-    return found.members
+    return learning.save_segments(tables.movies, tables.reviews, scratch_folder(spark, "model"))
 
 
 def infer_genres(spark: SparkSession, data_dir: str) -> DataFrame:

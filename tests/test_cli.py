@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
 from reeltally.cli import COMMANDS, main
+from reeltally.plans import learning
 from reeltally.plans.ingest import faults_table
+from reeltally.plans.review_log import LogTotals
 from reeltally.queries import all_queries
 from tests.builders import COUNT_REPORT, report_text, write_dataset
 from tests.comparison import assert_rows
@@ -63,6 +67,29 @@ def test_a_query_is_written_in_full(spark, warehouses, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 24
 
 
+@pytest.mark.parametrize("model", learning.MODELS)
+def test_a_later_run_scores_without_training(spark, warehouses, tmp_path, monkeypatch, model):
+    arguments = [model, warehouses["small"], str(tmp_path / "model")]
+    assert main(["train", *arguments]) == 0
+    monkeypatch.setitem(learning.MODELS, model, replace(learning.MODELS[model], fit=None))
+    assert main(["score", *arguments, "--as-of", "2024-11-01", "--output", str(tmp_path / "scores")]) == 0
+    assert spark.read.parquet(str(tmp_path / "scores")).count() > 0
+
+
+@pytest.mark.parametrize(("command", "kind"), [("monthly-totals",) * 2, ("restate-months", "monthly-figures")])
+def test_monthly_tables_are_kept_where_the_user_says(warehouses, tmp_path, command, kind):
+    assert main([command, warehouses["odd"], str(tmp_path)]) == 0
+    assert main(["export", kind, str(tmp_path)]) == 0
+
+
+def test_a_log_is_filled_and_purged(spark, tmp_path):
+    base = write_dataset(tmp_path / "base", more_reviews=[f"2,1,1.0,{second}" for second in range(11)])
+    log, totals = str(tmp_path / "log"), str(tmp_path / "totals")
+    assert main(["append-delivery", f"{base}/reviews", log, "--loaded-on", "2025-07-01"]) == 0
+    assert main(["purge-voters", log, totals]) == 0
+    assert_rows(LogTotals(spark, totals).read().where("movie_id = 1"), [(1, 11, 1, 1, 4.5)])
+
+
 def test_all_queries_are_listed(capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == sorted(all_queries())
