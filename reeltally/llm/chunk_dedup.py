@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.kernels.arrays import group_minimum, sliding, subdivide
+from reeltally.llm.kernels.arrays import group_minimum, ranges, sliding, subdivide
 from reeltally.llm.kernels.hashing import mix
 from reeltally.llm.kernels.texts import CONTINUATIONS, WHITE_SPACE, Texts
 from reeltally.llm.support.blocks import Columns
@@ -37,6 +37,8 @@ MASK_BITS = 4
 MIN_CHUNK_BYTES, MAX_CHUNK_BYTES = 8, 512
 # A cut moves on to the end of its word, if that is no further than this.
 WORD_BYTES = 24
+# Monotonous text may give the hash no place to cut. A chunk longer than this is therefore cut after each word.
+MONOTONOUS_BYTES = 96
 
 # Stands for the digest of a chunk that is already known to be a repeat.
 _SETTLED = 0
@@ -72,11 +74,13 @@ def chunk_bounds(texts: Texts) -> np.ndarray:
     cuts = cuts[cuts - texts.offsets[texts.owners(cuts - 1)] >= GEAR_WINDOW]
     cuts = cuts[np.diff(cuts, prepend=0) >= MIN_CHUNK_BYTES]
 
-    ends_word = np.append(texts.among(WHITE_SPACE), True)
+    ends_word = np.diff(texts.among(WHITE_SPACE).view(np.int8), prepend=np.int8(0), append=np.int8(0)) > 0
     ends_word[texts.offsets] = True
     word_ends = np.flatnonzero(ends_word)
     ahead = word_ends[np.searchsorted(word_ends, cuts)]
     bounds = _ascending(size, texts.offsets, np.where(ahead - cuts <= WORD_BYTES, ahead, cuts))
+    long = np.flatnonzero(np.diff(bounds) > MONOTONOUS_BYTES)
+    bounds = _ascending(size, bounds, word_ends[ranges(*np.searchsorted(word_ends, (bounds[long], bounds[long + 1])))])
     _, cuts, _ = subdivide(bounds[:-1], bounds[1:], MAX_CHUNK_BYTES)
 
     within_char = np.append(texts.among(CONTINUATIONS), False)

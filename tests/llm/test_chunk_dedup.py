@@ -52,6 +52,13 @@ def test_a_passage_stays_only_in_its_first_document_wherever_it_stands(cramped,
         assert found[doc].startswith(own[doc][0]) and found[doc].endswith(own[doc][1])
 
 
+def test_monotonous_passages_are_found_after_any_shift(spark):
+    passages = [f" {word}" * 80 for word in ("ba", "Heat", "Enein", "zuñapo")]
+    rows = [(doc, f"{prose(doc, 3 + doc)}{passages[doc % 4]} {prose(-doc, 9)}") for doc in range(8)]
+    cut = remove_repeated_chunks(documents(spark, rows)).selectExpr("doc_id", "n_removed > 200")
+    assert_rows(cut, [(doc, doc >= 4) for doc in range(8)])
+
+
 def test_odd_rows_stay_and_their_later_copies_are_emptied(spark):
     copies = [(1000 + at, text) for at, (doc, text) in enumerate(ODD_DOCS) if doc and len(text or "") > 150]
     copies += [(None, prose("twice", 40))] * 2
