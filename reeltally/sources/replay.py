@@ -7,7 +7,9 @@ generators: each step lands one more delivery in a folder, after which the calle
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +29,11 @@ def restore_folder(lines: DataFrame, header: bool = True) -> str:
 def restore_dataset(tables: Warehouse) -> str:
     """A scratch folder with the delivered text files in its subfolders ``movies`` and ``reviews``."""
     base = scratch_folder(tables.spark, "delivery")
-    write_folder(tables.movie_lines, f"{base}/movies")
-    write_folder(tables.review_lines, f"{base}/reviews")
+    with ThreadPoolExecutor(1) as alongside:
+        write = inheritable_thread_target(tables.spark)(write_folder)
+        catalog = alongside.submit(write, tables.movie_lines, f"{base}/movies")
+        write_folder(tables.review_lines, f"{base}/reviews")
+        catalog.result()
     return base
 
 

@@ -116,15 +116,11 @@ def _after_headers(scan: DataFrame) -> DataFrame:
             yield pc.and_(files.is_valid(), pc.not_equal(files, earlier[:-1]).fill_null(True))
 
     file = F.expr("if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path), NULL)")
-    unread = _is_file_of_lone_crs()
-    rows = scan.select(
-        "file_name",
-        F.when(unread, LONE_CR_NOTICE).otherwise(_line()).alias("line"),
-        F.when(unread, None).otherwise(file).alias("file"),
-    )
+    rows = scan.select("file_name", _line(), file.alias("file"), _is_file_of_lone_crs().alias("unread"))
     # Marked so that Spark moves no filter ahead of it, which would change the row that comes first.
     is_header = F.arrow_udf(opens_file, "boolean").asNondeterministic()("file")
-    return rows.withColumn("is_header", is_header).where("NOT is_header").select("file_name", "line")
+    kept = rows.withColumn("is_header", is_header).where("NOT is_header OR unread")
+    return kept.select("file_name", F.when(F.col("is_header"), LONE_CR_NOTICE).otherwise(F.col("line")).alias("line"))
 
 
 def number_lines(positioned: DataFrame, within: str) -> DataFrame:
@@ -168,7 +164,9 @@ def write_folder(
     if header:
         opens_piece = F.row_number().over(Window.partitionBy(*layout).orderBy("line_no")) == 1
         text = F.when(opens_piece & (F.col("line_no") != 1), F.concat(F.lit(f"{PIECE_HEADER}\n"), text)).otherwise(text)
-    in_order = lines.withColumn("piece", piece).repartition(*layout).sortWithinPartitions(*layout, "line_no")
+    # Spark would merge small partitions, but what takes time here is creating each file.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_order = lines.withColumn("piece", piece).repartition(tasks, *layout).sortWithinPartitions(*layout, "line_no")
     in_order.select(*layout, text.alias("line")).write.partitionBy(*layout).text(folder)
     mark_as_pieces(lines.sparkSession, folder)
     return folder

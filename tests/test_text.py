@@ -53,8 +53,9 @@ def test_an_untidy_folder_loses_and_invents_no_line(read_lines, tmp_path, ending
 def test_a_file_of_lone_carriage_returns_is_not_lost_as_one_header(spark, read_lines, tmp_path):
     folder = write_files(tmp_path / "in", {"a": ["header", "1,A", "2,B"]}, "\r")
     write_files(tmp_path / "in", {"b": ["head\rer"]})
-    assert_rows(read_lines(folder), [("a", LONE_CR_NOTICE)])
     assert_rows(read_line_table(spark, folder).where("line_no > 1"), [("a", 2, LONE_CR_NOTICE)])
+    (tmp_path / "in/c.gz").write_bytes(gzip.compress(b"header\n" + b"\rlong" * 99))
+    assert_rows(read_lines(folder), [("a", LONE_CR_NOTICE), ("c.gz", "\rlong" * 99)])
 
 
 def test_headers_are_found_in_packed_files_whatever_is_filtered_later(cramped, tmp_path):
