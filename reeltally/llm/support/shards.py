@@ -14,15 +14,16 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reeltally.llm.kernels.arrays import run_offsets
+from reeltally.llm.kernels.arrays import offsets_of, run_offsets, struct_array
 from reeltally.llm.kernels.hashing import mix
 from reeltally.llm.kernels.texts import Texts
 from reeltally.llm.support.blocks import Columns, arrow_schema, map_blocks, to_batch
@@ -32,6 +33,9 @@ SHARD_BYTES = 8 << 20
 # The most groups that a block, or a group on the way, sends entries to.
 FANOUT = 4096
 
+# The strings of a row are compressed together. The shuffle's own codec has no entropy coder, and gains little on text.
+_STRINGS = "struct<lengths: array<int>, content: binary>"
+
 
 def shard_count(spark: SparkSession, total: int, per_shard: int) -> int:
     """Enough shards for ``total`` at ``per_shard`` each, and for every shuffle partition to get some."""
@@ -104,7 +108,7 @@ def _document_hashes(rows: pa.RecordBatch) -> np.ndarray:
 
 def _packed_schema(entry_schema: str) -> str:
     types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(entry_schema)}
-    lists = (f"{name} array<{kind}>" for name, kind in types.items())
+    lists = (f"{name} {_STRINGS}" if kind == "binary" else f"{name} array<{kind}>" for name, kind in types.items())
     return ", ".join(("shard bigint, sender bigint", *lists))
 
 
@@ -115,8 +119,16 @@ def _unpack(packed: pa.Table) -> pa.RecordBatch:
 
 
 def _pack_column(values: pa.Array, offsets: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(offsets, values)
+    if values.type != pa.binary():
+        return pa.ListArray.from_arrays(offsets, values)
+    strings, compress = Texts.of(values), zstandard.ZstdCompressor(level=1).compress
+    content = [compress(strings.raw[start:end]) for start, end in pairwise(strings.offsets[offsets])]
+    lengths = pa.ListArray.from_arrays(offsets, np.diff(strings.offsets))
+    return struct_array(lengths=lengths, content=pa.array(content, pa.binary()))
 
 
 def _unpack_column(rows: pa.Array) -> pa.Array:
-    return rows.flatten()
+    if pa.types.is_list(rows.type):
+        return rows.flatten()
+    content = b"".join(map(zstandard.ZstdDecompressor().decompress, rows.field("content").to_pylist()))
+    return Texts(content, offsets_of(rows.field("lengths").flatten().to_numpy())).to_arrow()
