@@ -123,7 +123,7 @@ def _pack_column(values: pa.Array, offsets: np.ndarray) -> pa.Array:
         return pa.ListArray.from_arrays(offsets, values)
     strings, compress = Texts.of(values), zstandard.ZstdCompressor(level=1).compress
     content = [compress(strings.raw[start:end]) for start, end in pairwise(strings.offsets[offsets])]
-    lengths = pa.ListArray.from_arrays(offsets, np.diff(strings.offsets))
+    lengths = pa.ListArray.from_arrays(offsets, np.diff(strings.offsets).astype(np.int32))
     return struct_array(lengths=lengths, content=pa.array(content, pa.binary()))
 
 
