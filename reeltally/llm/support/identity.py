@@ -1,7 +1,7 @@
 """Telling documents apart, and which came first, even where ids are null or repeated.
 
 ``rank`` is the ``doc_id``, with null after all others. ``variant`` is a hash of the text, so that a finding about
-one text is never applied to another under the same id.
+one text is never applied to another under the same id. It has 64 bits, since millions of texts may share an id.
 """
 
 from __future__ import annotations
@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from reeltally.llm.support.blocks import Columns, spare_name
 
 IDENTITY = ["rank", "variant"]
-IDENTITY_SCHEMA = "rank bigint, variant int"
+IDENTITY_SCHEMA = "rank bigint, variant bigint"
 LAST_RANK = 2**63 - 1
 
 
 def identity() -> dict[str, Column]:
     """``rank`` and ``variant`` of a row with ``doc_id`` and ``text``."""
-    return {"rank": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_RANK)), "variant": F.hash("text")}
+    return {"rank": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_RANK)), "variant": F.xxhash64("text")}
 
 
 def identified(docs: DataFrame) -> DataFrame:

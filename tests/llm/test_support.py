@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally.llm.support import blocks, counts, sampling, shards
-from reeltally.llm.support.identity import IDENTITY_SCHEMA, identified, identities
+from reeltally.llm.support.identity import IDENTITY, IDENTITY_SCHEMA, identified, identities
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_DOCS, documents
 
@@ -26,6 +26,11 @@ def test_a_text_of_several_blocks_and_one_that_is_not_utf8_reach_the_kernel_whol
     assert_rows(measured.drop("text"), [(0, 0), (1, 7_000_000), (2, 3)])
 
 
+def test_a_million_texts_without_an_id_are_told_apart(spark):
+    docs = spark.range(1_000_000).selectExpr("bigint(NULL) AS doc_id", "md5(string(id)) AS text")
+    assert identified(docs).select(*IDENTITY).distinct().count() == 1_000_000
+
+
 def test_counts_are_exact_when_tasks_send_them_early(cramped, monkeypatch):
     monkeypatch.setattr(counts, "HELD_COUNTS", 30)
     cramped.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
