@@ -5,11 +5,14 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import zlib
 from collections.abc import Iterable, Iterator, Mapping
 
 CRLF = b"\r\n"
 # Closes a list of header fields, and a record.
 BLANK_LINE = CRLF + CRLF
+# A gzip member ends with its unpacked length, whose last byte is zero below 16 MB.
+MEMBER_END = b"\0"
 
 _RECORD_START = re.compile(rb"WARC/1\.[01]\r\n")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
@@ -28,9 +31,16 @@ def payload_digest(payload: bytes) -> str:
 
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
-    """A record without the blank line that closes it. Fields that are None are left out."""
+    """A whole record. Fields that are None are left out."""
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
-    return f"WARC/1.1\r\n{lines}Content-Length: {len(block)}\r\n\r\n".encode() + block
+    return f"WARC/1.1\r\n{lines}Content-Length: {len(block)}\r\n\r\n".encode() + block + BLANK_LINE
+
+
+def compress_record(record: bytes) -> bytes:
+    """``record`` as a gzip member of its own, so that a reader can start at it. Always ends with ``MEMBER_END``."""
+    packer = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=16 + zlib.MAX_WBITS)
+    member = packer.compress(record) + packer.flush()
+    return member if member.endswith(MEMBER_END) else member + compress_record(b"")
 
 
 def parse_records(pieces: Iterable[bytes]) -> Iterator[tuple[Fields, bytes, str | None]]:

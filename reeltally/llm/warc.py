@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from functools import partial
 from itertools import groupby
@@ -21,14 +22,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.llm.kernels import warc_format
-from reeltally.llm.kernels.warc_format import BLANK_LINE, CRLF, FramingError
+from reeltally.llm.kernels.warc_format import CRLF, MEMBER_END, FramingError
 from reeltally.llm.support.blocks import BLOCK_BYTES, ROW_BYTES, arrow_schema, block_slices
 from reeltally.operators.skew import salted_join
+from reeltally.sources import filesystem
 from reeltally.sources.scratch import stage
 
 # A longer record is cut into segments, and a payload is sent in chunks, of these sizes.
 SEGMENT_BYTES = 16_384
 CHUNK_BYTES = 4096
+# Finished files get their names by this many requests at once.
+RENAMES_AT_ONCE = 16
 
 _HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -57,7 +61,9 @@ def write_archives(
     segment_bytes: int = SEGMENT_BYTES,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> None:
-    """Write a record for each row of ``(page_id, url, html)`` into gzipped archives in the new ``folder``.
+    """Write a record for each row of ``(page_id, url, html)`` into ``*.warc.gz`` files in the new ``folder``.
+
+    Each record is gzipped on its own, as tools that index or seek in archives require.
 
     Of equal payloads of at least ``min_revisit_bytes``, the one with the least ``page_id`` is a response and the
     others revisit it. A null id counts as the greatest, and ties go to the least URL. Repeated rows get a record
@@ -85,9 +91,9 @@ def write_archives(
     record_id = _record_id(F.col("page"), F.col("copy")).alias("record_id")
     records = records.select("payload", record_id, "page.id", "page.url", "digest", "refers_to")
     formatted = records.mapInArrow(partial(_format_records, date, segment_bytes, chunk_bytes), "record binary")
-    # The text writer passes bytes through unchecked, and its line end closes each record.
-    writer = formatted.select(F.col("record").cast("string")).write.option("zlib.compress.level", "BEST_SPEED")
-    writer.text(folder, compression="gzip", lineSep=BLANK_LINE.decode())
+    # The text writer passes bytes through unchecked, and its line end is the last byte of each member.
+    formatted.select(F.col("record").cast("string")).write.text(folder, compression="none", lineSep=MEMBER_END.decode())
+    _name_as_archives(pages.sparkSession, folder)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,6 +146,16 @@ def resolve_revisits(records: DataFrame, inherited: Iterable[str] = ("payload",
     return records.where(~is_revisit).withColumn("refers_to", F.lit(None).cast("bigint")).unionByName(resolved)
 
 
+def _name_as_archives(spark: SparkSession, folder: str) -> None:
+    """Give the files that the text writer has just committed the ending by which readers know an archive."""
+
+    def rename(name: str) -> None:
+        filesystem.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, (name for name in filesystem.list_names(spark, folder) if name.endswith(".txt"))))
+
+
 def _numbered(rows: DataFrame) -> DataFrame:
     """Add ``copy``, which counts from 1 among equal rows."""
     counted = rows.groupBy(*rows.columns).count()
@@ -158,8 +174,9 @@ def _format_records(
     for batch in partition:
         for rows in block_slices(batch["payload"]):
             pages = batch[rows].to_pylist()
-            records = [record for page in pages for record in _format_page(page, date, segment_bytes, chunk_bytes)]
-            yield pa.record_batch({"record": pa.array(records, pa.binary())})
+            records = (record for page in pages for record in _format_page(page, date, segment_bytes, chunk_bytes))
+            members = [warc_format.compress_record(record).removesuffix(MEMBER_END) for record in records]
+            yield pa.record_batch({"record": pa.array(members, pa.binary())})
 
 
 def _format_page(page: dict, date: str, segment_bytes: int, chunk_bytes: int) -> Iterator[bytes]:

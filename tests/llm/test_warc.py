@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import zlib
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -20,7 +21,7 @@ CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n3;x=y\r\nabc\r\
 
 def record(block: bytes, **fields) -> bytes:
     named = {f"WARC-{name.replace('_', '-')}": value for name, value in fields.items()}
-    return warc_format.format_record(named | HTTP, block) + b"\r\n\r\n"
+    return warc_format.format_record(named | HTTP, block)
 
 
 def segments(name: str, total: int | None = len(CHUNKED)) -> list[bytes]:
@@ -67,6 +68,27 @@ def test_odd_pages_come_back_byte_for_byte(cramped, tmp_path):
     assert found.where("page_id = -1").first().n_segments > 300
 
 
+def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    round_trip(spark, tmp_path, [(page, prose(page % 20, 30), "u") for page in range(30)])
+    members = []
+    for file in (tmp_path / "out").glob("part-*"):
+        assert file.name.endswith(".warc.gz")
+        rest = file.read_bytes()
+        while rest:
+            unpacker = zlib.decompressobj(16 + zlib.MAX_WBITS)
+            members.append([fault for _, _, fault in warc_format.parse_records([unpacker.decompress(rest)])])
+            assert unpacker.eof
+            rest = unpacker.unused_data
+    assert members == [[None]] * 30
+
+
+def test_a_record_of_over_sixteen_megabytes_comes_back_with_its_neighbours(spark, tmp_path):
+    rows = [(1, "ba", "u"), (2, "ko" * 9_000_000, "u"), (3, "ri", "u")]
+    found = round_trip(spark, tmp_path, rows, segment_bytes=2**30)
+    expected = [(page, len(html), 1) for page, html, _ in rows]
+    assert_rows(found.selectExpr("page_id", "length(payload)", "n_segments"), expected)
+
+
 def test_small_payloads_are_never_revisits(spark, tmp_path):
     rows = [(1, "ab", "u"), (2, "ab", "u"), (3, "abc", "u"), (4, "abc", "u")]
     found = round_trip(spark, tmp_path, rows, min_revisit_bytes=3)
