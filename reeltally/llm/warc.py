@@ -31,6 +31,8 @@ from reeltally.sources.scratch import stage
 # A longer record is cut into segments, and a payload is sent in chunks, of these sizes.
 SEGMENT_BYTES = 16_384
 CHUNK_BYTES = 4096
+# The copies of one row are numbered in runs of this many, which different tasks can take.
+COPIES_PER_RUN = 100_000
 # Finished files get their names by this many requests at once.
 RENAMES_AT_ONCE = 16
 
@@ -158,8 +160,12 @@ def _name_as_archives(spark: SparkSession, folder: str) -> None:
 
 def _numbered(rows: DataFrame) -> DataFrame:
     """Add ``copy``, which counts from 1 among equal rows."""
-    counted = rows.groupBy(*rows.columns).count()
-    return counted.select(*rows.columns, F.explode(F.sequence(F.lit(1), "count")).alias("copy"))
+    counted, start = rows.groupBy(*rows.columns).count(), F.col("start")
+    runs = counted.withColumn("start", F.explode(F.sequence(F.lit(1), "count", F.lit(COPIES_PER_RUN))))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = runs.where(start == 1).union(runs.where(start > 1).repartition(partitions, "digest", "start"))
+    copies = F.sequence(start, F.least(start + COPIES_PER_RUN - 1, "count"))
+    return spread.select(*rows.columns, F.explode(copies).alias("copy"))
 
 
 def _record_id(page: Column, copy: Column) -> Column:

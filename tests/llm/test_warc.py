@@ -9,6 +9,7 @@ import zlib
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from reeltally.llm import queries, warc
 from reeltally.llm.kernels import warc_format
@@ -89,6 +90,12 @@ def test_a_record_of_over_sixteen_megabytes_comes_back_with_its_neighbours(spark
     assert_rows(found.selectExpr("page_id", "length(payload)", "n_segments"), expected)
 
 
+def test_the_many_copies_of_one_row_get_a_record_each(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "COPIES_PER_RUN", 7)
+    found = round_trip(spark, tmp_path, [(1, "ba", "u")] * 50 + [(2, "ko", "u")] * 7).groupBy("page_id", "refers_to")
+    assert_rows(found.agg(F.count_distinct("record_id")), [(1, None, 1), (1, 1, 49), (2, None, 1), (2, 2, 6)])
+
+
 def test_small_payloads_are_never_revisits(spark, tmp_path):
     rows = [(1, "ab", "u"), (2, "ab", "u"), (3, "abc", "u"), (4, "abc", "u")]
     found = round_trip(spark, tmp_path, rows, min_revisit_bytes=3)
