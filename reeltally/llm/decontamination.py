@@ -6,24 +6,30 @@ around them. Seeds of documents are joined with those of the benchmark, and each
 it, which travel with the seed. A Bloom filter of bounded size keeps nearly all other seeds out of the join, so
 no text is shuffled.
 
+A seed that stands among many different words in the benchmark, such as the opening of a common question, is
+*crowded*. Its hits are not compared with each of those contexts. The windows around them are hashed again, under
+every mask that ignores just the allowed substitutions, and each such *heavy* seed meets at most one context.
+
 Words are compared in lower case and without punctuation.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import combinations
 from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.llm.kernels.arrays import list_array
 from reeltally.llm.kernels.hashing import GOLDEN, mix, string_hashes
 from reeltally.llm.kernels.texts import Texts, Words
-from reeltally.llm.support.blocks import Columns, map_blocks, share, valid_text
+from reeltally.llm.support.blocks import Columns, map_blocks, share, valid_text, with_computed
 from reeltally.llm.support.identity import IDENTITY, IDENTITY_SCHEMA, identified, identities, with_findings
 from reeltally.operators.skew import broadcast_if_few, salted_join
 from reeltally.sources.scratch import frees_its_stages, stage
@@ -31,9 +37,13 @@ from reeltally.sources.scratch import frees_its_stages, stage
 # The filter has 64 bits per seed, but from 1 to 16 MB. If it fills up, more seeds are joined in vain.
 FILTER_BITS = (2**23, 2**27)
 PROBE_SHIFTS = (0, 12, 24, 37)
+# A seed with more contexts than this is crowded. The same documents are found whatever the number.
+CROWDED_CONTEXTS = 256
 
 # Stands for a word before the start or after the end of a text.
 _NO_WORD = 0
+_HEAVY_SCHEMA = "heavy_seeds array<bigint>"
+_VERIFIED = ["doc_id", *IDENTITY, "item_id", "substitutions", "start", "end"]
 
 
 @dataclass(frozen=True)
@@ -63,13 +73,20 @@ class Tolerance:
         """How many words before a seed a window that holds it can start."""
         return self.window - min(map(len, self.masks))
 
+    @property
+    def stretches(self) -> list[tuple[int, int]]:
+        """``(start, length)`` of each run of the words around a seed that could be a window or a shorter item."""
+        starts = range(self.lead + 1)
+        return [(start, length) for start in starts for length in range(self.window - start, self.window + 1)]
+
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """``(doc_id, item_id, n_hits, substitutions, start, end)`` for each document and item that overlap.
 
     ``n_hits`` counts verified seeds, ``substitutions`` is the fewest that any window needs, and the seeds lie
     between the code points ``start`` and ``end``. Words that several items share are credited to the least
-    ``item_id``, so that a template common to many items and many documents does not pair them all.
+    ``item_id``, so that a template common to many items and many documents does not pair them all. That holds for
+    all the words around a seed, and for the matching words alone if the seed is crowded.
     """
     return _overlaps(docs, benchmark, tolerance).drop(*IDENTITY)
 
@@ -103,16 +120,78 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> Da
 
     rows = identified(docs).withColumns({"doc_id": F.col("doc_id").cast("bigint"), "text": valid_text()})
     schema = f"doc_id bigint, {IDENTITY_SCHEMA}, seed bigint, around array<int>, start int, end int"
-    hits = salted_join(stage(map_blocks(rows, likely_seeds, schema).distinct()), wanted, ["seed"])
-    verified = _with_substitutions(hits, tolerance).where(F.col("substitutions") <= tolerance.substitutions)
-    return verified.groupBy("doc_id", *IDENTITY, "item_id").agg(
-        F.count("*").alias("n_hits"),
+    hits = stage(map_blocks(rows, likely_seeds, schema).distinct())
+    return _verified(hits, wanted, tolerance).groupBy("doc_id", *IDENTITY, "item_id").agg(
+        F.count_distinct("start", "end").alias("n_hits"),
         F.min("substitutions").alias("substitutions"),
         F.min("start").alias("start"),
         F.max("end").alias("end"),
     )
 
 
+def _verified(hits: DataFrame, wanted: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """The ``hits`` that are part of an overlap, each with its item and substitutions."""
+    crowded = stage(wanted.groupBy("seed").count().where(F.col("count") > CROWDED_CONTEXTS).select("seed"))
+    if crowded.isEmpty():
+        return _verified_directly(hits, wanted, tolerance)
+    ordinary = (salted_join(rows, crowded, ["seed"], "left_anti") for rows in (hits, wanted))
+    in_crowds = (salted_join(rows, crowded, ["seed"], "left_semi") for rows in (hits, wanted))
+    return _verified_directly(*ordinary, tolerance).union(_verified_by_heavy_seeds(*in_crowds, tolerance))
+
+
+def _verified_directly(hits: DataFrame, wanted: DataFrame, tolerance: Tolerance) -> DataFrame:
+    compared = _with_substitutions(salted_join(hits, wanted, ["seed"]), tolerance)
+    return compared.where(F.col("substitutions") <= tolerance.substitutions).select(*_VERIFIED)
+
+
+def _verified_by_heavy_seeds(hits: DataFrame, wanted: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Each different stretch of words is looked up once, however many documents have it."""
+    heavy = stage(_item_heavy_seeds(wanted, tolerance))
+    bloom = share(hits.sparkSession, _bloom_filter(heavy))
+
+    def likely_seeds(stretches: pa.ListArray) -> Columns:
+        return _heavy_seeds(tolerance, stretches, bloom.value)
+
+    seeded = with_computed(_stretches(hits, "around", tolerance), F.col("around"), likely_seeds, _HEAVY_SCHEMA)
+    likely = stage(seeded.where(F.size("heavy_seeds") > 0))
+    asked = likely.select("around", "heavy_seeds").distinct().select("around", F.explode("heavy_seeds").alias("seed"))
+    replaced = F.size(F.array_remove(F.zip_with("around", "expected", lambda found, word: found != word), False))
+    matches = salted_join(asked, heavy, ["seed"]).groupBy("around", "item_id")
+    return salted_join(likely, matches.agg(F.min(replaced).alias("substitutions")), ["around"]).select(*_VERIFIED)
+
+
+def _item_heavy_seeds(wanted: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """``(seed, item_id, expected)``, once for each heavy seed: the least item that has it, and its stretch there."""
+    needed = F.least(F.size(F.array_remove("expected", _NO_WORD)), F.lit(tolerance.window))
+    stretches = _stretches(wanted.withColumn("needed", needed), "expected", tolerance)
+    whole = stretches.where(F.size("expected") == F.col("needed"))
+    distinct = whole.groupBy("expected").agg(F.min("item_id").alias("item_id"))
+    seeded = with_computed(distinct, F.col("expected"), partial(_heavy_seeds, tolerance), _HEAVY_SCHEMA)
+    first = F.min(F.struct(F.col("item_id").isNull(), "item_id", "expected")).alias("first")
+    by_seed = seeded.withColumn("seed", F.explode("heavy_seeds")).groupBy("seed").agg(first)
+    return by_seed.select("seed", "first.item_id", "first.expected")
+
+
+def _stretches(seeds: DataFrame, words: str, tolerance: Tolerance) -> DataFrame:
+    """A row for each stretch of the column ``words`` that lies within its text."""
+    slices = F.array(*(F.slice(words, start + 1, length) for start, length in tolerance.stretches))
+    return seeds.withColumn(words, F.explode(slices)).where(~F.array_contains(words, _NO_WORD))
+
+
+def _heavy_seeds(tolerance: Tolerance, stretches: pa.ListArray, bloom: np.ndarray | None = None) -> Columns:
+    """A window has a seed for each choice of words to ignore. A shorter stretch has one, of all its words."""
+    places = np.arange(tolerance.window)
+    present = places < pc.list_value_length(stretches).to_numpy()[:, None]
+    words = np.full(present.shape, _NO_WORD, np.int32)
+    words[present] = stretches.flatten().to_numpy()
+    terms, is_window = mix((places << 32) + words), present[:, -1:]
+    ignored = np.array(list(combinations(places, tolerance.substitutions)), np.intp)
+    seeds = terms.sum(axis=1, keepdims=True) - terms[:, ignored].sum(axis=2) * is_window
+    owners, choices = np.nonzero(is_window | (np.arange(len(ignored)) == 0))
+    owners, seeds = _filtered(owners, mix(seeds[owners, choices]), bloom)
+    return {"heavy_seeds": list_array(owners, len(stretches), seeds.view(np.int64))}
+
+
 def _item_seeds(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
     """``(seed, expected, item_id)``, once for each seed and the words around it."""
 
@@ -135,11 +214,7 @@ def _seeds(texts: Texts, tolerance: Tolerance, bloom: np.ndarray | None = None)
             seeds *= GOLDEN
             seeds += hashes[at : at + len(seeds)]
         firsts = words.window_starts(len(mask))
-        seeds = mix(seeds[firsts])
-        for shift in PROBE_SHIFTS if bloom is not None else ():
-            bits = seeds >> shift & 64 * len(bloom) - 1
-            passed = np.flatnonzero(bloom[(bits >> 6).view(np.int64)] >> (bits & 63) & 1)
-            firsts, seeds = firsts[passed], seeds[passed]
+        firsts, seeds = _filtered(firsts, mix(seeds[firsts]), bloom)
         found.append((seeds, firsts, firsts + len(mask) - 1))
     seeds, firsts, lasts = map(np.concatenate, zip(*found))
 
@@ -152,6 +227,15 @@ def _seeds(texts: Texts, tolerance: Tolerance, bloom: np.ndarray | None = None)
     return owners, {"seed": seeds.view(np.int64), "around": around, "start": starts, "end": ends}
 
 
+def _filtered(places: np.ndarray, seeds: np.ndarray, bloom: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """The ``places`` and ``seeds`` that ``bloom`` lets through; all of them if there is none."""
+    for shift in PROBE_SHIFTS if bloom is not None else ():
+        bits = seeds >> shift & 64 * len(bloom) - 1
+        passed = np.flatnonzero(bloom[(bits >> 6).view(np.int64)] >> (bits & 63) & 1)
+        places, seeds = places[passed], seeds[passed]
+    return places, seeds
+
+
 def _bloom_filter(seeds: DataFrame) -> np.ndarray:
     least, most = FILTER_BITS
     size = min(max(1 << (64 * seeds.count()).bit_length(), least), most)
@@ -173,13 +257,13 @@ def _with_substitutions(hits: DataFrame, tolerance: Tolerance) -> DataFrame:
     def as_bits(conditions: list[Column]) -> Column:
         return reduce(add, (F.shiftleft(condition.cast("bigint"), at) for at, condition in enumerate(conditions)))
 
-    compared = hits.withColumns(
-        {
-            "differing": as_bits([found[at] != expected[at] for at in places]),
-            "in_text": as_bits([found[at] != _NO_WORD for at in places]),
-            "in_item": as_bits([expected[at] != _NO_WORD for at in places]),
-        }
+    comparison = F.struct(
+        as_bits([found[at] != expected[at] for at in places]).alias("differing"),
+        as_bits([found[at] != _NO_WORD for at in places]).alias("in_text"),
+        as_bits([expected[at] != _NO_WORD for at in places]).alias("in_item"),
     )
+    # A generator keeps a later filter from repeating the comparison for each window, which is too much to compile.
+    compared = hits.select("*", F.inline(F.array(comparison)))
     differing, in_item = F.col("differing"), F.col("in_item")
     in_both = in_item.bitwiseAND(F.col("in_text"))
     windows = [(2**tolerance.window - 1) << shift for shift in range(tolerance.lead + 1)]

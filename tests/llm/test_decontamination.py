@@ -39,9 +39,10 @@ def test_masks_that_could_miss_an_overlap_are_refused():
         Tolerance(masks=("1111111", "1110100111"))
 
 
-@pytest.mark.parametrize("filter_bits", [decontamination.FILTER_BITS, (64, 64)])
-def test_exactly_the_overlaps_within_tolerance_are_found_even_if_the_filter_is_full(cramped, monkeypatch, filter_bits):
-    monkeypatch.setattr(decontamination, "FILTER_BITS", filter_bits)
+@pytest.mark.parametrize("limits", [{}, {"FILTER_BITS": (64, 64)}, {"CROWDED_CONTEXTS": 0}])
+def test_exactly_the_overlaps_within_tolerance_are_found_despite_a_full_filter_or_crowds(cramped, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(decontamination, name, limit)
     chance, items, rows = random.Random(1), [(size, prose(("item", size), size)) for size in (6, 7, 12, 13, 14, 30)], []
     for doc in range(400):
         words = chance.choice(items)[1].split()[chance.choice([0, 0, 1, 15]) :]
@@ -54,6 +55,17 @@ def test_exactly_the_overlaps_within_tolerance_are_found_even_if_the_filter_is_f
     assert_rows(found.select("doc_id", "item_id"), expected)
 
 
+def test_a_template_of_many_items_does_not_pair_them_with_every_document_that_has_it(spark):
+    template, opening = prose("template", 11), prose("opening", 7)
+    items = [(item, template + "".join(f" item{item}word{at}" for at in range(15))) for item in range(1, 401)]
+    items += [(item, f"{opening} item{item}") for item in range(401, 801)] + [(None, f"{template} no id")]
+    rows = [(doc, f"{template} {prose(-doc, 20)}") for doc in range(100)]
+    rows += [(100, f"{opening} {prose('clean', 20)}"), (101, f"so {opening} item777"), (102, items[76][1])]
+    found = find_overlaps(documents(spark, rows), frame(spark, ITEMS, items))
+    expected = [(doc, 1, 2) for doc in (*range(100), 102)] + [(101, 777, 0), (102, 77, 0)]
+    assert_rows(found.select("doc_id", "item_id", "substitutions"), expected)
+
+
 def test_odd_rows_and_items(spark):
     item = prose("item", 20)
     disguised = f"🎞 {item.upper().replace(' ', ',  ')}"
