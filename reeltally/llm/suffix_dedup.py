@@ -6,8 +6,9 @@ that length, so equal windows have equal anchors, and neighbouring windows mostl
 
 1. Anchors alone are shuffled, to learn which of them several documents have. No other window can repeat.
 2. Each run of windows with one such anchor is sent to its shard as an *excerpt* of the text.
-3. A shard sorts the suffixes of its distinct excerpts by induced sorting. Neighbours whose common prefix is a
-   whole window form a group, and that window is removed from all but the group's first document.
+3. A shard collapses equal excerpts, and sorts the suffixes of those that still share an anchor by induced sorting.
+   Neighbours whose common prefix is a whole window form a group, and that window is removed from all but the
+   group's first document.
 
 The windows of an anchor that very many documents have are dealt one by one, by their own hash. Equal anchors and
 equal excerpts are combined before every shuffle.
@@ -63,7 +64,7 @@ def remove_repeated_strings(
     shared = stage(anchors.run(rows, shards).groupBy(*IDENTITY).agg(F.collect_set("tag").alias("tags")))
 
     emit = partial(_emit_excerpts, window_bytes, _hot_tags(shared, hot_anchor_texts))
-    excerpt = f"{SPANS_SCHEMA}, slot smallint, excerpt binary"
+    excerpt = f"{SPANS_SCHEMA}, tag int, excerpt binary"
     excerpts = Exchange(excerpt, emit, _combine_excerpts, partial(_repeats, window_bytes), SPANS_SCHEMA)
     spans = excerpts.run(rows.join(shared, IDENTITY).sortWithinPartitions(*IDENTITY), shards)
     # This join and the one above need the same rows in the same partitions, so the texts are shuffled once.
@@ -130,7 +131,7 @@ def _emit_excerpts(window: int, hot: np.ndarray, texts: Texts, rows: pa.RecordBa
     excerpts = pa.array(cut, pa.large_binary(), size=len(starts))
     routes[is_hot] = string_hashes(excerpts.filter(is_hot))
     place = {"start": starts - texts.offsets[owners], "length": ends - starts}
-    return {**identities(rows, owners), **place, "route": routes, "slot": routes >> 52, "excerpt": excerpts}
+    return {**identities(rows, owners), **place, "route": routes, "tag": _tags(routes), "excerpt": excerpts}
 
 
 def _combine_excerpts(entries: pa.RecordBatch) -> Columns:
@@ -144,18 +145,20 @@ def _combine_excerpts(entries: pa.RecordBatch) -> Columns:
 def _repeats(window: int, entries: pa.RecordBatch) -> Columns:
     """The spans to remove from a shard's excerpts.
 
-    Equal windows have equal slots, so a shard can be searched a few slots at a time.
+    Equal windows have equal tags. A shard can thus be searched a few tags at a time, and an excerpt that is alone
+    with its tag has no window in common with any other.
     """
     coded, ranks = entries["excerpt"].dictionary_encode(), entries["rank"].to_numpy()
     ids, sizes = coded.indices.to_numpy(), pc.binary_length(coded.dictionary).to_numpy()
-    first_ranks, slots = np.full(len(sizes), LAST_RANK), np.empty(len(sizes), np.int16)
+    first_ranks, tags = np.full(len(sizes), LAST_RANK), np.empty(len(sizes), np.int32)
     np.minimum.at(first_ranks, ids, ranks)
-    slots[ids] = entries["slot"].to_numpy()
+    tags[ids] = entries["tag"].to_numpy()
 
-    by_slot, found = np.argsort(slots, kind="stable"), []
-    bounds = arrays.run_offsets(slots[by_slot])
-    for batch in arrays.batches(arrays.offsets_of(sizes[by_slot])[bounds], SUFFIX_ARRAY_BYTES):
-        members = by_slot[bounds[batch.start] : bounds[batch.stop]]
+    by_tag = np.argsort(tags, kind="stable")
+    by_tag = by_tag[arrays.is_repeated(tags)[by_tag]]
+    bounds, found = arrays.run_offsets(tags[by_tag]), [(by_tag[:0],) * 3]
+    for batch in arrays.batches(arrays.offsets_of(sizes[by_tag])[bounds], SUFFIX_ARRAY_BYTES):
+        members = by_tag[bounds[batch.start] : bounds[batch.stop]]
         owners, starts, ends = _repeated_windows(window, Texts.of(coded.dictionary.take(members)), first_ranks[members])
         found.append((members[owners], starts, ends))
     owners, starts, ends = arrays.merge_spans(*map(np.concatenate, zip(*found)))
