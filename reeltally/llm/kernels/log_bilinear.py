@@ -3,16 +3,15 @@
 The vectors of the last few tokens, each multiplied by the matrix of its position, add up to a prediction. An
 outcome's score is the product of its vector with that prediction, plus its bias and its log frequency. Outcomes
 are tokens and classes of consecutive tokens. A token's probability is that of its class times its own within the
-class, so normalizing exactly takes two small softmaxes instead of one over the whole vocabulary.
+class, so normalizing exactly takes two small softmaxes instead of one over the whole vocabulary. They are smallest
+on average if the square roots of each class's shares add up to one, which gives frequent tokens small classes.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 
-from reeltally.llm.kernels.arrays import offsets_of, owners_of
+from reeltally.llm.kernels.arrays import offsets_of, owners_of, run_offsets
 
 # The token that ends each text, and that stands in for the context before its start.
 END = 0
@@ -32,9 +31,10 @@ class LogBilinear:
 
     def __init__(self, counts: np.ndarray, dimensions: int, context: int, state: np.ndarray | None = None):
         self.counts, self.dimensions, self.context = counts, dimensions, context
-        self.class_size = math.isqrt(len(counts) - 1) + 1
         shares = counts / counts.sum()
-        class_shares = np.add.reduceat(shares, np.arange(0, len(counts), self.class_size))
+        self._class_of = np.append(0, np.cumsum(np.sqrt(shares[:-1]))).astype(np.int32)
+        self._class_offsets = run_offsets(self._class_of)
+        class_shares = np.bincount(self._class_of, shares)
         self._cumulative = np.cumsum(shares)[:-1]
         self._log_shares = np.log(np.concatenate((shares, class_shares))).astype(np.float32)
         self._shapes = [(len(counts), dimensions), (context * dimensions, dimensions)]
@@ -98,12 +98,13 @@ class LogBilinear:
         outcomes = outcomes.copy()
         outcomes[:, -1] += self._log_shares
         tokens, classes = np.split(outcomes, [len(self.counts)])
-        class_of, member_of = np.divmod(targets, self.class_size)
+        class_of = self._class_of[targets]
+        member_of = targets - self._class_offsets[class_of]
         order = np.argsort(class_of.astype(np.uint16), kind="stable")
         bounds = offsets_of(np.bincount(class_of)).tolist()
         result = np.empty(len(targets))
         for number, (start, end) in enumerate(zip(bounds, bounds[1:])):
-            members = tokens[number * self.class_size : (number + 1) * self.class_size]
+            members = tokens[self._class_offsets[number] : self._class_offsets[number + 1]]
             for first in range(start, end, SCORING_BATCH):
                 batch = order[first : min(first + SCORING_BATCH, end)]
                 history = inputs.take(contexts.take(batch, axis=0), axis=0).reshape(len(batch), -1)
@@ -113,7 +114,7 @@ class LogBilinear:
         return result
 
     def _class_row(self, tokens: np.ndarray) -> np.ndarray:
-        return len(self.counts) + tokens // self.class_size
+        return len(self.counts) + self._class_of[tokens]
 
     def _layers(self, state: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """Views of each matrix, with the squared slopes of its rows so far, by which AdaGrad divides the steps."""

@@ -143,12 +143,13 @@ def test_gradients_are_those_of_the_contrastive_likelihood():
     contexts, targets = network.examples(random.integers(1, 11, 6), np.array([0, 4, 6]))
     noise = random.integers(0, 11, (2, NOISE_SAMPLES))
     inputs, positions, outcomes = matrices = [values.astype(float) for values, _ in network._layers(network.state)]
+    classes = 11 + np.array([0, 0, 0, 1, 1, 1, 2, 2, 2, 2, 3])
 
     def likelihood() -> float:
         total = 0.0
         for at, (context, target) in enumerate(zip(contexts, targets)):
             odds = np.exp(outcomes @ np.append(inputs[context].ravel() @ positions, 1)) / NOISE_SAMPLES
-            for true, false in ((target, noise[at // 4]), (11 + target // 4, 11 + noise[at // 4] // 4)):
+            for true, false in ((target, noise[at // 4]), (classes[target], classes[noise[at // 4]])):
                 total += np.log(odds[true] / (1 + odds[true])) - np.log1p(odds[false]).sum()
         return total
 
