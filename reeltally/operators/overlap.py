@@ -1,8 +1,12 @@
 """Exact search for pairs of sets that share many members, such as movies that share users.
 
-Joining memberships to themselves would pair up all sets of each member, and one account that reviewed
-every movie would make that quadratic. This module uses prefix filtering instead (Wang, Li and Feng,
-"Can We Beat the Prefix Filtering?", 2012):
+Nearly all pairs of sets that meet in a member do so by chance. ``reeltally.operators.meetings`` counts the meetings
+in *ordinary* members, those in a bounded number of sets, so its work grows in step with the memberships.
+
+One account that reviewed every movie would make that quadratic, so such *prolific* members are left out there. A set
+with only a few of them must share ordinary members too, and has the prolific ones looked up for the pairs that come
+close. Pairs of two *crowded* sets, which have more, are found by prefix filtering (Wang, Li and Feng, "Can We Beat
+the Prefix Filtering?", 2012), as are all pairs if the rows cannot be packed:
 
 1. A member's *degree* is the number of sets it is in. Each set *holds back* its members of highest degree,
    but fewer than it needs to share. Two sets that share enough must then also share some other members.
@@ -24,12 +28,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.operators.skew import HotKeys, salted_join
+from reeltally.operators.meetings import can_pack, frequent_meetings
+from reeltally.operators.skew import HotKeys, matching, salted_join
 from reeltally.sources.scratch import stage
 
 # A member's sets are dealt into tiles of about this many, and one join key covers two tiles.
 TILE_SIZE = 1024
 MEETINGS_PER_TASK = 250_000
+# A member is prolific if its sets fill more than this many tiles.
+ORDINARY_TILES = 4
 # Up to this many members get a bit, if they are in more than this many sets.
 BUSIEST_MEMBERS, BUSY_DEGREE = 512, 256
 # Members of one degree are put in this many grades by their hash, so that a set can hold back some of them.
@@ -75,6 +82,25 @@ def overlapping_sets(memberships: DataFrame, threshold: Threshold) -> DataFrame:
 
     Which of the two sets comes first is not specified.
     """
+    memberships = stage(memberships.drop("value"))
+    if not can_pack(memberships):
+        return _filtered_sets(memberships, threshold)
+    sizes = _sizes(memberships)
+    met, looked_up, crowded = _close_pairs(memberships, sizes, threshold)
+    if looked_up is not None:
+        met = met.union(looked_up.select(*_PAIR, F.lit(1)))
+    counted = stage(met.groupBy(*_PAIR).agg(F.sum("found").alias("shared")))
+    pairs = (
+        salted_join(counted, _as_other(sizes, "item", "size"), ["other_item"])
+        .join(sizes, "item")
+        .where(F.col("shared") >= threshold.of_pair(F.col("size"), F.col("other_size")))
+        .select(*_PAIR, "size", "other_size", "shared")
+    )
+    return pairs if crowded is None else pairs.union(_filtered_sets(crowded, threshold))
+
+
+def _filtered_sets(memberships: DataFrame, threshold: Threshold) -> DataFrame:
+    """``overlapping_sets`` by prefix filtering."""
     entries = _entries(memberships, threshold)
     candidates = _candidates(_proposals(entries, threshold), "size", "other_size")
     pair = [*_PAIR, "size", "other_size"]
@@ -90,8 +116,8 @@ def overlapping_sets(memberships: DataFrame, threshold: Threshold) -> DataFrame:
 
 
 def count_proposals(memberships: DataFrame, threshold: Threshold) -> int:
-    """How many rows ``overlapping_sets`` would group by pair, which is what its cost depends on."""
-    return _proposals(_entries(memberships, threshold), threshold).count()
+    """How many rows prefix filtering would group by pair, which is what its cost depends on."""
+    return _proposals(_entries(stage(memberships), threshold), threshold).count()
 
 
 def shared_members(memberships: DataFrame, min_shared: int) -> DataFrame:
@@ -104,7 +130,17 @@ def shared_members(memberships: DataFrame, min_shared: int) -> DataFrame:
     - ``settled`` marks, among the sets of one member, some whose pairs with each other are of no interest.
       They do not propose each other, and their pairs may be missing or incomplete.
     """
-    threshold = Threshold(min_shared)
+    memberships, threshold = stage(memberships), Threshold(min_shared)
+    if "value" not in memberships.columns or not can_pack(memberships):
+        return _filtered_members(memberships, threshold)
+    met, looked_up, crowded = _close_pairs(memberships, _sizes(memberships), threshold)
+    if looked_up is not None:
+        met = met.unionByName(looked_up)
+    return met if crowded is None else met.unionByName(_filtered_members(crowded, threshold))
+
+
+def _filtered_members(memberships: DataFrame, threshold: Threshold) -> DataFrame:
+    """``shared_members`` by prefix filtering."""
     entries = _entries(memberships, threshold)
     proposals = _proposals(entries, threshold)
     candidates = _candidates(proposals)
@@ -114,6 +150,41 @@ def shared_members(memberships: DataFrame, min_shared: int) -> DataFrame:
     return proposed.select(*columns).union(looked_up.select(*columns))
 
 
+def _sizes(memberships: DataFrame) -> DataFrame:
+    return stage(memberships.groupBy("item").agg(F.count("*").alias("size")))
+
+
+def _close_pairs(
+    memberships: DataFrame, sizes: DataFrame, threshold: Threshold
+) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
+    """The ordinary meetings of close pairs, the prolific members they share, and the memberships of crowded sets.
+
+    The first two leave out the pairs of two crowded sets. The last two are None if there are no such members or sets.
+    """
+    degree, most = F.col("degree"), ORDINARY_TILES * TILE_SIZE
+    members = stage(memberships.groupBy("member").agg(F.count("*").alias("degree")).where(degree > 1))
+    n_prolific, n_meetings = members.agg(
+        F.count_if(degree > most), F.sum(F.when(degree <= most, F.expr("degree * (degree - 1) DIV 2")))
+    ).first()
+    room = min(n_prolific, max(threshold.min_shared, 0) * 2 // 3)
+    limits = n_meetings or 0, threshold.min_shared, threshold.min_percent, room
+    if not n_prolific:
+        return frequent_meetings(memberships, sizes, *limits), None, None
+
+    names = members.where(degree > most).select("member")
+    prolific = stage(matching(memberships, names))
+    met = stage(frequent_meetings(matching(memberships, names, "left_anti"), sizes, *limits))
+    crowded_sets = stage(prolific.groupBy("item").count().where(F.col("count") > room).select("item"))
+    crowded = None
+    if not crowded_sets.isEmpty():
+        crowded = stage(matching(memberships, crowded_sets))
+        sides = {"item": "other_item", "other_item": "item", "value": "other_value", "other_value": "value"}
+        turned = matching(met, crowded_sets).select(*(F.col(sides.get(name, name)).alias(name) for name in met.columns))
+        met = stage(matching(met.union(turned), crowded_sets, "left_anti"))
+    asked = salted_join(met.select(*_PAIR).distinct(), prolific, ["item"])
+    return met, asked.join(_as_other(prolific, "item", "value"), ["other_item", "member"]), crowded
+
+
 def _as_other(rows: DataFrame, *names: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"other_{name}" for name in names})
 
@@ -127,9 +198,9 @@ def _is_held_back() -> Column:
 
 
 def _entries(memberships: DataFrame, threshold: Threshold) -> DataFrame:
-    """The memberships that can be shared at all, each with the figures of its member and of its set."""
+    """The staged ``memberships`` that can be shared at all, each with the figures of its member and of its set."""
     absent = {name: F.lit(False) for name in ("value", "settled") if name not in memberships.columns}
-    memberships = stage(memberships).withColumns(absent)
+    memberships = memberships.withColumns(absent)
     members = stage(memberships.groupBy("member").agg(*_member_figures()))
     grades, n_busy = _graded(members)
     graded = HotKeys(members, ["member"], "degree").attach(memberships, grades)

@@ -21,6 +21,9 @@ BROADCAST_KEYS = 250_000
 # the ordinary way and cannot have more than one part in MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 100_000
 
+# Rows for one task where each becomes many after the shuffle, so that their size in it says too little.
+ROWS_PER_TASK = 500_000
+
 
 class HotKeys:
     """The values of ``keys`` that have too many of ``rows`` for one task, found in one aggregating pass.
@@ -117,6 +120,23 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return HotKeys(rows, keys).join(rows, table, how)
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``salted_join`` with a ``table`` of short rows. It is counted, and broadcast instead if they are few."""
+    if table.count() <= _broadcast_keys(table.sparkSession):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
+
+
+def matching(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """A semi or anti ``look_up`` on all columns of ``ids``, which keeps the columns of ``rows`` in their order."""
+    return look_up(rows, ids, ids.columns, how).select(*rows.columns)
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """Count ``rows`` and give a number of tasks that uses all cores and keeps each task's share bounded."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // ROWS_PER_TASK + 1)
+
+
 def with_group_figures(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add numeric ``aggregates`` over each row's group, as a window would, without gathering the group.
 
