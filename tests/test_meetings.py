@@ -47,3 +47,7 @@ def test_pairs_are_exact_across_blocks_large_sets_and_prolific_members(spark, mo
 
 def test_similar_movies_shuffle_no_row_per_chance_meeting(spark, by_chance):
     assert shuffled_bytes(spark, lambda: audiences.similar_movies_by_rating(by_chance)) < 2 * MEETINGS
+
+
+def test_also_reviewed_shuffles_no_row_per_chance_meeting(spark, by_chance):
+    assert shuffled_bytes(spark, lambda: audiences.also_reviewed(by_chance)) < MEETINGS
