@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.analytics.audiences import audience_links
 from reeltally.functions.dates import days_loaded_before
 from reeltally.operators.ordering import top_per_group, with_places
 from reeltally.operators.overlap import Threshold
-from reeltally.operators.skew import HotKeys, salted_join
+from reeltally.operators.skew import HotKeys, salted_join, tasks_for
 from reeltally.sources.scratch import frees_its_stages, stage
 
 CUTOFF = date(2024, 7, 1)
@@ -27,6 +27,8 @@ FRESH_WEIGHT = 10_000
 # Two movies are neighbors if over this many users, and this share of the larger audience, reviewed both.
 NEIGHBOR_SHARED_ABOVE = 6
 NEIGHBOR_PERCENT = 10
+# A movie with more neighbors has several lists of them.
+NEIGHBORS_PER_LIST = 1000
 
 # A fresh review, of a movie whose whole audience has just gone on to a neighbor, is worth this share of all demand.
 FULL_PULL = 0.2
@@ -71,9 +73,8 @@ def _scored(condition: Column, score: Column) -> Column:
     return F.collect_list(F.when(condition, F.struct((-score).cast("double").alias("order"), "movie_id")))
 
 
-def _best_unseen(candidates: DataFrame, seen: DataFrame, score: Column, limit: int) -> DataFrame:
-    unseen = candidates.join(seen, ["user_id", "movie_id"], "left_anti").withColumn("score", score)
-    best = top_per_group(unseen, ["user_id"], [F.desc("score"), "movie_id"], limit)
+def _best_unseen(unseen: DataFrame, score: Column, limit: int) -> DataFrame:
+    best = top_per_group(unseen.withColumn("score", score), ["user_id"], [F.desc("score"), "movie_id"], limit)
     return best.select("user_id", F.lit(UNSEEN).alias("kind"), "score", "movie_id")
 
 
@@ -81,20 +82,36 @@ def _near_own_movies(seen: DataFrame, hot_movies: HotKeys, chart: DataFrame, lim
     """Of all unseen neighbors of each user's movies, those that score the most.
 
     A neighbor is pulled by the share of the movie's audience that it has, and by how fresh its own reviews are.
+    A movie's neighbors reach each of its users in lists, and become rows only in the task that ranks them.
     """
     links = audience_links(seen, Threshold(NEIGHBOR_SHARED_ABOVE + 1, NEIGHBOR_PERCENT)).join(
         chart.select(F.col("movie_id").alias("other_movie_id"), "demand"), "other_movie_id"
     )
     pull = F.col("shared_users") / F.col("audience") * F.col("demand") / F.col("other_audience")
-    neighbors = stage(links.select("movie_id", "other_movie_id", "demand", F.ceil(pull).alias("pull")))
+    neighbor = F.struct(F.col("other_movie_id").alias("movie_id"), "demand", F.ceil(pull).alias("pull"))
+    position = F.row_number().over(Window.partitionBy("movie_id").orderBy("other_movie_id"))
+    lists = stage(
+        links.withColumn("list", F.ceil(position / NEIGHBORS_PER_LIST))
+        .groupBy("movie_id", "list")
+        .agg(F.collect_list(neighbor).alias("neighbors"))
+    )
+    hot_users = HotKeys(seen, ["user_id"])
+    # A movie is listed among its own neighbors without a pull, which marks it as seen.
+    itself = F.array(F.struct("movie_id", *(F.lit(None).cast("bigint").alias(name) for name in ("demand", "pull"))))
     pulled = (
-        hot_movies.join(seen, neighbors)
-        .groupBy("user_id", F.col("other_movie_id").alias("movie_id"), "demand")
-        .agg(F.sum(F.col("weight") * F.col("pull")).alias("pull"))
+        hot_users.deal(hot_movies.join(seen, lists.drop("list"), "left"))
+        .repartition(tasks_for(seen), *hot_users.part_keys)
+        .select("user_id", "weight", F.inline(F.coalesce(F.concat(itself, "neighbors"), itself)))
+        .groupBy("user_id", "movie_id")
+        .agg(
+            F.max("demand").alias("demand"),
+            F.sum(F.col("weight") * F.col("pull")).alias("pull"),
+            F.bool_or(F.col("pull").isNull()).alias(SEEN),
+        )
     )
     all_demand = chart.agg(F.sum("demand")).first()[0] or 0
     score = F.col("demand") + F.col("pull") * (FULL_PULL * all_demand / FRESH_WEIGHT**2)
-    return _best_unseen(pulled, seen, score, limit)
+    return _best_unseen(pulled.where(~F.col(SEEN)), score, limit)
 
 
 def _chart_exceptions(seen: DataFrame, hot_movies: HotKeys, chart: DataFrame, limit: int) -> DataFrame:
@@ -109,5 +126,5 @@ def _chart_exceptions(seen: DataFrame, hot_movies: HotKeys, chart: DataFrame, li
     turned_pages = (
         charted.groupBy("user_id", (F.col("page") + 1).alias("page")).count().where(F.col("count") > limit)
     )
-    further_down = salted_join(stage(turned_pages), chart, ["page"])
-    return crossed_out.union(_best_unseen(further_down, seen, F.col("demand"), limit))
+    further_down = salted_join(stage(turned_pages), chart, ["page"]).join(seen, ["user_id", "movie_id"], "left_anti")
+    return crossed_out.union(_best_unseen(further_down, F.col("demand"), limit))

@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from reeltally.analytics import audiences
+from reeltally.models.recommend import recommend_movies
 from reeltally.operators import meetings, overlap
 from tests.builders import frame
 from tests.comparison import assert_rows, rows_of
@@ -51,3 +52,8 @@ def test_similar_movies_shuffle_no_row_per_chance_meeting(spark, by_chance):
 
 def test_also_reviewed_shuffles_no_row_per_chance_meeting(spark, by_chance):
     assert shuffled_bytes(spark, lambda: audiences.also_reviewed(by_chance)) < MEETINGS
+
+
+def test_recommendations_shuffle_no_row_per_chance_meeting(spark):
+    reviews = random_reviews(spark, USERS, EACH, 2000)
+    assert shuffled_bytes(spark, lambda: recommend_movies(reviews)) < 3 * MEETINGS
