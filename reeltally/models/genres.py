@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reeltally.models.tastes import genre_tastes
 from reeltally.operators.catalog import movie_genres
 from reeltally.operators.ordering import top_per_group, with_places
-from reeltally.operators.skew import HotKeys, salted_join
+from reeltally.operators.skew import HotKeys, look_up, tasks_for
 from reeltally.operators.totals import audiences
 from reeltally.sources.scratch import frees_its_stages, stage
 
@@ -43,41 +43,67 @@ def infer_genres(movies: DataFrame, reviews: DataFrame, audience_above: int = 10
         .join(genres.groupBy("movie_id").agg(F.count("*").alias("n_genres")), "movie_id", "left")
         .withColumn("has_genres", F.col("n_genres").isNotNull())
     )
-    frequencies = stage(_genre_frequencies(genres, tastes))
+    frequencies = stage(with_places(_genre_frequencies(genres, tastes).orderBy(F.desc("titles"), "genre")))
+    places = frequencies.select("genre", "place")
+    own_places = look_up(genres, places, ["genre"]).groupBy("movie_id").agg(F.collect_list("place").alias("own"))
     tallies = stage(
-        _ballots(hot_movies.attach(viewers, targets), tastes)
-        .union(_blank_ballots(targets, frequencies))
-        .groupBy(*_TARGET, "genre")
+        _ballots(viewers, hot_movies, targets, tastes, places)
+        .union(_blank_ballots(targets))
+        .groupBy(*_TARGET, "place")
         .agg(F.sum("votes").alias("votes"), F.sum("own_votes").alias("own_votes"))
-        .join(genres.withColumn("own", F.lit(1)), ["movie_id", "genre"], "left")
-        .fillna({"own": 0})
+        .where(F.col("place") <= max(places.count(), 1))
+        .join(own_places, "movie_id", "left")
+        .withColumn("own", F.zeroifnull(F.array_contains("own", F.col("place")).cast("int")))
     )
 
     own = F.col("own")
     other_views = F.greatest(F.col("views") - own * F.col("audience"), F.lit(1))
     score = (F.col("votes") - own * F.col("own_votes")) / F.pow(other_views, FREQUENCY_DISCOUNT)
     preference = [score.desc(), (F.col("titles") - own).desc(), "genre"]
-    best = top_per_group(salted_join(tallies, frequencies, ["genre"], "left"), ["movie_id"], preference, 1)
+    best = top_per_group(look_up(tallies, frequencies, ["place"], "left"), ["movie_id"], preference, 1)
     return best.select("movie_id", "has_genres", F.col("genre").alias("predicted_genre"))
 
 
-def _ballots(voters: DataFrame, tastes: DataFrame) -> DataFrame:
-    """Per movie, user and genre the user's ``votes``, of which ``own_votes`` stem from the movie if it has it."""
+def _ballots(
+    viewers: DataFrame, hot_movies: HotKeys, targets: DataFrame, tastes: DataFrame, places: DataFrame
+) -> DataFrame:
+    """Per movie, user and genre the user's ``votes``, of which ``own_votes`` stem from the movie if it has it.
+
+    A user's taste reaches each of their movies as one list, with one number for each genre's ``place`` and count.
+    It becomes a row per genre only in the task that adds up the movie's votes.
+    """
+    radix, tasks, hot_users = places.count() + 1, tasks_for(viewers), HotKeys(viewers, ["user_id"])
+    entry = F.col("movies") * radix + F.col("place")
+    packed = (
+        look_up(tastes, places, ["genre"])
+        .groupBy("user_id")
+        .agg(F.max("movie_count").alias("movie_count"), F.sort_array(F.collect_list(entry)).alias("taste"))
+    )
+    by_user = hot_users.deal(viewers).repartition(tasks, *hot_users.part_keys)
+    voters = by_user.join(hot_users.copy(packed), hot_users.part_keys).select(*packed.columns, "movie_id")
     other_movies = F.col("movie_count") - F.col("has_genres").cast("int")
     per_movie = F.floor(VOTE_UNITS / (other_movies + TASTE_DAMPING))
-    return salted_join(voters, tastes, ["user_id"]).select(
-        *_TARGET, "genre", (per_movie * F.col("movies")).alias("votes"), per_movie.alias("own_votes")
+    return (
+        hot_movies.deal(voters)
+        .repartition(tasks, *hot_movies.part_keys)
+        .join(hot_movies.copy(targets), hot_movies.part_keys)
+        .withColumn("entry", F.explode("taste"))
+        .select(
+            *_TARGET,
+            (F.col("entry") % radix).alias("place"),
+            (per_movie * F.expr(f"entry DIV {radix}")).alias("votes"),
+            per_movie.alias("own_votes"),
+        )
     )
 
 
-def _blank_ballots(targets: DataFrame, frequencies: DataFrame) -> DataFrame:
+def _blank_ballots(targets: DataFrame) -> DataFrame:
     """Ballots without votes for the genres that could be commonest among a movie's fellows, or for a null genre.
 
     Only a movie's own genres count less for it, so the winner is among the first one more than it has.
     """
-    ranked = with_places(frequencies.orderBy(F.desc("titles"), "genre")).select("place", "genre")
     wanted = targets.withColumn("place", F.explode(F.sequence(F.lit(1), F.zeroifnull("n_genres") + 1)))
-    return salted_join(wanted, ranked, ["place"], "left").select(*_TARGET, "genre", F.lit(0), F.lit(0))
+    return wanted.select(*_TARGET, "place", F.lit(0), F.lit(0))
 
 
 def _genre_frequencies(genres: DataFrame, tastes: DataFrame) -> DataFrame:

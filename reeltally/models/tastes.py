@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.operators.skew import HotKeys
+from reeltally.operators.skew import HotKeys, tasks_for
 
 
 def genre_tastes(viewers: DataFrame, genres: DataFrame, hot_movies: HotKeys) -> DataFrame:
@@ -13,10 +13,16 @@ def genre_tastes(viewers: DataFrame, genres: DataFrame, hot_movies: HotKeys) ->
 
     ``viewers`` are distinct ``(user_id, movie_id)`` and ``genres`` distinct ``(movie_id, genre)``.
     """
-    # A null genre that every movie with a genre has lets one join yield both counts.
-    any_genre = genres.select("movie_id", F.lit(None).cast("string").alias("genre")).distinct()
+    tasks, hot_users = tasks_for(viewers), HotKeys(viewers, ["user_id"])
+    # No genre holds the bar that the catalog separates them by, so a movie's genres can travel as one text.
+    listed = genres.groupBy("movie_id").agg(F.array_join(F.sort_array(F.collect_list("genre")), "|").alias("genres"))
+    by_movie = hot_movies.deal(viewers).repartition(tasks, *hot_movies.part_keys)
+    tagged = by_movie.join(hot_movies.copy(listed), hot_movies.part_keys).select("user_id", "movie_id", "genres")
+    # A null genre that every movie with a genre has lets one aggregation yield both counts.
     return (
-        hot_movies.join(viewers, genres.union(any_genre))
+        hot_users.deal(tagged)
+        .repartition(tasks, *hot_users.part_keys)
+        .select("user_id", F.explode(F.array_append(F.split("genres", r"\|"), F.lit(None))).alias("genre"))
         .groupBy("user_id", "genre")
         .agg(F.count("*").alias("movies"))
         .withColumn("movie_count", F.max("movies").over(Window.partitionBy("user_id")))
