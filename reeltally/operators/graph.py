@@ -2,55 +2,95 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from reeltally.operators.skew import HotKeys
-from reeltally.sources.scratch import stage
+from reeltally.sources.scratch import session_setting, stage
 
 # Losing an executor repeats at most this many iterations.
 ITERATIONS_PER_SAVE = 5
 
+# Session setting: the most edges in a block. A task holds the values of a block's movies and users, not its edges.
+BLOCK_EDGES_SETTING = "spark.reeltally.blockEdges"
+BLOCK_EDGES = 10_000_000
+
+_ALL_JOIN_KEYS_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
+
 
 class ReviewGraph:
     """Edges ``(user_id, movie_id, ...)`` over which per-movie and per-user values are passed back and forth.
 
-    The edges are stored once and their hot movies and users are found once. Within a plan Spark reuses the
-    edges' shuffles, so a step moves only values, and those are added up per task first. While the movies are
-    few enough to broadcast, the users' values need not move either.
+    Users are dealt into blocks with all their edges, one block per core until they grow too large. A step sends each
+    movie's values once to each block that has the movie and takes one subtotal back. The users' values never leave
+    their block. Only hot users are spread over all blocks; they are few, and their values are broadcast.
     """
 
     def __init__(self, edges: DataFrame):
+        spark = edges.sparkSession
         self.edges = stage(edges)
-        self._hot_movies = HotKeys(self.edges, ["movie_id"])
-        self._hot_users = HotKeys(self.edges, ["user_id"])
-        self._by_user = self._hot_users.deal(self.edges).repartition(*self._hot_users.part_keys)
+        block_edges = int(spark.conf.get(BLOCK_EDGES_SETTING, str(BLOCK_EDGES)))
+        self._blocks = max(spark.sparkContext.defaultParallelism, self.edges.count() // block_edges + 1)
+        hot_users = HotKeys(self.edges, ["user_id"])
+        # Both joins would add a filter of their own, and could then not share one shuffle of the edges.
+        ordinary, hot = hot_users.split(self.edges.where("user_id IS NOT NULL AND movie_id IS NOT NULL"))
+        ordinary, hot = self._with_block(ordinary, "user_id"), self._with_block(hot, "movie_id")
+        self._ordinary, self._hot = self._to_blocks(ordinary), self._to_blocks(hot) if hot_users else None
+        self._routes = stage(
+            ordinary.union(hot)
+            .groupBy("movie_id", F.expr("int(_block DIV 64) AS _word"))
+            .agg(F.expr("bit_or(shiftleft(1L, _block % 64)) AS _bits"))
+        )
 
     def to_users(self, per_movie: DataFrame, *aggregates: Column) -> DataFrame:
         """Aggregate, for each user, their edges joined with the values of the movies."""
-        if self._hot_movies.few_keys:
-            joined = self._hot_movies.attach(self._by_user, per_movie)
-        else:
-            joined = _hash_join(self._hot_movies.deal(self.edges), per_movie, self._hot_movies)
-        return joined.groupBy("user_id").agg(*aggregates)
-
-    def to_movies(self, per_user: DataFrame, *aggregates: Column) -> DataFrame:
-        """Aggregate, for each movie, its edges joined with the values of the users."""
-        return _hash_join(self._by_user, per_user, self._hot_users).groupBy("movie_id").agg(*aggregates)
+        edges = self._ordinary if self._hot is None else self._ordinary.union(self._hot)
+        return _join_in_blocks(edges, self._routed(per_movie), "movie_id").groupBy("user_id").agg(*aggregates)
 
     def iterate(
-        self, per_movie: DataFrame, user_step: Sequence[Column], movie_step: Sequence[Column], times: int
+        self,
+        per_movie: DataFrame,
+        user_step: Sequence[Column],
+        movie_step: Sequence[Column],
+        times: int,
+        finish: Callable[[DataFrame], DataFrame] = lambda per_movie: per_movie,
     ) -> DataFrame:
-        """The per-movie values after going to the users and back ``times`` times."""
-        for done in range(times):
-            if done and done % ITERATIONS_PER_SAVE == 0:
-                per_movie = stage(per_movie)
-            per_movie = self.to_movies(self.to_users(per_movie, *user_step), *movie_step)
-        return stage(per_movie)
-
-
-def _hash_join(dealt_edges: DataFrame, values: DataFrame, hot: HotKeys) -> DataFrame:
-    """While the ids are known to be few, hashing their values saves sorting the edges again in every step."""
-    copied = hot.copy(values)
-    return dealt_edges.join(copied.hint("shuffle_hash") if hot.few_keys else copied, hot.part_keys)
+        """The per-movie values after going to the users and back, and then through ``finish``, ``times`` times."""
+        with session_setting(self.edges.sparkSession, _ALL_JOIN_KEYS_SETTING, "false"):
+            for done in range(times):
+                # Hot users read the movies' values a second time, which would double the plan with each step.
+                if done and (self._hot is not None or done % ITERATIONS_PER_SAVE == 0):
+                    per_movie = stage(per_movie)
+                per_movie = finish(self._with_user_values(per_movie, user_step).groupBy("movie_id").agg(*movie_step))
+            return stage(per_movie)
+
+    def _with_user_values(self, per_movie: DataFrame, user_step: Sequence[Column]) -> DataFrame:
+        """The edges, each with what ``user_step`` makes of all the edges of its user."""
+        routed = self._routed(per_movie)
+        per_user = _join_in_blocks(self._ordinary, routed, "movie_id").groupBy("_block", "user_id").agg(*user_step)
+        joined = _join_in_blocks(self._ordinary, per_user, "user_id")
+        if self._hot is None:
+            return joined
+        per_hot_user = _join_in_blocks(self._hot, routed, "movie_id").groupBy("user_id").agg(*user_step)
+        return joined.unionByName(self._hot.join(F.broadcast(per_hot_user), "user_id"))
+
+    def _routed(self, per_movie: DataFrame) -> DataFrame:
+        """A copy of each movie's values in each block that has an edge to it."""
+        copies = per_movie.join(self._routes.hint("merge"), "movie_id").withColumn(
+            "_bit", F.explode(F.sequence(F.lit(0), F.lit(min(self._blocks, 64) - 1)))
+        )
+        wanted = copies.where("getbit(_bits, _bit) = 1")
+        return self._to_blocks(wanted.select(*per_movie.columns, F.expr("64 * _word + _bit AS _block")))
+
+    def _with_block(self, edges: DataFrame, key: str) -> DataFrame:
+        return edges.withColumn("_block", F.pmod(F.xxhash64(key), F.lit(self._blocks)).cast("int"))
+
+    def _to_blocks(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._blocks, "_block")
+
+
+def _join_in_blocks(edges: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """A block has no more values than edges, and hashing them saves sorting the edges again in every step."""
+    return edges.join(values.hint("shuffle_hash"), ["_block", key])

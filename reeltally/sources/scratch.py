@@ -60,7 +60,7 @@ def stage(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
-    with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+    with session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
         # Dictionaries of ids are slow to build, and make a table look small enough to broadcast when it is not.
         rows.write.option("parquet.enable.dictionary", "false").parquet(f"{folder}/rows")
     staged = spark.read.schema(read_as or rows.schema).parquet(f"{folder}/rows")
@@ -95,7 +95,8 @@ def frees_its_stages(compute: Callable[_Arguments, DataFrame]) -> Callable[_Argu
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting of the session another value for the block."""
     before = spark.conf.get(name)
     spark.conf.set(name, value)
     try:
