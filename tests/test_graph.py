@@ -15,3 +15,7 @@ def bytes_per_user(spark, score) -> float:
 
 def test_trust_weights_are_not_shuffled(spark):
     assert bytes_per_user(spark, scoring.trust_weighted_ratings) < 80
+
+
+def test_user_offsets_are_not_shuffled(spark):
+    assert bytes_per_user(spark, scoring.bias_adjusted_ratings) < 80
