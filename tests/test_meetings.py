@@ -57,3 +57,7 @@ def test_also_reviewed_shuffles_no_row_per_chance_meeting(spark, by_chance):
 def test_recommendations_shuffle_no_row_per_chance_meeting(spark):
     reviews = random_reviews(spark, USERS, EACH, 2000)
     assert shuffled_bytes(spark, lambda: recommend_movies(reviews)) < 3 * MEETINGS
+
+
+def test_audience_clusters_shuffle_no_row_per_chance_meeting(spark, by_chance):
+    assert shuffled_bytes(spark, lambda: audiences.audience_clusters(by_chance)) < MEETINGS
