@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.graph import ReviewGraph
-from reeltally.operators.skew import salted_join
 from reeltally.operators.totals import average_ratings, filter_top_rated, merge_totals, rating_totals, votes
 from reeltally.sources.scratch import frees_its_stages, stage
 
@@ -81,16 +80,16 @@ def related_movies_by_walk(reviews: DataFrame, iterations: int = 10, restart: fl
     """
     pairs = stage(rating_totals(reviews, "user_id"))
     listed = filter_top_rated(average_ratings(merge_totals(pairs))).select("movie_id", F.lit(True).alias("listed"))
-    links = pairs.dropna(subset=["user_id"]).select("user_id", "movie_id")
-    graph = ReviewGraph(salted_join(links, listed, ["movie_id"], "left").fillna({"listed": False}))
-
-    starts = graph.edges.where("listed").select("movie_id").distinct().count()
-    start_score = F.when(F.bool_or("listed"), 1 / max(starts, 1)).otherwise(0.0)
-    facts = [F.bool_or("listed").alias("top_rated"), F.count("*").alias("users")]
+    graph = ReviewGraph(pairs.dropna(subset=["user_id"]).select("user_id", "movie_id"))
+    linked = graph.edges.groupBy("movie_id").agg(F.count("*").alias("users")).join(listed, "movie_id", "left")
+    movies = stage(linked.select("movie_id", "users", F.col("listed").isNotNull().alias("top_rated")))
+    start_score = F.when(F.col("top_rated"), 1 / max(movies.where("top_rated").count(), 1)).otherwise(0.0)
+    score = (1 - restart) * F.col("received") + restart * start_score
     scores = graph.iterate(
-        graph.edges.groupBy("movie_id").agg(*facts, start_score.alias("score")),
+        movies.withColumn("score", start_score),
         user_step=[F.avg(F.col("score") / F.col("users")).alias("share")],
-        movie_step=[*facts, ((1 - restart) * F.sum("share") + restart * start_score).alias("score")],
+        movie_step=[F.sum("share").alias("received")],
         times=iterations,
+        finish=lambda sums: sums.join(movies, "movie_id").select(*movies.columns, score.alias("score")),
     )
     return scores.select("movie_id", "top_rated", "score")

@@ -19,3 +19,7 @@ def test_trust_weights_are_not_shuffled(spark):
 
 def test_user_offsets_are_not_shuffled(spark):
     assert bytes_per_user(spark, scoring.bias_adjusted_ratings) < 80
+
+
+def test_the_users_shares_of_a_walk_are_not_shuffled(spark):
+    assert bytes_per_user(spark, scoring.related_movies_by_walk) < 100
