@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from reeltally.analytics import audiences
+from reeltally.analytics.estimates import approx_audience_overlap
 from reeltally.models.recommend import recommend_movies
 from reeltally.operators import meetings, overlap
 from tests.builders import frame
@@ -61,3 +62,7 @@ def test_recommendations_shuffle_no_row_per_chance_meeting(spark):
 
 def test_audience_clusters_shuffle_no_row_per_chance_meeting(spark, by_chance):
     assert shuffled_bytes(spark, lambda: audiences.audience_clusters(by_chance)) < MEETINGS
+
+
+def test_estimated_overlaps_shuffle_no_row_per_chance_meeting(spark, by_chance):
+    assert shuffled_bytes(spark, lambda: approx_audience_overlap(by_chance)) < 2 * MEETINGS
