@@ -15,9 +15,12 @@ from reeltally.operators.totals import audiences
 from reeltally.sources.scratch import frees_its_stages, release, stage
 
 # A member with at most this many partners to spare is at risk. Those at risk are dealt into blocks with about this
-# many links. Neither number affects the result.
+# many links, unless there would be so many blocks that hardly a chain stays in one. No number affects the result.
 SPARE_PARTNERS = 30
 LINKS_PER_BLOCK = 500_000
+MOST_BLOCKS = 4
+# The 64-bit words of the broadcast bitmap by which a pass picks out the links that may concern it.
+FILTER_WORDS = 2**18
 
 _MEMBER = ["is_user", "member_id"]
 
@@ -27,24 +30,26 @@ def engaged_core(reviews: DataFrame, count_above: int = COUNT_ABOVE) -> DataFram
     """The largest set of users and movies in which each has over ``count_above`` partners within the set.
 
     Returns ``(kind, member_id, partner_count, core_partner_count)``. Members with too few partners are removed in
-    passes until none is left. Within a pass, each block follows chains of dropouts among its own members to their end.
+    passes until none is left. A pass moves only the links of those it removes, and lowers their partners' counts.
+    While few are at risk, each block first follows chains of dropouts among its own members to their end.
     """
     links = stage(audiences(reviews))
-    hot_users, hot_movies = HotKeys(links, ["user_id"]), HotKeys(links, ["movie_id"])
     members = everyone = stage(_members(links))
+    hot = {name: HotKeys(_of_kind(everyone, name), [name], "partners") for name in ("user_id", "movie_id")}
     for turn in count():
         at_risk = members.where(F.col("partners") <= count_above + SPARE_PARTNERS)
         fewest, n_links = at_risk.agg(F.min("partners"), F.sum("partners")).first()
         if fewest is None or fewest > count_above:
             break
-        block = F.pmod(F.xxhash64(*_MEMBER, F.lit(turn)), F.lit(n_links // LINKS_PER_BLOCK + 1)).alias("block")
-        of_users = hot_users.attach(links, _ids(at_risk, "user_id")).select(F.lit(True), "user_id", "movie_id")
-        of_movies = hot_movies.attach(links, _ids(at_risk, "movie_id")).select(F.lit(False), "movie_id", "user_id")
-        ends = of_users.union(of_movies).toDF(*_MEMBER, "partner_id").withColumn("block", block)
-        gone = stage(_dropouts(ends, count_above))
-        left = hot_users.attach(links, _ids(gone, "user_id"), "left_anti")
-        spent, links = [links, gone], stage(hot_movies.attach(left, _ids(gone, "movie_id"), "left_anti"))
-        members = stage(_members(links))
+        gone = members.where(F.col("partners") <= count_above).select(*_MEMBER)
+        if (blocks := n_links // LINKS_PER_BLOCK + 1) <= MOST_BLOCKS:
+            present = members.selectExpr("NOT is_user AS is_user", "member_id AS partner_id")
+            # Spark would push a semi join down to the scan, and shuffle all the links for it.
+            ends = _ends(links, at_risk, hot).join(present, present.columns)
+            block = F.pmod(F.xxhash64(*_MEMBER, F.lit(turn)), F.lit(blocks))
+            gone = stage(gone.union(_dropouts(ends.withColumn("block", block), count_above)).distinct())
+        spent = [gone] if members is everyone else [gone, members]
+        members = stage(_remaining(members, gone, _ends(links, gone, hot)))
         release(*spent)
     return everyone.join(members.withColumnRenamed("partners", "core_partner_count"), _MEMBER).selectExpr(
         "if(is_user, 'user', 'movie') AS kind", "member_id", "partners AS partner_count", "core_partner_count"
@@ -56,8 +61,36 @@ def _members(links: DataFrame) -> DataFrame:
     return ends.groupBy(*_MEMBER).agg(F.count("*").alias("partners"))
 
 
-def _ids(members: DataFrame, name: str) -> DataFrame:
-    return members.where(F.col("is_user") == (name == "user_id")).select(F.col("member_id").alias(name))
+def _of_kind(members: DataFrame, name: str) -> DataFrame:
+    return members.where(F.col("is_user") == (name == "user_id")).withColumnRenamed("member_id", name)
+
+
+def _ends(links: DataFrame, members: DataFrame, hot: dict[str, HotKeys]) -> DataFrame:
+    """``(is_user, member_id, partner_id)`` for all ``links`` of ``members``. Most others are only scanned."""
+
+    def side(name: str, partner: str) -> DataFrame:
+        ids = _of_kind(members, name).select(name)
+        word = F.pmod(F.shiftright(F.xxhash64(name), 6), F.lit(FILTER_WORDS))
+        bit = F.expr(f"shiftleft(1L, int(xxhash64({name}) & 63))")
+        bitmap = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+        likely = links.withColumn("word", word).join(F.broadcast(bitmap), "word")
+        likely = likely.where(F.col("bits").bitwiseAND(bit) != 0).select(*links.columns)
+        return hot[name].attach(likely, ids).select(F.lit(name == "user_id"), name, partner)
+
+    return side("user_id", "movie_id").union(side("movie_id", "user_id")).toDF(*_MEMBER, "partner_id")
+
+
+def _remaining(members: DataFrame, gone: DataFrame, lost_ends: DataFrame) -> DataFrame:
+    """The ``members`` that are not ``gone``, each with a partner less for every one of ``lost_ends`` that names it."""
+    return (
+        members.selectExpr(*_MEMBER, "partners", "1 AS present")
+        .union(gone.selectExpr(*_MEMBER, "0", "-1"))
+        .union(lost_ends.selectExpr("NOT is_user", "partner_id", "-1", "0"))
+        .groupBy(*_MEMBER)
+        .agg(F.sum("partners").alias("partners"), F.sum("present").alias("present"))
+        .where("present > 0")
+        .drop("present")
+    )
 
 
 def _dropouts(ends: DataFrame, count_above: int) -> DataFrame:

@@ -10,6 +10,7 @@ from reeltally.analytics import engagement
 from reeltally.sources.warehouse import REVIEWS_SCHEMA, Warehouse
 from tests.builders import frame, review
 from tests.comparison import assert_rows, exact
+from tests.volume import random_reviews, shuffled_bytes
 
 
 def peeled(links: set[tuple[int, int]], count_above: int) -> list[tuple]:
@@ -38,3 +39,10 @@ def test_a_chain_of_dropouts_is_followed_to_its_end(cramped, monkeypatch, length
     links |= {(at, at - back) for at in range(2, length + 2) for back in (0, 1)}
     rows = [review(user, movie) for user, movie in links] * 2 + [review(None, length + 1)]
     assert_rows(engagement.engaged_core(frame(cramped, REVIEWS_SCHEMA, rows), 1), peeled(links, 1))
+
+
+def test_a_pass_does_not_shuffle_the_links_of_those_who_stay(spark, monkeypatch):
+    monkeypatch.setattr(engagement, "LINKS_PER_BLOCK", 1)
+    core = random_reviews(spark, 300, 100, 300).select("user_id", "movie_id")
+    chain = frame(core.sparkSession, "user_id bigint, movie_id bigint", [(-1, 0), (-1, -1), (-2, -1), (-2, -2)])
+    assert shuffled_bytes(spark, lambda: engagement.engaged_core(core.union(chain), 1)) < 25 * 30_000
