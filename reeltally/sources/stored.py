@@ -210,11 +210,23 @@ class KeyedTable(StoredTable):
 
     An upsert writes only the changed rows, and readers lay them over the last snapshot. Whoever reads by period
     must ask for every period that a key may have moved to.
+
+    With ``precedence``, a row replaces another only if it is no less in those columns, null being least. A writer
+    then need not know what the table holds. Keys cannot be deleted from such a table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], period: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        period: Column | None = None,
+        precedence: Sequence[str] = (),
+    ):
         super().__init__(spark, path, schema, period)
         self.keys = list(keys)
+        self.precedence = list(precedence)
 
     def upsert(
         self,
@@ -227,6 +239,8 @@ class KeyedTable(StoredTable):
 
         A key may occur only once in ``rows`` and ``delete`` together. ``delete`` also has the period's columns.
         """
+        if self.precedence and delete is not None:
+            raise ValueError("keys cannot be deleted from a table with a precedence")
         version = self.last_version() + 1 if version is None else version
         changes = rows.select(*self.columns, F.lit(False).alias("_deleted"))
         if delete is not None:
@@ -240,6 +254,8 @@ class KeyedTable(StoredTable):
         if all(commit.kind == SNAPSHOT for commit in commits):
             return snapshot
         changes = self._changes(commits, periods)
+        if self.precedence:
+            return self._latest(changes.unionByName(snapshot, True)).select(*self.columns)
         untouched = snapshot.join(changes, self.keys, "left_anti")
         return self._latest(changes).where(~F.col("_deleted")).select(*self.columns).unionByName(untouched)
 
@@ -251,7 +267,8 @@ class KeyedTable(StoredTable):
         return self._scan(folders, f"{self.schema}, _deleted boolean, _version bigint")
 
     def _latest(self, changes: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
+        newest_first = [F.desc(name) for name in (*self.precedence, "_version")]
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*newest_first))
         return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reeltally.functions.ratings import latest_vote
+from reeltally.operators.ordering import top_per_group
 from reeltally.operators.skew import broadcast_if_few
 from reeltally.sources.scratch import cached
 from reeltally.sources.stored import KeyedTable, LogTable, periods_of
@@ -53,25 +53,32 @@ class DistinctReviews(StreamJob):
 
 
 class LatestRatings(StreamJob):
-    """Each user's current rating of each movie: the one given last, in whatever order they arrive."""
+    """Each user's current rating of each movie: the one given last, in whatever order they arrive.
+
+    The table itself lets no older rating replace a newer, so the stream keeps no second copy of it as state.
+    """
 
     SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz"
     KEYS = ("user_id", "movie_id")
+    # A missing time is the earliest, and ties go to the greatest rating, NaN being greatest.
+    PRECEDENCE = ("rated_at", "rating")
 
     def __init__(self, reviews: DataFrame, folder: str):
         super().__init__(reviews.sparkSession, folder)
         self._reviews = reviews
 
+    @classmethod
+    def open_table(cls, spark: SparkSession, folder: str) -> KeyedTable:
+        """The ratings, of which the one given last prevails."""
+        return KeyedTable(spark, f"{folder}/table", cls.SCHEMA, cls.KEYS, precedence=cls.PRECEDENCE)
+
     def _changes(self) -> DataFrame:
-        return (
-            self._reviews.where(F.col("user_id").isNotNull() & F.col("rating").isNotNull())
-            .groupBy("user_id", "movie_id")
-            .agg(latest_vote().alias("latest"))
-            .select("user_id", "movie_id", "latest.rating", "latest.rated_at")
-        )
+        rated = self._reviews.where(F.col("user_id").isNotNull() & F.col("rating").isNotNull())
+        return rated.select(*self.table.columns)
 
     def _apply(self, batch: DataFrame, version: int) -> None:
-        self.table.upsert(batch, version=version)
+        latest = top_per_group(batch, self.KEYS, [F.desc(name) for name in self.PRECEDENCE], 1)
+        self.table.upsert(latest, version=version)
 
 
 class RatingSessions(StreamJob):

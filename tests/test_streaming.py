@@ -19,6 +19,7 @@ from reeltally.streaming.movies import ReviewCounts, TopRated, TopRatedAlerts, T
 from reeltally.streaming.reviews import DistinctReviews, LatestRatings, RatingSessions
 from tests.builders import MOVIE_HEADER, REVIEW_HEADER, arrow_table, failing_commit, frame, review, write_files
 from tests.comparison import assert_matches_sql, assert_rows
+from tests.volume import random_reviews, shuffled_bytes
 
 
 class Feed:
@@ -185,3 +186,14 @@ def test_a_table_that_is_ahead_of_its_stream_is_refused(spark, feed):
     job.table.append(frame(spark, REVIEWS_SCHEMA, []), version=5)
     with pytest.raises(StreamingQueryException, match="ahead"):
         feed.deliver(job, [review(1, 1)])
+
+
+def test_latest_ratings_need_no_state_and_prevail_after_commits_are_merged(feed, monkeypatch):
+    monkeypatch.setattr("reeltally.sources.stored.MERGE_COMMITS", 2)
+    job, nan = LatestRatings(feed.reviews, feed.out), float("nan")
+    feed.deliver(job, [review(1, 1, 2.0, "2024-03-01"), review(1, 2, 1.0, None), review(1, 3, nan, None)])
+    feed.deliver(job, [review(1, 1, 3.0, "2024-03-01"), review(1, 2, 4.0, None), review(1, 3, 5.0, None)])
+    found = feed.deliver(job, [review(1, 1, 5.0, "2024-02-01"), review(1, 2, 0.5, "2024-01-01")])
+    assert_rows(found, [(1, 1, 3.0, datetime(2024, 3, 1)), (1, 2, 0.5, datetime(2024, 1, 1)), (1, 3, nan, None)])
+    assert job.table.superseded()
+    assert not Path(feed.out, "progress/table/state").exists()
