@@ -126,10 +126,12 @@ class StoredTable:
         version: int | None,
         attach: Mapping[str, DataFrame] | None = None,
         base: int | None = None,
+        in_order: bool = False,
     ) -> None:
         writer = rows.write
         if self.period is not None:
-            writer = rows.withColumn("period", self.period).hint("rebalance", "period").write.partitionBy("period")
+            filed = rows.withColumn("period", self.period)
+            writer = (filed if in_order else filed.hint("rebalance", "period")).write.partitionBy("period")
         with self.writing(kind, version, base) as folder:
             writer.parquet(part(folder))
             for name, attachment in (attach or {}).items():
@@ -193,10 +195,17 @@ class LogTable(StoredTable):
     """A table that grows by appends."""
 
     def append(
-        self, rows: DataFrame, version: int | None = None, attach: Mapping[str, DataFrame] | None = None
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        attach: Mapping[str, DataFrame] | None = None,
+        in_order: bool = False,
     ) -> None:
-        """In one step, add ``rows`` and store ``attach``."""
-        self._commit_rows(rows.select(*self.columns), CHANGES, version, attach)
+        """In one step, add ``rows`` and store ``attach``.
+
+        Rows whose partitions are already ``in_order`` of time are not shuffled again to file them by period.
+        """
+        self._commit_rows(rows.select(*self.columns), CHANGES, version, attach, in_order=in_order)
         self._merge_small_commits()
 
     def appended(self, version: int) -> DataFrame:

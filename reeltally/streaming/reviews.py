@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.operators.ordering import top_per_group
-from reeltally.operators.skew import broadcast_if_few
+from reeltally.operators.skew import broadcast_if_few, tasks_for
 from reeltally.sources.scratch import cached
 from reeltally.sources.stored import KeyedTable, LogTable, periods_of
 from reeltally.sources.warehouse import REVIEWS_SCHEMA
@@ -116,57 +116,62 @@ class RatingSessions(StreamJob):
 
     def _apply(self, batch: DataFrame, version: int) -> None:
         if self._activity.last_version() < version:
-            activity = batch.groupBy("user_id", self._slot("rated_at").alias("slot"), "movie_id").agg(
-                F.min("rated_at").alias("started_at"),
-                F.max("rated_at").alias("ended_at"),
+            keys, first, last = ["slot", "user_id", "movie_id"], F.min("rated_at"), F.max("rated_at")
+            in_order = batch.withColumn("slot", self._slot("rated_at")).repartitionByRange(tasks_for(batch), *keys)
+            # Nearly all activity is a single review, whose time is stored only once.
+            activity = in_order.groupBy(*keys).agg(
+                first.alias("started_at"),
+                F.when(last > first, last).alias("ended_at"),
                 F.count("*").alias("review_count"),
             )
-            self._activity.append(activity, version)
+            self._activity.append(activity, version, in_order=True)
         with cached(self._touched_spans(self._activity.appended(version))) as spans:
             absorbed = spans.where(F.col("stored") & (F.col("started_at") != F.col("session")))
             self.table.upsert(self._recount(spans, version), delete=absorbed, version=version)
 
     def _touched_spans(self, activity: DataFrame) -> DataFrame:
         """The new slots and the ``stored`` sessions they reach, each with the start of its merged ``session``."""
+        activity = activity.withColumn("ended_at", F.coalesce("ended_at", "started_at"))
         new = activity.groupBy("user_id", "slot").agg(
-            F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("review_count").alias("review_count"),
+            F.count("*").alias("movie_count"),
         )
         gap = F.lit(timedelta(minutes=self._gap_minutes))
         reach = F.explode(F.sequence(_period(F.col("started_at") - gap) - 1, _period(F.col("ended_at") + gap)))
         nearby = self.table.read(periods=periods_of(activity, reach) | {LONG_SESSIONS})
         old = nearby.join(activity.select("user_id").distinct(), "user_id", "left_semi")
-        span = ["user_id", "started_at", "ended_at"]
+        span = self.table.columns
         spans = new.select(*span, F.lit(False).alias("stored")).union(old.select(*span, F.lit(True)))
 
         in_order = Window.partitionBy("user_id").orderBy("started_at")
         last_end = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         continues = F.col("started_at") - last_end <= gap
+        of_session = Window.partitionBy("user_id", "session")
         return (
             spans.withColumn("opens_at", F.when(continues, None).otherwise(F.col("started_at")))
             .withColumn("session", F.max("opens_at").over(in_order))
-            .withColumn("untouched", F.bool_and("stored").over(Window.partitionBy("user_id", "session")))
+            .withColumns(
+                {"untouched": F.bool_and("stored").over(of_session), "alone": F.count("*").over(of_session) == 1}
+            )
             .where(~F.col("untouched"))
-            .select(*span, "stored", "session")
+            .select(*span, "stored", "session", "alone")
         )
 
     def _recount(self, spans: DataFrame, version: int) -> DataFrame:
-        """The merged sessions. Distinct movies do not add up, so they are counted from the slots again.
+        """The merged sessions. Distinct movies do not add up, so where spans merge they are counted from the slots.
 
         Few stored sessions are reopened as a rule, and then the activity of their periods is scanned but not shuffled.
         """
+        merging = spans.where("NOT alone")
         covered = F.explode(F.sequence(self._slot("started_at"), self._slot("ended_at")))
-        slots = spans.select("user_id", covered.alias("slot"), "session", "stored")
-        slot = ["user_id", "slot"]
+        slots = merging.select("user_id", covered.alias("slot"), "session", "stored")
+        slot, session = ["user_id", "slot"], ["user_id", "session"]
         lasted = F.explode(F.sequence(_period(F.col("started_at")), _period(F.col("ended_at"))))
         earlier = self._activity.read(before=version, periods=periods_of(spans.where("stored"), lasted))
         reopened = earlier.join(broadcast_if_few(slots.where("stored")), slot)
-        added = self._activity.appended(version).join(slots.where("NOT stored"), slot)
-        return (
-            reopened.union(added)
-            .groupBy("user_id", F.col("session").alias("started_at"))
-            .agg(
-                F.max("ended_at").alias("ended_at"),
-                F.sum("review_count").alias("review_count"),
-                F.count_distinct("movie_id").alias("movie_count"),
-            )
-        )
+        added = self._activity.appended(version).join(slots.where("NOT stored").hint("merge"), slot)
+        movies = reopened.union(added).groupBy(*session).agg(F.count_distinct("movie_id"))
+        merged = merging.groupBy(*session).agg(F.max("ended_at"), F.sum("review_count")).join(movies, session)
+        return spans.where("alone").select(*self.table.columns).union(merged)

@@ -197,3 +197,11 @@ def test_latest_ratings_need_no_state_and_prevail_after_commits_are_merged(feed,
     assert_rows(found, [(1, 1, 3.0, datetime(2024, 3, 1)), (1, 2, 0.5, datetime(2024, 1, 1)), (1, 3, nan, None)])
     assert job.table.superseded()
     assert not Path(feed.out, "progress/table/state").exists()
+
+
+def test_sessions_within_one_slot_are_not_counted_again(spark, feed):
+    reviews = random_reviews(spark, 10_000, 3, 1000)
+    reviews.write.mode("append").parquet(str(feed.landing))
+    job = RatingSessions(watch_reviews(reviews.sparkSession, str(feed.landing)), feed.out)
+    assert shuffled_bytes(spark, job.catch_up) < 175 * 30_000
+    assert job.read().groupBy().sum("review_count").first()[0] == 30_000
