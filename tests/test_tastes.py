@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from reeltally.models.genres import infer_genres
+from reeltally.models.tastes import genre_tastes
+from reeltally.operators import skew
+from reeltally.operators.catalog import movie_genres
+from reeltally.operators.totals import audiences
 from tests.volume import random_reviews, shuffled_bytes
 
 
@@ -16,3 +20,13 @@ def catalog(spark, movies: int):
 def test_votes_are_not_shuffled_genre_by_genre(spark):
     reviews = random_reviews(spark, 1000, 30, 2000)
     assert shuffled_bytes(spark, lambda: infer_genres(catalog(reviews.sparkSession, 2000), reviews)) < 130 * 30_000
+
+
+def test_more_viewers_get_more_tasks_to_count_their_tastes(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1000, raising=False)
+    viewers = audiences(random_reviews(spark, 2000, 10, 500))
+    genres = movie_genres(catalog(viewers.sparkSession, 500))
+    tastes = genre_tastes(viewers, genres, skew.HotKeys(viewers, ["movie_id"]))
+    per_task = [views for _, views in tastes.groupBy(F.spark_partition_id()).sum("movies").collect()]
+    assert sum(per_task) == viewers.join(genres, "movie_id").count()
+    assert max(per_task) < 5000
