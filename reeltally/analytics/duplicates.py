@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reeltally.operators.catalog import attach_titles, unique_titles
 from reeltally.operators.components import connected_components
 from reeltally.operators.ordering import with_places
-from reeltally.operators.skew import salted_join
+from reeltally.operators.skew import matching, salted_join
 from reeltally.operators.totals import finite_totals
 from reeltally.sources.scratch import frees_its_stages, stage
 
@@ -150,19 +150,44 @@ def _slip_candidates(spellings: DataFrame) -> DataFrame:
     turned = F.concat(before, F.reverse(F.substr(letters, at, F.lit(2))), F.substr(letters, at + 2))
 
     def key(text: Column) -> Column:
-        return F.struct(F.xxhash64(text).alias("letters"), F.xxhash64("numbers", "year").alias("digits"))
+        return F.xxhash64(text, "digits")
 
-    places = spellings.where(letters != "").withColumn("at", F.explode(F.sequence(F.lit(1), F.length(letters))))
+    suspects = stage(_with_shared_halves(spellings))
+    places = suspects.where(letters != "").withColumn("at", F.explode(F.sequence("first_at", "last_at")))
     keys = key(shortened).alias("shortened"), key(turned).alias("turned"), F.xxhash64("at", "initials").alias("place")
-    slips = stage(places.select(F.col("leader").alias("movie_id"), *keys))
-    variants = slips.selectExpr("movie_id", "stack(2, shortened, false, turned, true) AS (key, swapped)")
-    lost_or_swapped = variants.join(spellings.select("leader", key(letters).alias("key")), "key")
+    slips = places.select(F.col("leader").alias("movie_id"), "digits", *keys)
+    variants = slips.selectExpr("movie_id", "digits", "stack(2, shortened, false, turned, true) AS (key, swapped)")
+    lost_or_swapped = variants.join(suspects.select("leader", "digits", key(letters).alias("key")), ["key", "digits"])
     # A group has at most one spelling for each letter of the alphabet.
-    least = F.min("movie_id").over(Window.partitionBy("shortened", "place"))
+    least = F.min("movie_id").over(Window.partitionBy("shortened", "digits", "place"))
     pairs = lost_or_swapped.select("movie_id", "leader", "swapped").union(slips.select("movie_id", least, F.lit(False)))
     return pairs.where(F.col("movie_id") != F.col("leader")).distinct()
 
 
+def _with_shared_halves(spellings: DataFrame) -> DataFrame:
+    """The spellings that may be a slip from another, made at a letter from ``first_at`` to ``last_at``.
+
+    A slip leaves the head or the tail of a spelling as it is, each just under half of the shorter of the two. So only
+    a spelling that shares one of them needs its slips tried, and only outside the half that it shares.
+    """
+    texts = spellings.select("leader", "letters", "initials", F.xxhash64("numbers", "year").alias("digits"))
+    length, half, is_head = F.length("letters"), F.expr("int((shorter - 1) DIV 2)"), F.col("is_head")
+    piece = F.when(is_head, F.left("letters", half)).otherwise(F.right("letters", half))
+    halves = (
+        texts.withColumn("shorter", F.explode(F.array(length, length - 1)))
+        .withColumn("is_head", F.explode(F.lit([True, False])))
+        .select("leader", "is_head", F.xxhash64(piece, "shorter", "is_head", "digits").alias("half"))
+    )
+    common = stage(halves.groupBy("half").count().where(F.col("count") > 1).select("half"))
+    sides = F.bool_or(is_head).alias("head"), F.bool_or(~is_head).alias("tail")
+    intact = F.expr("int((length(letters) - 2) DIV 2)")
+    return texts.join(matching(halves, common).groupBy("leader").agg(*sides), "leader").select(
+        *texts.columns,
+        F.when(F.col("tail"), 1).otherwise(intact + 1).alias("first_at"),
+        F.when(F.col("head"), length).otherwise(length - intact).alias("last_at"),
+    )
+
+
 def _missing_year_links(spellings: DataFrame) -> DataFrame:
     """Link a title without a year to the same title with one, unless there are several years to pick from."""
     dated = F.col("year") != ""

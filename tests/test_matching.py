@@ -12,6 +12,7 @@ from reeltally.queries import audits
 from reeltally.sources.warehouse import MOVIES_SCHEMA, REVIEWS_SCHEMA
 from tests.builders import frame, review
 from tests.comparison import assert_rows, exact
+from tests.volume import large_catalog_session, shuffled_bytes
 
 LONG = "On And On " * 120
 
@@ -147,3 +148,9 @@ def test_a_huge_ring_is_grouped_without_listing_its_links(spark):
     )
     found = coordinated_rating_groups(reviews.where("user_id % 5 <> movie_id"))
     assert_rows(found.groupBy("group_id", "group_size").count(), [(0, 40_000, 40_000)])
+
+
+def test_titles_that_share_no_half_have_no_slips_tried(spark):
+    titles = "id AS movie_id", "translate(sha1(string(id)), '0123456789', 'ghijklmnop') AS title"
+    movies = large_catalog_session(spark).range(2000).selectExpr(*titles)
+    assert shuffled_bytes(spark, lambda: same_films(movies).count()) < 600 * 2000
