@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.ratings import AVG_ABOVE, COUNT_ABOVE, finite_rating
-from reeltally.operators.skew import HotKeys
+from reeltally.operators.skew import HotKeys, tasks_for
 from reeltally.sources.scratch import frees_its_stages, stage
 
 # With this many, a chance has a standard error of at most 0.016.
@@ -50,7 +50,9 @@ def rating_confidence(
     parts = (
         HotKeys(kinds, ["movie_id"])
         .attach(kinds, movies.select("movie_id", "parts"))
-        .groupBy("movie_id", "parts", F.pmod(F.xxhash64("ratings", "total"), "parts").alias("part"))
+        .withColumn("part", F.pmod(F.xxhash64("ratings", "total"), "parts"))
+        .repartition(tasks_for(kinds), "movie_id", "part")
+        .groupBy("movie_id", "parts", "part")
         .agg(listed.alias("kinds"), F.sum(users).alias("size"))
     )
     estimates = _estimates(parts, avg_above, resamples)
@@ -72,25 +74,40 @@ def _kinds_of_user(reviews: DataFrame) -> DataFrame:
 
 def _estimates(parts: DataFrame, avg_above: float, resamples: int) -> DataFrame:
     """The columns of ``_ESTIMATES_SCHEMA``. Only the resamples of movies in several parts are shuffled."""
+    ranks = np.percentile(np.arange(resamples), PERCENTILES, method="inverted_cdf").astype(int)
 
     # Nested so that they are sent by value and executors need not have this package installed.
+    def resample(seed: list[int], draws: int | np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ratings, totals, users = kinds
+        times = np.random.default_rng(seed).multinomial(draws, users / users.sum(), resamples).astype(float)
+        # Sums of quarter stars are exact in any order. Others keep one order, so that all machines round alike.
+        exact = not (totals % 0.25).any() and np.abs(totals).max() * np.max(draws) < 2**50
+        return np.einsum("ij,j", times, totals) if exact else (times * totals).sum(1), np.einsum("ij,j", times, ratings)
+
     def draw(part: dict) -> tuple[np.ndarray, np.ndarray]:
-        seed, sizes = part["movie_id"] % 2**64, np.array(part.get("sizes", [part["size"]]))
-        shared, own = np.random.default_rng([0, seed]), np.random.default_rng([1 + part["part"], seed])
-        draws = shared.multinomial(sizes.sum(), sizes / sizes.sum(), resamples)[:, part.get("index", 0)]
-        ratings, totals, users = np.array([list(kind.values()) for kind in part["kinds"]], float).T
-        times = own.multinomial(draws, users / users.sum())
-        return (times * totals).sum(axis=1), (times * ratings).sum(axis=1)
+        seed, sizes = part["movie_id"] % 2**64, np.array(part["sizes"])
+        shared = np.random.default_rng([0, seed])
+        draws = shared.multinomial(sizes.sum(), sizes / sizes.sum(), resamples)[:, part["index"]]
+        kinds = np.array([list(kind.values()) for kind in part["kinds"]], float).T
+        return resample([1 + part["part"], seed], draws, kinds)
 
     def summarize(movie_id: int, sums: np.ndarray, counts: np.ndarray) -> dict:
-        low, high = np.percentile(sums / counts, PERCENTILES, method="inverted_cdf")
-        chance = np.mean(sums / counts > avg_above)
+        means = np.sort(sums / counts)
+        low, high = (np.nan, np.nan) if np.isnan(means[-1]) else means[ranks].tolist()
+        chance = np.count_nonzero(means > avg_above) / resamples
         return {"movie_id": movie_id, "chance_above": chance, "avg_low": low, "avg_high": high}
 
     def estimate_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = (row.as_py() for row in batch.to_struct_array())
-            yield pa.RecordBatch.from_pylist([summarize(part["movie_id"], *draw(part)) for part in rows])
+            kinds = np.array([field.to_numpy() for field in batch["kinds"].flatten().flatten()], float)
+            bounds = np.append(0, np.cumsum(batch["kinds"].value_lengths().to_numpy()))
+            movies = zip(batch["movie_id"].to_pylist(), batch["size"].to_pylist(), bounds, bounds[1:])
+            yield pa.RecordBatch.from_pylist(
+                [
+                    summarize(movie_id, *resample([1, movie_id % 2**64], size, kinds[:, start:end]))
+                    for movie_id, size, start, end in movies
+                ]
+            )
 
     def draw_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (row.as_py() for batch in batches for row in batch.to_struct_array()):

@@ -8,6 +8,7 @@ import pytest
 from reeltally.analytics import confidence
 from reeltally.sources.warehouse import Warehouse
 from tests.comparison import assert_rows, exact, rows_of
+from tests.volume import random_reviews
 
 USERS = """
     SELECT movie_id, list(total), list(ratings) FROM (
@@ -34,3 +35,15 @@ def test_estimates_are_close_to_those_of_plain_resamples(spark, warehouses, monk
         in_range.append(bounds[0] <= low <= bounds[1] and bounds[2] <= high <= bounds[3] and low <= high)
     assert max(errors) <= 0.15
     assert min(np.mean(np.array(errors) <= 0.05), np.mean(in_range)) >= 0.95
+
+
+def test_resampling_is_spread_over_the_cores_although_its_input_is_small(spark, monkeypatch):
+    estimates, tasks = confidence._estimates, []
+
+    def watched(parts, *settings):
+        tasks.append(parts.rdd.getNumPartitions())
+        return estimates(parts, *settings)
+
+    monkeypatch.setattr(confidence, "_estimates", watched)
+    assert confidence.rating_confidence(random_reviews(spark, 500, 10, 100)).count() == 100
+    assert tasks == [spark.sparkContext.defaultParallelism]
