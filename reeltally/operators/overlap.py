@@ -29,8 +29,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.operators.meetings import can_pack, frequent_meetings
-from reeltally.operators.skew import HotKeys, matching, salted_join
-from reeltally.sources.scratch import stage
+from reeltally.operators.ordering import with_places
+from reeltally.operators.skew import HotKeys, matching, salted_join, tasks_for
+from reeltally.sources.scratch import stage, stage_compact
 
 # A member's sets are dealt into tiles of about this many, and one join key covers two tiles.
 TILE_SIZE = 1024
@@ -82,21 +83,38 @@ def overlapping_sets(memberships: DataFrame, threshold: Threshold) -> DataFrame:
 
     Which of the two sets comes first is not specified.
     """
-    memberships = stage(memberships.drop("value"))
+    memberships = stage_compact(memberships.drop("value"))
     if not can_pack(memberships):
         return _filtered_sets(memberships, threshold)
-    sizes = _sizes(memberships)
-    met, looked_up, crowded = _close_pairs(memberships, sizes, threshold)
+    numbered, sets = _numbered_by_size(memberships, threshold.min_shared)
+    met, looked_up, crowded = _close_pairs(numbered, sets.drop("id"), threshold)
     if looked_up is not None:
         met = met.union(looked_up.select(*_PAIR, F.lit(1)))
+    if crowded is not None:
+        met = met.union(_filtered_sets(crowded, threshold).select(*_PAIR, "shared"))
     counted = stage(met.groupBy(*_PAIR).agg(F.sum("found").alias("shared")))
-    pairs = (
-        salted_join(counted, _as_other(sizes, "item", "size"), ["other_item"])
-        .join(sizes, "item")
+    return (
+        salted_join(counted, _as_other(sets, *sets.columns), ["other_item"])
+        .join(sets, "item")
         .where(F.col("shared") >= threshold.of_pair(F.col("size"), F.col("other_size")))
-        .select(*_PAIR, "size", "other_size", "shared")
+        .select(F.col("id").alias("item"), F.col("other_id").alias("other_item"), "size", "other_size", "shared")
     )
-    return pairs if crowded is None else pairs.union(_filtered_sets(crowded, threshold))
+
+
+def _numbered_by_size(memberships: DataFrame, min_size: int) -> tuple[DataFrame, DataFrame]:
+    """The memberships and the ``(item, id, size)`` of all sets that have ``min_size`` members to share.
+
+    ``item`` now numbers the sets from the smallest up, and ``id`` is what it was. The sets that are met most often
+    thus lie close together at the end of every run, however far apart their ids are.
+    """
+    sizes = _sizes(memberships)
+    places = with_places(sizes.where(F.col("size") >= min_size).orderBy("size", "item"))
+    hot = HotKeys(sizes, ["item"], "size")
+    by_set = hot.deal(memberships).repartition(tasks_for(memberships), *hot.part_keys)
+    number = F.col("place").alias("item")
+    numbered = by_set.join(hot.copy(places.drop("size")).hint("shuffle_hash"), hot.part_keys).select(number, "member")
+    sets = places.select(number, F.col("item").alias("id"), "size")
+    return stage_compact(numbered.sortWithinPartitions("member", "item")), stage(sets)
 
 
 def _filtered_sets(memberships: DataFrame, threshold: Threshold) -> DataFrame:

@@ -51,24 +51,30 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
+def stage(rows: DataFrame, read_as: StructType | None = None, **options: str) -> DataFrame:
     """Compute ``rows`` now and keep them as Parquet.
 
     Better than a checkpoint for large results that are read several times: readers skip the columns they do
     not need, and joins are planned from the size on disk instead of an estimate. The shuffle files that went
     into the result are freed at once. ``read_as`` is another schema with the same layout in Parquet.
+    ``options`` go to the writer.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
     with session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
         # Dictionaries of ids are slow to build, and make a table look small enough to broadcast when it is not.
-        rows.write.option("parquet.enable.dictionary", "false").parquet(f"{folder}/rows")
+        rows.write.option("parquet.enable.dictionary", "false").options(**options).parquet(f"{folder}/rows")
     staged = spark.read.schema(read_as or rows.schema).parquet(f"{folder}/rows")
     _STAGED[staged] = folder
     _IN_SCOPE.get([]).append(staged)
     return staged
 
 
+def stage_compact(rows: DataFrame) -> DataFrame:
+    """``stage`` for long tables of ids, which are stored as differences. Sorted ones take a third of the bytes."""
+    return stage(rows, **{"parquet.writer.version": "v2", "compression": "zstd"})
+
+
 def release(*tables: DataFrame) -> None:
     """Free the files of results of ``stage`` that nothing will read again. Any other DataFrame is left alone."""
     for table in tables:

@@ -6,6 +6,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from reeltally.analytics import audiences
 from reeltally.analytics.estimates import approx_audience_overlap
@@ -66,3 +67,12 @@ def test_audience_clusters_shuffle_no_row_per_chance_meeting(spark, by_chance):
 
 def test_estimated_overlaps_shuffle_no_row_per_chance_meeting(spark, by_chance):
     assert shuffled_bytes(spark, lambda: approx_audience_overlap(by_chance)) < 2 * MEETINGS
+
+
+def test_what_also_reviewed_shuffles_does_not_grow_with_the_distance_between_ids(spark):
+    reviews = random_reviews(spark, 60, 600, 3000)
+    spread = reviews.withColumn("movie_id", F.xxhash64("movie_id"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(meetings, "MEETINGS_PER_BLOCK", 100_000)
+        patch.setattr(meetings, "BLOCKS_PER_SHARD", 100)
+        assert shuffled_bytes(spark, lambda: audiences.also_reviewed(spread)) < 100 * 60 * 600
