@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.skew import HotKeys
-from reeltally.sources.scratch import session_setting, stage
+from reeltally.sources.scratch import session_setting, stage, stage_compact
 
 # Losing an executor repeats at most this many iterations.
 ITERATIONS_PER_SAVE = 5
@@ -30,7 +32,7 @@ class ReviewGraph:
 
     def __init__(self, edges: DataFrame):
         spark = edges.sparkSession
-        self.edges = stage(edges)
+        self.edges = stage_compact(edges)
         block_edges = int(spark.conf.get(BLOCK_EDGES_SETTING, str(BLOCK_EDGES)))
         self._blocks = max(spark.sparkContext.defaultParallelism, self.edges.count() // block_edges + 1)
         hot_users = HotKeys(self.edges, ["user_id"])
@@ -58,7 +60,7 @@ class ReviewGraph:
         finish: Callable[[DataFrame], DataFrame] = lambda per_movie: per_movie,
     ) -> DataFrame:
         """The per-movie values after going to the users and back, and then through ``finish``, ``times`` times."""
-        with session_setting(self.edges.sparkSession, _ALL_JOIN_KEYS_SETTING, "false"):
+        with session_setting(self.edges.sparkSession, _ALL_JOIN_KEYS_SETTING, "false"), self._blocks_kept():
             for done in range(times):
                 # Hot users read the movies' values a second time, which would double the plan with each step.
                 if done and (self._hot is not None or done % ITERATIONS_PER_SAVE == 0):
@@ -66,6 +68,19 @@ class ReviewGraph:
                 per_movie = finish(self._with_user_values(per_movie, user_step).groupBy("movie_id").agg(*movie_step))
             return stage(per_movie)
 
+    @contextmanager
+    def _blocks_kept(self) -> Iterator[None]:
+        """Keep the blocks on the executors' disks if every iteration is saved, as each would shuffle them anew."""
+        if self._hot is None:
+            yield
+            return
+        try:
+            # Spark knows how kept rows are partitioned only once they are computed.
+            self._ordinary.persist(StorageLevel.DISK_ONLY).count()
+            yield
+        finally:
+            self._ordinary.unpersist()
+
     def _with_user_values(self, per_movie: DataFrame, user_step: Sequence[Column]) -> DataFrame:
         """The edges, each with what ``user_step`` makes of all the edges of its user."""
         routed = self._routed(per_movie)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.ratings import AVG_ABOVE, COUNT_ABOVE, finite_rating, is_top_rated
+from reeltally.operators.skew import tasks_for
 
 FIGURES = ("review_count", "rated_count", "rating_sum")
 TOTALS_SCHEMA = "movie_id bigint, review_count bigint, rated_count bigint, rating_sum double"
@@ -84,7 +85,18 @@ def audiences(reviews: DataFrame) -> DataFrame:
 def votes(reviews: DataFrame) -> DataFrame:
     """``(user_id, movie_id, vote, ratings)``: the mean and number of a user's finite ratings of a movie."""
     return (
-        reviews.where(F.col("user_id").isNotNull() & finite_rating().isNotNull())
+        _by_user_and_movie(reviews.where(finite_rating().isNotNull()))
         .groupBy("user_id", "movie_id")
         .agg(F.avg("rating").alias("vote"), F.count("*").alias("ratings"))
+        .sortWithinPartitions("movie_id", "user_id")
     )
+
+
+def _by_user_and_movie(reviews: DataFrame) -> DataFrame:
+    """Count the reviews that have a user, and deal them into tasks of bounded size that keep each pair together.
+
+    Few pairs repeat. Grouping them before the shuffle would save nothing, and hold a task's whole input in memory.
+    These tasks can also afford to sort their pairs, which then compress far better on disk and in later shuffles.
+    """
+    named = reviews.where(F.col("user_id").isNotNull())
+    return named if named.isStreaming else named.repartition(tasks_for(named), "user_id", "movie_id")

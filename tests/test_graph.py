@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from reeltally.analytics import scoring
+from reeltally.operators.skew import HOT_KEY_ROWS_SETTING
+from tests.comparison import assert_rows, rows_of
 from tests.volume import random_reviews, shuffled_bytes
 
 USERS = 40_000
@@ -23,3 +25,13 @@ def test_user_offsets_are_not_shuffled(spark):
 
 def test_the_users_shares_of_a_walk_are_not_shuffled(spark):
     assert bytes_per_user(spark, scoring.related_movies_by_walk) < 100
+
+
+def test_a_hot_user_does_not_make_each_iteration_shuffle_the_edges(spark):
+    reviews = random_reviews(spark, USERS, 2, 100)
+    reviews = reviews.union(reviews.where("user_id < 500").withColumn("user_id", reviews.user_id * 0))
+    expected, found = rows_of(scoring.bias_adjusted_ratings(reviews, iterations=6)), []
+    reviews.sparkSession.conf.set(HOT_KEY_ROWS_SETTING, "50")
+    shuffled = shuffled_bytes(spark, lambda: found.append(scoring.bias_adjusted_ratings(reviews, iterations=6)))
+    assert_rows(found[0], expected)
+    assert shuffled / USERS < 80
