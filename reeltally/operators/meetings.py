@@ -2,7 +2,8 @@
 
 Each member lists its sets in one common order. A *run* is one set on that list with all the sets after it. The runs
 of a set go to one *block*, which thus sees every meeting of that set and can drop the many pairs that met by chance.
-Runs travel as compressed gaps between ids, a byte or two for each meeting.
+Runs travel as compressed gaps between ids, a byte or two for each meeting. Where a pair must share a percentage of
+its larger set, the order is by size, and a run ends before the sets that are too large for its own.
 
 *Large* sets come last in the order, so their runs hold only each other. Those runs are dealt over several blocks,
 none of which may drop a pair. None of the sizes below affects a result.
@@ -40,8 +41,8 @@ def frequent_meetings(
     """The meetings of all pairs that come within ``slack`` of both limits, and of some others, in one orientation.
 
     With a ``value`` column they are listed as ``(item, other_item, member, value, other_value)``. Without one they
-    are counted as ``(item, other_item, found)``, in one or more rows per pair. ``sizes`` are ``(item, size)``; they
-    and ``n_meetings`` only steer where rows go.
+    are counted as ``(item, other_item, found)``, in one or more rows per pair. ``sizes`` are ``(item, size)``.
+    Under a ``min_percent``, the ids must rise with the sizes. ``n_meetings`` only steers where rows go.
     """
     spark, listed = memberships.sparkSession, "value" in memberships.columns
     n_rows = sizes.agg(F.sum("size")).first()[0] or 0
@@ -51,6 +52,9 @@ def frequent_meetings(
     large = spark.sparkContext.broadcast(
         largest.select("item", F.ceil(F.col("size") / LARGE_SET).alias("parts")).toArrow().combine_chunks()
     )
+    # The first id of each size; n memberships allow at most sqrt(2n) sizes.
+    firsts = sizes.groupBy("size").agg(F.min("item").alias("item"))
+    steps = spark.sparkContext.broadcast(firsts.toArrow().sort_by("size").combine_chunks() if min_percent else None)
     schema, value_type = "item bigint, other_item bigint, found bigint", None
     if listed:
         kind = memberships.schema["value"].dataType
@@ -76,7 +80,7 @@ def frequent_meetings(
         order = np.lexsort((shard["item"].to_numpy(), -place, shard["member"].to_numpy()))
         runs = {name: shard[name].to_numpy()[order] for name in shard.column_names}
         item, member = runs["item"], runs["member"]
-        runs["length"] = np.searchsorted(member, member, "right") - np.arange(len(member)) - 1
+        runs["length"] = run_ends(item, member) - np.arange(len(member)) - 1
         later = {"gap": np.diff(item, prepend=0), "other_value": runs.get("value")}
         parts = np.append(large.value["parts"].to_numpy(), 1)[place[order]]
         block = (scramble(item) + scramble(member) % parts) % blocks
@@ -92,6 +96,17 @@ def frequent_meetings(
             )
         return pa.Table.from_pylist(packets)
 
+    def step_of(items: np.ndarray) -> np.ndarray:
+        return np.searchsorted(steps.value["item"].to_numpy(), items, "right") - 1
+
+    def run_ends(item: np.ndarray, member: np.ndarray) -> np.ndarray:
+        list_ends = np.searchsorted(member, member, "right")
+        if not min_percent:
+            return list_ends
+        size, step = steps.value["size"].to_numpy(), step_of(item)
+        too_large = np.searchsorted(size, np.maximum(size, size * 100 / min_percent), "right")
+        return np.searchsorted((list_ends << 32) | step, (list_ends << 32) | too_large[step])
+
     def scramble(ids: np.ndarray) -> np.ndarray:
         return (((ids ^ (ids >> 32)) * 0x61C8864680B583EB) >> 32) & 0xFFFFFFFF
 

@@ -76,3 +76,13 @@ def test_what_also_reviewed_shuffles_does_not_grow_with_the_distance_between_ids
         patch.setattr(meetings, "MEETINGS_PER_BLOCK", 100_000)
         patch.setattr(meetings, "BLOCKS_PER_SHARD", 100)
         assert shuffled_bytes(spark, lambda: audiences.also_reviewed(spread)) < 100 * 60 * 600
+
+
+def test_audiences_too_unequal_to_be_linked_do_not_meet(spark):
+    """Each set lies within the next, and the first is exactly a fifth of the second."""
+    sizes = {1: 11, 2: 55, 3: 56, 4: 281}
+    rows = frame(spark, MEMBERSHIPS, [(item, member) for item, size in sizes.items() for member in range(size)])
+    met = meetings.frequent_meetings(rows, frame(spark, "item bigint, size bigint", [*sizes.items()]), 199, 11, 20, 0)
+    assert_rows(met, [(1, 2, 11), (2, 3, 55)])
+    reviews = rows.select((-F.col("item")).alias("movie_id"), F.col("member").alias("user_id"))
+    assert_rows(audiences.audience_clusters(reviews), [(-1, -3, 3, 1), (-2, -3, 3, 2), (-3, -3, 3, 1)])
