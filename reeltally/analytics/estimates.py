@@ -11,9 +11,9 @@ from reeltally.functions.dates import delay_days, month_start
 from reeltally.operators.catalog import movie_genres, with_titles
 from reeltally.operators.ordering import top_per_group
 from reeltally.operators.overlap import Threshold, overlapping_sets
-from reeltally.operators.skew import salted_join
+from reeltally.operators.skew import matching, salted_join
 from reeltally.operators.totals import audiences, finite_totals, with_average
-from reeltally.sources.scratch import frees_its_stages, stage
+from reeltally.sources.scratch import frees_its_stages, stage, stage_compact
 
 # HyperLogLog sketches of 2**13 registers: at most 8 KB, a standard error near 1.2%, exact for few users.
 HLL_BITS = 13
@@ -122,23 +122,26 @@ def approx_audience_overlap(reviews: DataFrame, min_percent: int = 32, audience_
     Each audience is represented by its users with the smallest hashes. That is the whole of a small
     audience, whose overlaps are then exact. The default finds nearly all overlaps of 40% and none under 20%.
     """
-    hashed = audiences(reviews).select("movie_id", F.xxhash64("user_id").alias("member"))
-    sketches = stage(
-        top_per_group(hashed, ["movie_id"], ["member"], AUDIENCE_SKETCH_SIZE)
+    # Hashes do not compress, so sketches hold the ids, and only those of candidates are hashed again.
+    sketches = stage_compact(
+        top_per_group(audiences(reviews), ["movie_id"], [F.xxhash64("user_id")], AUDIENCE_SKETCH_SIZE)
         .groupBy(F.col("movie_id").alias("item"))
-        .agg(F.collect_set("member").alias("sketch"))
+        .agg(F.sort_array(F.collect_list("user_id")).alias("sketch"))
         .where(F.size("sketch") > audience_above)
     )
     min_shared = max(1, 2 * (audience_above + 1) * min_percent // (100 + min_percent))
     memberships = sketches.select("item", F.explode("sketch").alias("member"))
-    candidates = overlapping_sets(memberships, Threshold.jaccard(min_shared, min_percent, AUDIENCE_SKETCH_SIZE))
+    threshold = Threshold.jaccard(min_shared, min_percent, AUDIENCE_SKETCH_SIZE)
+    candidates = stage(overlapping_sets(memberships, threshold).select("item", "other_item"))
+    paired = candidates.select(F.explode(F.array("item", "other_item")).alias("item")).distinct()
+    hashed = stage(matching(sketches, paired).withColumn("sketch", F.expr("transform(sketch, id -> xxhash64(id))")))
 
     # The smallest hashes of two sketches together are a random sample of both audiences together.
     sample = F.slice(F.sort_array(F.array_union("sketch", "other_sketch")), 1, AUDIENCE_SKETCH_SIZE)
     in_both = F.array_intersect(sample, F.array_intersect("sketch", "other_sketch"))
     return (
-        candidates.join(sketches, "item")
-        .join(sketches.toDF("other_item", "other_sketch"), "other_item")
+        candidates.join(hashed, "item")
+        .join(hashed.toDF("other_item", "other_sketch"), "other_item")
         .select(
             F.least("item", "other_item").alias("movie_id"),
             F.greatest("item", "other_item").alias("other_movie_id"),

@@ -86,3 +86,8 @@ def test_audiences_too_unequal_to_be_linked_do_not_meet(spark):
     assert_rows(met, [(1, 2, 11), (2, 3, 55)])
     reviews = rows.select((-F.col("item")).alias("movie_id"), F.col("member").alias("user_id"))
     assert_rows(audiences.audience_clusters(reviews), [(-1, -3, 3, 1), (-2, -3, 3, 2), (-3, -3, 3, 1)])
+
+
+def test_sketches_of_movies_without_a_candidate_are_not_shuffled_again(spark):
+    reviews = random_reviews(spark, 100_000, 1, 500)
+    assert shuffled_bytes(spark, lambda: approx_audience_overlap(reviews)) < 65 * 100_000
