@@ -79,7 +79,8 @@ def filter_top_rated(
 
 def audiences(reviews: DataFrame) -> DataFrame:
     """Distinct ``(user_id, movie_id)``: who reviewed what, whatever the rating. Anonymous rows drop out."""
-    return reviews.where(F.col("user_id").isNotNull()).select("user_id", "movie_id").distinct()
+    pairs = _by_user_and_movie(reviews).select("user_id", "movie_id").distinct()
+    return pairs.sortWithinPartitions("movie_id", "user_id")
 
 
 def votes(reviews: DataFrame) -> DataFrame:

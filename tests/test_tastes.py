@@ -30,3 +30,14 @@ def test_more_viewers_get_more_tasks_to_count_their_tastes(spark, monkeypatch):
     per_task = [views for _, views in tastes.groupBy(F.spark_partition_id()).sum("movies").collect()]
     assert sum(per_task) == viewers.join(genres, "movie_id").count()
     assert max(per_task) < 5000
+
+
+def test_no_task_holds_more_than_its_share_of_viewers_while_repeats_are_dropped(spark, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1000)
+    reviews = random_reviews(spark, 2000, 10, 500)
+    viewers = audiences(reviews)
+    per_task = [rows for _, rows in viewers.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == reviews.select("user_id", "movie_id").distinct().count()
+    assert max(per_task) < 1200
+    viewers.explain()
+    assert "Aggregate" not in capsys.readouterr().out.rpartition("Exchange")[2]
