append_delivery: match a delivery with the log only once

Symptom: Adding a delivery read its parsed lines back seven times and shuffled the whole log twice.
Evidence: On 0.11 GB, 13 stages scanned 39.2M rows. The struct key was shuffled for the grouping and again for the join, and the per-file counts joined the delivery a second time.
Fix: Mark each line as known or appended in one join on flat keys, and take the load, the quarantine and the counts from that result.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1566 -> 1039 s, shuffle 6.71 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 5.35 -> 3.35 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 638 -> 436 MB; at 6 GB of input CPU 6794 -> 4116 s, shuffle 40.78 -> 21.14 GB, spill 0.14 -> 0.00 GB, read 32.93 -> 20.56 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 906 -> 738 MB; with hot keys, at 1 GB of input CPU 1550 -> 948 s, shuffle 6.63 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 5.30 -> 3.30 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 638 -> 436 MB.

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reeltally.operators.ordering import top_per_group
 from reeltally.operators.parsing import BAD_RATING, BLANK, parse_review_lines
 from reeltally.operators.skew import salted_join
 from reeltally.operators.totals import rating_totals
 from reeltally.plans.quarantine import bad_lines, quarantined, require_none
-from reeltally.sources.scratch import frees_its_stages, release, stage
+from reeltally.sources.scratch import frees_its_stages, release, stage, stage_compact
 from reeltally.sources.stored import KeyedTable, LogTable
 from reeltally.sources.text import list_files, scan_lines
 from reeltally.sources.warehouse import REVIEWS_SCHEMA
@@ -21,6 +22,10 @@ TIMES_ABOVE = 10
 
 _REMOVED_SCHEMA = "movie_id bigint, removed_count bigint"
 
+# The values that a review may lack, and what stands in for each while copies are matched.
+_STAND_INS = {"user_id": "0L", "rated_at": "TIMESTAMP_NTZ '1970-01-01 00:00:00'", "rating": "0D"}
+_KEY = ["movie_id", *_STAND_INS, "missing"]
+
 
 class ReviewLog(LogTable):
     """Typed reviews with the date of the load that brought them."""
@@ -41,33 +46,27 @@ class ReviewLog(LogTable):
         ``repeated`` from earlier in the delivery, and ``appended``. Copies agree in user, movie, rating and time.
         With ``strict``, a rejected line or an unreadable rating fails the run before anything is written.
         """
-        tally, reason = _tally_lines(scan_lines(self.spark, folder)), F.col("reason")
+        tally, is_bad = _tally_lines(scan_lines(self.spark, folder), strict), F.col("reason") != BLANK
         if strict:
-            require_none(tally.where(reason != BLANK))
-        is_review = reason.isNull() | (reason == BAD_RATING)
-        delivered = tally.where(is_review)
-        logged = self.read().select(_review()).distinct()
-        firsts = delivered.groupBy("review").agg(F.min("file_name").alias("first_file"))
-        new = stage(firsts.join(logged, "review", "left_anti"))
-
-        bad = bad_lines(tally.where(~is_review & (reason != BLANK)), "reviews")
-        load = new.select("review.*", F.lit(loaded_on or date.today()).alias("loaded_on"))
+            tally = stage(tally)
+            require_none(tally.where(is_bad))
+        tally = stage_compact(_with_outcomes(tally, self.read()))
+
+        bad = bad_lines(tally.where(is_bad), "reviews")
+        load = tally.where("appended").withColumn("loaded_on", F.lit(loaded_on or date.today()))
         self.append(load, attach={"quarantine": bad.subtract(quarantined(self))})
 
-        def lines_by_file(rows: DataFrame, **conditions: Column) -> DataFrame:
-            sums = (F.sum(F.when(condition, F.col("copies"))).alias(name) for name, condition in conditions.items())
-            return rows.groupBy("file_name").agg(*sums)
-
-        account = list_files(self.spark, folder)
-        for counts in (
-            lines_by_file(tally, blank=reason == BLANK, rejected=~is_review & (reason != BLANK), reviews=is_review),
-            lines_by_file(delivered.join(new, "review", "left_semi"), unknown=F.lit(True)),
-            new.groupBy(F.col("first_file").alias("file_name")).agg(F.count("*").alias("appended")),
-        ):
-            account = account.join(counts, "file_name", "left")
-        return account.fillna(0).selectExpr(
-            "file_name", "blank", "rejected", "reviews - unknown AS known", "unknown - appended AS repeated", "appended"
+        def lines(condition: Column) -> Column:
+            return F.sum(F.when(condition, F.col("copies")))
+
+        account = tally.groupBy("file_name").agg(
+            lines(F.col("reason") == BLANK).alias("blank"),
+            lines(is_bad).alias("rejected"),
+            lines(F.col("known")).alias("known"),
+            (lines(F.col("reason").isNull() & ~F.col("known")) - F.count_if("appended")).alias("repeated"),
+            F.count_if("appended").alias("appended"),
         )
+        return list_files(self.spark, folder).join(account, "file_name", "left").fillna(0)
 
     def purge(self, users: DataFrame) -> None:
         """Delete all rows of ``users``. How many each movie loses is recorded in the same step."""
@@ -115,14 +114,47 @@ def purge_repeat_voters(log: ReviewLog, totals: LogTotals, times_above: int = TI
     totals.follow(log)
 
 
-def _review() -> Column:
-    """The four values as one key, in which null equals null and NaN equals NaN."""
-    return F.struct("user_id", "movie_id", "rating", "rated_at").alias("review")
-
+def _tally_lines(lines: DataFrame, strict: bool) -> DataFrame:
+    """``file_name``, the four values, ``reason``, ``line`` and ``copies``. Only lines with a flaw keep their text.
 
-def _tally_lines(lines: DataFrame) -> DataFrame:
-    """``(file_name, review, reason, line, copies)``. Only lines with a flaw keep their text."""
-    reason = F.coalesce("reason", F.when(F.col("rating").isNull(), BAD_RATING))
-    keys = _review(), reason.alias("reason"), F.when(reason.isNotNull(), F.col("line")).alias("line")
+    An unreadable rating is a flaw only with ``strict``, so a review that can be appended has one row per file.
+    """
     parsed = parse_review_lines(lines, keep_blank=True)
-    return stage(parsed.groupBy("file_name", *keys).agg(F.count("*").alias("copies")))
+    if strict:
+        parsed = parsed.withColumn("reason", F.coalesce("reason", F.when(F.col("rating").isNull(), BAD_RATING)))
+    text = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    keys = "file_name", "user_id", "movie_id", "rating", "rated_at", "reason", text
+    return parsed.groupBy(*keys).agg(F.count("*").alias("copies"))
+
+
+def _with_outcomes(tally: DataFrame, log: DataFrame) -> DataFrame:
+    """Add whether a row's review is ``known`` to ``log``, and whether it is ``appended`` from that row's file.
+
+    Both windows and the join have the same key, so each side is shuffled only once for all three. Copies within
+    the log are dropped before that shuffle.
+    """
+    # The values of a line that is no review are never used. Its text spreads it over the tasks instead.
+    is_review = F.col("reason").isNull()
+    spread = tally.withColumn("user_id", F.when(is_review, F.col("user_id")).otherwise(F.xxhash64("line")))
+    is_first = F.row_number().over(Window.partitionBy(*_KEY).orderBy("file_name")) == 1
+    logged = top_per_group(_keyed(log).select(*_KEY), _KEY, [F.lit(0)], 1)
+    matched = _keyed(spread).withColumn("is_first", is_first).join(logged, _KEY, "left")
+    known = F.col("place").isNotNull()
+    outcomes = known.alias("known"), (is_review & F.col("is_first") & ~known).alias("appended")
+    return _unkeyed(matched).select(*tally.columns, *outcomes)
+
+
+def _keyed(reviews: DataFrame) -> DataFrame:
+    """Fill in missing values and say which were ``missing``, so that copies are equal in ``_KEY``.
+
+    A null-safe join does the same, but on keys of its own, for which it would shuffle both sides again.
+    """
+    missing = sum(F.col(name).isNull().cast("int") * 2**bit for bit, name in enumerate(_STAND_INS))
+    filled = {name: F.coalesce(name, F.expr(stand_in)) for name, stand_in in _STAND_INS.items()}
+    return reviews.withColumns({"missing": missing, **filled})
+
+
+def _unkeyed(keyed: DataFrame) -> DataFrame:
+    """Make the values that ``_keyed`` filled in null again."""
+    given = {name: F.when(F.bit_get("missing", F.lit(bit)) == 0, F.col(name)) for bit, name in enumerate(_STAND_INS)}
+    return keyed.withColumns(given)

@@ -12,6 +12,7 @@ from reeltally.plans.review_log import LogTotals, ReviewLog, purge_repeat_voters
 from reeltally.sources.warehouse import REVIEWS_SCHEMA
 from tests.builders import REVIEW_HEADER, failing_commit, frame, review, write_files
 from tests.comparison import assert_rows
+from tests.volume import random_reviews, rows_read, shuffled_bytes
 
 LOAD = date(2025, 7, 1)
 LOGGED = [review(None, 1, nan, None)] * 2
@@ -43,6 +44,41 @@ def test_a_delivery_is_added_whole_and_once(spark, tmp_path):
     assert_rows(quarantined(log), [("reviews", "a", "\t", "short", 1)])
 
 
+def test_missing_values_match_each_other_but_not_zeros(cramped, tmp_path):
+    epoch = datetime(1970, 1, 1)
+    logged = [review(None, 1, None, None), review(0, 2, -0.0, str(epoch)), review(None, None, None, None)] * 2
+    files = {
+        "a": [REVIEW_HEADER, ",1", "guest,1,n/a", "0,1", ",1,0", ",1,,0", "0,2,0,0", ",2,0,0", "", ",", ","],
+        "b": [REVIEW_HEADER, ",1", "0,1,n/a", "0,1,none", ",1,-0.0", "0,2,,0", "0,2,n/a,0", "0,2,0"],
+    }
+    log = seeded_log(cramped, tmp_path, logged)
+    account = log.append_delivery(write_files(tmp_path / "in", files), loaded_on=LOAD)
+    assert_rows(account, [("a", 1, 2, 3, 0, 4), ("b", 0, 0, 1, 4, 2)])
+    added = [(0, 1, None, None), (None, 1, 0.0, None), (None, 1, None, epoch)]
+    added += [(None, 2, 0.0, epoch), (0, 2, None, epoch), (0, 2, 0.0, None)]
+    assert_rows(log.read(), logged + [(*values, LOAD) for values in added])
+    assert_rows(quarantined(log), [("reviews", "a", ",", "short", 2)])
+
+
+def test_a_strict_run_adds_a_clean_delivery_to_a_new_log(spark, tmp_path):
+    log = ReviewLog(spark, str(tmp_path / "log"))
+    folder = write_files(tmp_path / "in", {"a": [REVIEW_HEADER, "1,1,4.0", "", "1,1,4"]})
+    assert_rows(log.append_delivery(folder, strict=True, loaded_on=LOAD), [("a", 1, 0, 0, 1, 1)])
+    assert_rows(log.read(), [(1, 1, 4.0, None, LOAD)])
+
+
+def test_a_delivery_is_matched_with_the_log_only_once(spark, tmp_path):
+    size = 50_000
+    reviews = random_reviews(spark, size, 1, 1000)
+    reviews.sparkSession.conf.set("spark.sql.shuffle.partitions", "1")
+    log = ReviewLog(reviews.sparkSession, str(tmp_path / "log"))
+    log.seed(reviews)
+    folder = write_files(tmp_path / "in", {"a": [REVIEW_HEADER, "oops", *(f"{n},{n % 99},4,{n}" for n in range(size))]})
+    assert rows_read(spark, lambda: log.append_delivery(folder), tmp_path / "events") < 5 * size
+    assert shuffled_bytes(spark, lambda: log.append_delivery(folder)) < 80 * size
+    assert log.read().count() == 2 * size
+
+
 @pytest.mark.parametrize("line", ["1,x,4.0", "1,1", "1,1,n/a"])
 def test_a_strict_run_appends_nothing_if_any_line_or_rating_is_bad(spark, tmp_path, line):
     log = seeded_log(spark, tmp_path, LOGGED)

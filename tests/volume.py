@@ -1,7 +1,8 @@
-"""Generated review logs, and how many bytes a job shuffles over them. All reviews here are made up."""
+"""Generated review logs, and how much a job reads and shuffles over them. All reviews here are made up."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
@@ -52,3 +53,23 @@ def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
             seen |= sizes()
         running.result()
     return sum(size for file, size in seen.items() if file not in before)
+
+
+def rows_read(spark: SparkSession, job: Callable[[], object], folder: Path) -> int:
+    """How many rows the tasks of ``job`` scan, from an event log that is written to the new ``folder``."""
+    context, jvm = spark._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    folder.mkdir()
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "job", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        job()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "job").read_text().splitlines())
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
