@@ -133,9 +133,10 @@ def frequent_meetings(
         return pa.table(rows | {name: pa.array(column).view(value_type) for name, column in bits.items()})
 
     packed = ", ".join(f"{name} binary" for name in per_run + per_meeting)
+    # Each shard gets a task of its own. Hashing their numbers would leave some tasks several to hold, and others none.
     return (
-        memberships.withColumn("shard", F.pmod(F.xxhash64("member"), F.lit(shards)))
-        .repartition(shards, "shard")
+        memberships.withColumn("shard", F.pmod(F.xxhash64("member"), F.lit(shards)).cast("int"))
+        .repartitionById(shards, "shard")
         .groupBy("shard")
         .applyInArrow(send_runs, f"block bigint, runs bigint, meetings bigint, {packed}")
         .repartition(blocks, "block")

@@ -48,6 +48,17 @@ def test_pairs_are_exact_across_blocks_large_sets_and_prolific_members(spark, mo
     assert {tuple(sorted(pair)): sorted(both) for pair, both in listed.items() if len(both) >= 5} == close
 
 
+def test_each_shard_of_members_gets_a_task_of_its_own(spark, monkeypatch, capsys):
+    monkeypatch.setattr(meetings, "MEMBERSHIPS_PER_SHARD", 10)
+    rows = frame(spark, MEMBERSHIPS, [(item, member) for item in (1, 2) for member in range(20)])
+    met = meetings.frequent_meetings(rows, frame(spark, "item bigint, size bigint", [(1, 20), (2, 20)]), 20, 11, 0, 0)
+    met.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 2
+    assert "hashpartitioning(shard" not in plan
+    assert_rows(met, [(1, 2, 20)])
+
+
 def test_similar_movies_shuffle_no_row_per_chance_meeting(spark, by_chance):
     assert shuffled_bytes(spark, lambda: audiences.similar_movies_by_rating(by_chance)) < 2 * MEETINGS
 
