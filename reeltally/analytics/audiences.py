@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.components import connected_components, with_component_sizes
-from reeltally.operators.ordering import top_per_group
+from reeltally.operators.ordering import sort_by_count, top_per_group, with_places
 from reeltally.operators.overlap import Threshold, overlapping_sets, shared_members
-from reeltally.operators.totals import audiences, votes
+from reeltally.operators.skew import HotKeys
+from reeltally.operators.totals import audiences, review_counts, votes
 from reeltally.sources.scratch import frees_its_stages, stage
 
 # Two movies are compared only if more than this many users reviewed both.
 SHARED_ABOVE = 10
+# Votes are dealt by movie, in parts this many times smaller than a hot key's, so that all tasks get about as many.
+FINER_PARTS = 20
 
 
 def audience_links(viewers: DataFrame, threshold: Threshold) -> DataFrame:
@@ -55,30 +58,47 @@ def similar_movies_by_rating(
 
     A vote is the mean of a user's finite ratings of a movie. Equal votes throughout have no correlation.
     """
-    memberships = votes(reviews).select(
-        F.col("movie_id").alias("item"), F.col("user_id").alias("member"), F.col("vote").alias("value")
+    placed_votes, places = _votes_by_popularity(reviews, shared_above)
+    memberships = placed_votes.select(
+        F.col("place").alias("item"), F.col("user_id").alias("member"), F.col("vote").alias("value")
     )
     # corr() itself divides by zero, and so fails in ANSI mode, when one side does not vary.
     both_vary = (F.min("value") < F.max("value")) & (F.min("other_value") < F.max("other_value"))
     spread = F.when(both_vary, F.stddev_pop("value") * F.stddev_pop("other_value"))
-    return (
+    pairs = (
         shared_members(memberships, shared_above + 1)
         .groupBy("item", "other_item")
         .agg(
             F.count("*").alias("shared_users"),
-            F.try_divide(F.covar_pop("value", "other_value"), spread).alias("correlation"),
-        )
-        .where((F.col("shared_users") > shared_above) & (F.col("correlation") > correlation_above))
-        .where(~F.isnan("correlation"))
-        .select(
-            F.least("item", "other_item").alias("movie_id"),
-            F.greatest("item", "other_item").alias("other_movie_id"),
-            "shared_users",
-            "correlation",
+            F.try_divide(F.covar_pop("value", "other_value"), spread).alias("forth"),
+            F.try_divide(F.covar_pop("other_value", "value"), spread).alias("back"),
         )
+        .where((F.col("shared_users") > shared_above) & (F.greatest("forth", "back") > correlation_above))
+    )
+    named = pairs.join(places.toDF("id", "item"), "item").join(places.toDF("other_id", "other_item"), "other_item")
+    # Rounding depends on which movie comes first. The lower id does, so that popularity has no say in the figure.
+    correlation = F.when(F.col("id") < F.col("other_id"), F.col("forth")).otherwise(F.col("back"))
+    return named.where((correlation > correlation_above) & ~F.isnan(correlation)).select(
+        F.least("id", "other_id").alias("movie_id"),
+        F.greatest("id", "other_id").alias("other_movie_id"),
+        "shared_users",
+        correlation.alias("correlation"),
     )
 
 
+def _votes_by_popularity(reviews: DataFrame, count_above: int) -> tuple[DataFrame, DataFrame]:
+    """The votes for movies with over ``count_above`` reviews, and those movies, both with the movie's ``place``.
+
+    Places rise with the number of reviews. The movies that meet most often are thus close together, however far apart
+    their ids are, and lists of them compress better. Votes get their place in the task that makes them.
+    """
+    counts = stage(review_counts(reviews).where(F.col("review_count") > count_above))
+    places = with_places(sort_by_count(counts)).drop("review_count")
+    hot = HotKeys(counts.withColumn("weight", F.col("review_count") * FINER_PARTS), ["movie_id"], "weight")
+    by_movie = votes(hot.deal_by(reviews, "user_id"), hot.part_keys)
+    return by_movie.join(hot.copy(places).hint("shuffle_hash"), hot.part_keys), places
+
+
 @frees_its_stages
 def audience_clusters(reviews: DataFrame, min_percent: int = 20, shared_above: int = SHARED_ABOVE) -> DataFrame:
     """Movies tied together by chains of largely shared audiences, such as a series or a niche.

@@ -89,6 +89,10 @@ class HotKeys:
         """
         return self._with_part(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), _parts()))
 
+    def deal_by(self, rows: DataFrame, column: str) -> DataFrame:
+        """Like ``deal``, but the rows of a key that agree in ``column`` stay together."""
+        return self._with_part(rows, F.pmod(F.xxhash64(column), _parts()))
+
     def copy(self, table: DataFrame) -> DataFrame:
         """Put each row into all of its key's parts."""
         return self._with_part(table, F.explode(F.sequence(F.lit(0), _parts() - 1)))

@@ -7,6 +7,7 @@ task before shuffling, so a movie with a third of all reviews costs no more than
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ from reeltally.operators.skew import tasks_for
 FIGURES = ("review_count", "rated_count", "rating_sum")
 TOTALS_SCHEMA = "movie_id bigint, review_count bigint, rated_count bigint, rating_sum double"
 
+_PAIR = ("user_id", "movie_id")
+
 
 def review_counts(reviews: DataFrame) -> DataFrame:
     """``(movie_id, review_count)``. Every row counts, with or without a rating."""
@@ -83,21 +86,24 @@ def audiences(reviews: DataFrame) -> DataFrame:
     return pairs.sortWithinPartitions("movie_id", "user_id")
 
 
-def votes(reviews: DataFrame) -> DataFrame:
-    """``(user_id, movie_id, vote, ratings)``: the mean and number of a user's finite ratings of a movie."""
+def votes(reviews: DataFrame, dealt_by: Sequence[str] = _PAIR) -> DataFrame:
+    """``(user_id, movie_id, vote, ratings)``: the mean and number of a user's finite ratings of a movie.
+
+    The columns ``dealt_by`` must follow from user and movie. They are kept, and a join on them moves no vote again.
+    """
     return (
-        _by_user_and_movie(reviews.where(finite_rating().isNotNull()))
-        .groupBy("user_id", "movie_id")
+        _by_user_and_movie(reviews.where(finite_rating().isNotNull()), dealt_by)
+        .groupBy(*_PAIR, *(name for name in dealt_by if name not in _PAIR))
         .agg(F.avg("rating").alias("vote"), F.count("*").alias("ratings"))
         .sortWithinPartitions("movie_id", "user_id")
     )
 
 
-def _by_user_and_movie(reviews: DataFrame) -> DataFrame:
+def _by_user_and_movie(reviews: DataFrame, keys: Sequence[str] = _PAIR) -> DataFrame:
     """Count the reviews that have a user, and deal them into tasks of bounded size that keep each pair together.
 
     Few pairs repeat. Grouping them before the shuffle would save nothing, and hold a task's whole input in memory.
     These tasks can also afford to sort their pairs, which then compress far better on disk and in later shuffles.
     """
     named = reviews.where(F.col("user_id").isNotNull())
-    return named if named.isStreaming else named.repartition(tasks_for(named), "user_id", "movie_id")
+    return named if named.isStreaming else named.repartition(tasks_for(named), *keys)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from itertools import combinations
+from math import inf, nan
+from statistics import correlation
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +65,26 @@ def test_similar_movies_shuffle_no_row_per_chance_meeting(spark, by_chance):
     assert shuffled_bytes(spark, lambda: audiences.similar_movies_by_rating(by_chance)) < 2 * MEETINGS
 
 
+def test_what_similar_movies_shuffle_does_not_grow_with_the_distance_between_ids(spark, monkeypatch):
+    monkeypatch.setattr(meetings, "MEETINGS_PER_BLOCK", 100_000)
+    monkeypatch.setattr(meetings, "BLOCKS_PER_SHARD", 100)
+    spread = random_reviews(spark, 60, 600, 3000).withColumn("movie_id", F.xxhash64("movie_id"))
+    assert shuffled_bytes(spark, lambda: audiences.similar_movies_by_rating(spread)) < 200 * 60 * 600
+
+
+def test_similar_movies_keep_their_ids_and_votes_whole_on_odd_rows(cramped):
+    """Every movie is cut into parts here. Movie 5 has enough reviews but too few voters; 6 has too few of both."""
+    low, high, stars = -(2**63), 2**63 - 1, [user % 5 + 1.0 for user in range(11)]
+    rows = [(user, movie, rating) for movie in (low, 0, high, None) for user, rating in enumerate(stars)]
+    rows += [(user, low, 1.0 + user % 2) for user in range(11)]
+    rows += [(user, movie, stars[user]) for movie in (5, 5, 6) for user in range(10)]
+    rows += [(None, 0, 1.0), (None, low, 5.0), (1, 0, nan), (2, 0, inf), (10, 5, None)]
+    reviews = frame(cramped, "user_id bigint, movie_id bigint, rating double", rows)
+    alike = correlation(stars, [(rating + 1.0 + user % 2) / 2 for user, rating in enumerate(stars)])
+    found = audiences.similar_movies_by_rating(reviews)
+    assert_rows(found, [(low, 0, 11, alike), (low, high, 11, alike), (0, high, 11, 1.0)])
+
+
 def test_also_reviewed_shuffles_no_row_per_chance_meeting(spark, by_chance):
     assert shuffled_bytes(spark, lambda: audiences.also_reviewed(by_chance)) < MEETINGS
 
