@@ -10,6 +10,7 @@ from functools import wraps
 from typing import ParamSpec
 from weakref import WeakKeyDictionary
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -112,12 +113,12 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the block. Their lineage stays, so lost parts are recomputed.
 
     For streams, where files written for every batch would pile up.
     """
     try:
-        yield rows.persist()
+        yield rows.persist(level)
     finally:
         rows.unpersist()

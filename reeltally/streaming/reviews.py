@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -116,8 +117,23 @@ class RatingSessions(StreamJob):
 
     def _apply(self, batch: DataFrame, version: int) -> None:
         if self._activity.last_version() < version:
-            keys, first, last = ["slot", "user_id", "movie_id"], F.min("rated_at"), F.max("rated_at")
-            in_order = batch.withColumn("slot", self._slot("rated_at")).repartitionByRange(tasks_for(batch), *keys)
+            self._record(batch, version)
+        with (
+            cached(self._new_slots(version), StorageLevel.DISK_ONLY) as new,
+            cached(self._touched_spans(new)) as spans,
+        ):
+            absorbed = spans.where(F.col("stored") & (F.col("started_at") != F.col("session")))
+            self.table.upsert(self._recount(spans, version), delete=absorbed, version=version)
+
+    def _record(self, batch: DataFrame, version: int) -> None:
+        """Append the batch's activity, a row per slot, user and movie.
+
+        The batch is counted, sampled for ranges and shuffled. Its source is read once for all three, and since it may
+        be of any size, it waits on the executors' disks.
+        """
+        keys, first, last = ["slot", "user_id", "movie_id"], F.min("rated_at"), F.max("rated_at")
+        with cached(batch.withColumn("slot", self._slot("rated_at")), StorageLevel.DISK_ONLY) as reviews:
+            in_order = reviews.repartitionByRange(tasks_for(reviews), *keys)
             # Nearly all activity is a single review, whose time is stored only once.
             activity = in_order.groupBy(*keys).agg(
                 first.alias("started_at"),
@@ -125,23 +141,23 @@ class RatingSessions(StreamJob):
                 F.count("*").alias("review_count"),
             )
             self._activity.append(activity, version, in_order=True)
-        with cached(self._touched_spans(self._activity.appended(version))) as spans:
-            absorbed = spans.where(F.col("stored") & (F.col("started_at") != F.col("session")))
-            self.table.upsert(self._recount(spans, version), delete=absorbed, version=version)
 
-    def _touched_spans(self, activity: DataFrame) -> DataFrame:
-        """The new slots and the ``stored`` sessions they reach, each with the start of its merged ``session``."""
-        activity = activity.withColumn("ended_at", F.coalesce("ended_at", "started_at"))
-        new = activity.groupBy("user_id", "slot").agg(
+    def _new_slots(self, version: int) -> DataFrame:
+        """The activity of one batch as a span per user and slot."""
+        slots = self._activity.appended(version).groupBy("user_id", "slot")
+        return slots.agg(
             F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
+            F.max(F.coalesce("ended_at", "started_at")).alias("ended_at"),
             F.sum("review_count").alias("review_count"),
             F.count("*").alias("movie_count"),
-        )
+        ).drop("slot")
+
+    def _touched_spans(self, new: DataFrame) -> DataFrame:
+        """The ``new`` slots and the ``stored`` sessions they reach, each with the start of its merged ``session``."""
         gap = F.lit(timedelta(minutes=self._gap_minutes))
         reach = F.explode(F.sequence(_period(F.col("started_at") - gap) - 1, _period(F.col("ended_at") + gap)))
-        nearby = self.table.read(periods=periods_of(activity, reach) | {LONG_SESSIONS})
-        old = nearby.join(activity.select("user_id").distinct(), "user_id", "left_semi")
+        nearby = self.table.read(periods=periods_of(new, reach) | {LONG_SESSIONS})
+        old = nearby.join(new.select("user_id").distinct(), "user_id", "left_semi")
         span = self.table.columns
         spans = new.select(*span, F.lit(False).alias("stored")).union(old.select(*span, F.lit(True)))
 

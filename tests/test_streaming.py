@@ -19,7 +19,7 @@ from reeltally.streaming.movies import ReviewCounts, TopRated, TopRatedAlerts, T
 from reeltally.streaming.reviews import DistinctReviews, LatestRatings, RatingSessions
 from tests.builders import MOVIE_HEADER, REVIEW_HEADER, arrow_table, failing_commit, frame, review, write_files
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.volume import random_reviews, shuffled_bytes
+from tests.volume import random_reviews, rows_read, shuffled_bytes
 
 
 class Feed:
@@ -181,6 +181,17 @@ def test_a_late_review_joins_two_sessions(feed):
     assert_rows(merged, [(1, at("2024-03-01 09:45"), at("2024-03-01 11:00"), 4, 2)])
 
 
+def test_sessions_count_repeats_and_pass_over_batches_without_a_usable_review(feed):
+    job, at = RatingSessions(feed.reviews, feed.out), datetime.fromisoformat
+    unusable = [review(None, 1), review(1, None), review(1, 1, at=None)]
+    assert_rows(feed.deliver(job, unusable), [])
+    # A period ends between these two times.
+    before, after = review(1, 1, None, "2024-03-06 23:45"), review(1, 2, at="2024-03-07 00:15")
+    for rows in ([after, after, *unusable], [], [before, after]):
+        sessions = feed.deliver(job, rows)
+    assert_rows(sessions, [(1, at("2024-03-06 23:45"), at("2024-03-07 00:15"), 4, 2)])
+
+
 def test_a_table_that_is_ahead_of_its_stream_is_refused(spark, feed):
     job = DistinctReviews(feed.reviews, feed.out)
     job.table.append(frame(spark, REVIEWS_SCHEMA, []), version=5)
@@ -205,3 +216,11 @@ def test_sessions_within_one_slot_are_not_counted_again(spark, feed):
     job = RatingSessions(watch_reviews(reviews.sparkSession, str(feed.landing)), feed.out)
     assert shuffled_bytes(spark, job.catch_up) < 175 * 30_000
     assert job.read().groupBy().sum("review_count").first()[0] == 30_000
+
+
+def test_sessions_scan_a_batch_once_and_its_activity_twice(spark, feed, tmp_path):
+    random_reviews(spark, 1000, 30, 1000).write.mode("append").parquet(str(feed.landing))
+    job, kept = RatingSessions(feed.reviews, feed.out), set(spark._jsc.getPersistentRDDs())
+    assert rows_read(spark, job.catch_up, tmp_path / "events") < 3.1 * 30_000
+    assert job.read().groupBy().sum("review_count").first()[0] == 30_000
+    assert set(spark._jsc.getPersistentRDDs()) <= kept
